@@ -14,10 +14,23 @@ Point = tuple[str | float, str | float]
 SALE_POINT: Point = ("lat", "lon")
 
 
-def on_map(lat: str = "lat", lon: str = "lon") -> Column:
-    """Whether the point lies in the box, edges included. An incomplete point does not."""
-    inside = F.col(lat).between(*LATITUDES) & F.col(lon).between(*LONGITUDES)
-    return F.col(lat).isNotNull() & F.col(lon).isNotNull() & inside
+def _as_sql(point: Point) -> list[str]:
+    return [part if isinstance(part, str) else f"({float(part)!r}D)" for part in point]
+
+
+def on_map() -> Column:
+    """Whether a sale's point lies in the box, edges included. An incomplete point does not."""
+    (south, north), (west, east) = LATITUDES, LONGITUDES
+    return F.expr(
+        f"""lat IS NOT NULL AND lat >= {south} AND lat <= {north}
+        AND lon IS NOT NULL AND lon >= {west} AND lon <= {east}"""
+    )
+
+
+def unit_vector(point: Point) -> tuple[str, str, str]:
+    """SQL for the three coordinates of a point on the unit sphere."""
+    lat, lon = (f"radians({degrees})" for degrees in _as_sql(point))
+    return f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})"
 
 
 def distance_km(start: Point, end: Point = SALE_POINT) -> Column:
@@ -25,9 +38,7 @@ def distance_km(start: Point, end: Point = SALE_POINT) -> Column:
 
     It is null if a coordinate is null.
     """
-    lat1, lon1, lat2, lon2 = (
-        part if isinstance(part, str) else f"({float(part)!r}D)" for part in (*start, *end)
-    )
+    (lat1, lon1), (lat2, lon2) = _as_sql(start), _as_sql(end)
     haversine = f"""pow(sin(radians({lat2} - {lat1}) / 2), 2)
         + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"""
     # Rounding can leave 0..1 for antipodes and impossible latitudes. The clamp skips nulls.

@@ -13,8 +13,8 @@ def parse_number(text: Column) -> Column:
 
     A bare cast would also accept ``3d``, ``0x1p3`` and ``NaN``.
     """
-    number = F.when(text.rlike(_DECIMAL_NOTATION), text.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_NOTATION) & (F.abs(number) < math.inf), number)
 
 
 def round_half_even(value: Column, places: int) -> Column:

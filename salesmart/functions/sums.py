@@ -6,10 +6,10 @@ split into whole units and billionths. Both are integers, which doubles add with
 2**53, inside the generated code of a hash aggregate. Larger totals lose their last digits
 instead of overflowing, so one absurd price cannot fail a job.
 
-Amounts are given as column names or SQL expressions.
+Amounts are given as column names or SQL expressions, and windows as SQL.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -22,33 +22,35 @@ def _billionths(amount: str) -> str:
                     ELSE rint({fraction} * 1e2) * 1e7 END"""
 
 
-def _nearest_double(units: Column, billionths: Column) -> Column:
-    total = units.try_cast("decimal(26,0)") + billionths.cast("decimal(26,0)") * F.expr("1e-9BD")
-    return F.coalesce(total.cast("double"), units)
+def _nearest_double(units: str, billionths: str) -> str:
+    exact = f"try_cast({units} AS DECIMAL(26, 0)) + CAST({billionths} AS DECIMAL(26, 0)) * 1e-9BD"
+    return f"coalesce(CAST({exact} AS DOUBLE), {units})"
 
 
-def exact_sum(amount: str, over: WindowSpec | None = None) -> Column:
+def _sum(amount: str, over: str | None = None) -> str:
+    window = "" if over is None else f" OVER ({over})"
+    return _nearest_double(f"sum(rint({amount})){window}", f"sum({_billionths(amount)}){window}")
+
+
+def exact_sum(amount: str, over: str | None = None) -> Column:
     """The decimal sum of a group or window as a double; null without values.
 
     Results can be summed again, so totals may be rolled up from finer ones.
     """
-    parts = [F.expr(f"sum(rint({amount}))"), F.expr(f"sum({_billionths(amount)})")]
-    return _nearest_double(*(parts if over is None else [part.over(over) for part in parts]))
+    return F.expr(_sum(amount, over))
 
 
-def total(amount: str, over: WindowSpec | None = None) -> Column:
+def total(amount: str, over: str | None = None) -> Column:
     """Like ``exact_sum``, but 0 without values."""
-    return F.coalesce(exact_sum(amount, over), F.lit(0.0))
+    return F.expr(f"coalesce({_sum(amount, over)}, 0D)")
 
 
 def exact_mean(amount: str) -> Column:
     """The exact sum divided by the number of values; null without values."""
-    return exact_sum(amount) / F.expr(f"nullif(count({amount}), 0)")
+    return F.expr(f"try_divide({_sum(amount)}, count({amount}))")
 
 
 def exact_difference(left: str, right: str) -> Column:
     """``left - right`` without binary noise: 30.3 less 10.1 is 20.2."""
-    return _nearest_double(
-        F.expr(f"rint({left}) - rint({right})"),
-        F.expr(f"{_billionths(left)} - {_billionths(right)}"),
-    )
+    units = f"rint({left}) - rint({right})"
+    return F.expr(_nearest_double(units, f"{_billionths(left)} - {_billionths(right)}"))

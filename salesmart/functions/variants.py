@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def string_value(value: Column) -> Column:
-    """The text of a JSON string. Any other value gives null, where a cast would spell it out."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
 def members(value: Column) -> Column:
     """The keys and values of a JSON object as a map; null for any other value."""
     return value.try_cast("map<string,variant>")

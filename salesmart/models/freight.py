@@ -1,7 +1,8 @@
 """What freight a sale should cost, given its price, category and destination.
 
 Freight scales with bulk and distance, so the model is linear in its logarithm, with bends along
-price and distance. It is solved from the normal equations in a single scan.
+price and distance. One aggregation reduces the sales to weighted cells, and the regression is
+fitted on those.
 """
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -10,46 +11,57 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import round_half_even
+from salesmart.functions.sums import exact_mean
+from salesmart.session import cached
 
-_LOG_PRICE = "log1p(least(greatest(preco, 0), 1e4))"
-_THOUSAND_KM = "if(distancia_sp_km <= 5000, distancia_sp_km / 1000, 0)"
+# Both are null where the price or the place is missing or implausible.
+_INPUTS = (
+    "CASE WHEN preco > 0 THEN log1p(least(preco, 1e4)) END AS log_price",
+    "CASE WHEN distancia_sp_km <= 5000 THEN distancia_sp_km / 1000 END AS thousand_km",
+)
 _TERMS = (
-    "if(preco > 0, 0, 1)",
-    "if(distancia_sp_km <= 5000, 0, 1)",
-    *(f"greatest({_LOG_PRICE} - {bend}, 0)" for bend in (0, 4, 5, 6, 7, 8)),
-    *(f"greatest({_THOUSAND_KM} - {bend}, 0)" for bend in (0, 0.5, 1, 2)),
+    "if(log_price IS NULL, 1, 0)",
+    "if(thousand_km IS NULL, 1, 0)",
+    *(f"greatest(log_price - {bend}, 0)" for bend in (0, 4, 5, 6, 7, 8)),
+    *(f"greatest(thousand_km - {bend}, 0)" for bend in (0, 0.5, 1, 2)),
 )
+# Cell edges fall on the bends, so the terms are linear within a cell.
+_CELL = ("floor(log_price * 4)", "floor(thousand_km * 4)", "frete > 0 AS paid")
 
 # Levels are hashed, so any number of them fits. Hashing each twice makes a collision harmless.
-_LEVELS = ("categoria", "estado") * 2
+_LEVELS = ("categoria", "estado")
 _HASH_BUCKETS = 256
 
 # Free shipping is a promotion and says little about what shipping costs.
 _FREE_SHIPPING_WEIGHT = 0.01
 
 
-def _with_features(sales: DataFrame) -> DataFrame:
+def _with_features(inputs: DataFrame) -> DataFrame:
     terms = {f"_term_{i}": F.expr(term) for i, term in enumerate(_TERMS)}
-    levels = {f"_level_{i}": F.col(column) for i, column in enumerate(_LEVELS)}
+    levels = {f"_level_{i}": F.col(column) for i, column in enumerate(_LEVELS * 2)}
     hasher = FeatureHasher(inputCols=[*levels], outputCol="_levels", numFeatures=_HASH_BUCKETS)
     assembler = VectorAssembler(inputCols=[*terms, "_levels"], outputCol="features")
-    return assembler.transform(hasher.transform(sales.withColumns(terms | levels)))
+    return assembler.transform(hasher.transform(inputs.withColumns(terms | levels)))
 
 
 def train_freight_model(training: DataFrame, path: str) -> None:
     """Learn from sales that have freight and geography, and save the model at a new ``path``."""
-    labelled = _with_features(training).selectExpr(
-        "features",
-        "log1p(greatest(frete, 0)) AS label",
-        f"if(frete > 0, 1D, {_FREE_SHIPPING_WEIGHT}) AS weight",
+    means = (exact_mean(name).alias(name) for name in ("log_price", "thousand_km", "label"))
+    cells = (
+        training.selectExpr("*", *_INPUTS, "log1p(greatest(frete, 0)) AS label")
+        .groupBy(*_LEVELS, *map(F.expr, _CELL))
+        .agg(F.count("*").alias("sales"), *means)
+        .withColumn("weight", F.expr(f"sales * if(paid, 1D, {_FREE_SHIPPING_WEIGHT})"))
     )
-    regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
-    regression.fit(labelled).save(path)
+    with cached(cells):
+        regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
+        regression.fit(_with_features(cells)).save(path)
 
 
 def predict_freight(sales: DataFrame, path: str) -> DataFrame:
     """Add ``frete_previsto`` from the saved model: finite, in cents and at least 0 for any sale."""
-    predicted = LinearRegressionModel.load(path).transform(_with_features(sales))
+    features = _with_features(sales.selectExpr("*", *_INPUTS))
+    predicted = LinearRegressionModel.load(path).transform(features)
     freight = F.expr("expm1(least(greatest(prediction, 0), 30))")
     return predicted.select(*sales.columns, round_half_even(freight, 2).alias("frete_previsto"))
 

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.models import categories, forecast, freight, ratings, segments, unusual
 from salesmart.models.holdout import split_by_time

@@ -2,20 +2,20 @@
 
 Sellers and products are too many for a coefficient each. Their track record, the amount by which
 their ratings lie above or below the overall mean, is kept in tables and joined to the sales. A
-logistic regression weighs these records against distance and the burden of freight.
+logistic regression weighs these records against distance and the burden of freight. It is fitted
+on counts of sales whose features agree to one decimal place, so its many passes are cheap.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import round_half_even
 from salesmart.functions.sums import exact_mean, exact_sum
 from salesmart.operators.joins import join_salted
-from salesmart.session import side_by_side
+from salesmart.session import cached, side_by_side
 
 _RATED_PARTIES = ("vendedor", "produto")
 
@@ -23,14 +23,14 @@ _RATED_PARTIES = ("vendedor", "produto")
 _PRIOR_RATINGS = 10
 
 _FREIGHT_BURDEN = "if(preco > 0 AND frete > 0, frete / preco, 0)"
-_TERMS = (
-    "if(distancia_sp_km <= 5000, distancia_sp_km / 1000, 0)",
-    "if(distancia_sp_km <= 5000, 0, 1)",
-    f"least({_FREIGHT_BURDEN}, 0.5)",
-    f"least({_FREIGHT_BURDEN}, 1)",
-    "if(preco > 0 AND frete IS NOT NULL, 0, 1)",
-    "if(frete = 0, 1, 0)",
-)
+_TERMS = {
+    "_distance": "if(distancia_sp_km <= 5000, distancia_sp_km / 4000, 0)",
+    "_no_distance": "if(distancia_sp_km <= 5000, 0, 1)",
+    "_burden": f"least({_FREIGHT_BURDEN}, 1) / 2",
+    "_no_burden": "if(preco > 0 AND frete IS NOT NULL, 0, 1)",
+    "_free_shipping": "if(frete = 0, 1, 0)",
+}
+_FEATURES = (*_TERMS, *(f"_{party}" for party in _RATED_PARTIES))
 
 
 def label_low_ratings(sales: DataFrame) -> DataFrame:
@@ -40,16 +40,14 @@ def label_low_ratings(sales: DataFrame) -> DataFrame:
 
 
 def _with_features(sales: DataFrame, path: str, *, in_records: bool) -> DataFrame:
-    """Add ``features``. A sale that is itself ``in_records`` must not see its own rating there."""
+    """Add ``_FEATURES``. A sale that is itself ``in_records`` must not see its own rating there."""
     own_surplus, own_count = ("avaliacao - overall_mean", 1) if in_records else ("0", 0)
     record = f"(surplus - ({own_surplus})) / (ratings - {own_count} + {_PRIOR_RATINGS})"
     for party in _RATED_PARTIES:
         records = sales.sparkSession.read.parquet(f"{path}/{party}")
         joined = join_salted(sales, records, [party], size="ratings", row_id="bronze_id", how="left")
         sales = joined.selectExpr(*sales.columns, f"zeroifnull({record}) AS _{party}")
-    terms = {f"_term_{i}": F.expr(term) for i, term in enumerate(_TERMS)}
-    inputs = [*terms, *(f"_{party}" for party in _RATED_PARTIES)]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(sales.withColumns(terms))
+    return sales.withColumns({name: F.expr(term) for name, term in _TERMS.items()})
 
 
 def train_rating_model(training: DataFrame, path: str) -> None:
@@ -64,18 +62,25 @@ def train_rating_model(training: DataFrame, path: str) -> None:
         ).write.parquet(f"{path}/{party}")
 
     side_by_side(training.sparkSession, save_records, _RATED_PARTIES)
-    examples = _with_features(training, path, in_records=True)
-    labelled = examples.selectExpr("features", "CAST(nota_baixa AS DOUBLE) AS label")
-    regression = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4)
-    regression.fit(labelled).save(f"{path}/regression")
+    cells = (
+        _with_features(training, path, in_records=True)
+        .groupBy("nota_baixa", *(F.expr(f"rint({name} * 10) / 10 AS {name}") for name in _FEATURES))
+        .count()
+    )
+    features = array_to_vector(F.array(*_FEATURES)).alias("features")
+    label = F.col("nota_baixa").cast("double").alias("label")
+    with cached(cells):
+        regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-3)
+        regression.fit(cells.select(features, label, "count")).save(f"{path}/regression")
 
 
 def score_low_ratings(sales: DataFrame, path: str) -> DataFrame:
     """Add ``probabilidade`` from the saved model. Unknown sellers and products count as average."""
     regression = LogisticRegressionModel.load(f"{path}/regression")
-    scored = regression.transform(_with_features(sales, path, in_records=False))
-    probability = round_half_even(vector_to_array("probability")[1], 4)
-    return scored.select(*sales.columns, probability.alias("probabilidade"))
+    weights = regression.coefficients.toArray().tolist()
+    log_odds = sum((F.col(name) * w for name, w in zip(_FEATURES, weights)), regression.intercept)
+    probability = round_half_even(1 / (1 + F.exp(-log_odds)), 4).alias("probabilidade")
+    return _with_features(sales, path, in_records=False).select(*sales.columns, probability)
 
 
 def area_under_curve(scored: DataFrame) -> float:

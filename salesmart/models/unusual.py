@@ -1,13 +1,14 @@
 """How unusual each sale is, as a ranking for manual review.
 
 Each aspect of a sale is put into a bucket and compared with those of its peers: the price with
-other sales of the product, the freight with similar parcels, and so on. Its surprise is the
-logarithm of how much rarer its bucket is than the peers' commonest one. This is the
-histogram-based outlier score of Goldstein and Dengel (2012), with one histogram per peer group.
-It needs only counts, assumes no distribution and tells which aspect stands out.
+other sales of the product, the freight with similar parcels, and so on. Its surprise grows with
+how much rarer its bucket is than the peers' usual one, and with how far from that it lies. This
+extends the histogram-based outlier score of Goldstein and Dengel (2012) to one histogram per peer
+group. It needs only counts, assumes no distribution and tells which aspect stands out.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,51 +16,64 @@ from pyspark.sql import functions as F
 from salesmart.functions.geo import distance_km
 from salesmart.operators.geography import look_up_states
 from salesmart.operators.joins import join_salted
+from salesmart.session import side_by_side
 from salesmart.sources.scratch import materialize
 
+# The surprise that each bucket between a sale's and the usual one adds, up to this many buckets.
+_SURPRISE_PER_STEP = 0.5
+_MOST_STEPS = 10
+
 
 @dataclass(frozen=True)
 class Aspect:
-    """SQL for who a sale's peers are, and for its bucket. A null bucket is no surprise."""
+    """SQL for who a sale's peers are, and for its bucket. A null bucket is no surprise.
+
+    Buckets are numbers that have distances between them, unless they are not ``ordered``.
+    """
 
     name: str
     peers: str
     bucket: str
+    ordered: bool = True
 
 
 def _doublings(amount: str) -> str:
-    """Buckets that double in width, and one each for zero and for negative amounts."""
+    """Buckets that double in width, and two far-off ones for zero and for negative amounts."""
     return f"if({amount} > 0, floor(log2({amount})), sign({amount}) - 2000)"
 
 
+# Half instalments have buckets of their own, and four instalments make one step.
+_INSTALMENTS = "if(abs(parcelas) > 120, 30, ceil(parcelas * 2) / 8)"
+
 ASPECTS = (
     Aspect("preco_do_produto", "produto", f"if(produto != '', {_doublings('preco')}, NULL)"),
     Aspect("preco_da_categoria", "categoria", _doublings("preco")),
-    Aspect("frete", "categoria, regiao", _doublings("frete")),
-    Aspect("parcelas", f"tipo_pagamento, {_doublings('sqrt(abs(preco))')}", "parcelas"),
-    Aspect("vendedor", "vendedor", "if(vendedor != '' AND estado IS NOT NULL, regiao, NULL)"),
+    Aspect("frete", "categoria, regiao", _doublings("frete + 10")),
+    Aspect("parcelas", f"tipo_pagamento, {_doublings('sqrt(abs(preco))')}", _INSTALMENTS),
+    Aspect("vendedor", "vendedor", "if(vendedor != '' AND estado != '', regiao, NULL)", False),
     Aspect("local", "estado", _doublings("km_from_centre + 100")),
 )
 
 
 def _cell(aspect: Aspect) -> str:
     """A number for the aspect's peer group and bucket together, which keeps the joins narrow."""
-    return f"xxhash64('{aspect.name}', {aspect.peers}, '|', {aspect.bucket})"
+    return f"xxhash64({aspect.peers}, '|', {aspect.bucket})"
 
 
-def _histograms(sales: DataFrame) -> DataFrame:
-    """The number of sales and the ``surprise`` of every cell of every aspect, from one scan."""
-    cells = ", ".join(
-        f"""CASE WHEN ({aspect.bucket}) IS NOT NULL THEN struct(
-            '{aspect.name}' AS aspect, xxhash64({aspect.peers}) AS peers, {_cell(aspect)} AS cell) END"""
-        for aspect in ASPECTS
-    )
-    filled = sales.selectExpr(f"inline(array({cells}))").where("cell IS NOT NULL")
-    counts = materialize(filled.groupBy("aspect", "peers", "cell").count(), "buckets")
-    commonest = counts.groupBy("aspect", "peers").agg(F.max("count").alias("commonest"))
-    return counts.join(commonest, ["aspect", "peers"]).selectExpr(
-        "aspect", "cell", "count", "ln(commonest / count) AS surprise"
+def _histogram(sales: DataFrame, aspect: Aspect) -> DataFrame:
+    """The number of sales and the ``surprise`` of each cell. A peer group has few of them."""
+    counts = (
+        sales.selectExpr(f"xxhash64({aspect.peers}) AS peers", f"{aspect.bucket} AS bucket", "*")
+        .where("bucket IS NOT NULL")
+        .groupBy("peers", "bucket", F.expr(f"{_cell(aspect)} AS cell"))
+        .count()
     )
+    peer_group = "OVER (PARTITION BY peers ORDER BY count DESC, bucket DESC)"
+    surprise = f"ln(first(count) {peer_group} / count)"
+    if aspect.ordered:
+        steps = f"greatest(abs(bucket - first(bucket) {peer_group}) - 1, 0)"
+        surprise += f" + {_SURPRISE_PER_STEP} * least({steps}, {_MOST_STEPS})"
+    return materialize(counts.selectExpr("cell", "count", f"{surprise} AS surprise"), aspect.name)
 
 
 def score_unusual_sales(silver: DataFrame, states: DataFrame) -> DataFrame:
@@ -70,9 +84,8 @@ def score_unusual_sales(silver: DataFrame, states: DataFrame) -> DataFrame:
     """
     located = look_up_states(silver, states)
     sales = located.withColumn("km_from_centre", distance_km(("centre.lat", "centre.lon")))
-    histograms = materialize(_histograms(sales), "histograms")
-    for aspect in ASPECTS:
-        histogram = histograms.where(F.col("aspect") == aspect.name)
+    histograms = side_by_side(silver.sparkSession, partial(_histogram, sales), ASPECTS)
+    for aspect, histogram in zip(ASPECTS, histograms):
         keyed = sales.withColumn("cell", F.expr(_cell(aspect)))
         joined = join_salted(keyed, histogram, ["cell"], size="count", row_id="bronze_id", how="left")
         sales = joined.selectExpr(*sales.columns, f"zeroifnull(surprise) AS surpresa_{aspect.name}")

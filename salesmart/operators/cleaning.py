@@ -1,6 +1,6 @@
 """From raw JSON records to typed, tidy and de-duplicated sales."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import parse_purchase_date
 from salesmart.functions.numbers import parse_number
 from salesmart.functions.text import tidy
-from salesmart.functions.variants import STRICT_JSON, string_value
+from salesmart.functions.variants import STRICT_JSON
 from salesmart.operators.partitions import spread
 from salesmart.schemas import FEED_KEYS, NUMERIC_FIELDS, SALE_FIELDS, SALE_KEY, TEXT_FIELDS
 from salesmart.session import allow_repeated_json_keys
 
 DAILY_SALE_KEY = ("data_particao", *SALE_KEY)
 
+_MAY_SPELL_OTHER_VALUE = r'\A(?:[-0-9"\[{]|true\z|false\z)'
 
-def parse_documents(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add ``is_object`` and one column per sale field in ``types``, read from the JSON in ``data``.
 
-    Absent keys, and all fields of anything but a JSON object, are null.
+def parse_documents(records: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> DataFrame:
+    """Add ``is_object`` and the given sale fields, read as text from the JSON in ``data``.
+
+    Values that are no strings are spelt out. Nulls, absent keys and all fields of anything but a
+    JSON object are null.
     """
     allow_repeated_json_keys(records.sparkSession)
-    declared = [f"`{FEED_KEYS[field]}` {kind}" for field, kind in types.items()]
+    declared = [f"`{FEED_KEYS[field]}` STRING" for field in fields]
     document = F.from_json(
         "data",
         ", ".join([*declared, "_unreadable STRING"]),
@@ -33,40 +36,54 @@ def parse_documents(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return parsed.selectExpr(
         *records.columns,
         "_document IS NOT NULL AND _document._unreadable IS NULL AS is_object",
-        *(f"_document.`{FEED_KEYS[field]}` AS {field}" for field in types),
+        *(f"_document.`{FEED_KEYS[field]}` AS {field}" for field in fields),
     )
 
 
+def if_string(field: str) -> Column:
+    """A field of ``parse_documents`` if it was a JSON string, else null.
+
+    Parsing with types costs twice as much, so it is kept for the rare text that could be the
+    spelling of a number, a boolean, an array or an object.
+    """
+    text = F.col(field)
+    typed = F.try_variant_get(F.try_parse_json("data"), f'$["{FEED_KEYS[field]}"]', "variant")
+    confirmed = F.when(F.schema_of_variant(typed) == "STRING", text)
+    return F.when(text.rlike(_MAY_SPELL_OTHER_VALUE), confirmed).otherwise(text)
+
+
 def raw_fields(records: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> DataFrame:
     """Add sale fields as uncleaned text. A text field that holds no JSON string is null."""
-    types = {field: "VARIANT" if field in TEXT_FIELDS else "STRING" for field in fields}
-    return parse_documents(records, types).withColumns(
-        {field: string_value(F.col(field)) for field in fields if field in TEXT_FIELDS}
+    return parse_documents(records, fields).withColumns(
+        {field: if_string(field) for field in fields if field in TEXT_FIELDS}
     )
 
 
-def clean_value(field: str, text: Column) -> Column:
-    """The silver value of a sale field, given its raw text; null if it cannot be read."""
-    if field in TEXT_FIELDS:
-        return tidy(text)
-    return parse_number(text) if field in NUMERIC_FIELDS else parse_purchase_date(text)
-
-
 def clean_sales(bronze: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> DataFrame:
     """One row per bronze row with cleaned ``fields``, which must include the purchase date.
 
     ``id`` becomes ``bronze_id``. ``malformed_date`` marks a date that is neither missing nor a
     real day; what that means for the row or its day is left to the caller.
     """
-    raw = raw_fields(spread(bronze), fields).withColumnRenamed("id", "bronze_id")
-    cleaned = raw.withColumns(
+    texts = [field for field in fields if field in TEXT_FIELDS]
+    numbers = [field for field in fields if field in NUMERIC_FIELDS]
+    cleaned = raw_fields(spread(bronze), fields).withColumns(
         {
+            # One expression per text field would generate a method too long for the JIT compiler.
+            "_texts": F.transform(F.array(*texts), tidy),
             "_dated": F.expr("coalesce(data_compra != '', false)"),
-            **{field: clean_value(field, F.col(field)) for field in fields},
+            "data_compra": parse_purchase_date(F.col("data_compra")),
+            **{field: parse_number(F.col(field)) for field in numbers},
         }
     )
-    malformed = F.expr("_dated AND data_compra IS NULL")
-    return cleaned.withColumn("malformed_date", malformed).drop("_dated")
+    return cleaned.selectExpr(
+        "data_particao",
+        "id AS bronze_id",
+        *(f"_texts[{texts.index(f)}] AS {f}" if f in texts else f for f in fields),
+        "_dated AND data_compra IS NULL AS malformed_date",
+        "is_object",
+        "data",
+    )
 
 
 def readable_sales(bronze: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> DataFrame:

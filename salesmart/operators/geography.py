@@ -1,11 +1,11 @@
 """Regions, repaired coordinates and distances, from the state lookup."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.geo import ORIGIN, Point, distance_km, on_map
+from salesmart.functions.geo import ORIGIN, SALE_POINT, Point, distance_km, on_map, unit_vector
 from salesmart.operators.joins import broadcast_if_small
 
 # The region of sales whose state is missing or unknown.
@@ -41,24 +41,42 @@ def add_geography(sales: DataFrame, states: DataFrame, origin: Point = ORIGIN) -
 
 
 def state_centres(states: DataFrame) -> dict[str, tuple[float, float]]:
-    """The centre of each state by its two-letter code."""
+    """The centre of each state by its two-letter code, in the order of the codes."""
     rows = states.take(_TWO_LETTER_CODES + 1)
     if len(rows) > _TWO_LETTER_CODES:
         raise ValueError("the state lookup must have one row per two-letter code")
-    return {state.uf: (state.lat, state.lon) for state in rows}
+    return dict(sorted((state.uf, (state.lat, state.lon)) for state in rows))
 
 
-def add_nearest(
-    rows: DataFrame, distances: Mapping[str, Column], name: str, distance: str
-) -> DataFrame:
-    """Add which of a few named ``distances`` is least, and its value; ties go to the smaller name.
+def add_least(rows: DataFrame, costs: Iterable[str], name: str) -> DataFrame:
+    """Add the index of the least of a few SQL expressions; a tie goes to the first.
 
     The candidates are compared within the row, so rows are neither multiplied nor shuffled.
     """
-    names = sorted(distances)
-    return (
-        rows.withColumn("_distances", F.array(*(distances[candidate] for candidate in names)))
-        .withColumn(distance, F.array_min("_distances"))
-        .withColumn(name, F.lit(names)[F.expr(f"array_position(_distances, {distance}) - 1")])
-        .drop("_distances")
+    return rows.selectExpr("*", f"array({', '.join(costs)}) AS _costs").selectExpr(
+        *rows.columns, f"CAST(array_position(_costs, array_min(_costs)) - 1 AS INT) AS {name}"
+    )
+
+
+def add_nearest_state(sales: DataFrame, centres: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """Add the state whose centre is nearest to a sale's complete point, and the distance to it.
+
+    The nearest on the sphere is the nearest through it, and that takes no trigonometry per state.
+    Chords are rounded far below a millimetre, so that float noise does not decide a tie.
+    """
+    axes = ("_x", "_y", "_z")
+
+    def chord(centre: Point) -> str:
+        gaps = (f"({axis} - {value})" for axis, value in zip(axes, unit_vector(centre)))
+        return f"rint(1e13 * ({' + '.join(f'{gap} * {gap}' for gap in gaps)}))"
+
+    # Columns that cannot be null keep the generated code short enough for the JIT compiler.
+    position = (f"coalesce({part}, 0) AS {axis}" for axis, part in zip(axes, unit_vector(SALE_POINT)))
+    in_space = sales.selectExpr("*", *position)
+    nearest = add_least(in_space, map(chord, centres.values()), "_nearest")
+    states = ", ".join(f"struct({lat!r}D AS lat, {lon!r}D AS lon)" for lat, lon in centres.values())
+    return nearest.withColumn("_centre", F.expr(f"array({states})[_nearest]")).select(
+        *sales.columns,
+        F.lit(list(centres))[F.col("_nearest")].alias("uf_proxima"),
+        distance_km(("_centre.lat", "_centre.lon")).alias("distancia_km"),
     )

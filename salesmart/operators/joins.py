@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.partitions import has_at_most
+from salesmart.operators.partitions import estimated_bytes
 from salesmart.session import shuffle_partitions
 
-_BROADCAST_ROWS = 100_000
+# The most that a table may take up on disk to be broadcast.
+BROADCAST_BYTES = 8 * 2**20
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a narrow lookup for broadcast after counting it; a larger one is joined by shuffle."""
-    return F.broadcast(lookup) if has_at_most(lookup, _BROADCAST_ROWS) else lookup
+    """Mark a lookup for broadcast after checking its size; a larger one is joined by shuffle."""
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_BYTES else lookup
 
 
 def join_null_safe(
@@ -36,10 +37,13 @@ def join_salted(
 ) -> DataFrame:
     """Give each row the columns of its group, without sending a large group to one task.
 
-    ``groups`` has one row per key and says in column ``size`` how many rows share it. It is read
-    several times, so it should be cached or stored. A group that exceeds one task's fair share
-    is cut into pieces by a hash of ``row_id``, and its row in ``groups`` is repeated per piece.
+    ``groups`` has one row per key and says in column ``size`` how many rows share it. It should
+    be a stored table. If it is small, it is broadcast and the rows stay where they are. Otherwise
+    a group that exceeds one task's fair share is cut into pieces by a hash of ``row_id``, and its
+    row in ``groups`` is repeated for each piece.
     """
+    if estimated_bytes(groups) <= BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(groups), keys, how)
     tasks = shuffle_partitions(rows.sparkSession)
     all_rows = groups.agg(F.sum(size)).scalar()
     sized = groups.withColumn("_pieces", F.ceil(F.col(size) / all_rows * tasks))

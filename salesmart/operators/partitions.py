@@ -2,20 +2,28 @@
 
 from pyspark.sql import DataFrame
 
-# Below this many stored bytes per core, a table has too few row groups to keep all cores busy.
+# Up to these sizes per core, rows may lie in too few row groups to keep all cores busy.
 _SMALL_BYTES_PER_CORE = 16 * 2**20
+_FEW_ROWS_PER_CORE = 2_000_000
 
 
-def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a stored table follows from the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Deal a small input out to all cores ahead of costly parsing; leave a large one unshuffled.
 
-    Spark's size estimates mean little after a join; ``sized_like`` then names the table to go by.
+    Spark's estimate ignores filters, so a caller that knows the ``count`` of records passes it.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    plan = (rows if sized_like is None else sized_like)._jdf.queryExecution().optimizedPlan()
-    is_small = plan.stats().sizeInBytes() < cores * _SMALL_BYTES_PER_CORE
+    if count is None:
+        is_small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    else:
+        is_small = count < cores * _FEW_ROWS_PER_CORE
     return rows.repartition(cores) if is_small else rows
 
 

@@ -128,7 +128,7 @@ def ask_gold(warehouse: Warehouse, question: str) -> DataFrame:
     stored_marts(warehouse)
     catalog = warehouse.spark.catalog
     before = catalog.currentDatabase()
-    catalog.setCurrentDatabase(f"{warehouse.prefix}gold")
+    catalog.setCurrentDatabase(warehouse.create_namespace("gold"))
     try:
         return warehouse.spark.sql(question)
     finally:

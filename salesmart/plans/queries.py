@@ -17,9 +17,8 @@ from salesmart import schemas
 from salesmart.functions.dates import utc_now, wall_clock
 from salesmart.functions.numbers import parse_number
 from salesmart.functions.sums import total
-from salesmart.functions.variants import string_value
 from salesmart.operators import payloads
-from salesmart.operators.cleaning import parse_documents, raw_fields
+from salesmart.operators.cleaning import if_string, parse_documents, raw_fields
 from salesmart.operators.documents import list_extra_values
 from salesmart.operators.geography import add_geography
 from salesmart.operators.joins import join_null_safe, join_salted
@@ -115,28 +114,21 @@ def read_landed_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for verdict, count in files.where("veredito != 'ok'").groupBy("veredito").count().collect():
         logger.warning("%d landed file(s) give no records: %s", count, verdict)
     records = payloads.split_arrays(files.where("veredito = 'ok'"))
-    types = {"produto": "VARIANT", "data_compra": "VARIANT", "preco": "STRING"}
-    return parse_documents(records, types).select(
+    return parse_documents(records, ["produto", "data_compra", "preco"]).select(
         *payloads.SNAPSHOT_KEY,
         "payload_id",
         "posicao",
-        string_value(F.col("produto")).alias("produto"),
-        string_value(F.col("data_compra")).alias("data_texto"),
+        if_string("produto").alias("produto"),
+        if_string("data_compra").alias("data_texto"),
         parse_number(F.col("preco")).alias("preco"),
     )
 
 
-def loaded_records(warehouse: Warehouse) -> DataFrame:
-    """Stored bronze rows with their origin and their uncleaned product name."""
-    records = raw_fields(warehouse.read(bronze.BRONZE), ["produto"])
-    return records.select("data_particao", "payload_id", "posicao", "id", "data", "produto")
-
-
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each day's newest good snapshot into bronze, one row per array element."""
     warehouse = Warehouse.in_scratch(spark)
     bronze.load_bronze(warehouse, read_payloads(spark, data_dir), utc_now())
-    return loaded_records(warehouse)
+    return bronze.loaded_records(warehouse)
 
 
 def replace_bronze_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,11 +241,17 @@ def _built(sales: DataFrame, tables: Sequence[gold.Mart]) -> Warehouse:
     return warehouse
 
 
+def _published(sales: DataFrame, tables: Sequence[gold.Mart]) -> Warehouse:
+    """Like ``_built``, but tables that empty silver left unwritten can be read, without rows."""
+    warehouse = _built(sales, tables)
+    for mart in tables:
+        if not warehouse.exists(mart.table):
+            warehouse.declare(mart.table, mart.build(sales).schema.toDDL())
+    return warehouse
+
+
 def _one_mart(sales: DataFrame, mart: gold.Mart) -> DataFrame:
-    warehouse = _built(sales, [mart])
-    if not warehouse.exists(mart.table):
-        return mart.build(sales).limit(0)
-    return warehouse.read(mart.table).drop("atualizado_em")
+    return _published(sales, [mart]).read(mart.table).drop("atualizado_em")
 
 
 def mart_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +311,7 @@ def gold_state_dashboard(
 ) -> DataFrame:
     """Publish the three gold tables about states and answer a SQL question from them alone."""
     tables = (gold.BY_STATE, gold.ON_MAP, gold.TOP_STATES)
-    return gold.ask_gold(_built(_silver_with_geography(spark, data_dir), tables), question)
+    return gold.ask_gold(_published(_silver_with_geography(spark, data_dir), tables), question)
 
 
 def update_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +322,7 @@ def update_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.store_gold(warehouse, monthly.table, monthly.build(warehouse.read(silver.SILVER)), utc_now())
     update_time = utc_now()
     months = merge.merge_into_silver(warehouse, sales, update_time).changed_months
-    merge.update_monthly_mart(warehouse, months, update_time)
+    merge.update_monthly_mart(warehouse, update_time, months)
     rewritten = F.col("atualizado_em") == wall_clock(update_time)
     return warehouse.read(monthly.table).withColumn("reescrito", rewritten).drop("atualizado_em")
 

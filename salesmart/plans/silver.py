@@ -16,6 +16,7 @@ from salesmart.functions.dates import month_label, wall_clock
 from salesmart.operators.cleaning import check_purchase_dates, daily_sales
 from salesmart.operators.documents import add_extra_columns
 from salesmart.operators.geography import add_geography
+from salesmart.operators.partitions import spread
 from salesmart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def checked_sales(bronze: DataFrame, load_day: date | None) -> DataFrame | None:
             f"load day {load_day} has {check.malformadas} malformed purchase date(s), "
             f"the first in bronze row {check.primeiro_id_malformado}"
         )
-    return daily_sales(records).drop("data_particao")
+    return daily_sales(spread(records, check.validas + check.ausentes)).drop("data_particao")
 
 
 def as_silver_rows(sales: DataFrame, run_time: datetime) -> DataFrame:

@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.geo import distance_km, on_map
+from salesmart.functions.geo import on_map
 from salesmart.functions.numbers import round_half_even
 from salesmart.functions.sums import exact_difference, total
 from salesmart.operators.components import connected_components
-from salesmart.operators.geography import add_nearest, look_up_states, state_centres
+from salesmart.operators.geography import add_nearest_state, look_up_states, state_centres
 from salesmart.operators.joins import join_salted
-from salesmart.operators.partitions import spread
 from salesmart.operators.ranking import exact_medians, leader
 from salesmart.operators.spelling import one_edit_links
 from salesmart.plans.gold import Mart
@@ -41,12 +40,12 @@ def audit_coordinates(silver: DataFrame, states: DataFrame) -> DataFrame:
 
 def check_states_against_points(silver: DataFrame, states: DataFrame) -> DataFrame:
     """The nearest state centre of each sale on the map, and whether the sale names that state."""
-    distances = {uf: distance_km(centre) for uf, centre in state_centres(states).items()}
-    nearest = add_nearest(spread(silver.where(on_map())), distances, "uf_proxima", "distancia_km")
+    centres = state_centres(states)
+    nearest = add_nearest_state(silver.where(on_map()), centres)
     stated = F.upper("estado")
     agreement = (
         F.when(stated == F.col("uf_proxima"), "match")
-        .when(stated.isin(list(distances)), "mismatch")
+        .when(stated.isin(list(centres)), "mismatch")
         .otherwise("unknown")
     )
     return nearest.select(

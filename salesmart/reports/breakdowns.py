@@ -1,6 +1,6 @@
 """Totals with their subtotals and shares, for dashboard filters and drill-downs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label, month_start
@@ -44,7 +44,7 @@ def drill_down_regions(silver: DataFrame, states: DataFrame) -> DataFrame:
             F.count_distinct("vendedor").alias("total_vendedores"),
         )
     )
-    siblings = Window.partitionBy("nivel", F.expr("CASE WHEN nivel = 'state' THEN regiao END"))
+    siblings = "PARTITION BY nivel, CASE WHEN nivel = 'state' THEN regiao END"
     share = percentage(F.col("total_vendas"), exact_sum("total_vendas", over=siblings))
     return levels.select(
         "nivel",
@@ -71,5 +71,5 @@ def split_by_payment(silver: DataFrame) -> DataFrame:
         )
         .withColumn("ano_mes", month_label("ano_mes"))
     )
-    month_revenue = exact_sum("total_vendas", over=Window.partitionBy("ano_mes"))
+    month_revenue = exact_sum("total_vendas", over="PARTITION BY ano_mes")
     return mix.withColumn("participacao_vendas", percentage(F.col("total_vendas"), month_revenue))

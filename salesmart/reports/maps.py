@@ -7,7 +7,9 @@ from salesmart.functions.geo import grid_index, on_map
 from salesmart.functions.numbers import percentage
 from salesmart.functions.sums import exact_mean, exact_sum, total
 from salesmart.operators.components import connected_components
-from salesmart.operators.geography import add_nearest, state_centres
+from salesmart.operators.geography import add_least, state_centres
+from salesmart.operators.partitions import spread
+from salesmart.session import cached
 from salesmart.sources.literals import literal_table
 from salesmart.sources.scratch import materialize
 
@@ -98,27 +100,28 @@ def busy_areas(silver: DataFrame) -> DataFrame:
     )
 
 
+def _squared_degrees(centre: tuple[float, float]) -> str:
+    north, east = f"(lat - {centre[0]!r}D)", f"(lon - {centre[1]!r}D)"
+    return f"{north} * {north} + {east} * {east}"
+
+
 def demand_zones(silver: DataFrame, states: DataFrame, iterations: int = 10) -> DataFrame:
     """Move one zone per state from its centre towards the sales, by k-means in degrees.
 
     An iteration is one scan of the points, of which only a mean per zone comes back. The counts
     and revenue are those of the points that joined a zone in the last iteration.
     """
-    points, centres = silver.where(on_map()), state_centres(states)
-    position = [exact_mean("lat").alias("latitude"), exact_mean("lon").alias("longitude")]
-    demand = [F.count("*"), total("preco")]
-    zones = {}
-    for remaining in reversed(range(iterations)):
-        squared = {
-            uf: F.expr(f"pow(lat - ({lat!r}D), 2) + pow(lon - ({lon!r}D), 2)")
-            for uf, (lat, lon) in centres.items()
-        }
-        members = add_nearest(points, squared, "uf", "squared_distance").groupBy("uf")
-        moved = members.agg(*position, *([] if remaining else demand)).collect()
-        centres |= {zone.uf: (zone.latitude, zone.longitude) for zone in moved}
-        zones = {zone.uf: zone for zone in moved}
+    start = state_centres(states)
+    centres, demand = list(start.values()), {}
+    position = F.struct(exact_mean("lat"), exact_mean("lon"))
+    with cached(spread(silver.where(on_map())).select("lat", "lon", "preco")) as points:
+        for remaining in reversed(range(iterations)):
+            members = add_least(points, map(_squared_degrees, centres), "zone").groupBy("zone")
+            figures = [] if remaining else [F.count("*"), total("preco")]
+            for zone, centre, *sales in members.agg(position, *figures).collect():
+                centres[zone], demand[zone] = tuple(centre), sales
     return literal_table(
         silver.sparkSession,
-        (zones.get(uf, (uf, *centre, 0, 0.0)) for uf, centre in centres.items()),
+        ((uf, *centres[zone], *(demand.get(zone) or (0, 0.0))) for zone, uf in enumerate(start)),
         "uf STRING, latitude DOUBLE, longitude DOUBLE, total_pedidos BIGINT, total_vendas DOUBLE",
     )

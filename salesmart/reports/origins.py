@@ -17,7 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from salesmart.functions.geo import EARTH_RADIUS_KM, ORIGIN, distance_km, on_map
+from salesmart.functions.geo import (
+    EARTH_RADIUS_KM,
+    ORIGIN,
+    SALE_POINT,
+    distance_km,
+    on_map,
+    unit_vector,
+)
 from salesmart.operators.geography import look_up_states
 from salesmart.session import send_with_tasks
 from salesmart.sources.literals import literal_table
@@ -64,9 +71,7 @@ def _polar_cells(points: DataFrame, guesses: Mapping[str, tuple[float, float]])
         .agg(
             F.expr("count(*) AS sales"),
             F.expr("sum(km) AS km"),
-            F.expr("sum(cos(radians(lat)) * cos(radians(lon))) AS x"),
-            F.expr("sum(cos(radians(lat)) * sin(radians(lon))) AS y"),
-            F.expr("sum(sin(radians(lat))) AS z"),
+            *(F.expr(f"sum({part}) AS {axis}") for axis, part in zip("xyz", unit_vector(SALE_POINT))),
         )
     )
 

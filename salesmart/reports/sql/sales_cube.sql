@@ -5,3 +5,4 @@ SELECT grouping(ano_mes, categoria, estado, tipo_pagamento)::INTEGER AS nivel,
        sum(avaliacao::DECIMAL(38, 6))::DOUBLE / count(avaliacao) AS avaliacao_media
 FROM (SELECT *, coalesce(strftime(data_compra, '%Y-%m'), 'NaT') AS ano_mes FROM produtos_clean)
 GROUP BY CUBE (ano_mes, categoria, estado, tipo_pagamento)
+HAVING count(*) > 0

@@ -14,7 +14,7 @@ def category_growth(silver: DataFrame) -> DataFrame:
     sales = silver.where("categoria IS NOT NULL AND data_compra IS NOT NULL")
     months = totals_by(sales, "categoria", month_start("data_compra").alias("month"))
     by_month = Window.partitionBy("categoria").orderBy(F.expr("year(month) * 12 + month(month)"))
-    year_to_date = Window.partitionBy("categoria", F.year("month")).orderBy("month")
+    year_to_date = "PARTITION BY categoria, year(month) ORDER BY month"
 
     def growth_since(months_ago: int) -> Column:
         then = F.max("total_vendas").over(by_month.rangeBetween(-months_ago, -months_ago))
@@ -56,10 +56,11 @@ def trailing_state_revenue(silver: DataFrame) -> DataFrame:
     """A gapless daily series per state, with the last 30 days' revenue against the 30 before."""
     sales = silver.where("estado IS NOT NULL AND data_compra IS NOT NULL")
     series = _every_day(totals_by(sales, "estado", "data_compra"), sales)
-    by_day = Window.partitionBy("estado").orderBy("dia")
+
+    def revenue(first_day_ago: int, last_day_ago: int) -> Column:
+        days = f"ROWS BETWEEN {first_day_ago} PRECEDING AND {last_day_ago} PRECEDING"
+        return total("total_vendas", over=f"PARTITION BY estado ORDER BY dia {days}")
+
     return series.withColumns(
-        {
-            "vendas_30d": total("total_vendas", over=by_day.rowsBetween(-29, 0)),
-            "vendas_30d_anteriores": total("total_vendas", over=by_day.rowsBetween(-59, -30)),
-        }
+        {"vendas_30d": revenue(29, 0), "vendas_30d_anteriores": revenue(59, 30)}
     ).withColumn("crescimento", growth(F.col("vendas_30d"), F.col("vendas_30d_anteriores")))

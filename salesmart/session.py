@@ -1,6 +1,7 @@
 """The Spark session, and small helpers for running jobs on it."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_changing_settings = threading.RLock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Cluster sizing is left to ``spark-submit``."""
@@ -20,6 +25,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+        # The JIT compiler skips longer methods, and one daily run generates over 100 classes.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column makes plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -57,17 +66,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and restore the caller's afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @contextmanager

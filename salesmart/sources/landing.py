@@ -6,6 +6,8 @@ Files lie at ``<folder>/<load day>/<start of the fetch>/<payload id>.json``, for
 
 import uuid
 from collections.abc import Iterator
+from datetime import date
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,7 +25,7 @@ _FETCH_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 
 
 def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
 def land_payloads(payloads: DataFrame, folder: str) -> int:
@@ -68,7 +70,7 @@ def _empty_files(day_folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
 
-def read_landing_folder(spark: SparkSession, folder: str, load_day: object = None) -> DataFrame:
+def read_landing_folder(spark: SparkSession, folder: str, load_day: date | None = None) -> DataFrame:
     """The landed files of one load day, or of all, in the shape that the bronze load takes.
 
     Spark's file source passes over files of no bytes. One such file refuses its snapshot, so
@@ -76,9 +78,9 @@ def read_landing_folder(spark: SparkSession, folder: str, load_day: object = Non
     """
     days = [str(day) for day in SharedPath(spark, folder).data_files()]
     days = [day for day in days if load_day is None or day.endswith(f"/{load_day}")]
-    filled = spark.read.text(days, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    filled = spark.read.load(days, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
     empty = literal_table(spark, zip(days), "folder STRING").mapInArrow(_empty_files, "path STRING")
-    files = filled.selectExpr("_metadata.file_path AS path", "value AS body").union(
+    files = filled.selectExpr("path", "CAST(content AS STRING) AS body").union(
         empty.withColumn("body", F.lit(""))
     )
     return files.selectExpr(

@@ -1,34 +1,34 @@
 """Working space that every executor can reach and that outlives any of them."""
 
-import atexit
-import shutil
 import tempfile
+import threading
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import runs_in_one_process
 
-
-@cache
-def _local_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="salesmart-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file:{folder}"
+_choosing_folder = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if not runs_in_one_process(spark):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_folder()
+    """The folder that the session names. Only local mode may fall back to a temporary one."""
+    context = spark.sparkContext
+    with _choosing_folder:
+        named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if named:
+            return named.rstrip("/")
+        if not runs_in_one_process(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+        return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh location in this application's own folder under ``spark.checkpoint.dir``."""
+    """A fresh location under ``<spark.checkpoint.dir>/salesmart-<application id>``.
+
+    DataFrames may read it for as long as the application lives, so nothing here is removed.
+    """
     application = spark.sparkContext.applicationId
     return f"{_shared_folder(spark)}/salesmart-{application}/{label}-{uuid.uuid4().hex[:12]}"
 
@@ -36,8 +36,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
-    This cuts lineage in a way that survives lost executors, and shows the optimizer the true
-    size of the rows when it chooses between a broadcast and a shuffle.
+    This cuts lineage in a way that survives lost executors, and shows the true size of the rows
+    to whoever chooses between a broadcast and a shuffle.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)

@@ -38,7 +38,11 @@ class Warehouse:
         self.spark = spark
         self.root = str(SharedPath(spark, root))
         self.prefix = prefix
-        self.create_namespaces()
+        for layer in LAYERS:
+            if spark.catalog.databaseExists(prefix + layer):
+                location = spark.catalog.getDatabase(prefix + layer).locationUri
+                if location != f"{self.root}/{layer}":
+                    raise ValueError(f"{prefix}{layer} lies at {location}; choose another prefix")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -51,16 +55,17 @@ class Warehouse:
     def path_of(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def create_namespaces(self) -> None:
-        """Create the three layers where they are absent."""
-        for layer in LAYERS:
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION :location",
-                args={"location": f"{self.root}/{layer}"},
-            )
+    def create_namespace(self, layer: str) -> str:
+        """Create a layer's namespace if it is absent, and return its name."""
+        name = f"{self.prefix}{layer}"
+        if not self.spark.catalog.databaseExists(name):
+            location = {"location": f"{self.root}/{layer}"}
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION :location", location)
+        return name
 
     def declare(self, table: Table, schema: str) -> None:
         """Create the table if it is absent, keeping whatever its folder already holds."""
+        self.create_namespace(table.layer)
         name = self.name_of(table)
         partitioning = ", ".join(table.partition_by)
         SharedPath(self.spark, self.path_of(table)).make_folder()
@@ -97,7 +102,15 @@ class Warehouse:
         return self.spark.table(self.name_of(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table's rows and schema. Spark refuses ``rows`` that read the same table."""
+        """Replace the table's rows and schema.
+
+        Spark drops a table before it computes the new one. So rows that replace others are first
+        computed in scratch space: until the final copy the old table stays readable and survives
+        any failure, and ``rows`` may be derived from it.
+        """
+        if self.exists(table):
+            rows = materialize(rows, table.name)
+        self.create_namespace(table.layer)
         writer = rows.write.format("parquet").mode("overwrite").option("path", self.path_of(table))
         writer.partitionBy(*table.partition_by).saveAsTable(self.name_of(table))
         self.spark.catalog.refreshTable(self.name_of(table))
@@ -118,7 +131,7 @@ class Warehouse:
     def empty(self, table: Table) -> None:
         """Leave the table, if there is one, with its schema and no rows."""
         if self.exists(table):
-            self.replace(table, literal_table(self.spark, [], self.read(table).schema.toDDL()))
+            self.replace(table, self.read(table).limit(0))
 
     def empty_partitions(self, table: Table, values: Iterable[object]) -> None:
         """Overwrite partitions with no rows, which ``replace_partitions`` cannot express."""
@@ -142,7 +155,7 @@ class Warehouse:
         if not self.exists(table):
             self.replace(table, changes.hint("rebalance", *table.partition_by))
         elif not table.partition_by:
-            self.replace(table, materialize(merged_with(self.read(table)), table.name))
+            self.replace(table, merged_with(self.read(table)))
         elif touched := calendar_values(changes, table.partition_by[0]):
             stored = self.read(table).where(F.col(table.partition_by[0]).isin(touched))
             self.replace_partitions(table, merged_with(stored))

@@ -7,7 +7,7 @@ returns what the job has stored in the end.
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import gold
-from salesmart.plans.queries import loaded_records
+from salesmart.plans.bronze import loaded_records
 from salesmart.sources.inputs import read_bronze, read_payloads, read_silver
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import records, snapshots, totals
