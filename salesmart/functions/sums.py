@@ -3,8 +3,9 @@
 Adding doubles loses a little at each step, and rounding to cents makes that loss visible.
 Adding ``DECIMAL`` values is exact, but allocates a ``BigDecimal`` for every row. So a value is
 split into whole units and billionths. Both are integers, which doubles add without error up to
-2**53, inside the generated code of a hash aggregate. Larger totals lose their last digits
-instead of overflowing, so one absurd price cannot fail a job.
+2**53, inside the generated code of a hash aggregate. That covers billions of prices per
+group. Beyond it a total can lose its last digits, but it never overflows, so one absurd price
+cannot fail a job.
 
 Amounts are given as column names or SQL expressions, and windows as SQL.
 """
@@ -23,8 +24,8 @@ def _billionths(amount: str) -> str:
 
 
 def _nearest_double(units: str, billionths: str) -> str:
-    exact = f"try_cast({units} AS DECIMAL(26, 0)) + CAST({billionths} AS DECIMAL(26, 0)) * 1e-9BD"
-    return f"coalesce(CAST({exact} AS DOUBLE), {units})"
+    whole, fraction = (f"try_cast({part} AS DECIMAL(26, 0))" for part in (units, billionths))
+    return f"coalesce(CAST({whole} + {fraction} * 1e-9BD AS DOUBLE), {units})"
 
 
 def _sum(amount: str, over: str | None = None) -> str:

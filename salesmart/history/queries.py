@@ -33,3 +33,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the reported revenue of each month moved from snapshot to snapshot."""
     return snapshots.restated_revenue(read_bronze(spark, data_dir))
+
+
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which snapshots were valid but short, measured against the one before."""
+    return snapshots.check_completeness(read_bronze(spark, data_dir))

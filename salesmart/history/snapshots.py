@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label
-from salesmart.functions.numbers import round_half_even
+from salesmart.functions.numbers import percentage, round_half_even
 from salesmart.functions.sums import total
+from salesmart.literals import literal_table
 from salesmart.operators.cleaning import daily_sales, keep_first, readable_sales
 from salesmart.operators.partitions import calendar_values
 from salesmart.schemas import SALE_DETAILS, SALE_KEY
-from salesmart.sources.literals import literal_table
 
 _KEY_AND_PRICE = (*SALE_KEY, "preco")
 
@@ -121,3 +121,37 @@ def restated_revenue(bronze: DataFrame) -> DataFrame:
     )
     change = round_half_even(F.col("total_vendas") - before, 2).alias("variacao")
     return _with_neighbouring_days(reported, bronze).select(*reported.columns, change)
+
+
+def check_completeness(bronze: DataFrame, tolerated_percent: float = 10) -> DataFrame:
+    """Per load day, how many of the previous snapshot's sales are gone though they should be there.
+
+    A short snapshot passes validation, and the daily run would rebuild gold from it. The feed's
+    window moves on by a day each day, so a sale is expected again (``esperadas``) unless it is
+    undated or among those that this move drops. The window is taken to start at the first
+    percentile of the purchase dates, so that a stray old date does not stretch it. A day that
+    lacks more than ``tolerated_percent`` of the expected sales is ``incompleto``.
+    """
+    by_sale = Window.partitionBy(*SALE_KEY).orderBy("data_particao")
+    sales = readable_sales(bronze, SALE_KEY).drop("bronze_id").dropna(subset="data_compra").distinct()
+    returns = F.lead("data_particao").over(by_sale).eqNullSafe(F.col("next_day"))
+    per_date = (
+        _with_neighbouring_days(sales, bronze)
+        .withColumn("returns", returns)
+        .where("next_day IS NOT NULL")
+        .groupBy("data_particao", "next_day", "data_compra")
+        .agg(F.count("*").alias("sales"), F.count_if(~F.col("returns")).alias("gone"))
+    )
+    snapshot = Window.partitionBy("data_particao")
+    sales_so_far = F.sum("sales").over(snapshot.orderBy("data_compra"))
+    in_window = sales_so_far * 100 >= F.sum("sales").over(snapshot)
+    window_start = F.min(F.when(F.col("in_window"), F.col("data_compra"))).over(snapshot)
+    lacking = percentage(F.col("faltantes"), F.col("esperadas"))
+    return (
+        per_date.withColumn("in_window", in_window)
+        .withColumn("next_start", window_start + F.datediff("next_day", "data_particao"))
+        .where("data_compra >= next_start")
+        .groupBy(F.col("next_day").alias("data_particao"))
+        .agg(F.sum("sales").alias("esperadas"), F.sum("gone").alias("faltantes"))
+        .withColumns({"percentual_faltante": lacking, "incompleto": lacking > tolerated_percent})
+    )

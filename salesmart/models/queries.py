@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.models import categories, forecast, freight, ratings, segments, unusual
 from salesmart.models.holdout import split_by_time
 from salesmart.operators.geography import add_geography
+from salesmart.scratch import materialize, scratch_path
 from salesmart.sources.inputs import read_silver, read_states
-from salesmart.sources.scratch import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 

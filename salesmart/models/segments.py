@@ -1,16 +1,19 @@
 """Segments of similar sellers, by k-means on their volume, ticket, rating and freight."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.marts import totals_by
-from salesmart.sources.scratch import materialize
+from salesmart.scratch import materialize
+from salesmart.session import side_by_side
 
 _MEANS = ("ticket_medio", "avaliacao_media", "frete_medio")
 _TRAITS = ("ln(total_pedidos)", *_MEANS)
-_SEEDS = range(1, 6)
+
+# K-means can settle badly, so it is started a few times and the best result is kept.
+_SEEDS = (1, 2, 3)
 
 
 def _with_features(sellers: DataFrame) -> DataFrame:
@@ -27,8 +30,8 @@ def _with_features(sellers: DataFrame) -> DataFrame:
 def segment_sellers(silver: DataFrame, segments: int = 5) -> DataFrame:
     """Each seller with a price, a rating and a freight: their traits and ``segmento``, from 1.
 
-    Segments are numbered by falling volume. A start that leaves one unused is tried again, unless
-    there are too few different sellers to fill them.
+    Segments are numbered by falling volume. Some stay unused only if there are too few different
+    sellers to fill them.
     """
     totals = totals_by(silver, "vendedor").select("vendedor", "total_pedidos", *_MEANS)
     sellers = materialize(totals.dropna(), "sellers")
@@ -36,10 +39,14 @@ def segment_sellers(silver: DataFrame, segments: int = 5) -> DataFrame:
     if fillable < 2:
         return sellers.withColumn("segmento", F.lit(1))
     profiles = _with_features(sellers)
-    for seed in _SEEDS:
-        model = KMeans(k=fillable, seed=seed, tol=0.01).fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
-            break
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=fillable, seed=seed, tol=0.01).fit(profiles)
+
+    def shortcomings(model: KMeansModel) -> tuple[int, float]:
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+    model = min(side_by_side(silver.sparkSession, fit, _SEEDS), key=shortcomings)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres, reverse=True).index(centre) + 1 for centre in centres]
     segment = F.lit(numbers)[F.col("prediction")].alias("segmento")

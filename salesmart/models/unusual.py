@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.geo import distance_km
 from salesmart.operators.geography import look_up_states
 from salesmart.operators.joins import join_salted
+from salesmart.scratch import materialize
 from salesmart.session import side_by_side
-from salesmart.sources.scratch import materialize
 
 # The surprise that each bucket between a sale's and the usual one adds, up to this many buckets.
 _SURPRISE_PER_STEP = 0.5

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_salted
+from salesmart.scratch import materialize
 from salesmart.session import send_with_tasks
-from salesmart.sources.scratch import materialize
 
 send_with_tasks(__name__)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.variants import json_type, members
 from salesmart.operators.partitions import spread
 from salesmart.schemas import FEED_KEYS
+from salesmart.scratch import materialize
 from salesmart.session import allow_repeated_json_keys
-from salesmart.sources.scratch import materialize
 
 # A feed that uses ids as keys would give endless columns. Beyond this many, keys share one map.
 MAX_EXTRA_COLUMNS = 1000

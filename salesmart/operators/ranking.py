@@ -9,7 +9,7 @@ from salesmart.functions.numbers import percentage
 from salesmart.functions.sums import exact_sum
 from salesmart.operators.joins import join_salted
 from salesmart.operators.partitions import has_at_most
-from salesmart.sources.scratch import materialize
+from salesmart.scratch import materialize
 
 # Performance tiers, from the lowest third of the revenue range to the highest.
 TIERS = ("Baixa", "Média", "Alta")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import wall_clock
+from salesmart.literals import literal_table
 from salesmart.operators import marts
 from salesmart.session import cached, side_by_side
-from salesmart.sources.literals import literal_table
 from salesmart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)

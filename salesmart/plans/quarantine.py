@@ -9,8 +9,8 @@ from salesmart.functions.dates import wall_clock
 from salesmart.operators.cleaning import DAILY_SALE_KEY, clean_sales
 from salesmart.operators.joins import join_salted
 from salesmart.schemas import SALE_DETAILS, SALE_FIELDS
+from salesmart.scratch import materialize
 from salesmart.session import side_by_side
-from salesmart.sources.scratch import materialize
 from salesmart.sources.warehouse import Table, Warehouse
 
 ACCEPTED = Table("silver", "produtos_aceitos", partition_by=("data_particao",))

@@ -17,17 +17,17 @@ from salesmart import schemas
 from salesmart.functions.dates import utc_now, wall_clock
 from salesmart.functions.numbers import parse_number
 from salesmart.functions.sums import total
+from salesmart.literals import literal_table
 from salesmart.operators import payloads
 from salesmart.operators.cleaning import if_string, parse_documents, raw_fields
 from salesmart.operators.documents import list_extra_values
 from salesmart.operators.geography import add_geography
 from salesmart.operators.joins import join_null_safe, join_salted
 from salesmart.plans import bronze, gold, merge, publish, quarantine, refresh, silver
+from salesmart.scratch import materialize, scratch_path
 from salesmart.sources.database import Database
 from salesmart.sources.inputs import read_bronze, read_payloads, read_silver, read_states
 from salesmart.sources.landing import land_payloads, read_landing_folder
-from salesmart.sources.literals import literal_table
-from salesmart.sources.scratch import materialize, scratch_path
 from salesmart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -97,8 +97,8 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file's verdict, and whether its snapshot may be loaded."""
-    judged = payloads.judge_files(read_payloads(spark, data_dir))
-    files = materialize(payloads.list_files(judged), "files")
+    checked = payloads.check_files(read_payloads(spark, data_dir))
+    files = materialize(payloads.list_files(checked), "files")
     snapshots = materialize(payloads.summarize_snapshots(files), "snapshots")
     joined = join_salted(files, snapshots, payloads.SNAPSHOT_KEY, size="files", row_id="payload_id")
     return joined.select(
@@ -110,7 +110,7 @@ def read_landed_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the payloads as JSON files and read that folder into records with their origin."""
     folder = scratch_path(spark, "landing")
     land_payloads(read_payloads(spark, data_dir), folder)
-    files = materialize(payloads.judge_files(read_landing_folder(spark, folder)), "landed")
+    files = materialize(payloads.check_files(read_landing_folder(spark, folder)), "landed")
     for verdict, count in files.where("veredito != 'ok'").groupBy("veredito").count().collect():
         logger.warning("%d landed file(s) give no records: %s", count, verdict)
     records = payloads.split_arrays(files.where("veredito = 'ok'"))

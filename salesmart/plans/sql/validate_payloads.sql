@@ -1,5 +1,5 @@
 -- Each landed file's verdict, and whether all files of its snapshot are good.
-WITH judged AS (
+WITH checked AS (
     SELECT DISTINCT payload_id, data_particao, fetched_at,
            CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
                 WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json'
@@ -10,4 +10,4 @@ WITH judged AS (
     FROM api_payloads
 )
 SELECT *, bool_and(veredito = 'ok') OVER (PARTITION BY data_particao, fetched_at) AS snapshot_aceito
-FROM judged
+FROM checked

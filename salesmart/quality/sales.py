@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from salesmart.functions.geo import on_map
 from salesmart.functions.numbers import round_half_even
 from salesmart.functions.sums import exact_difference, total
+from salesmart.literals import literal_table
 from salesmart.operators.components import connected_components
 from salesmart.operators.geography import add_nearest_state, look_up_states, state_centres
 from salesmart.operators.joins import join_salted
 from salesmart.operators.ranking import exact_medians, leader
 from salesmart.operators.spelling import one_edit_links
 from salesmart.plans.gold import Mart
-from salesmart.sources.literals import literal_table
-from salesmart.sources.scratch import materialize
+from salesmart.scratch import materialize
 
 
 def audit_coordinates(silver: DataFrame, states: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from salesmart.functions.geo import grid_index, on_map
 from salesmart.functions.numbers import percentage
 from salesmart.functions.sums import exact_mean, exact_sum, total
+from salesmart.literals import literal_table
 from salesmart.operators.components import connected_components
 from salesmart.operators.geography import add_least, state_centres
 from salesmart.operators.partitions import spread
+from salesmart.scratch import materialize
 from salesmart.session import cached
-from salesmart.sources.literals import literal_table
-from salesmart.sources.scratch import materialize
 
 # Map cells per degree at each zoom level. Each divides the finest, so coarse cells are its sums.
 ZOOM_LEVELS = (1, 4, 16)

@@ -25,9 +25,9 @@ from salesmart.functions.geo import (
     on_map,
     unit_vector,
 )
+from salesmart.literals import literal_table
 from salesmart.operators.geography import look_up_states
 from salesmart.session import send_with_tasks
-from salesmart.sources.literals import literal_table
 
 logger = logging.getLogger(__name__)
 send_with_tasks(__name__)

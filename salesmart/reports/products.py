@@ -7,7 +7,7 @@ from salesmart.functions.numbers import percentage
 from salesmart.functions.sums import exact_mean, exact_sum
 from salesmart.operators import ranking
 from salesmart.operators.marts import TOP_PRODUCTS, product_totals, rounded, totals_by
-from salesmart.sources.scratch import materialize
+from salesmart.scratch import materialize
 
 STARS = range(1, 6)
 

@@ -5,7 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.functions.dates import utc_now
 from salesmart.operators.geography import add_geography
 from salesmart.plans.gold import store_gold
-from salesmart.reports import breakdowns, estimates, maps, origins, products, sellers, trends
+from salesmart.reports import (
+    breakdowns,
+    estimates,
+    maps,
+    origins,
+    prices,
+    products,
+    sellers,
+    trends,
+)
 from salesmart.sources.inputs import read_silver, read_states
 from salesmart.sources.warehouse import Table, Warehouse
 
@@ -54,6 +63,11 @@ def seller_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.market_concentration(read_silver(spark, data_dir))
 
 
+def seller_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new sellers are still selling in the months after."""
+    return sellers.retention_by_cohort(read_silver(spark, data_dir))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all totals and subtotals by month, category, state and payment type in gold."""
     return _stored(CUBE, breakdowns.build_cube(read_silver(spark, data_dir)))
@@ -74,6 +88,16 @@ def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.category_growth(read_silver(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in revenue, split into volume, price and product range."""
+    return prices.bridge_revenue(read_silver(spark, data_dir))
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the prices of the same products move in each category, free of changes in the mix."""
+    return prices.price_index(read_silver(spark, data_dir))
+
+
 def rolling_state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's trailing 30-day revenue for every calendar day."""
     return trends.trailing_state_revenue(read_silver(spark, data_dir))

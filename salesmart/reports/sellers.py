@@ -1,11 +1,11 @@
 """Reports per seller. All are aggregates, so a dominant seller is reduced before any shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label, month_start
 from salesmart.functions.numbers import percentage, round_half_even
-from salesmart.functions.sums import exact_sum
+from salesmart.functions.sums import exact_sum, total
 from salesmart.operators import marts
 from salesmart.operators.ranking import leader
 
@@ -70,3 +70,22 @@ def market_concentration(silver: DataFrame) -> DataFrame:
         percentage(F.max("revenue"), market).alias("participacao_lider"),
         (F.expr("sum(revenue * revenue)") / (market * market) * 10_000).alias("concentracao"),
     )
+
+
+def retention_by_cohort(silver: DataFrame) -> DataFrame:
+    """Of the sellers who first sold in a month (``coorte``), how many sell so many months later.
+
+    ``retencao`` is their percentage of the cohort. Months in which none of them sold are absent.
+    """
+    sales = silver.where("vendedor IS NOT NULL AND data_compra IS NOT NULL")
+    months = marts.totals_by(sales, "vendedor", month_start("data_compra").alias("month"))
+    cohorts = (
+        months.withColumn("first", F.min("month").over(Window.partitionBy("vendedor")))
+        .groupBy(
+            month_label("first").alias("coorte"),
+            F.months_between("month", "first").cast("int").alias("meses"),
+        )
+        .agg(F.count("*").alias("total_vendedores"), total("total_vendas").alias("total_vendas"))
+    )
+    cohort_size = F.max("total_vendedores").over(Window.partitionBy("coorte"))
+    return cohorts.withColumn("retencao", percentage(F.col("total_vendedores"), cohort_size))

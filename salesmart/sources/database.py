@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
+from salesmart.scratch import scratch_path
 from salesmart.session import runs_in_one_process
 from salesmart.sources.files import SharedPath
-from salesmart.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 

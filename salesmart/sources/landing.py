@@ -14,10 +14,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.literals import literal_table
 from salesmart.operators.payloads import was_served
 from salesmart.session import send_with_tasks
 from salesmart.sources.files import SharedPath
-from salesmart.sources.literals import literal_table
 
 send_with_tasks(__name__)
 

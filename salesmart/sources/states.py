@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.literals import literal_table
 from salesmart.schemas import STATES
-from salesmart.sources.literals import literal_table
 
 # Brazil's states: code, region, and the latitude and longitude that stand in for a bad point.
 BRAZILIAN_STATES = (

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.literals import literal_table
 from salesmart.operators.joins import join_null_safe
 from salesmart.operators.partitions import calendar_values
+from salesmart.scratch import materialize, scratch_path
 from salesmart.sources.files import SharedPath
-from salesmart.sources.literals import literal_table
-from salesmart.sources.scratch import materialize, scratch_path
 
 LAYERS = ("bronze", "silver", "gold")
 

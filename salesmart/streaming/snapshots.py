@@ -1,24 +1,30 @@
 """Bronze, silver and gold from a stream of landed files.
 
 Snapshots are not appends. One may be spread over batches, overtaken by a newer one, or spoilt by
-a late bad file. So each batch is judged once and added to an inbox, and the load days that it
-touches are loaded again from all that the inbox holds for them.
+a late bad file. So each batch is checked once and added to an inbox, and a load day is
+loaded again from the inbox whenever a batch changes which files it should hold.
 """
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import utc_now
 from salesmart.operators import payloads
 from salesmart.operators.partitions import calendar_values
-from salesmart.plans.bronze import BRONZE, create_layers, load_judged_files
+from salesmart.plans.bronze import (
+    BRONZE,
+    create_layers,
+    pick_snapshots,
+    report_refusals,
+    store_snapshots,
+)
 from salesmart.plans.gold import SALES_MARTS, build_gold
 from salesmart.plans.silver import SILVER, MalformedDates, build_silver, checked_sales
-from salesmart.session import allow_repeated_json_keys
+from salesmart.session import allow_repeated_json_keys, side_by_side
 from salesmart.sources.warehouse import Table, Warehouse
 from salesmart.streaming.streams import UNTIL_CAUGHT_UP, Trigger, start_job
 
@@ -28,21 +34,29 @@ INBOX = Table("bronze", "arquivos_recebidos", partition_by=("data_particao", "lo
 
 
 def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[date]:
-    """Bring bronze in line with one more batch of files, and return the days that changed."""
-    judged = payloads.judge_files(batch).withColumn("lote", F.lit(batch_id))
-    warehouse.replace_partitions(INBOX, judged)
-    inbox, day = warehouse.read(INBOX), F.col("data_particao")
-    touched = calendar_values(inbox.where(F.col("lote") == batch_id))
-
-    files = inbox.where(day.isin(touched))
-    loaded = load_judged_files(warehouse, files, payloads.list_files(files), utc_now()).loaded
+    """Bring bronze in line with one more batch of files, and return the days that changed.
 
-    unloaded = [load_day for load_day in touched if load_day not in loaded]
-    earlier_files = inbox.where(day.isin(unloaded) & (F.col("lote") < batch_id))
-    earlier = payloads.summarize_snapshots(payloads.list_files(earlier_files))
-    withdrawn = calendar_values(earlier.where("snapshot_aceito"))
-    warehouse.empty_partitions(BRONZE, withdrawn)
-    return [*loaded, *withdrawn]
+    What changed is worked out from the inbox alone, so a replayed batch comes to the same answer.
+    """
+    checked = payloads.check_files(batch).withColumn("lote", F.lit(batch_id))
+    warehouse.replace_partitions(INBOX, checked)
+    inbox = warehouse.read(INBOX)
+    touched = calendar_values(inbox.where(F.col("lote") == batch_id))
+    files = inbox.where(F.col("data_particao").isin(touched))
+    file_list = payloads.list_files(files)
+    earlier_list = payloads.list_files(files.where(F.col("lote") < batch_id))
+    picks = side_by_side(warehouse.spark, pick_snapshots, [earlier_list, file_list])
+    (before, _), (now, refused) = picks
+    report_refusals(refused)
+
+    def contents(snapshot: Row | None) -> tuple | None:
+        return snapshot and (snapshot.fetched_at, snapshot.files)
+
+    changed = [day for day in touched if contents(now.get(day)) != contents(before.get(day))]
+    reloaded = [now[day] for day in changed if day in now]
+    store_snapshots(warehouse, files, file_list, reloaded, utc_now())
+    warehouse.empty_partitions(BRONZE, [day for day in changed if day not in now])
+    return changed
 
 
 def keep_bronze_loaded(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.dates import utc_now
 from salesmart.functions.sums import exact_mean, total
-from salesmart.operators.payloads import judge_files
+from salesmart.operators.payloads import check_files
 from salesmart.plans.gold import BY_CATEGORY, store_gold
 from salesmart.session import cached
 from salesmart.sources.warehouse import Table, Warehouse
@@ -82,10 +82,10 @@ def watch_feed_health(
 ) -> StreamingQuery:
     """Keep files, bad files, records and late files per hour of landing.
 
-    Bodies are judged and dropped first, so the state that spots repeats holds only file ids.
+    Bodies are checked and dropped first, so the state that spots repeats holds only file ids.
     """
     hours = (
-        judge_files(files)
+        check_files(files)
         .select("payload_id", "fetched_at", "landed_at", "registros")
         .dropDuplicates(["payload_id"])
         .groupBy(F.window("landed_at", "1 hour")["start"].alias("hora"))

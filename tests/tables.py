@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesmart import schemas
-from salesmart.sources.literals import literal_table
+from salesmart.literals import literal_table
 
 DAY_1, DAY_2, DAY_3 = date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 4)
 RUN_TIME = datetime(2024, 3, 5, 1, 30)

@@ -1,4 +1,4 @@
-"""Judging landed files, choosing snapshots and loading them. All payloads are made up."""
+"""Checking landed files, choosing snapshots and loading them. All payloads are made up."""
 
 import json
 from datetime import datetime
@@ -36,7 +36,7 @@ def test_only_one_complete_strict_json_array_is_ok(spark):
     }
     bodies = [body for group in expected.values() for body in group]
     files = payload_table(spark, (landed_file(i, body) for i, body in enumerate(bodies)))
-    verdicts = {row.body: row for row in payloads.judge_files(files).collect()}
+    verdicts = {row.body: row for row in payloads.check_files(files).collect()}
     assert {verdict: [b for b in bodies if verdicts[b].veredito == verdict] for verdict in expected} == expected
     assert [verdicts[body].registros for body in bodies[:5]] == [1, 3, 1, 1, None]
 

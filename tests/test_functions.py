@@ -16,8 +16,8 @@ from salesmart.functions.geo import ORIGIN, distance_km, on_map
 from salesmart.functions.numbers import growth, parse_number, round_half_even
 from salesmart.functions.sums import exact_difference, exact_mean, exact_sum, total
 from salesmart.functions.text import WHITE_SPACE, tidy
+from salesmart.literals import literal_table
 from salesmart.session import using_settings
-from salesmart.sources.literals import literal_table
 
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 

@@ -9,11 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.literals import literal_table
 from salesmart.operators.components import connected_components
 from salesmart.operators.joins import join_salted
 from salesmart.operators.ranking import average_rank, exact_medians, running_totals
 from salesmart.session import using_settings
-from salesmart.sources.literals import literal_table
 from tests import brute_force
 from tests.compare import assert_same_rows
 

@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from salesmart.literals import literal_table
+from salesmart.scratch import materialize, scratch_path
 from salesmart.session import using_settings
 from salesmart.sources.database import Database
-from salesmart.sources.literals import literal_table
-from salesmart.sources.scratch import materialize, scratch_path
 from salesmart.sources.warehouse import Table, Warehouse
 
 BY_YEAR = Table("gold", "by_year", partition_by=("year",))
