@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import schemas
@@ -137,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--payloads", help="Parquet table with one row per landed file")
     feed.add_argument("--day", type=date.fromisoformat, required=True, help="load day, YYYY-MM-DD")
     lookup.add_argument("--states", help="Parquet state lookup, in place of the built-in one")
-    result.add_argument("--output", help="new Parquet folder for the result, in place of showing it")
+    result.add_argument("--output", help="write the result to this new Parquet folder")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     parser = argparse.ArgumentParser(prog="salesmart", description="Retail sales analytics.")
@@ -169,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
 
-    question = command(_sql, "answer a SQL question over the gold tables", target, result)
+    question = command(_sql, "answer a SQL question over the stored tables", target, result)
     question.add_argument("question")
 
     named = command(_query, "run a named job, audit, report or model on a data folder", result)
@@ -185,6 +186,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
     except (refresh.NoSnapshot, silver.MalformedDates) as refusal:
         logger.error("refused: %s", refusal)
         return REFUSED
+    except AnalysisException as mistake:
+        logger.error("%s", str(mistake).splitlines()[0])
+        return 1
 
 
 def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:

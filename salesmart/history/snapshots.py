@@ -133,7 +133,8 @@ def check_completeness(bronze: DataFrame, tolerated_percent: float = 10) -> Data
     lacks more than ``tolerated_percent`` of the expected sales is ``incompleto``.
     """
     by_sale = Window.partitionBy(*SALE_KEY).orderBy("data_particao")
-    sales = readable_sales(bronze, SALE_KEY).drop("bronze_id").dropna(subset="data_compra").distinct()
+    dated = readable_sales(bronze, SALE_KEY).where("data_compra IS NOT NULL")
+    sales = dated.drop("bronze_id").distinct()
     returns = F.lead("data_particao").over(by_sale).eqNullSafe(F.col("next_day"))
     per_date = (
         _with_neighbouring_days(sales, bronze)

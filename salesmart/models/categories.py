@@ -27,7 +27,9 @@ def list_products(silver: DataFrame, test_days: int = 365) -> DataFrame:
         .groupBy("produto", "categoria")
         .agg(F.count("*").alias("sales"), F.min("data_compra").alias("first_sold"))
         .groupBy("produto")
-        .agg(leader("categoria", "sales").alias("categoria"), F.min("first_sold").alias("first_sold"))
+        .agg(
+            leader("categoria", "sales").alias("categoria"), F.min("first_sold").alias("first_sold")
+        )
     )
     part = (
         F.when(F.col("categoria").isNull(), "missing")
@@ -38,7 +40,7 @@ def list_products(silver: DataFrame, test_days: int = 365) -> DataFrame:
 
 
 def _with_fragments(products: DataFrame) -> DataFrame:
-    """One row per distinct fragment of each name, ignoring case, accents, digits and punctuation."""
+    """One row per distinct fragment of the letters in a name, ignoring case and accents."""
     folded = F.translate(F.lower(F.upper("produto")), _ACCENTED, _PLAIN)
     padded = F.concat(F.lit(" "), F.regexp_replace(folded, r"\p{M}", ""), F.lit(" "))
     words = F.regexp_replace(padded, r"\P{L}+", " ")

@@ -45,7 +45,9 @@ def _with_features(sales: DataFrame, path: str, *, in_records: bool) -> DataFram
     record = f"(surplus - ({own_surplus})) / (ratings - {own_count} + {_PRIOR_RATINGS})"
     for party in _RATED_PARTIES:
         records = sales.sparkSession.read.parquet(f"{path}/{party}")
-        joined = join_salted(sales, records, [party], size="ratings", row_id="bronze_id", how="left")
+        joined = join_salted(
+            sales, records, [party], size="ratings", row_id="bronze_id", how="left"
+        )
         sales = joined.selectExpr(*sales.columns, f"zeroifnull({record}) AS _{party}")
     return sales.withColumns({name: F.expr(term) for name, term in _TERMS.items()})
 
@@ -70,7 +72,9 @@ def train_rating_model(training: DataFrame, path: str) -> None:
     features = array_to_vector(F.array(*_FEATURES)).alias("features")
     label = F.col("nota_baixa").cast("double").alias("label")
     with cached(cells):
-        regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-3)
+        regression = LogisticRegression(
+            family="binomial", weightCol="count", regParam=1e-4, tol=1e-3
+        )
         regression.fit(cells.select(features, label, "count")).save(f"{path}/regression")
 
 

@@ -87,7 +87,9 @@ def score_unusual_sales(silver: DataFrame, states: DataFrame) -> DataFrame:
     histograms = side_by_side(silver.sparkSession, partial(_histogram, sales), ASPECTS)
     for aspect, histogram in zip(ASPECTS, histograms):
         keyed = sales.withColumn("cell", F.expr(_cell(aspect)))
-        joined = join_salted(keyed, histogram, ["cell"], size="count", row_id="bronze_id", how="left")
+        joined = join_salted(
+            keyed, histogram, ["cell"], size="count", row_id="bronze_id", how="left"
+        )
         sales = joined.selectExpr(*sales.columns, f"zeroifnull(surprise) AS surpresa_{aspect.name}")
     surprises = [f"surpresa_{aspect.name}" for aspect in ASPECTS]
     score = " + ".join(f"{surprise} * {surprise}" for surprise in surprises)

@@ -15,8 +15,6 @@ from salesmart.session import allow_repeated_json_keys
 
 DAILY_SALE_KEY = ("data_particao", *SALE_KEY)
 
-_MAY_SPELL_OTHER_VALUE = r'\A(?:[-0-9"\[{]|true\z|false\z)'
-
 
 def parse_documents(records: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> DataFrame:
     """Add ``is_object`` and the given sale fields, read as text from the JSON in ``data``.
@@ -44,12 +42,16 @@ def if_string(field: str) -> Column:
     """A field of ``parse_documents`` if it was a JSON string, else null.
 
     Parsing with types costs twice as much, so it is kept for the rare text that could be the
-    spelling of a number, a boolean, an array or an object.
+    spelling of a boolean, an array, an object or a number, which sorts between ``"`` and ``:``.
     """
     text = F.col(field)
+    doubtful = F.expr(
+        f"""({field} >= '"' AND {field} < ':') OR {field} LIKE ANY ('[%', '{{%')
+        OR {field} IN ('true', 'false')"""
+    )
     typed = F.try_variant_get(F.try_parse_json("data"), f'$["{FEED_KEYS[field]}"]', "variant")
     confirmed = F.when(F.schema_of_variant(typed) == "STRING", text)
-    return F.when(text.rlike(_MAY_SPELL_OTHER_VALUE), confirmed).otherwise(text)
+    return F.when(doubtful, confirmed).otherwise(text)
 
 
 def raw_fields(records: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> DataFrame:
@@ -99,7 +101,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Dat
     one per task before the shuffle, however many there are.
     """
     others = [column for column in rows.columns if column not in keys]
-    first = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
+    # Spark sorts for this aggregate, and a leading hash settles most comparisons without the text.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    first = groups.agg(F.min_by(F.struct(*others), order).alias("_first"))
     return first.select(*keys, "_first.*").select(*rows.columns)
 
 

@@ -60,7 +60,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     After local flattening a node has at most one parent per batch, so the window stays small.
     """
     least = links.withColumn("least", F.min("parent").over(Window.partitionBy("node")))
-    return least.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
+    repointed = least.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+    return repointed.distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

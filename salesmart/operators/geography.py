@@ -71,8 +71,8 @@ def add_nearest_state(sales: DataFrame, centres: Mapping[str, tuple[float, float
         return f"rint(1e13 * ({' + '.join(f'{gap} * {gap}' for gap in gaps)}))"
 
     # Columns that cannot be null keep the generated code short enough for the JIT compiler.
-    position = (f"coalesce({part}, 0) AS {axis}" for axis, part in zip(axes, unit_vector(SALE_POINT)))
-    in_space = sales.selectExpr("*", *position)
+    position = zip(axes, unit_vector(SALE_POINT))
+    in_space = sales.selectExpr("*", *(f"coalesce({part}, 0) AS {axis}" for axis, part in position))
     nearest = add_least(in_space, map(chord, centres.values()), "_nearest")
     states = ", ".join(f"struct({lat!r}D AS lat, {lon!r}D AS lon)" for lat, lon in centres.values())
     return nearest.withColumn("_centre", F.expr(f"array({states})[_nearest]")).select(

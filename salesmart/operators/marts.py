@@ -121,7 +121,7 @@ def sales_by_state(silver: DataFrame) -> DataFrame:
 
 
 def sales_by_month(silver: DataFrame) -> DataFrame:
-    """Revenue, sales and mean rating per purchase month; undated sales form a month of their own."""
+    """Revenue, sales and mean rating per purchase month. Undated sales form their own month."""
     by_month = daily_totals(silver).groupBy(month_label("data_compra").alias("ano_mes"))
     totals = with_means(by_month.agg(*rolled_up_measures()))
     return rounded(totals.select("ano_mes", "total_vendas", "qtd_vendas", "avaliacao_media"))
@@ -155,7 +155,7 @@ def sales_on_map(silver: DataFrame) -> DataFrame:
 
 
 def mark_recent(rows: DataFrame, all_sales: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Add ``recent``: dated at most ``days`` before the latest of ``all_sales``; null if undated."""
+    """Add ``recent``: dated within ``days`` of the latest of ``all_sales``; null if undated."""
     cutoff = all_sales.agg(F.date_sub(F.max("data_compra"), days)).scalar()
     return rows.withColumn("recent", F.col("data_compra") >= cutoff)
 
@@ -181,7 +181,7 @@ def recent_growth() -> list[Column]:
 
 
 def headline_kpis(silver: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
-    """One unrounded row of totals, means, distinct counts, period and growth; none without sales."""
+    """One unrounded row of totals, means, distinct counts, period and growth, given any sales."""
 
     def row_count(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()

@@ -20,7 +20,8 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     fits at most one name per code point, which bounds the windows.
 
     The many patterns that only one name has are weeded out as hashes, so that text is shuffled
-    only for the few others. Equal hashes alone never make an edge.
+    only for the few others. Equal hashes alone never make an edge. Hashing takes time with the
+    square of a name's length, which starts to show at tens of thousands of characters.
     """
     keyed = names.toDF("name").withColumn("name_hash", F.xxhash64("name"))
     hashed = spread(keyed).selectExpr("*", _SLOTS).selectExpr(

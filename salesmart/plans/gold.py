@@ -104,7 +104,7 @@ def stored_marts(warehouse: Warehouse, tables: Sequence[Mart] = ALL_MARTS) -> di
 
 
 def overview(spark: SparkSession, tables: Mapping[Mart, DataFrame]) -> DataFrame:
-    """The rows of several gold tables in one shape: ``tabela``, ``chave``, ``quantidade`` and so on.
+    """The rows of several gold tables in one shape, keyed by ``tabela`` and ``chave``.
 
     The one row of the headline has the key ``total``. A measure that a table lacks is null.
     """
@@ -125,7 +125,7 @@ def overview(spark: SparkSession, tables: Mapping[Mart, DataFrame]) -> DataFrame
 
 def ask_gold(warehouse: Warehouse, question: str) -> DataFrame:
     """Answer a SQL question in which plain table names mean the warehouse's gold tables."""
-    stored_marts(warehouse)
+    warehouse.register_all()
     catalog = warehouse.spark.catalog
     before = catalog.currentDatabase()
     catalog.setCurrentDatabase(warehouse.create_namespace("gold"))

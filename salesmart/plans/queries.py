@@ -27,7 +27,7 @@ from salesmart.plans import bronze, gold, merge, publish, quarantine, refresh, s
 from salesmart.scratch import materialize, scratch_path
 from salesmart.sources.database import Database
 from salesmart.sources.inputs import read_bronze, read_payloads, read_silver, read_states
-from salesmart.sources.landing import land_payloads, read_landing_folder
+from salesmart.sources.landing import land_payloads, read_landed_records
 from salesmart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -110,10 +110,9 @@ def read_landed_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the payloads as JSON files and read that folder into records with their origin."""
     folder = scratch_path(spark, "landing")
     land_payloads(read_payloads(spark, data_dir), folder)
-    files = materialize(payloads.check_files(read_landing_folder(spark, folder)), "landed")
-    for verdict, count in files.where("veredito != 'ok'").groupBy("veredito").count().collect():
-        logger.warning("%d landed file(s) give no records: %s", count, verdict)
-    records = payloads.split_arrays(files.where("veredito = 'ok'"))
+    records, rejected = read_landed_records(spark, folder)
+    for verdict in rejected.groupBy("veredito").agg(F.count("*"), F.min("payload_id")).collect():
+        logger.warning("%s: %d file(s) give no records, the first being %d", *verdict)
     return parse_documents(records, ["produto", "data_compra", "preco"]).select(
         *payloads.SNAPSHOT_KEY,
         "payload_id",
@@ -222,14 +221,15 @@ def _latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the latest bronze day into standing silver, twice; ``acao`` is that of the first time."""
+    """Merge the latest bronze day into standing silver, twice; ``acao`` is the first merge's."""
     sales = materialize(_latest_sales(spark, data_dir), "snapshot")
     warehouse = _standing_silver(spark, data_dir)
     actions = merge.merge_into_silver(warehouse, sales, utc_now()).actions
     merge.merge_into_silver(warehouse, sales, utc_now())
-    merged = _read_back(warehouse, silver.SILVER, _SALES)
-    actions = actions.select(*schemas.SALE_KEY, "acao")
-    return join_null_safe(merged, actions, schemas.SALE_KEY, "left").fillna({"acao": "kept"})
+    same_row = (*schemas.SALE_KEY, "bronze_id", "processed_at")
+    actions = actions.select(*same_row, "acao").distinct()
+    merged = join_null_safe(warehouse.read(silver.SILVER), actions, same_row, "left")
+    return merged.select("bronze_id", *schemas.SALE_FIELDS, "acao").fillna({"acao": "kept"})
 
 
 # Gold
@@ -318,8 +318,8 @@ def update_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest bronze day into silver and rewrite just the changed months of the mart."""
     sales = _latest_sales(spark, data_dir)
     warehouse = _standing_silver(spark, data_dir)
-    monthly = gold.BY_MONTH
-    gold.store_gold(warehouse, monthly.table, monthly.build(warehouse.read(silver.SILVER)), utc_now())
+    monthly, standing = gold.BY_MONTH, warehouse.read(silver.SILVER)
+    gold.store_gold(warehouse, monthly.table, monthly.build(standing), utc_now())
     update_time = utc_now()
     months = merge.merge_into_silver(warehouse, sales, update_time).changed_months
     merge.update_monthly_mart(warehouse, update_time, months)
@@ -342,7 +342,8 @@ def refresh_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run without geography for the newest loadable day; all rows of its marts."""
     warehouse, files = Warehouse.in_scratch(spark), read_payloads(spark, data_dir)
     refresh.refresh_latest(warehouse, files, profile="basic", run_time=utc_now())
-    rows = _stored_gold(warehouse).select(*_GOLD_ROW, "avaliacao_media", "preco_medio", "frete_medio")
+    means = ("avaliacao_media", "preco_medio", "frete_medio")
+    rows = _stored_gold(warehouse).select(*_GOLD_ROW, *means)
     return rows.withColumnRenamed("quantidade", "qtd_vendas")
 
 

@@ -54,7 +54,7 @@ def check_states_against_points(silver: DataFrame, states: DataFrame) -> DataFra
 
 
 def find_price_outliers(silver: DataFrame, factor: float = 4, min_prices: int = 5) -> DataFrame:
-    """Sales priced over ``factor`` times above or below the median positive price of the product."""
+    """Sales priced over ``factor`` times above or below their product's median positive price."""
     priced = silver.where("produto IS NOT NULL AND preco IS NOT NULL")
     medians = exact_medians(priced.where("preco > 0"), "produto", "preco")
     usual = materialize(medians.where(F.col("observations") >= min_prices), "medians")
@@ -62,13 +62,14 @@ def find_price_outliers(silver: DataFrame, factor: float = 4, min_prices: int =
     reason = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
         join_salted(priced, usual, ["produto"], size="observations", row_id="bronze_id")
-        .select("bronze_id", "produto", price, median.alias("preco_mediano"), reason.alias("motivo"))
+        .withColumn("motivo", reason)
         .where("motivo IS NOT NULL")
+        .select("bronze_id", "produto", price, median.alias("preco_mediano"), "motivo")
     )
 
 
 def group_product_names(silver: DataFrame) -> DataFrame:
-    """Join product names by chains of single typing slips; the most sold name speaks for each group."""
+    """Group product names by chains of single typing slips, under the most often sold name."""
     names = materialize(
         silver.where("produto != ''").groupBy("produto").agg(F.count("*").alias("total_pedidos")),
         "names",
@@ -81,9 +82,8 @@ def group_product_names(silver: DataFrame) -> DataFrame:
         leader("produto", "total_pedidos").alias("produto_canonico"),
         F.count("*").alias("nomes_no_grupo"),
     )
-    named = join_salted(
-        members, materialize(groups, "groups"), ["component"], size="nomes_no_grupo", row_id="produto"
-    )
+    stored = materialize(groups, "groups")
+    named = join_salted(members, stored, ["component"], size="nomes_no_grupo", row_id="produto")
     return named.drop("component")
 
 

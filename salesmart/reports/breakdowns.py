@@ -32,7 +32,7 @@ def build_cube(silver: DataFrame) -> DataFrame:
 
 
 def drill_down_regions(silver: DataFrame, states: DataFrame) -> DataFrame:
-    """Sales and distinct sellers per state, region and overall, each with its share of its parent."""
+    """Sales and distinct sellers per state, region and overall, with shares of the parent."""
     per_seller = marts.totals_by(silver, "estado", "vendedor")
     levels = (
         look_up_states(per_seller, states)
@@ -58,7 +58,7 @@ def drill_down_regions(silver: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def split_by_payment(silver: DataFrame) -> DataFrame:
-    """Each month's sales per payment type, with instalments and the share of the month's revenue."""
+    """Each month's sales per payment type, with instalments and the share of its revenue."""
     mix = (
         silver.where("tipo_pagamento IS NOT NULL")
         .groupBy(month_start("data_compra").alias("ano_mes"), "tipo_pagamento")

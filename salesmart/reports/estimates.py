@@ -16,7 +16,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def monthly_sketches(silver: DataFrame) -> DataFrame:
-    """Per purchase month, the exact number of sales and a sketch of its products and its sellers."""
+    """Per purchase month, the exact number of sales and sketches of products and sellers."""
 
     def sketch(column: str) -> Column:
         # The sketch would skip empty text, so it is fed hashes.
@@ -37,8 +37,9 @@ def monthly_sketches(silver: DataFrame) -> DataFrame:
 def distinct_per_period(sketches: DataFrame) -> DataFrame:
     """Estimated distinct products and sellers per month, year and ``total``, from the sketches."""
     year = f"CASE WHEN ano_mes != '{NO_MONTH}' THEN left(ano_mes, length(ano_mes) - 3) END"
+    periods = F.expr(f"array_compact(array(ano_mes, {year}, 'total'))")
     return (
-        sketches.selectExpr("*", f"explode(array_compact(array(ano_mes, {year}, 'total'))) AS periodo")
+        sketches.withColumn("periodo", F.explode(periods))
         .groupBy("periodo")
         .agg(
             F.sum("total_pedidos").alias("total_pedidos"),

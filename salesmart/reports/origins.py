@@ -49,12 +49,13 @@ _RESULT = (
 
 
 def _polar_cells(points: DataFrame, guesses: Mapping[str, tuple[float, float]]) -> DataFrame:
-    """Per region and cell: the sales, their summed distance to the guess and summed unit vectors."""
+    """Per region and cell: sales, summed distance to the guess, and summed unit vectors."""
     one_per_region = literal_table(
         points.sparkSession,
         ((region, *guess) for region, guess in guesses.items()),
         "regiao STRING, lat0 DOUBLE, lon0 DOUBLE",
     )
+    x, y, z = unit_vector(SALE_POINT)
     bearing = """atan2(
         sin(radians(lon - lon0)) * cos(radians(lat)),
         cos(radians(lat0)) * sin(radians(lat))
@@ -71,7 +72,9 @@ def _polar_cells(points: DataFrame, guesses: Mapping[str, tuple[float, float]])
         .agg(
             F.expr("count(*) AS sales"),
             F.expr("sum(km) AS km"),
-            *(F.expr(f"sum({part}) AS {axis}") for axis, part in zip("xyz", unit_vector(SALE_POINT))),
+            F.expr(f"sum({x}) AS x"),
+            F.expr(f"sum({y}) AS y"),
+            F.expr(f"sum({z}) AS z"),
         )
     )
 
@@ -118,7 +121,8 @@ def _assess(points: DataFrame, guesses: Mapping[str, tuple[float, float]]) -> li
 
 
 def _close_enough(region: Row) -> bool:
-    return region.mean_km - region.bound_km <= max(RELATIVE_TOLERANCE * region.bound_km, TOLERANCE_KM)
+    tolerance = max(RELATIVE_TOLERANCE * region.bound_km, TOLERANCE_KM)
+    return region.mean_km <= region.bound_km + tolerance
 
 
 def best_origins(silver: DataFrame, states: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def _every_day(daily: DataFrame, sales: DataFrame) -> DataFrame:
 
     Every row brings the empty days up to the next one, so no calendar has to be joined.
     """
-    period = sales.selectExpr("struct(min(data_compra) AS first, max(data_compra) AS last)").scalar()
+    bounds = F.struct(F.min("data_compra").alias("first"), F.max("data_compra").alias("last"))
+    period = sales.agg(bounds).scalar()
     by_day = Window.partitionBy("estado").orderBy("data_compra")
     is_first = F.row_number().over(by_day) == 1
     spans = daily.withColumns(

@@ -14,20 +14,25 @@ class SharedPath:
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def data_files(self) -> list["SharedPath"]:
-        """The entries of this folder by name, without markers and checksums."""
-        paths = (entry.getPath() for entry in self._fs.listStatus(self._path))
-        visible = [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
-        return [SharedPath(self._spark, location) for location in sorted(visible)]
+    def entries(self) -> list["SharedPath"]:
+        """What the folder holds, if it exists, by name and without markers and checksums."""
+        listing = self._fs.listStatus(self._path) if self.exists() else []
+        entries = (SharedPath(self._spark, entry.getPath().toString()) for entry in listing)
+        visible = (entry for entry in entries if not entry.name.startswith(("_", ".")))
+        return sorted(visible, key=str)
 
     def move_into(self, folder: "SharedPath") -> None:
-        if not self._fs.rename(self._path, folder._path.suffix(f"/{self._path.getName()}")):
+        if not self._fs.rename(self._path, folder._path.suffix(f"/{self.name}")):
             raise OSError(f"could not move {self} into {folder}")
 
     def read_text(self) -> str:

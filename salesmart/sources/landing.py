@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.literals import literal_table
-from salesmart.operators.payloads import was_served
+from salesmart.operators.payloads import SNAPSHOT_KEY, check_files, split_arrays, was_served
+from salesmart.scratch import materialize
 from salesmart.session import send_with_tasks
 from salesmart.sources.files import SharedPath
 
@@ -70,14 +71,16 @@ def _empty_files(day_folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
 
-def read_landing_folder(spark: SparkSession, folder: str, load_day: date | None = None) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, folder: str, load_day: date | None = None
+) -> DataFrame:
     """The landed files of one load day, or of all, in the shape that the bronze load takes.
 
     Spark's file source passes over files of no bytes. One such file refuses its snapshot, so
     they are listed separately.
     """
-    days = [str(day) for day in SharedPath(spark, folder).data_files()]
-    days = [day for day in days if load_day is None or day.endswith(f"/{load_day}")]
+    landed = SharedPath(spark, folder).entries()
+    days = [str(day) for day in landed if load_day is None or day.name == str(load_day)]
     filled = spark.read.load(days, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
     empty = literal_table(spark, zip(days), "folder STRING").mapInArrow(_empty_files, "path STRING")
     files = filled.selectExpr("path", "CAST(content AS STRING) AS body").union(
@@ -90,3 +93,14 @@ def read_landing_folder(spark: SparkSession, folder: str, load_day: date | None
         "200 AS http_status",
         "body",
     )
+
+
+def read_landed_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The elements of all good files of all snapshots, and the other files with their verdicts.
+
+    Opening many small files is the costly part, so it is done once for both.
+    """
+    files = materialize(check_files(read_landing_folder(spark, folder)), "landed")
+    origin = (*SNAPSHOT_KEY, "payload_id")
+    records = split_arrays(files.where("veredito = 'ok'").select(*origin, "body"))
+    return records, files.where("veredito != 'ok'").select(*origin, "veredito")

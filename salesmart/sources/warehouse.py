@@ -87,14 +87,25 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been declared or written, by this application or an earlier one."""
-        if self.spark.catalog.tableExists(self.name_of(table)):
-            return True
-        folder = SharedPath(self.spark, self.path_of(table))
-        if not (folder.exists() and folder.data_files()):
+        return self.spark.catalog.tableExists(self.name_of(table)) or self._register(table)
+
+    def _register(self, table: Table) -> bool:
+        """Enter a table in the catalog with the schema of its files, if it has any."""
+        name, folder = self.name_of(table), SharedPath(self.spark, self.path_of(table))
+        if not folder.entries():
             return False
-        self.declare(table, self.spark.read.parquet(str(folder)).schema.toDDL())
+        self.create_namespace(table.layer)
+        self.spark.catalog.createTable(name, str(folder), "parquet")
+        if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
+            self.spark.catalog.recoverPartitions(name)
         return True
 
+    def register_all(self) -> None:
+        """Make every stored table known to SQL."""
+        for layer in LAYERS:
+            for folder in SharedPath(self.spark, f"{self.root}/{layer}").entries():
+                self.exists(Table(layer, folder.name))
+
     def read(self, table: Table, if_absent: str | None = None) -> DataFrame:
         """The stored rows. Given a schema in ``if_absent``, a missing table reads as empty."""
         if not self.exists(table) and if_absent is not None:
@@ -144,8 +155,8 @@ class Warehouse:
     def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes`` in place of the rows with equal keys, rewriting only their partitions.
 
-        Keys are unique and determine the partition. ``changes`` is read up to three times, so it
-        should be cached or stored.
+        The keys must determine the partition. ``changes`` is read up to three times, so it should
+        be cached or stored.
         """
 
         def merged_with(stored: DataFrame) -> DataFrame:

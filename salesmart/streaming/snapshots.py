@@ -7,6 +7,7 @@ loaded again from the inbox whenever a batch changes which files it should hold.
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from salesmart.plans.bronze import (
 )
 from salesmart.plans.gold import SALES_MARTS, build_gold
 from salesmart.plans.silver import SILVER, MalformedDates, build_silver, checked_sales
-from salesmart.session import allow_repeated_json_keys, side_by_side
+from salesmart.session import side_by_side
 from salesmart.sources.warehouse import Table, Warehouse
 from salesmart.streaming.streams import UNTIL_CAUGHT_UP, Trigger, start_job
 
@@ -63,13 +64,8 @@ def keep_bronze_loaded(
     warehouse: Warehouse, files: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep each load day of bronze equal to its newest accepted snapshot so far."""
-    allow_repeated_json_keys(warehouse.spark)
     create_layers(warehouse)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        _load_batch(warehouse, batch, batch_id)
-
-    return start_job(warehouse, INBOX.name, files, store, trigger)
+    return start_job(warehouse, INBOX.name, files, partial(_load_batch, warehouse), trigger)
 
 
 def _rebuild_from_newest_sound_day(warehouse: Warehouse, newest_change: date) -> None:
@@ -97,7 +93,6 @@ def keep_gold_fresh(
     Late files of older days do not roll gold back. If the only sound snapshot is withdrawn,
     silver and the marts are emptied.
     """
-    allow_repeated_json_keys(warehouse.spark)
     create_layers(warehouse)
 
     def store(batch: DataFrame, batch_id: int) -> None:

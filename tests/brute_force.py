@@ -21,7 +21,8 @@ def one_edit_apart(a: str, b: str) -> bool:
     short, long = sorted((a, b), key=len)
     if len(short) == len(long):
         return sum(x != y for x, y in zip(short, long)) == 1
-    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+    deletions = (long[:i] + long[i + 1 :] for i in range(len(long)))
+    return len(long) == len(short) + 1 and short in deletions
 
 
 def is_on_map(sale) -> bool:
@@ -35,7 +36,7 @@ def mean_distance_km(origin: tuple[float, float], points: np.ndarray) -> float:
 
 
 def least_mean_distance_km(points: np.ndarray) -> float:
-    """Searches ever finer grids around the best point so far, starting from the points themselves."""
+    """Searches ever finer grids around the best point so far, starting from the best given one."""
     best = min(np.unique(points, axis=0), key=lambda point: mean_distance_km(point, points))
     offsets = np.mgrid[-4:5, -4:5].reshape(2, -1).T
     for step in 4 * 0.7 ** np.arange(40):

@@ -17,7 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "salesmart-tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and two attempts per task so that tests can make the first one fail.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

@@ -116,7 +116,9 @@ _AWKWARD_VALUES = {
     + ["A  B", "X" + "x" * 600, *(f"Item {number}" for number in range(20))],
     "categoria": ["Moveis", "Moveis", "", "Áudio", "Nat", "Cama, Mesa"],
     "vendedor": ["Ana", "Ana", "", "Bia", "Zé", "Caio"],
-    "estado": ["Sp", "Sp", "Rj", "Am", "Ba", "Xx", "", "S.P.", *(f"E{number}" for number in range(6))],
+    "estado": [
+        "Sp", "Sp", "Rj", "Am", "Ba", "Xx", "", "S.P.", *(f"E{number}" for number in range(6))
+    ],
     "tipo_pagamento": ["Pix", "Cartao_Credito", ""],
     "data_compra": [date(2023, 1, 31), date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 29)]
     + [date(2024, 1, 30), date(2024, 2, 29)],
@@ -159,7 +161,9 @@ def _as_delivered(sale: Mapping, rng: random.Random) -> str:
         if text := sale[name]:
             fields[name] = rng.choice([text.lower(), text.upper(), f"\xa0 {text}\t\r\n"])
     document = record(**fields | rng.choice([*_AWKWARD_FORMS, *[{}] * 20]))
-    kept = {key: value for key, value in document.items() if value is not None or rng.random() < 0.5}
+    kept = {
+        key: value for key, value in document.items() if value is not None or rng.random() < 0.5
+    }
     return json.dumps(kept, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
 
 
@@ -185,7 +189,9 @@ def awkward_data_dir(spark: SparkSession, folder: Path, seed: int = 1) -> str:
         DAY_3: snapshot(),
     }
     newest = snapshot()
-    bad_bodies = [None, "", " ", "<html>", '[{"a": 1}', "[1] x", "[1],[2]", "{}", "null", "7", "[ ]"]
+    bad_bodies = [
+        None, "", " ", "<html>", '[{"a": 1}', "[1] x", "[1],[2]", "{}", "null", "7", "[ ]"
+    ]
     files = [
         landed_file(1, array(snapshot()), DAY_1),
         landed_file(2, array(snapshot() + malformed), DAY_2),

@@ -37,7 +37,8 @@ def test_only_one_complete_strict_json_array_is_ok(spark):
     bodies = [body for group in expected.values() for body in group]
     files = payload_table(spark, (landed_file(i, body) for i, body in enumerate(bodies)))
     verdicts = {row.body: row for row in payloads.check_files(files).collect()}
-    assert {verdict: [b for b in bodies if verdicts[b].veredito == verdict] for verdict in expected} == expected
+    for verdict, group in expected.items():
+        assert [body for body in bodies if verdicts[body].veredito == verdict] == group
     assert [verdicts[body].registros for body in bodies[:5]] == [1, 3, 1, 1, None]
 
 
@@ -62,7 +63,8 @@ def test_a_day_takes_its_newest_wholly_good_snapshot(warehouse):
     )
     assert stored(warehouse) == {DAY_1: ["a", "a", "c"]}
     assert outcome.loaded == {DAY_1: datetime(2024, 3, 1, 1)}
-    assert (outcome.refused, outcome.records) == ({DAY_1: 1, DAY_2: 1}, 3)
+    assert outcome.refused == {DAY_1: (1, 5, "http_error"), DAY_2: (1, 6, "empty")}
+    assert outcome.records == 3
 
 
 def test_a_rerun_replaces_its_own_day_and_a_refused_one_replaces_nothing(spark, warehouse):
@@ -85,7 +87,8 @@ def test_setting_up_twice_gives_three_layers_and_a_partitioned_table(spark, ware
     create_layers(warehouse)
     create_layers(warehouse)
     layers = spark.catalog.listDatabases(f"{warehouse.prefix}*")
-    assert {layer.name.removeprefix(warehouse.prefix) for layer in layers} == {"bronze", "silver", "gold"}
+    names = {layer.name.removeprefix(warehouse.prefix) for layer in layers}
+    assert names == {"bronze", "silver", "gold"}
     columns = spark.catalog.listColumns(warehouse.name_of(BRONZE))
     assert [column.name for column in columns if column.isPartition] == ["data_particao"]
 
@@ -108,12 +111,17 @@ def test_bronze_holds_the_chosen_records_in_load_order(request, spark, query, fo
 
 def test_landed_files_hold_exactly_their_body_and_read_back(spark, tmp_path):
     folder = tmp_path / "landing zone"
-    served = [landed_file(-1, '[\r\n"ação 🎁"\r\n]'), landed_file(2, ""), landed_file(3, "[1]", DAY_2)]
+    served = [
+        landed_file(-1, '[\r\n"ação 🎁"\r\n]'), landed_file(2, ""), landed_file(3, "[1]", DAY_2)
+    ]
     failed = [landed_file(4, "[1]", status=500), landed_file(5, None)]
     assert land_payloads(payload_table(spark, served * 2 + failed), str(folder)) == 3
-    on_disk = {path.name: path.read_bytes().decode() for path in folder.rglob("*") if path.is_file()}
+    on_disk = {
+        path.name: path.read_bytes().decode() for path in folder.rglob("*") if path.is_file()
+    }
     assert on_disk == {f"{file['payload_id']}.json": file["body"] for file in served}
 
     rows = read_landing_folder(spark, str(folder)).orderBy("payload_id").collect()
     assert [file | row.asDict() for file, row in zip(served, rows, strict=True)] == served
-    assert [row.payload_id for row in read_landing_folder(spark, str(folder), DAY_2).collect()] == [3]
+    one_day = read_landing_folder(spark, str(folder), DAY_2)
+    assert [row.payload_id for row in one_day.collect()] == [3]

@@ -51,7 +51,8 @@ def test_refresh_ask_and_publish(spark, command, landing):
 
 def test_merge_keeps_history_and_backfill_reports_refused_days(warehouse, command, landing):
     def merged_months(day) -> list:
-        return json.loads(command("merge", "--landing", landing, "--day", day)[1])["meses_reescritos"]
+        _, output = command("merge", "--landing", landing, "--day", day)
+        return json.loads(output)["meses_reescritos"]
 
     assert merged_months(DAY_1) == ["2024-01", "2024-02"]
     assert merged_months(DAY_2) == ["2024-02"]
@@ -64,7 +65,8 @@ def test_merge_keeps_history_and_backfill_reports_refused_days(warehouse, comman
 
 
 def test_stream_works_off_a_folder(spark, warehouse, command, tmp_path):
-    silver_table(spark, [{"estado": "Sp", "data_compra": DAY_3}]).write.parquet(str(tmp_path / "in"))
+    sales = silver_table(spark, [{"estado": "Sp", "data_compra": DAY_3}])
+    sales.write.parquet(str(tmp_path / "in"))
     assert command("stream", "weekly-sales", "--source", tmp_path / "in")[0] == 0
     assert warehouse.read(WEEKLY_SALES).first().semana == DAY_3
 

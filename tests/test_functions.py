@@ -63,7 +63,9 @@ def test_tidy_agrees_with_python_on_random_and_very_long_text(spark):
 
 def test_only_finite_decimal_notation_is_a_number(spark):
     numbers = {"12.5": 12.5, "1e3": 1000, " -.5E+1\t": -5, "+7.": 7, "007": 7}
-    junk = ["1,5", "1d", "2f", "0x1p3", "NaN", "Infinity", "1e999", "", "-", ".", "1e", "1 2", "٣", None]
+    junk = [
+        "1,5", "1d", "2f", "0x1p3", "NaN", "Infinity", "1e999", "", "-", ".", "1e", "1 2", "٣", None
+    ]
     assert_maps(spark, parse_number, numbers | dict.fromkeys(junk))
 
 

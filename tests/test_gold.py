@@ -9,13 +9,17 @@ from tests.tables import LATER, RUN_TIME, silver_table, states_table
 
 
 def map_of(spark, revenues: list[float]) -> list:
-    sales = [{"estado": f"S{i}", "preco": r, "lat": -10, "lon": -50} for i, r in enumerate(revenues)]
+    sales = [
+        {"estado": f"S{i}", "preco": r, "lat": -10, "lon": -50} for i, r in enumerate(revenues)
+    ]
     located = add_geography(silver_table(spark, sales), states_table(spark))
     return marts.sales_on_map(located).orderBy("estado").collect()
 
 
 def test_unpriced_sales_and_null_keys(spark):
-    silver = silver_table(spark, [{"categoria": "A", "avaliacao": 3}, {"categoria": None, "preco": 5}])
+    silver = silver_table(
+        spark, [{"categoria": "A", "avaliacao": 3}, {"categoria": None, "preco": 5}]
+    )
     assert marts.sales_by_category(silver).collect() == [("A", 0, None, 0, 3)]
     assert marts.ranked_categories(silver).first().participacao_vendas is None
     headline = marts.headline_kpis(silver).first()
@@ -36,7 +40,8 @@ def test_growth_compares_the_last_31_days_with_all_history(spark):
 def test_tied_states_share_a_rank_and_an_edge_belongs_to_the_lower_tier(spark):
     rows = map_of(spark, [30, 20, 20, 10, 0])
     assert [row.ranking_vendas for row in rows] == [1, 2.5, 2.5, 4, 5]
-    assert [row.categoria_performance for row in rows] == ["Alta", "Média", "Média", "Baixa", "Baixa"]
+    tiers = [row.categoria_performance for row in rows]
+    assert tiers == ["Alta", "Média", "Média", "Baixa", "Baixa"]
     assert [row.categoria_performance for row in map_of(spark, [7, 7])] == ["Média", "Média"]
 
 
@@ -46,7 +51,9 @@ def test_a_long_list_of_states_is_ranked_alike(spark, as_if_large):
 
 def test_shares_are_taken_before_the_cut_and_ties_go_to_the_smaller_name(spark):
     names = [f"S{number:02}" for number in range(12)]
-    top = marts.top_states(silver_table(spark, [{"estado": name, "preco": 1} for name in names[::-1]]))
+    top = marts.top_states(
+        silver_table(spark, [{"estado": name, "preco": 1} for name in names[::-1]])
+    )
     assert top.select("estado", "participacao_vendas").collect() == [(n, 8.33) for n in names[:10]]
 
 

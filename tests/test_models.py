@@ -27,7 +27,9 @@ def sales_frame(data_dir: str) -> pd.DataFrame:
 def with_recent_sales_changed(spark, data_dir: str, folder, days: int, change) -> str:
     sales = [row.asDict() for row in read_silver(spark, data_dir).collect()]
     cutoff = max(sale["data_compra"] or OLD for sale in sales) - timedelta(days=days)
-    changed = [sale | change(sale) if (sale["data_compra"] or OLD) > cutoff else sale for sale in sales]
+    changed = [
+        sale | change(sale) if (sale["data_compra"] or OLD) > cutoff else sale for sale in sales
+    ]
     return write_data_dir(spark, folder, silver=changed)
 
 
@@ -41,9 +43,12 @@ def test_freight_beats_the_median(spark, medium_dir):
 
 
 def test_low_ratings_are_told_from_good_ones(spark, medium_dir):
-    sales, result = sales_frame(medium_dir), queries.predict_low_rating(spark, medium_dir).toPandas()
+    sales = sales_frame(medium_dir)
+    result = queries.predict_low_rating(spark, medium_dir).toPandas()
     test, missing = result[result.conjunto == "test"], result[result.conjunto == "missing"]
-    assert set(test.bronze_id) == set(sales.bronze_id[(sales.age < 90) & sales.avaliacao.between(1, 5)])
+    assert set(test.bronze_id) == set(
+        sales.bronze_id[(sales.age < 90) & sales.avaliacao.between(1, 5)]
+    )
     assert set(missing.bronze_id) == set(sales.bronze_id[sales.avaliacao.isna()])
     is_low = test.nota_baixa.astype(bool)
     low, good = test.probabilidade[is_low].to_numpy(), test.probabilidade[~is_low].to_numpy()
@@ -123,7 +128,8 @@ def test_forecast_survives_thin_history_and_ignores_the_backtest_days(spark):
         days = [("Ancient", date(1022, 1, 1)), ("Burst", OLD), *[("Burst", cutoff)] * 500]
         days += [("One Day", cutoff), ("Too New", NEW), *recent]
         silver = silver_table(spark, [{"categoria": c, "data_compra": day} for c, day in days])
-        return forecast.forecast_orders(silver).select("categoria", "dia", "pedidos_previstos").collect()
+        result = forecast.forecast_orders(silver)
+        return result.select("categoria", "dia", "pedidos_previstos").collect()
 
     rows = forecasts([])
     assert len(rows) == 3 * 56 and all(0 <= row.pedidos_previstos < math.inf for row in rows)
@@ -131,10 +137,13 @@ def test_forecast_survives_thin_history_and_ignores_the_backtest_days(spark):
 
 
 def test_five_segments_explain_much_of_the_spread(spark, medium_dir):
-    sellers = queries.seller_segments(spark, medium_dir).toPandas().set_index("vendedor").sort_index()
+    result = queries.seller_segments(spark, medium_dir).toPandas()
+    sellers = result.set_index("vendedor").sort_index()
     by_seller = sales_frame(medium_dir).groupby("vendedor")
     means = by_seller[["preco", "avaliacao", "frete"]].mean()
-    np.testing.assert_allclose(sellers.iloc[:, :4], pd.concat([by_seller.size(), means], axis=1).dropna())
+    np.testing.assert_allclose(
+        sellers.iloc[:, :4], pd.concat([by_seller.size(), means], axis=1).dropna()
+    )
     traits = sellers.iloc[:, :4].assign(total_pedidos=np.log(sellers.total_pedidos))
     profiles = (traits - traits.mean()) / traits.std(ddof=0)
     within = profiles - profiles.groupby(sellers.segmento).transform("mean")
@@ -144,8 +153,12 @@ def test_five_segments_explain_much_of_the_spread(spark, medium_dir):
 
 def test_equal_sellers_share_a_segment(spark):
     def segments(prices: list) -> list:
-        sales = [{"vendedor": f"{i:03}", "preco": p, "avaliacao": 0.1, "frete": 1} for i, p in enumerate(prices)]
-        return [row.segmento for row in sorted(segment_sellers(silver_table(spark, sales)).collect())]
+        sales = [
+            {"vendedor": f"{i:03}", "preco": p, "avaliacao": 0.1, "frete": 1}
+            for i, p in enumerate(prices)
+        ]
+        rows = segment_sellers(silver_table(spark, sales)).collect()
+        return [row.segmento for row in sorted(rows)]
 
     assert segments([5, 5, None]) == [1, 1]
     assert segments([5, 9, 5]) == [2, 1, 2]

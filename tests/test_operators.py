@@ -35,7 +35,8 @@ def test_average_ranks_when_a_third_of_the_rows_tie(spark):
     rng = random.Random(1)
     values = [rng.choice([5.0, float(rng.randrange(-20, 20)), rng.random()]) for _ in range(600)]
     table = literal_table(spark, enumerate(values), "i INT, value DOUBLE")
-    ranks = [row.r for row in average_rank(table, "value", name="r", row_id="i").orderBy("i").collect()]
+    ranked = average_rank(table, "value", name="rank", row_id="i")
+    ranks = [row.rank for row in ranked.orderBy("i").collect()]
     assert ranks == pd.Series(values).rank(ascending=False).tolist()
     assert sum(ranks) == 600 * 601 / 2
 
@@ -58,7 +59,9 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     with using_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         joined = join_salted(rows, groups, ["k"], size="n", row_id="i", how="left")
         placed = joined.withColumn("task", F.spark_partition_id()).collect()
-    assert_same_rows([row[:3] for row in placed], [(i, k, sizes.get(k)) for i, k in enumerate(keys)])
+    assert_same_rows(
+        [row[:3] for row in placed], [(i, k, sizes.get(k)) for i, k in enumerate(keys)]
+    )
     assert max(Counter(row.task for row in placed).values()) < len(keys) / 5
 
 

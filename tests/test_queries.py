@@ -17,7 +17,9 @@ WITHOUT_SQL = [name for name in QUERIES if not has_sql(name)]
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected queries, run a few at a time: on tables this small they mostly plan and wait."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     folders = {case["folder"]: request.getfixturevalue(case["folder"]) for case in selected}
 
     def run(name: str, folder: str):
@@ -31,7 +33,9 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_equals_its_sql(request, results, name, folder):
-    assert_matches_sql(results[name, folder].result(), load_sql(name), request.getfixturevalue(folder))
+    assert_matches_sql(
+        results[name, folder].result(), load_sql(name), request.getfixturevalue(folder)
+    )
 
 
 @pytest.mark.parametrize("folder", ["empty_dir"])

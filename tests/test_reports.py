@@ -37,7 +37,9 @@ def revenue(sales) -> float:
 
 def expected_name_groups(names: list) -> list[tuple]:
     rows = Counter(name for name in names if name)
-    groups = brute_force.components(rows, lambda a: [b for b in rows if brute_force.one_edit_apart(a, b)])
+    groups = brute_force.components(
+        rows, lambda a: [b for b in rows if brute_force.one_edit_apart(a, b)]
+    )
     return [
         (name, rows[name], min(group, key=lambda other: (-rows[other], other)), len(group))
         for group in groups
@@ -50,7 +52,9 @@ def expected_areas(sales: list) -> list[tuple]:
     cells = grouped(located, lambda sale: (math.floor(sale.lat * 16), math.floor(sale.lon * 16)))
     busy = [cell for cell, inside in cells.items() if len(inside) * len(cells) >= len(located)]
     steps = [(i, j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
-    areas = brute_force.components(busy, lambda cell: [(cell[0] + i, cell[1] + j) for i, j in steps])
+    areas = brute_force.components(
+        busy, lambda cell: [(cell[0] + i, cell[1] + j) for i, j in steps]
+    )
     inside = [[sale for cell in area for sale in cells[cell]] for area in areas]
     return [(*min(area), len(area), len(rows), revenue(rows)) for area, rows in zip(areas, inside)]
 
@@ -59,7 +63,8 @@ def assert_best_origins(rows: list, sales: list, states: list) -> None:
     region = {state[0]: state[1] for state in states}
     located = filter(brute_force.is_on_map, sales)
     regions = grouped(located, lambda sale: region.get((sale.estado or "").upper(), "Outros"))
-    assert {row.regiao: row.total_pedidos for row in rows} == {r: len(s) for r, s in regions.items()}
+    sizes = {name: len(inside) for name, inside in regions.items()}
+    assert {row.regiao: row.total_pedidos for row in rows} == sizes
     for row in rows:
         points = np.array([(sale.lat, sale.lon) for sale in regions[row.regiao]])
         true_mean = brute_force.mean_distance_km((row.latitude, row.longitude), points)
@@ -100,7 +105,8 @@ def test_delivery_zones(spark, data_dir):
     centres = {state.uf: (state.lat, state.lon) for state in read_states(spark, data_dir).collect()}
 
     def nearest(sale) -> str:
-        return min(((sale.lat - a) ** 2 + (sale.lon - b) ** 2, uf) for uf, (a, b) in centres.items())[1]
+        squared = {uf: (sale.lat - a) ** 2 + (sale.lon - b) ** 2 for uf, (a, b) in centres.items()}
+        return min(sorted(squared), key=squared.get)
 
     for _ in range(10):
         zones = grouped(sales, nearest)
@@ -115,7 +121,9 @@ def test_zones_without_sales_stay_at_their_centres(spark, empty_dir):
 
 
 def test_a_point_midway_between_two_states_goes_to_the_smaller_code(spark):
-    silver = silver_table(spark, [{"estado": "Sp", "lat": -22 - i / 8, "lon": -45.5} for i in range(9)])
+    silver = silver_table(
+        spark, [{"estado": "Sp", "lat": -22 - i / 8, "lon": -45.5} for i in range(9)]
+    )
     rows = check_states_against_points(silver, states_table(spark)).collect()
     assert {(row.uf_proxima, row.situacao) for row in rows} == {("RJ", "mismatch")}
 
@@ -127,27 +135,36 @@ def test_shipping_origins(spark, data_dir):
 
 def test_shipping_origins_where_plain_iteration_crawls_or_stalls(spark):
     rng = random.Random(3)
+    one_town = [(-30 + rng.random() / 100, -51 + rng.random() / 100) for _ in range(99)]
     layouts = {
         "Am": [(-3, -60)] * 501 + [(-30, -35)] * 499,
         "Ba": [(-12, -40)],
-        "Rs": [(-30 + rng.random() / 100, -51 + rng.random() / 100) for _ in range(99)] + [(5, -74)],
+        "Rs": [*one_town, (5, -74)],
         "Sp": [ORIGIN] * 3 + [(-20, -40), (-26, -53)],
         "Xx": [(0, -50)] + [(0, -49)] * 9 + [(0, -59)],
     }
-    sales = [{"estado": uf, "lat": a, "lon": b} for uf, points in layouts.items() for a, b in points]
+    sales = [
+        {"estado": uf, "lat": a, "lon": b} for uf, points in layouts.items() for a, b in points
+    ]
     silver = silver_table(spark, sales)
-    assert_best_origins(best_origins(silver, states_table(spark)).collect(), silver.collect(), STATES)
+    assert_best_origins(
+        best_origins(silver, states_table(spark)).collect(), silver.collect(), STATES
+    )
 
 
 def test_distinct_estimates_per_month_year_and_overall(spark, data_dir):
     sales = read_silver(spark, data_dir).collect()
-    periods = grouped(sales, lambda sale: f"{sale.data_compra:%Y-%m}" if sale.data_compra else "NaT")
+    periods = grouped(
+        sales, lambda sale: f"{sale.data_compra:%Y-%m}" if sale.data_compra else "NaT"
+    )
     periods |= grouped((s for s in sales if s.data_compra), lambda sale: f"{sale.data_compra:%Y}")
     periods["total"] = sales
     rows = queries.approx_distinct_kpis(spark, data_dir).collect()
-    assert {row.periodo: row.total_pedidos for row in rows} == {p: len(s) for p, s in periods.items()}
+    sizes = {period: len(inside) for period, inside in periods.items()}
+    assert {row.periodo: row.total_pedidos for row in rows} == sizes
     for row in rows:
-        for field, estimate in (("produto", row.total_produtos), ("vendedor", row.total_vendedores)):
+        estimated = {"produto": row.total_produtos, "vendedor": row.total_vendedores}
+        for field, estimate in estimated.items():
             exact = len({sale[field] for sale in periods[row.periodo]} - {None})
             assert estimate == pytest.approx(exact, rel=0.05)
 
@@ -157,7 +174,9 @@ def test_quantiles_lie_within_their_rank_error(spark, data_dir):
     rows = queries.approx_price_quantiles(spark, data_dir).collect()
     assert len(rows) == len(categories.keys() - {None}) * 2 * len(estimates.PERCENTILES)
     for row in rows:
-        values = np.array([s[row.medida] for s in categories[row.categoria] if s[row.medida] is not None])
+        values = np.array(
+            [s[row.medida] for s in categories[row.categoria] if s[row.medida] is not None]
+        )
         rank, error = len(values) * row.percentil / 100, 0.005 * len(values) + 1
         assert row.quantidade == len(values)
         assert (values < row.valor).sum() - error <= rank <= (values <= row.valor).sum() + error
@@ -185,4 +204,5 @@ def test_sketches_keep_their_bounds_on_a_catalogue_far_larger_than_they_are(spar
     silver = silver_table(spark, [{"produto": name} for name in names])
     assert_frequent(estimates.frequent_products(silver).collect(), counts)
     overall = estimates.distinct_per_period(estimates.monthly_sketches(silver)).first()
-    assert (overall.total_produtos, overall.total_vendedores) == (pytest.approx(len(counts), rel=0.05), 0)
+    assert overall.total_produtos == pytest.approx(len(counts), rel=0.05)
+    assert overall.total_vendedores == 0

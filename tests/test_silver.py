@@ -26,7 +26,8 @@ from tests.tables import (
 
 
 def files_of(warehouse, table, condition: str) -> set[str]:
-    return {row[0] for row in warehouse.read(table).where(condition).select("_metadata.file_path").collect()}
+    paths = warehouse.read(table).where(condition).select("_metadata.file_path")
+    return {path for (path,) in paths.collect()}
 
 
 def test_only_json_strings_are_text(spark):
@@ -38,7 +39,9 @@ def test_only_json_strings_are_text(spark):
 
 
 def test_the_last_of_two_equal_keys_counts(spark):
-    documents = ['{"Produto": 1, "Produto": "2", "x": {"y": 1, "y": 2}}', '{"Produto": "1", "Produto": 2}']
+    documents = [
+        '{"Produto": 1, "Produto": "2", "x": {"y": 1, "y": 2}}', '{"Produto": "1", "Produto": 2}'
+    ]
     cleaned = clean_sales(bronze_table(spark, {DAY_1: documents})).orderBy("bronze_id")
     assert [row.produto for row in cleaned.collect()] == ["2", None]
 
@@ -57,7 +60,8 @@ def test_bad_points_take_their_state_centre_only_if_the_state_is_known(spark):
         {"estado": "Xx", "lat": 40.71, "lon": -50},
         {"estado": None, "lat": None, "lon": -50},
     ]
-    rows = add_geography(silver_table(spark, sales), built_in_states(spark)).orderBy("bronze_id").collect()
+    located = add_geography(silver_table(spark, sales), built_in_states(spark))
+    rows = located.orderBy("bronze_id").collect()
     assert [(row.lat, row.lon, row.coordenada_aproximada, row.regiao) for row in rows] == [
         (-23.55, -46.64, True, "Sudeste"),
         (-10, -50, False, "Norte"),
@@ -74,7 +78,8 @@ def test_an_empty_or_malformed_day_leaves_silver_as_it_was(spark, warehouse):
     assert build_silver(warehouse, bronze, DAY_3, LATER) == 0
     with pytest.raises(MalformedDates, match="bronze row 3"):
         build_silver(warehouse, bronze, DAY_2, LATER)
-    assert warehouse.read(SILVER).select("produto", "processed_at").collect() == [("Mesa", RUN_TIME)]
+    stored = warehouse.read(SILVER).select("produto", "processed_at")
+    assert stored.collect() == [("Mesa", RUN_TIME)]
 
 
 def test_silver_is_replaced_in_rows_and_schema(spark, warehouse):
@@ -90,7 +95,9 @@ def test_undeclared_keys_become_typed_columns(spark, warehouse):
         record(produto="a", n={"b": "x"}, Cupom=1, PRECO="clash", nada=None),
         record(produto="b", c=[1], cupom=True, Cupom=2.5),
     ]
-    build_silver(warehouse, bronze_table(spark, {DAY_1: documents}), DAY_1, RUN_TIME, keep_extras=True)
+    build_silver(
+        warehouse, bronze_table(spark, {DAY_1: documents}), DAY_1, RUN_TIME, keep_extras=True
+    )
     wide = warehouse.read(SILVER).orderBy("bronze_id")
     extras = {
         "Cupom": "double",
@@ -115,12 +122,16 @@ def test_keys_beyond_the_column_limit_are_kept_in_a_map(spark):
 
 
 def test_upgrading_keeps_other_columns_and_can_be_repeated(spark, warehouse):
-    sales = silver_table(spark, [{"produto": "A", "estado": "Sp"}, {"data_compra": DAY_1, "preco": 1}])
+    sales = silver_table(
+        spark, [{"produto": "A", "estado": "Sp"}, {"data_compra": DAY_1, "preco": 1}]
+    )
     silver.import_silver(warehouse, sales)
     expected = add_geography(sales, states_table(spark))
     for _ in range(2):
         silver.upgrade_silver_to_geo(warehouse, states_table(spark))
-        assert_same_rows(warehouse.read(SILVER).select(expected.columns).collect(), expected.collect())
+        assert_same_rows(
+            warehouse.read(SILVER).select(expected.columns).collect(), expected.collect()
+        )
 
 
 def test_a_backfill_replaces_only_the_days_it_processes(spark, warehouse):
@@ -157,11 +168,17 @@ def test_a_merge_rewrites_and_stamps_only_what_changed(spark, warehouse):
     assert merge.update_monthly_mart(warehouse, RUN_TIME) == ["2024-01", "2024-02"]
     january_files = files_of(warehouse, SILVER, "ano_mes = '2024-01'")
 
-    source = silver_table(spark, [{"preco": 8}, same, corrected | {"preco": None}]).drop("processed_at")
+    snapshot = [{"preco": 8}, same, corrected | {"preco": None}]
+    source = silver_table(spark, snapshot).drop("processed_at")
     assert merge.merge_into_silver(warehouse, source, LATER).changed_months == ["2024-02", "NaT"]
     assert_same_rows(
         warehouse.read(SILVER).select("produto", "bronze_id", "preco", "processed_at").collect(),
-        [("A", 1, 1.0, RUN_TIME), ("B", 3, None, LATER), ("C", 3, 4.0, RUN_TIME), (None, 1, 8.0, LATER)],
+        [
+            ("A", 1, 1.0, RUN_TIME),
+            ("B", 3, None, LATER),
+            ("C", 3, 4.0, RUN_TIME),
+            (None, 1, 8.0, LATER),
+        ],
     )
     assert files_of(warehouse, SILVER, "ano_mes = '2024-01'") == january_files
 
@@ -170,7 +187,17 @@ def test_a_merge_rewrites_and_stamps_only_what_changed(spark, warehouse):
     assert files_of(warehouse, SILVER, "true") == all_files
 
     assert merge.update_monthly_mart(warehouse, LATER) == ["2024-02", "NaT"]
+    mart = warehouse.read(gold.BY_MONTH.table)
     assert_same_rows(
-        warehouse.read(gold.BY_MONTH.table).select("ano_mes", "total_vendas", "atualizado_em").collect(),
+        mart.select("ano_mes", "total_vendas", "atualizado_em").collect(),
         [("2024-01", 1.0, RUN_TIME), ("2024-02", 4.0, LATER), ("NaT", 8.0, LATER)],
     )
+
+
+def test_a_merge_deletes_nothing_even_if_silver_repeats_a_key(spark, warehouse):
+    silver.import_silver(warehouse, silver_table(spark, [{"preco": price} for price in (7, 8, 9)]))
+    source = silver_table(spark, [{"preco": 8}]).drop("processed_at")
+    assert merge.merge_into_silver(warehouse, source, LATER).changed_months == ["NaT"]
+    assert merge.merge_into_silver(warehouse, source, LATER).changed_months == []
+    rows = warehouse.read(SILVER).select("bronze_id", "preco", "processed_at").collect()
+    assert sorted(rows) == [(1, 8, LATER), (1, 8, LATER), (2, 8, RUN_TIME)]

@@ -20,7 +20,9 @@ def rows_of(spark, *rows):
 
 def test_an_upsert_matches_null_keys_and_keeps_other_rows(spark, warehouse):
     for table in (BY_YEAR, Table("gold", "whole")):
-        warehouse.upsert(table, rows_of(spark, (None, 1, 2023), ("a", 1, 2023), ("b", 1, 2024)), ["name"])
+        warehouse.upsert(
+            table, rows_of(spark, (None, 1, 2023), ("a", 1, 2023), ("b", 1, 2024)), ["name"]
+        )
         warehouse.upsert(table, rows_of(spark, (None, 2, 2023), ("c", 2, 2025)), ["name"])
         stored = warehouse.read(table).orderBy("name").drop("year").collect()
         assert stored == [(None, 2), ("a", 1), ("b", 1), ("c", 2)]
@@ -29,7 +31,9 @@ def test_an_upsert_matches_null_keys_and_keeps_other_rows(spark, warehouse):
 @pytest.mark.parametrize("write", [Warehouse.replace_partitions, Warehouse.replace])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, write):
     warehouse.replace(BY_YEAR, rows_of(spark, ("a", 1, 2023)))
-    broken = spark.range(2).selectExpr("if(id = 1, raise_error('lost'), 'b') AS name", "2 AS amount", "2023 AS year")
+    broken = spark.range(2).selectExpr(
+        "if(id = 1, raise_error('lost'), 'b') AS name", "2 AS amount", "2023 AS year"
+    )
     with pytest.raises(PySparkException, match="lost"):
         write(warehouse, BY_YEAR, broken)
     assert warehouse.read(BY_YEAR).collect() == [("a", 1, 2023)]
@@ -41,6 +45,8 @@ def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, tmp_path
     later = Warehouse(spark, root, "second_")
     assert later.read(BY_YEAR).collect() == [("a", 1, 2023)]
     assert not later.exists(Table("gold", "never_written"))
+    Warehouse(spark, root, "third_").register_all()
+    assert spark.sql("SELECT year FROM third_gold.by_year").collect() == [(2023,)]
 
 
 def test_two_warehouses_cannot_share_a_prefix(spark, warehouse, tmp_path):
@@ -65,7 +71,9 @@ def test_a_cluster_gets_no_machine_local_folder_or_database():
 
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
     # The address and the password are made up for this test.
-    settings = {"url": "jdbc:postgresql://example.invalid/bi", "password": "made-up", "schema": "gold"}
+    settings = {
+        "url": "jdbc:postgresql://example.invalid/bi", "password": "made-up", "schema": "gold"
+    }
     assert Database.from_session(spark) is None
     with using_settings(spark, {f"spark.salesmart.jdbc.{k}": v for k, v in settings.items()}):
         database = Database.from_session(spark)

@@ -62,7 +62,8 @@ def test_bronze_follows_split_late_repeated_and_withdrawn_snapshots(spark, wareh
 def test_gold_follows_the_newest_sound_day_and_never_rolls_back(spark, warehouse, deliver):
     def after(*files) -> list:
         deliver(snapshots.keep_gold_fresh, payload_table(spark, files))
-        return warehouse.read(gold.BY_CATEGORY.table).select("total_vendas", "atualizado_em").collect()
+        mart = warehouse.read(gold.BY_CATEGORY.table)
+        return mart.select("total_vendas", "atualizado_em").collect()
 
     unsound = [record(data_compra="ontem")]
     first = after(landed_file(2, [record(preco=2)], DAY_2), landed_file(3, unsound, DAY_3))
@@ -84,11 +85,15 @@ def test_current_sales_do_not_depend_on_arrival_order(spark, warehouse, deliver)
     deliver(records.keep_sales_current, bronze.where("id <= 3"), replayed=True)
     current = warehouse.read(records.CURRENT_SALES).select("data_particao", "bronze_id", "preco")
     assert_same_rows(current.collect(), [(DAY_1, 2, 100.0), (DAY_2, 4, None)])
-    assert [json.loads(row.data) for row in warehouse.read(records.MALFORMED).collect()] == days[DAY_1][2:]
+    (set_aside,) = warehouse.read(records.MALFORMED).collect()
+    assert json.loads(set_aside.data) == days[DAY_1][2]
 
 
 def test_duplicates_are_recognised_across_restarts_but_not_across_days(spark, warehouse, deliver):
-    days = {DAY_1: [record(), {}, record(produto=" MESA"), None, record(data_compra=1)], DAY_2: [record()]}
+    days = {
+        DAY_1: [record(), {}, record(produto=" MESA"), None, record(data_compra=1)],
+        DAY_2: [record()],
+    }
     bronze = bronze_table(spark, days)
     deliver(records.monitor_duplicates, bronze.where("id <= 2"))
     assert records.duplicate_counts(warehouse).collect() == [(DAY_1, 2, 0, 2, 0)]
@@ -107,7 +112,9 @@ def test_the_category_mart_rounds_only_its_output(spark, warehouse, deliver):
 
 def test_a_sale_that_is_years_late_corrects_its_own_week(spark, warehouse, deliver):
     def sales(*days: date):
-        return silver_table(spark, [{"estado": "Sp", "data_compra": day, "preco": 1} for day in days])
+        return silver_table(
+            spark, [{"estado": "Sp", "data_compra": day, "preco": 1} for day in days]
+        )
 
     monday, sunday = date(2020, 12, 28), date(2021, 1, 3)
     deliver(totals.keep_weekly_sales, sales(monday, date(2020, 6, 1), DAY_3))
@@ -129,8 +136,11 @@ def test_a_replay_delivers_every_row_once_in_several_batches_and_two_runs(spark,
 
     def job(target, rows):
         runs.append([])
-        return start_job(target, "job", rows, lambda b, _: runs[-1].append(b.collect()), UNTIL_CAUGHT_UP)
+        return start_job(
+            target, "job", rows, lambda b, _: runs[-1].append(b.collect()), UNTIL_CAUGHT_UP
+        )
 
     replay(warehouse, spark.range(100), job)
     assert [len(batches) for batches in runs] == [2, 1]
-    assert sorted(row.id for batches in runs for batch in batches for row in batch) == list(range(100))
+    delivered = [row.id for batches in runs for batch in batches for row in batch]
+    assert sorted(delivered) == list(range(100))
