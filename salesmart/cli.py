@@ -175,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 
     named = command(_query, "run a named job, audit, report or model on a data folder", result)
     named.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    named.add_argument("--data", required=True, help="folder of the four input tables")
+    named.add_argument("--data", required=True, help="folder of the input tables, or a warehouse")
     return parser
 
 

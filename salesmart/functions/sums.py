@@ -23,14 +23,15 @@ def _billionths(amount: str) -> str:
                     ELSE rint({fraction} * 1e2) * 1e7 END"""
 
 
-def _nearest_double(units: str, billionths: str) -> str:
-    whole, fraction = (f"try_cast({part} AS DECIMAL(26, 0))" for part in (units, billionths))
-    return f"coalesce(CAST({whole} + {fraction} * 1e-9BD AS DOUBLE), {units})"
+def _recombined(units: str, billionths: str) -> str:
+    """The two parts as one double. A small total is divided last, so that it is rounded once."""
+    return f"""if(abs({units}) < 1e9, (({units}) * 1e9 + ({billionths})) / 1e9,
+                  {units} + ({billionths}) / 1e9)"""
 
 
 def _sum(amount: str, over: str | None = None) -> str:
     window = "" if over is None else f" OVER ({over})"
-    return _nearest_double(f"sum(rint({amount})){window}", f"sum({_billionths(amount)}){window}")
+    return _recombined(f"sum(rint({amount})){window}", f"sum({_billionths(amount)}){window}")
 
 
 def exact_sum(amount: str, over: str | None = None) -> Column:
@@ -54,4 +55,4 @@ def exact_mean(amount: str) -> Column:
 def exact_difference(left: str, right: str) -> Column:
     """``left - right`` without binary noise: 30.3 less 10.1 is 20.2."""
     units = f"rint({left}) - rint({right})"
-    return F.expr(_nearest_double(units, f"{_billionths(left)} - {_billionths(right)}"))
+    return F.expr(_recombined(units, f"{_billionths(left)} - {_billionths(right)}"))

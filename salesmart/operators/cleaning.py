@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.barriers import computed_once
 from salesmart.functions.dates import parse_purchase_date
 from salesmart.functions.numbers import parse_number
 from salesmart.functions.text import tidy
@@ -13,7 +14,8 @@ from salesmart.operators.partitions import spread
 from salesmart.schemas import FEED_KEYS, NUMERIC_FIELDS, SALE_FIELDS, SALE_KEY, TEXT_FIELDS
 from salesmart.session import allow_repeated_json_keys
 
-DAILY_SALE_KEY = ("data_particao", *SALE_KEY)
+# The day comes last because Spark sorts fastest when the first key tells most rows apart.
+DAILY_SALE_KEY = (*SALE_KEY, "data_particao")
 
 
 def parse_documents(records: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> DataFrame:
@@ -29,9 +31,7 @@ def parse_documents(records: DataFrame, fields: Sequence[str] = SALE_FIELDS) ->
         ", ".join([*declared, "_unreadable STRING"]),
         {**STRICT_JSON, "columnNameOfCorruptRecord": "_unreadable"},
     )
-    # Filters cannot be pushed through a generator, so none of them repeats the parse.
-    parsed = records.withColumn("_document", F.explode(F.array(document)))
-    return parsed.selectExpr(
+    return records.withColumn("_document", computed_once(document)).selectExpr(
         *records.columns,
         "_document IS NOT NULL AND _document._unreadable IS NULL AS is_object",
         *(f"_document.`{FEED_KEYS[field]}` AS {field}" for field in fields),
@@ -42,12 +42,12 @@ def if_string(field: str) -> Column:
     """A field of ``parse_documents`` if it was a JSON string, else null.
 
     Parsing with types costs twice as much, so it is kept for the rare text that could be the
-    spelling of a boolean, an array, an object or a number, which sorts between ``"`` and ``:``.
+    spelling of a boolean, an array, an object or a number.
     """
     text = F.col(field)
     doubtful = F.expr(
-        f"""({field} >= '"' AND {field} < ':') OR {field} LIKE ANY ('[%', '{{%')
-        OR {field} IN ('true', 'false')"""
+        f"""{field} IN ('true', 'false') OR {field} LIKE ANY ('[%', '{{%')
+        OR ({field} < 'A' AND {field} RLIKE '^([-+.0-9eE]+|"-?Infinity")$')"""
     )
     typed = F.try_variant_get(F.try_parse_json("data"), f'$["{FEED_KEYS[field]}"]', "variant")
     confirmed = F.when(F.schema_of_variant(typed) == "STRING", text)
@@ -69,20 +69,22 @@ def clean_sales(bronze: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> DataF
     """
     texts = [field for field in fields if field in TEXT_FIELDS]
     numbers = [field for field in fields if field in NUMERIC_FIELDS]
-    cleaned = raw_fields(spread(bronze), fields).withColumns(
+    day = computed_once(parse_purchase_date(F.col("data_compra")))
+    dated = raw_fields(spread(bronze), fields).withColumn("_day", day)
+    cleaned = dated.withColumns(
         {
+            "malformed_date": F.expr("_day IS NULL AND coalesce(data_compra != '', false)"),
+            "data_compra": F.col("_day"),
+            **{field: parse_number(F.col(field)) for field in numbers},
             # One expression per text field would generate a method too long for the JIT compiler.
             "_texts": F.transform(F.array(*texts), tidy),
-            "_dated": F.expr("coalesce(data_compra != '', false)"),
-            "data_compra": parse_purchase_date(F.col("data_compra")),
-            **{field: parse_number(F.col(field)) for field in numbers},
         }
     )
     return cleaned.selectExpr(
         "data_particao",
         "id AS bronze_id",
         *(f"_texts[{texts.index(f)}] AS {f}" if f in texts else f for f in fields),
-        "_dated AND data_compra IS NULL AS malformed_date",
+        "malformed_date",
         "is_object",
         "data",
     )
@@ -101,9 +103,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Dat
     one per task before the shuffle, however many there are.
     """
     others = [column for column in rows.columns if column not in keys]
-    # Spark sorts for this aggregate, and a leading hash settles most comparisons without the text.
-    groups = rows.groupBy(F.xxhash64(*keys), *keys)
-    first = groups.agg(F.min_by(F.struct(*others), order).alias("_first"))
+    first = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
     return first.select(*keys, "_first.*").select(*rows.columns)
 
 

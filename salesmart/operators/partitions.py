@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 # Up to these sizes per core, rows may lie in too few row groups to keep all cores busy.
 _SMALL_BYTES_PER_CORE = 16 * 2**20
-_FEW_ROWS_PER_CORE = 2_000_000
+_FEW_ROWS_PER_CORE = 250_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:

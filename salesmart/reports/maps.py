@@ -9,9 +9,7 @@ from salesmart.functions.sums import exact_mean, exact_sum, total
 from salesmart.literals import literal_table
 from salesmart.operators.components import connected_components
 from salesmart.operators.geography import add_least, state_centres
-from salesmart.operators.partitions import spread
 from salesmart.scratch import materialize
-from salesmart.session import cached
 
 # Map cells per degree at each zoom level. Each divides the finest, so coarse cells are its sums.
 ZOOM_LEVELS = (1, 4, 16)
@@ -111,15 +109,14 @@ def demand_zones(silver: DataFrame, states: DataFrame, iterations: int = 10) ->
     An iteration is one scan of the points, of which only a mean per zone comes back. The counts
     and revenue are those of the points that joined a zone in the last iteration.
     """
-    start = state_centres(states)
+    points, start = silver.where(on_map()), state_centres(states)
     centres, demand = list(start.values()), {}
     position = F.struct(exact_mean("lat"), exact_mean("lon"))
-    with cached(spread(silver.where(on_map())).select("lat", "lon", "preco")) as points:
-        for remaining in reversed(range(iterations)):
-            members = add_least(points, map(_squared_degrees, centres), "zone").groupBy("zone")
-            figures = [] if remaining else [F.count("*"), total("preco")]
-            for zone, centre, *sales in members.agg(position, *figures).collect():
-                centres[zone], demand[zone] = tuple(centre), sales
+    for remaining in reversed(range(iterations)):
+        members = add_least(points, map(_squared_degrees, centres), "zone").groupBy("zone")
+        figures = [] if remaining else [F.count("*"), total("preco")]
+        for zone, centre, *sales in members.agg(position, *figures).collect():
+            centres[zone], demand[zone] = tuple(centre), sales
     return literal_table(
         silver.sparkSession,
         ((uf, *centres[zone], *(demand.get(zone) or (0, 0.0))) for zone, uf in enumerate(start)),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.literals import literal_table
 from salesmart.operators.payloads import SNAPSHOT_KEY, check_files, split_arrays, was_served
 from salesmart.scratch import materialize
-from salesmart.session import send_with_tasks
+from salesmart.session import send_with_tasks, using_settings
 from salesmart.sources.files import SharedPath
 
 send_with_tasks(__name__)
@@ -100,7 +100,10 @@ def read_landed_records(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
 
     Opening many small files is the costly part, so it is done once for both.
     """
-    files = materialize(check_files(read_landing_folder(spark, folder)), "landed")
+    checked = check_files(read_landing_folder(spark, folder))
+    # Spark's default would give a task, and so a scratch file, only 32 landed files.
+    with using_settings(spark, {"spark.sql.files.openCostInBytes": "128k"}):
+        files = materialize(checked, "landed")
     origin = (*SNAPSHOT_KEY, "payload_id")
     records = split_arrays(files.where("veredito = 'ok'").select(*origin, "body"))
     return records, files.where("veredito != 'ok'").select(*origin, "veredito")

@@ -19,7 +19,7 @@ LAYERS = ("bronze", "silver", "gold")
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its first partition column, if any, is a day, month or year."""
+    """A stored table. Its partitions, if any, are days, months, years or stream batches."""
 
     layer: str
     name: str
@@ -130,7 +130,8 @@ class Warehouse:
         """Replace the partitions in which ``rows`` fall and leave all others unwritten.
 
         Spark swaps partitions in only when the whole write has succeeded, so ``rows`` may be
-        derived from the table itself and a failed write changes nothing.
+        derived from the table itself and a failed write changes nothing. They are fitted to the
+        table's schema: columns that they lack are null, and others are dropped.
         """
         if not self.exists(table):
             self.replace(table, rows)
@@ -139,6 +140,10 @@ class Warehouse:
         writer.parquet(self.path_of(table), mode="overwrite", partitionBy=list(table.partition_by))
         self.spark.catalog.recoverPartitions(self.name_of(table))
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to an existing table, fitted to its schema."""
+        rows.to(self.read(table).schema).write.insertInto(self.name_of(table))
+
     def empty(self, table: Table) -> None:
         """Leave the table, if there is one, with its schema and no rows."""
         if self.exists(table):

@@ -1,8 +1,9 @@
 """Bronze, silver and gold from a stream of landed files.
 
 Snapshots are not appends. One may be spread over batches, overtaken by a newer one, or spoilt by
-a late bad file. So each batch is checked once and added to an inbox, and a load day is
-loaded again from the inbox whenever a batch changes which files it should hold.
+a late bad file. So each batch is checked once and added to an inbox. More files of the snapshot
+that a load day holds are appended to it; when another snapshot takes over, the day is loaded again
+from the inbox.
 """
 
 import logging
@@ -19,6 +20,7 @@ from salesmart.operators.partitions import calendar_values
 from salesmart.plans.bronze import (
     BRONZE,
     create_layers,
+    extend_snapshots,
     pick_snapshots,
     report_refusals,
     store_snapshots,
@@ -34,6 +36,14 @@ logger = logging.getLogger(__name__)
 INBOX = Table("bronze", "arquivos_recebidos", partition_by=("data_particao", "lote"))
 
 
+def _differs(before: Row | None, now: Row) -> bool:
+    return before is None or (before.fetched_at, before.files) != (now.fetched_at, now.files)
+
+
+def _only_grew(before: Row | None, now: Row) -> bool:
+    return before is not None and before.fetched_at == now.fetched_at and now.fixed_ids
+
+
 def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[date]:
     """Bring bronze in line with one more batch of files, and return the days that changed.
 
@@ -42,22 +52,21 @@ def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[d
     checked = payloads.check_files(batch).withColumn("lote", F.lit(batch_id))
     warehouse.replace_partitions(INBOX, checked)
     inbox = warehouse.read(INBOX)
-    touched = calendar_values(inbox.where(F.col("lote") == batch_id))
-    files = inbox.where(F.col("data_particao").isin(touched))
+    arrived = inbox.where(F.col("lote") == batch_id)
+    files = inbox.where(F.col("data_particao").isin(calendar_values(arrived)))
     file_list = payloads.list_files(files)
     earlier_list = payloads.list_files(files.where(F.col("lote") < batch_id))
     picks = side_by_side(warehouse.spark, pick_snapshots, [earlier_list, file_list])
     (before, _), (now, refused) = picks
     report_refusals(refused)
 
-    def contents(snapshot: Row | None) -> tuple | None:
-        return snapshot and (snapshot.fetched_at, snapshot.files)
-
-    changed = [day for day in touched if contents(now.get(day)) != contents(before.get(day))]
-    reloaded = [now[day] for day in changed if day in now]
-    store_snapshots(warehouse, files, file_list, reloaded, utc_now())
-    warehouse.empty_partitions(BRONZE, [day for day in changed if day not in now])
-    return changed
+    changed = [snapshot for day, snapshot in now.items() if _differs(before.get(day), snapshot)]
+    grown = [s for s in changed if _only_grew(before.get(s.data_particao), s)]
+    withdrawn = [day for day in before if day not in now]
+    extend_snapshots(warehouse, arrived, file_list, grown, utc_now())
+    store_snapshots(warehouse, files, file_list, [s for s in changed if s not in grown], utc_now())
+    warehouse.empty_partitions(BRONZE, withdrawn)
+    return [snapshot.data_particao for snapshot in changed] + withdrawn
 
 
 def keep_bronze_loaded(

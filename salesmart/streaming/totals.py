@@ -83,6 +83,7 @@ def watch_feed_health(
     """Keep files, bad files, records and late files per hour of landing.
 
     Bodies are checked and dropped first, so the state that spots repeats holds only file ids.
+    It is spread over as many partitions as there are cores when the job first starts.
     """
     hours = (
         check_files(files)
@@ -97,5 +98,12 @@ def watch_feed_health(
         )
         .withColumn("dia", F.col("hora").cast("date"))
     )
-    store = _upsert_into(warehouse, FEED_HEALTH, ["hora"])
-    return start_job(warehouse, FEED_HEALTH.name, hours, store, trigger, output_mode="update")
+    return start_job(
+        warehouse,
+        FEED_HEALTH.name,
+        hours,
+        _upsert_into(warehouse, FEED_HEALTH, ["hora"]),
+        trigger,
+        output_mode="update",
+        state_partitions=warehouse.spark.sparkContext.defaultParallelism,
+    )

@@ -6,6 +6,7 @@ import pytest
 
 from salesmart import cli
 from salesmart.plans.silver import SILVER, SILVER_HISTORY
+from salesmart.quality.queries import coordinate_quality, validate_purchase_dates
 from salesmart.session import using_settings
 from salesmart.sources.database import Database
 from salesmart.streaming.totals import WEEKLY_SALES
@@ -15,7 +16,7 @@ from tests.tables import DAY_1, DAY_2, DAY_3, record, silver_table
 @pytest.fixture
 def landing(tmp_path) -> str:
     days = {
-        DAY_1: [record(), record(produto="cama", data_compra="5/1/2024", Cupom="X")],
+        DAY_1: [record(lat=99), record(produto="cama", data_compra="5/1/2024", Cupom="X")],
         DAY_2: [record(preco=7)],
         DAY_3: [record(data_compra="ontem")],
     }
@@ -36,13 +37,18 @@ def command(spark, warehouse, capsys):
     return run
 
 
-def test_refresh_ask_and_publish(spark, command, landing):
+def test_refresh_ask_audit_and_publish(spark, warehouse, command, landing):
     status, report = command("refresh", "--landing", landing, "--day", DAY_1, "--keep-extras")
     assert (status, list(json.loads(report).values())) == (0, ["2024-03-01", "ok", 2, 2, 4, 1, 3])
     assert command("refresh", "--landing", landing, "--day", DAY_3)[0] == cli.REFUSED
     assert command("refresh", "--landing", landing, "--day", "2030-01-01")[0] == cli.REFUSED
     assert "|200.0" in command("sql", "SELECT total_vendas FROM kpis_dashboard")[1]
 
+    points = coordinate_quality(spark, warehouse.root).select("estado", "validas", "reparadas")
+    assert points.collect() == [("Sp", 1, 1)]
+    days = validate_purchase_dates(spark, warehouse.root).select("data_particao", "aprovado")
+    assert dict(days.collect()) == {DAY_1: True, DAY_3: False}
+
     database = Database.embedded(spark)
     with using_settings(spark, {"spark.salesmart.jdbc.url": database.url}):
         assert len(json.loads(command("publish", "--with-silver")[1])["tabelas"]) == 9

@@ -54,7 +54,10 @@ def test_bronze_follows_split_late_repeated_and_withdrawn_snapshots(spark, wareh
     import_bronze(warehouse, bronze_table(spark, {DAY_2: [0]}))
     first_half, second_half = landed_file(3, [3], hour=5), landed_file(4, [4], hour=5)
     assert after(second_half, landed_file(9, "", DAY_2)) == [4, 0]
-    assert after(first_half, second_half, landed_file(1, [1])) == [3, 4, 0]
+    written_first = set(warehouse.read(BRONZE).inputFiles())
+    assert after(*[first_half, second_half] * 2, landed_file(1, [1]), replayed=True) == [3, 4, 0]
+    assert written_first < set(warehouse.read(BRONZE).inputFiles())
+    assert after(landed_file(2**62, [6], hour=5)) == [3, 4, 6, 0]
     assert after(landed_file(5, "[{", hour=5)) == [1, 0]
     assert after(landed_file(2, None), replayed=True) == [0]
 
