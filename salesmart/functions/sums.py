@@ -3,9 +3,8 @@
 Adding doubles loses a little at each step, and rounding to cents makes that loss visible.
 Adding ``DECIMAL`` values is exact, but allocates a ``BigDecimal`` for every row. So a value is
 split into whole units and billionths. Both are integers, which doubles add without error up to
-2**53, inside the generated code of a hash aggregate. That covers billions of prices per
-group. Beyond it a total can lose its last digits, but it never overflows, so one absurd price
-cannot fail a job.
+2**53, inside the generated code of a hash aggregate. That covers billions of prices per group.
+Beyond it a total can lose its last digits, but one absurd price cannot fail a job by overflow.
 
 Amounts are given as column names or SQL expressions, and windows as SQL.
 """
@@ -15,18 +14,15 @@ from pyspark.sql import functions as F
 
 
 def _billionths(amount: str) -> str:
-    """The fraction of ``amount``, read only to the places that a double of its size carries."""
+    """The fraction of ``amount``: to nine places, or to four where more would be binary noise."""
     fraction = f"(({amount}) - rint({amount}))"
-    return f"""CASE WHEN abs({amount}) < 1e6 THEN rint({fraction} * 1e9)
-                    WHEN abs({amount}) < 1e9 THEN rint({fraction} * 1e6) * 1e3
-                    WHEN abs({amount}) < 1e12 THEN rint({fraction} * 1e3) * 1e6
-                    ELSE rint({fraction} * 1e2) * 1e7 END"""
+    return f"if(abs({amount}) < 1e6, rint({fraction} * 1e9), rint({fraction} * 1e4) * 1e5)"
 
 
 def _recombined(units: str, billionths: str) -> str:
     """The two parts as one double. A small total is divided last, so that it is rounded once."""
-    return f"""if(abs({units}) < 1e9, (({units}) * 1e9 + ({billionths})) / 1e9,
-                  {units} + ({billionths}) / 1e9)"""
+    small, large = f"if(abs({units}) < 1e9, {units}, 0)", f"if(abs({units}) < 1e9, 0, {units})"
+    return f"({large} + ({small} * 1e9 + ({billionths})) / 1e9)"
 
 
 def _sum(amount: str, over: str | None = None) -> str:

@@ -10,7 +10,8 @@ from salesmart.scratch import materialize
 from salesmart.session import side_by_side
 
 _MEANS = ("ticket_medio", "avaliacao_media", "frete_medio")
-_TRAITS = ("ln(total_pedidos)", *_MEANS)
+# Absurd means are held where their squares cannot overflow.
+_TRAITS = ("ln(total_pedidos)", *(f"least(greatest({mean}, -1e100), 1e100)" for mean in _MEANS))
 
 # K-means can settle badly, so it is started a few times and the best result is kept.
 _SEEDS = (1, 2, 3)

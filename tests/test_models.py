@@ -161,7 +161,7 @@ def test_equal_sellers_share_a_segment(spark):
         return [row.segmento for row in sorted(rows)]
 
     assert segments([5, 5, None]) == [1, 1]
-    assert segments([5, 9, 5]) == [2, 1, 2]
+    assert segments([5, 9, 5]) == segments([5, 1e300, 5]) == [2, 1, 2]
     crowded = segments([5] * 300 + list(range(10, 30)))
     assert (len(set(crowded[:300])), len(set(crowded))) == (1, 5)
 

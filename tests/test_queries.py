@@ -25,7 +25,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     def run(name: str, folder: str):
         return QUERIES[name](spark, folders[folder]).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
