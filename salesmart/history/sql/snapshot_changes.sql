@@ -1,7 +1,8 @@
 -- The differences between each load day's sales and those of the day before.
 WITH sales AS (
     SELECT *, {produto: produto, data_compra: data_compra, vendedor: vendedor} AS sale_key,
-           (categoria, estado, tipo_pagamento, preco, frete, avaliacao, parcelas, lat, lon) AS details
+           (categoria, estado, tipo_pagamento, preco, frete, avaliacao, parcelas, lat, lon)
+               AS details
     FROM ${daily_sales} JOIN ${load_days} USING (data_particao)
 )
 SELECT coalesce(later.data_particao, earlier.next_day) AS data_particao,

@@ -1,7 +1,8 @@
 -- Silver with repaired points, region and distance from the origin.
 WITH flagged AS (
     SELECT sale.*, estados.lat AS centre_lat, estados.lon AS centre_lon,
-           uf IS NOT NULL AND (sale.lat BETWEEN -33 AND 5 AND sale.lon BETWEEN -74 AND -32) IS NOT TRUE
+           uf IS NOT NULL
+               AND (sale.lat BETWEEN -33 AND 5 AND sale.lon BETWEEN -74 AND -32) IS NOT TRUE
                AS coordenada_aproximada,
            coalesce(estados.regiao, 'Outros') AS regiao
     FROM produtos_clean AS sale LEFT JOIN estados ON upper(estado) = uf

@@ -1,6 +1,7 @@
 -- The elements of every landed file that is a JSON array.
 WITH arrays AS (
-    SELECT DISTINCT data_particao, fetched_at, payload_id, try(json_extract(body, '$[*]')) AS elements
+    SELECT DISTINCT data_particao, fetched_at, payload_id,
+           try(json_extract(body, '$[*]')) AS elements
     FROM api_payloads
     WHERE http_status < 400
 ),

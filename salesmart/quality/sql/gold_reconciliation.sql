@@ -5,7 +5,8 @@ WITH gold(tabela) AS (
            ('kpis_top_estados'), ('kpis_categorias')
 ),
 covered AS (
-    SELECT tabela, count(chave) AS linhas, coalesce(sum(total_vendas::DECIMAL(38, 6)), 0) AS revenue,
+    SELECT tabela, count(chave) AS linhas,
+           coalesce(sum(total_vendas::DECIMAL(38, 6)), 0) AS revenue,
            coalesce(sum(quantidade), 0)::BIGINT AS quantidade,
            (SELECT coalesce(sum(preco::DECIMAL(38, 6)), 0) FROM produtos_clean) AS silver_revenue
     FROM gold LEFT JOIN ${gold_rows} USING (tabela)

@@ -7,7 +7,8 @@ WITH running AS (
     WHERE total_vendas > 0
     WINDOW best_first AS (ORDER BY total_vendas DESC, produto)
 )
-SELECT produto, total_vendas, posicao, so_far::DOUBLE / overall::DOUBLE * 100 AS participacao_acumulada,
+SELECT produto, total_vendas, posicao,
+       so_far::DOUBLE / overall::DOUBLE * 100 AS participacao_acumulada,
        CASE WHEN (so_far - cents) * 100 < overall * 80 THEN 'A'
             WHEN (so_far - cents) * 100 < overall * 95 THEN 'B'
             ELSE 'C' END AS classe

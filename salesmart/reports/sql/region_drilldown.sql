@@ -1,6 +1,7 @@
 -- Sales per state, region and overall, with each level's share of its parent.
 WITH levels AS (
-    SELECT ['state', 'region', NULL, 'total'][grouping(regiao, estado) + 1] AS nivel, regiao, estado,
+    SELECT ['state', 'region', NULL, 'total'][grouping(regiao, estado) + 1] AS nivel, regiao,
+           estado,
            count(*) AS total_pedidos,
            coalesce(sum(preco::DECIMAL(38, 6))::DOUBLE, 0) AS total_vendas,
            count(DISTINCT vendedor) AS total_vendedores

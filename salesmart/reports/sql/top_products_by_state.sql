@@ -9,9 +9,11 @@ WITH products AS (
     GROUP BY ALL
 )
 SELECT estado,
-       row_number() OVER (PARTITION BY estado ORDER BY total_vendas DESC, produto)::INTEGER AS posicao,
+       row_number() OVER (PARTITION BY estado ORDER BY total_vendas DESC, produto)::INTEGER
+           AS posicao,
        produto, total_vendas, qtd_vendas,
-       total_vendas / nullif(sum(total_vendas::DECIMAL(38, 6)) OVER (PARTITION BY estado), 0)::DOUBLE
+       total_vendas / nullif(sum(total_vendas::DECIMAL(38, 6))
+           OVER (PARTITION BY estado), 0)::DOUBLE
            * 100 AS participacao_vendas
 FROM products
 QUALIFY posicao <= 20

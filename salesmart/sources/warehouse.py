@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from salesmart.literals import literal_table
 from salesmart.operators.joins import join_null_safe
-from salesmart.operators.partitions import calendar_values
+from salesmart.operators.partitions import calendar_values, estimated_bytes
 from salesmart.scratch import materialize, scratch_path
 from salesmart.sources.files import SharedPath
 
 LAYERS = ("bronze", "silver", "gold")
 
+_COMPACTED_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -166,7 +168,10 @@ class Warehouse:
 
         def merged_with(stored: DataFrame) -> DataFrame:
             others = join_null_safe(stored, changes.select(*keys), keys, "left_anti")
-            return others.unionByName(changes).hint("rebalance", *table.partition_by)
+            merged = others.unionByName(changes)
+            # Small partitions would gain files with each upsert; large ones need no shuffle.
+            is_small = estimated_bytes(stored) < _COMPACTED_BYTES
+            return merged.hint("rebalance", *table.partition_by) if is_small else merged
 
         if not self.exists(table):
             self.replace(table, changes.hint("rebalance", *table.partition_by))

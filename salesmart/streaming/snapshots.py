@@ -83,6 +83,7 @@ def _rebuild_from_newest_sound_day(warehouse: Warehouse, newest_change: date) ->
     for load_day in reversed(calendar_values(bronze)):
         try:
             if load_day > newest_change:
+                # If this unchanged day passes, silver and gold were built from it already.
                 checked_sales(bronze, load_day)
             else:
                 build_silver(warehouse, bronze, load_day, run_time)
