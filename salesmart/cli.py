@@ -14,7 +14,7 @@ from salesmart import schemas
 from salesmart.catalogue import all_queries
 from salesmart.functions.dates import utc_now
 from salesmart.operators.geography import add_geography
-from salesmart.plans import gold, merge, publish, refresh, silver
+from salesmart.plans import gold, merge, publish, quarantine, refresh, silver
 from salesmart.plans.bronze import BRONZE, load_bronze
 from salesmart.session import build_session
 from salesmart.sources.database import Database
@@ -57,6 +57,11 @@ def _states(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return built_in_states(spark)
 
 
+def _bronze_days(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    bronze = warehouse.read(BRONZE)
+    return bronze.where(bronze.data_particao.isin(args.days)) if args.days else bronze
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> int:
     if args.output:
         rows.write.parquet(args.output)
@@ -93,14 +98,34 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _gold(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, args)
+    sales = warehouse.read(silver.SILVER)
+    tables = gold.ALL_MARTS if "regiao" in sales.columns else gold.SALES_MARTS
+    print(json.dumps({"tabelas_criadas": gold.build_gold(warehouse, sales, tables, utc_now())}))
+    return 0
+
+
+def _upgrade(spark: SparkSession, args: argparse.Namespace) -> int:
+    silver.upgrade_silver_to_geo(_warehouse(spark, args), _states(spark, args))
+    return _gold(spark, args)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse, states = _warehouse(spark, args), _states(spark, args)
-    bronze = warehouse.read(BRONZE)
-    refused = silver.backfill_silver(warehouse, bronze, states, utc_now(), args.days)
+    refused = silver.backfill_silver(warehouse, _bronze_days(warehouse, args), states, utc_now())
     print(json.dumps({"dias_recusados": refused}, default=str))
     return 0
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, args)
+    quarantine.quarantine_bronze(warehouse, _bronze_days(warehouse, args), utc_now())
+    reasons = warehouse.read(quarantine.QUARANTINE).groupBy("destino").count()
+    print(json.dumps({"em_quarentena": dict(reasons.collect())}))
+    return 0
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse, database = _warehouse(spark, args), Database.from_session(spark)
     if database is None:
@@ -130,13 +155,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, feed, lookup, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    target, feed, days, lookup, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     target.add_argument("--warehouse", required=True, help="root folder of the three layers")
     target.add_argument("--prefix", default="", help="prefix of the layers' names in the catalog")
     source = feed.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="folder of <day>/<fetch>/<id>.json files")
     source.add_argument("--payloads", help="Parquet table with one row per landed file")
     feed.add_argument("--day", type=date.fromisoformat, required=True, help="load day, YYYY-MM-DD")
+    days.add_argument("--days", type=date.fromisoformat, nargs="+", help="load days; default: all")
     lookup.add_argument("--states", help="Parquet state lookup, in place of the built-in one")
     result.add_argument("--output", help="write the result to this new Parquet folder")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show")
@@ -157,9 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--retry-pause", type=float, default=300, help="seconds before a retry")
 
     command(_merge, "merge one day into silver and patch the monthly mart", target, feed, lookup)
-
-    history = command(_backfill, "rebuild silver as it stood on past load days", target, lookup)
-    history.add_argument("--days", type=date.fromisoformat, nargs="+", help="default: all")
+    command(_gold, "rebuild the gold tables from stored silver", target)
+    command(_upgrade, "add geography to stored silver and build all gold tables", target, lookup)
+    command(_backfill, "rebuild silver as it stood on past load days", target, days, lookup)
+    command(_quarantine, "clean load days leniently, setting bad records aside", target, days)
 
     database = command(_publish, "copy the gold tables to the dashboard database", target)
     database.add_argument("--with-silver", action="store_true", help="copy silver as well")
@@ -186,7 +213,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
     except (refresh.NoSnapshot, silver.MalformedDates) as refusal:
         logger.error("refused: %s", refusal)
         return REFUSED
-    except AnalysisException as mistake:
+    except (AnalysisException, FileNotFoundError) as mistake:
         logger.error("%s", str(mistake).splitlines()[0])
         return 1
 

@@ -61,19 +61,22 @@ def _cell(aspect: Aspect) -> str:
 
 
 def _histogram(sales: DataFrame, aspect: Aspect) -> DataFrame:
-    """The number of sales and the ``surprise`` of each cell. A peer group has few of them."""
-    counts = (
-        sales.selectExpr(f"xxhash64({aspect.peers}) AS peers", f"{aspect.bucket} AS bucket", "*")
-        .where("bucket IS NOT NULL")
-        .groupBy("peers", "bucket", F.expr(f"{_cell(aspect)} AS cell"))
-        .count()
-    )
-    peer_group = "OVER (PARTITION BY peers ORDER BY count DESC, bucket DESC)"
-    surprise = f"ln(first(count) {peer_group} / count)"
+    """The number of sales and the ``surprise`` of each cell. A peer group has few of them.
+
+    Null buckets are counted too, so that the join can split them if they are large.
+    """
+    counts = sales.groupBy(
+        F.expr(f"xxhash64({aspect.peers}) AS peers"),
+        F.expr(f"{aspect.bucket} AS bucket"),
+        F.expr(f"{_cell(aspect)} AS cell"),
+    ).count()
+    usual_first = "OVER (PARTITION BY peers ORDER BY bucket IS NULL, count DESC, bucket DESC)"
+    surprise = f"ln(first(count) {usual_first} / count)"
     if aspect.ordered:
-        steps = f"greatest(abs(bucket - first(bucket) {peer_group}) - 1, 0)"
+        steps = f"greatest(abs(bucket - first(bucket) {usual_first}) - 1, 0)"
         surprise += f" + {_SURPRISE_PER_STEP} * least({steps}, {_MOST_STEPS})"
-    return materialize(counts.selectExpr("cell", "count", f"{surprise} AS surprise"), aspect.name)
+    cells = counts.selectExpr("cell", "count", f"if(bucket IS NULL, 0, {surprise}) AS surprise")
+    return materialize(cells, aspect.name)
 
 
 def score_unusual_sales(silver: DataFrame, states: DataFrame) -> DataFrame:
@@ -87,10 +90,8 @@ def score_unusual_sales(silver: DataFrame, states: DataFrame) -> DataFrame:
     histograms = side_by_side(silver.sparkSession, partial(_histogram, sales), ASPECTS)
     for aspect, histogram in zip(ASPECTS, histograms):
         keyed = sales.withColumn("cell", F.expr(_cell(aspect)))
-        joined = join_salted(
-            keyed, histogram, ["cell"], size="count", row_id="bronze_id", how="left"
-        )
-        sales = joined.selectExpr(*sales.columns, f"zeroifnull(surprise) AS surpresa_{aspect.name}")
+        joined = join_salted(keyed, histogram, ["cell"], size="count", row_id="bronze_id")
+        sales = joined.selectExpr(*sales.columns, f"surprise AS surpresa_{aspect.name}")
     surprises = [f"surpresa_{aspect.name}" for aspect in ASPECTS]
     score = " + ".join(f"{surprise} * {surprise}" for surprise in surprises)
     reasons = " ".join(f"WHEN surpresa_{aspect.name} THEN '{aspect.name}'" for aspect in ASPECTS)

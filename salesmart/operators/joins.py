@@ -40,7 +40,8 @@ def join_salted(
     ``groups`` has one row per key and says in column ``size`` how many rows share it. It should
     be a stored table. If it is small, it is broadcast and the rows stay where they are. Otherwise
     a group that exceeds one task's fair share is cut into pieces by a hash of ``row_id``, and its
-    row in ``groups`` is repeated for each piece.
+    row in ``groups`` is repeated for each piece. A large key that ``groups`` does not list is left
+    to Spark's adaptive skew join.
     """
     if estimated_bytes(groups) <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(groups), keys, how)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import wall_clock
 from salesmart.operators.cleaning import DAILY_SALE_KEY, clean_sales
 from salesmart.operators.joins import join_salted
+from salesmart.operators.partitions import calendar_values
 from salesmart.schemas import SALE_DETAILS, SALE_FIELDS
 from salesmart.scratch import materialize
 from salesmart.session import side_by_side
@@ -57,10 +58,17 @@ def triage(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_bronze(warehouse: Warehouse, bronze: DataFrame, run_time: datetime) -> None:
-    """Replace the accepted and the quarantine table from all load days of ``bronze``."""
+    """Replace the load days of ``bronze`` in the accepted and in the quarantine table."""
+    stamp = wall_clock(run_time)
 
     def store(target: tuple[Table, DataFrame]) -> None:
         table, rows = target
-        warehouse.replace(table, rows.withColumn("processed_at", wall_clock(run_time)))
+        is_rerun = warehouse.exists(table)
+        warehouse.replace_partitions(table, rows.withColumn("processed_at", stamp))
+        if is_rerun:
+            # A day that now has no rows for this table must lose those of an earlier run.
+            same_days = F.col("data_particao").isin(calendar_values(bronze))
+            left_over = warehouse.read(table).where(same_days & (F.col("processed_at") != stamp))
+            warehouse.empty_partitions(table, calendar_values(left_over))
 
     side_by_side(warehouse.spark, store, zip((ACCEPTED, QUARANTINE), triage(bronze)))

@@ -4,7 +4,6 @@ The table is partitioned by purchase month, so that a merge rewrites only the mo
 """
 
 import logging
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -110,23 +109,18 @@ def upgrade_silver_to_geo(warehouse: Warehouse, states: DataFrame) -> None:
 
 
 def backfill_silver(
-    warehouse: Warehouse,
-    bronze: DataFrame,
-    states: DataFrame,
-    run_time: datetime,
-    load_days: Sequence[date] | None = None,
+    warehouse: Warehouse, bronze: DataFrame, states: DataFrame, run_time: datetime
 ) -> list[date]:
-    """Store silver as it stood on each of ``load_days``, or on all, and return the refused days.
+    """Store silver as it stood on each load day of ``bronze``, and return the refused days.
 
     All days are cleaned in one job, each on its own. A day that is processed again is replaced.
     """
     day = F.col("data_particao")
-    records = bronze if load_days is None else bronze.where(day.isin(list(load_days)))
-    checks = check_purchase_dates(records).where("NOT aprovado").select(day).collect()
+    checks = check_purchase_dates(bronze).where("NOT aprovado").select(day).collect()
     refused = sorted(check.data_particao for check in checks)
     for load_day in refused:
         logger.warning("load day %s: refused for malformed purchase dates", load_day)
-    sales = add_geography(daily_sales(records.where(~day.isin(refused))), states)
+    sales = add_geography(daily_sales(bronze.where(~day.isin(refused))), states)
     stamped = sales.withColumn("processed_at", wall_clock(run_time))
     warehouse.replace_partitions(SILVER_HISTORY, stamped)
     return refused

@@ -79,8 +79,10 @@ def read_landing_folder(
     Spark's file source passes over files of no bytes. One such file refuses its snapshot, so
     they are listed separately.
     """
-    landed = SharedPath(spark, folder).entries()
-    days = [str(day) for day in landed if load_day is None or day.name == str(load_day)]
+    landing = SharedPath(spark, folder)
+    if not landing.exists():
+        raise FileNotFoundError(f"there is no landing folder at {landing}")
+    days = [str(day) for day in landing.entries() if load_day is None or day.name == str(load_day)]
     filled = spark.read.load(days, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
     empty = literal_table(spark, zip(days), "folder STRING").mapInArrow(_empty_files, "path STRING")
     files = filled.selectExpr("path", "CAST(content AS STRING) AS body").union(

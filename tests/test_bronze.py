@@ -125,3 +125,14 @@ def test_landed_files_hold_exactly_their_body_and_read_back(spark, tmp_path):
     assert [file | row.asDict() for file, row in zip(served, rows, strict=True)] == served
     one_day = read_landing_folder(spark, str(folder), DAY_2)
     assert [row.payload_id for row in one_day.collect()] == [3]
+
+
+def test_each_fetch_may_number_its_files_from_one(warehouse):
+    files = [landed_file(1, ["old"]), landed_file(1, ["a"], hour=1), landed_file(1, ["b"], DAY_2)]
+    load(warehouse, *files, *files)
+    assert stored(warehouse) == {DAY_1: ["a"], DAY_2: ["b"]}
+
+
+def test_a_missing_landing_folder_is_an_error_and_not_an_empty_day(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_landing_folder(spark, str(tmp_path / "mistyped"))

@@ -66,8 +66,17 @@ def test_merge_keeps_history_and_backfill_reports_refused_days(warehouse, comman
     sales = warehouse.read(SILVER).select("produto", "preco", "regiao")
     assert sorted(sales.collect()) == [("Cama", 100, "Sudeste"), ("Mesa", 7, "Sudeste")]
 
+    command("backfill", "--days", DAY_2)
+    assert warehouse.read(SILVER_HISTORY).count() == 1
     assert json.loads(command("backfill")[1]) == {"dias_recusados": [str(DAY_3)]}
     assert warehouse.read(SILVER_HISTORY).count() == 3
+    assert json.loads(command("quarantine")[1]) == {"em_quarentena": {"malformed_date": 1}}
+
+
+def test_a_basic_warehouse_is_upgraded(command, landing):
+    command("refresh", "--landing", landing, "--day", DAY_1, "--profile", "basic")
+    assert json.loads(command("gold")[1]) == {"tabelas_criadas": 4}
+    assert json.loads(command("upgrade")[1]) == {"tabelas_criadas": 8}
 
 
 def test_stream_works_off_a_folder(spark, warehouse, command, tmp_path):

@@ -50,7 +50,9 @@ def test_a_large_load_shuffles_only_the_bodies_that_came_twice(
     chosen, _ = pick_snapshots(file_list)
     text = plan(payloads.snapshot_records(files, file_list, list(chosen.values())))
     assert len(shuffles(text)) == 1
-    assert text.index("LeftAnti") < text.index("Exchange hashpartitioning(payload_id")
+    unshuffled, shuffled = text.split("Exchange hashpartitioning")
+    assert "LeftAnti" in unshuffled
+    assert "LeftSemi" in shuffled and "LeftAnti" not in shuffled
 
 
 def test_geography_is_a_broadcast_join_without_a_shuffle(spark, small_dir, plan):

@@ -135,14 +135,14 @@ def test_upgrading_keeps_other_columns_and_can_be_repeated(spark, warehouse):
 
 
 def test_a_backfill_replaces_only_the_days_it_processes(spark, warehouse):
-    def backfill(days: dict, time, only=None):
+    def backfill(days: dict, time):
         bronze = bronze_table(spark, days)
-        return silver.backfill_silver(warehouse, bronze, states_table(spark), time, only)
+        return silver.backfill_silver(warehouse, bronze, states_table(spark), time)
 
     two_sales = [record(), record(produto="cama")]
     days = {DAY_1: [record()], DAY_2: two_sales, DAY_3: [record(data_compra=5)]}
     assert backfill(days, RUN_TIME) == [DAY_3]
-    assert backfill({DAY_1: two_sales, DAY_2: [record()]}, LATER, only=[DAY_2]) == []
+    assert backfill({DAY_2: [record()]}, LATER) == []
     rows = warehouse.read(SILVER_HISTORY).select("data_particao", "processed_at").collect()
     assert sorted(rows) == [(DAY_1, RUN_TIME), (DAY_2, LATER)]
 
@@ -159,6 +159,13 @@ def test_quarantine_keeps_the_raw_document_of_every_rejected_row(spark, warehous
     ]
 
 
+def test_a_day_that_is_triaged_again_keeps_none_of_its_earlier_rows(spark, warehouse):
+    quarantine_bronze(warehouse, bronze_table(spark, {DAY_1: ["0"], DAY_2: ["0"]}), RUN_TIME)
+    quarantine_bronze(warehouse, bronze_table(spark, {DAY_2: [record()]}), LATER)
+    assert [row.data_particao for row in warehouse.read(QUARANTINE).collect()] == [DAY_1]
+    assert [row.data_particao for row in warehouse.read(ACCEPTED).collect()] == [DAY_2]
+
+
 def test_a_merge_rewrites_and_stamps_only_what_changed(spark, warehouse):
     january, february = date(2024, 1, 5), date(2024, 2, 5)
     same = {"produto": "A", "data_compra": january, "preco": 1}
