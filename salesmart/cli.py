@@ -219,10 +219,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """Read the command line. A mistake in it exits before Spark has to start."""
     return _parser().parse_args(argv)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own and return the exit status."""
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)

@@ -13,7 +13,10 @@ def members(value: Column) -> Column:
 
 
 def json_type(column: str) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``.
+
+    Spark names a value's SQL type, such as ``DECIMAL(3,1)``; three letters tell those apart.
+    """
     return F.expr(
         f"""element_at(
             map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',

@@ -61,18 +61,22 @@ def totals_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def category_totals(silver: DataFrame) -> DataFrame:
+    """The grouping behind the category mart and the category shares."""
     return totals_by(silver.where("categoria IS NOT NULL"), "categoria")
 
 
 def state_totals(silver: DataFrame) -> DataFrame:
+    """The grouping behind the state mart and the top states."""
     return totals_by(silver.where("estado IS NOT NULL"), "estado")
 
 
 def product_totals(silver: DataFrame) -> DataFrame:
+    """The grouping behind the top products. Unlike the others, it grows with the data."""
     return totals_by(silver.where("produto IS NOT NULL"), "produto")
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:
+    """The grouping behind the monthly mart and the headline. Undated sales are one group."""
     return totals_by(silver, "data_compra")
 
 

@@ -11,6 +11,7 @@ _STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.s
 
 
 def has_sql(name: str) -> bool:
+    """Whether there is a statement called ``name``."""
     return name in _STATEMENTS
 
 
