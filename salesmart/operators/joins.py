@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.partitions import estimated_bytes
+from salesmart.scratch import materialize
 from salesmart.session import shuffle_partitions
 
 # The most that a table may take up on disk to be broadcast.
@@ -26,33 +27,44 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def _large_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The keys that exceed one task's fair share, with the ``_pieces`` to cut them into.
+
+    Fewer than ``tasks`` keys can each exceed a share of ``1 / tasks``, so this may be broadcast.
+    """
+    tasks = shuffle_partitions(sizes.sparkSession)
+    pieces = F.ceil(F.try_divide(size, sizes.agg(F.sum(size)).scalar()) * tasks)
+    return materialize(sizes.select(*keys, pieces.alias("_pieces")).where("_pieces > 1"), "large")
+
+
 def join_salted(
     rows: DataFrame,
-    groups: DataFrame,
+    lookup: DataFrame,
     keys: Sequence[str],
     *,
-    size: str,
     row_id: str,
+    size: str | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Give each row the columns of its group, without sending a large group to one task.
+    """Give each row the columns that ``lookup`` has for its key, without overloading any task.
+
+    ``lookup`` should be a stored table. If it is small, it is broadcast and the rows stay where
+    they are. Otherwise a key that exceeds one task's fair share of ``rows``, whether or not the
+    lookup has it, is cut into pieces by a hash of ``row_id``, and its lookup rows are repeated
+    for each piece.
 
-    ``groups`` has one row per key and says in column ``size`` how many rows share it. It should
-    be a stored table. If it is small, it is broadcast and the rows stay where they are. Otherwise
-    a group that exceeds one task's fair share is cut into pieces by a hash of ``row_id``, and its
-    row in ``groups`` is repeated for each piece. A large key that ``groups`` does not list is left
-    to Spark's adaptive skew join.
+    The keys of ``rows`` are counted for this. A lookup that was itself aggregated from ``rows``
+    and leaves out no large key can spare that pass by naming its column of counts as ``size``.
     """
-    if estimated_bytes(groups) <= BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(groups), keys, how)
-    tasks = shuffle_partitions(rows.sparkSession)
-    all_rows = groups.agg(F.sum(size)).scalar()
-    sized = groups.withColumn("_pieces", F.ceil(F.col(size) / all_rows * tasks))
-    # Fewer than `tasks` groups can each exceed a share of 1 / `tasks`.
-    large = F.broadcast(sized.where("_pieces > 1").select(*keys, "_pieces"))
+    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    sizes = lookup if size else rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = F.broadcast(_large_keys(sizes, keys, size or "_rows"))
     salted = join_null_safe(rows, large, keys, "left").withColumn(
         "_piece", F.expr(f"pmod(xxhash64({row_id}), coalesce(_pieces, 1))")
     )
-    repeated = sized.withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
+    repeated = join_null_safe(lookup, large, keys, "left").withColumn(
+        "_piece", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    )
     joined = join_null_safe(salted.drop("_pieces"), repeated, [*keys, "_piece"], how)
     return joined.drop("_piece", "_pieces")
