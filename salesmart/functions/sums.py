@@ -1,54 +1,89 @@
-"""Sums and means that do not depend on the order or the partitioning of their rows.
+"""Sums and means that do not depend on the order, the partitioning or the size of their amounts.
 
-Adding doubles loses a little at each step, and rounding to cents makes that loss visible.
-Adding ``DECIMAL`` values is exact, but allocates a ``BigDecimal`` for every row. So a value is
-split into whole units and billionths. Both are integers, which doubles add without error up to
-2**53, inside the generated code of a hash aggregate. That covers billions of prices per group.
-Beyond it a total can lose its last digits, but one absurd price cannot fail a job by overflow.
+Adding doubles loses a little at each step, and rounding to cents makes that loss visible. Here an
+amount counts as the decimal that it prints as, to eighteen places, and a sum is rounded just once.
+
+Adding ``DECIMAL`` values would allocate a ``BigDecimal`` for every row. So an amount is split into
+three integers, which doubles add without error up to 2**53 inside the generated code of a hash
+aggregate. Nor can one absurd price fail a job by overflow.
 
 Amounts are given as column names or SQL expressions, and windows as SQL.
 """
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _billionths(amount: str) -> str:
-    """The fraction of ``amount``: to nine places, or to four where more would be binary noise."""
-    fraction = f"(({amount}) - rint({amount}))"
-    return f"if(abs({amount}) < 1e6, rint({fraction} * 1e9), rint({fraction} * 1e4) * 1e5)"
+class _Parts(NamedTuple):
+    """SQL for the whole units of an amount, its millionths, and its next twelve decimal places."""
+
+    units: str
+    millionths: str
+    rest: str
+
 
+def _split(amount: str) -> _Parts:
+    units = f"rint({amount})"
+    millionths = f"rint((({amount}) - {units}) * 1e6)"
+    fraction = f"try_cast({amount} AS DECIMAL(37, 18)) - try_cast({units} AS DECIMAL(19, 0))"
+    rest = f"bigint(({fraction}) * {10**18}) - try_cast({millionths} AS BIGINT) * {10**12}"
+    # This proves that the rest is zero, as it is for any ordinary price, without computing it.
+    is_short = f"abs({amount}) < 1e9 AND rint(({amount}) * 1e6) / 1e6 = ({amount})"
+    return _Parts(units, millionths, f"if({is_short}, 0D, coalesce({rest}, 0D))")
 
-def _recombined(units: str, billionths: str) -> str:
-    """The two parts as one double. A small total is divided last, so that it is rounded once."""
-    small, large = f"if(abs({units}) < 1e9, {units}, 0)", f"if(abs({units}) < 1e9, 0, {units})"
-    return f"({large} + ({small} * 1e9 + ({billionths})) / 1e9)"
 
+def _joined(parts: _Parts) -> str:
+    """The nearest double. Units that no decimal can hold leave no room for a fraction anyway."""
+    digits = f"""(try_cast({parts.units} AS DECIMAL(19, 0)) * {10**6}
+        + try_cast({parts.millionths} AS DECIMAL(24, 0))) * {10**12}
+        + try_cast({parts.rest} AS DECIMAL(30, 0))"""
+    return f"coalesce(double(concat(string({digits}), 'e-18')), {parts.units})"
 
-def _sum(amount: str, over: str | None = None) -> str:
+
+def _summed(parts: Iterable[str], over: str | None = None) -> _Parts:
     window = "" if over is None else f" OVER ({over})"
-    return _recombined(f"sum(rint({amount})){window}", f"sum({_billionths(amount)}){window}")
+    return _Parts(*(f"sum({part}){window}" for part in parts))
 
 
-def exact_sum(amount: str, over: str | None = None) -> Column:
-    """The decimal sum of a group or window as a double; null without values.
+def _as_struct(parts: _Parts) -> Column:
+    fields = ", ".join(f"{part} AS {name}" for name, part in parts._asdict().items())
+    return F.expr(f"struct({fields})")
+
 
-    Results can be summed again, so totals may be rolled up from finer ones.
-    """
-    return F.expr(_sum(amount, over))
+def exact_sum(amount: str, over: str | None = None) -> Column:
+    """The decimal sum of a group or window as a double; null without values."""
+    return F.expr(_joined(_summed(_split(amount), over)))
 
 
 def total(amount: str, over: str | None = None) -> Column:
     """Like ``exact_sum``, but 0 without values."""
-    return F.expr(f"coalesce({_sum(amount, over)}, 0D)")
+    return F.expr(f"coalesce({_joined(_summed(_split(amount), over))}, 0D)")
 
 
 def exact_mean(amount: str) -> Column:
     """The exact sum divided by the number of values; null without values."""
-    return F.expr(f"try_divide({_sum(amount)}, count({amount}))")
+    return F.expr(f"try_divide({_joined(_summed(_split(amount)))}, count({amount}))")
 
 
 def exact_difference(left: str, right: str) -> Column:
     """``left - right`` without binary noise: 30.3 less 10.1 is 20.2."""
-    units = f"rint({left}) - rint({right})"
-    return F.expr(_recombined(units, f"{_billionths(left)} - {_billionths(right)}"))
+    return F.expr(_joined(_Parts(*map("{} - {}".format, _split(left), _split(right)))))
+
+
+def subtotal(amount: str) -> Column:
+    """The sum of a group with all its digits, which a double may not hold, for ``rolled_up``."""
+    return _as_struct(_summed(_split(amount)))
+
+
+def as_subtotal(amount: str) -> Column:
+    """A single amount in the form of a ``subtotal``."""
+    return _as_struct(_split(amount))
+
+
+def rolled_up(subtotals: str, over: str | None = None) -> Column:
+    """The ``total`` of all the amounts behind some ``subtotals``."""
+    parts = (f"({subtotals}).{name}" for name in _Parts._fields)
+    return F.expr(f"coalesce({_joined(_summed(parts, over))}, 0D)")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_label
 from salesmart.functions.geo import on_map
 from salesmart.functions.numbers import growth, round_half_even
-from salesmart.functions.sums import exact_mean, total
+from salesmart.functions.sums import exact_mean, rolled_up, subtotal, total
 from salesmart.operators.ranking import (
     average_rank_of_short_list,
     performance_tier,
@@ -34,18 +34,23 @@ _MEASURES = {
 
 
 def sales_measures() -> list[Column]:
-    """Additive aggregates of sales: ``total_pedidos`` rows, and each field's sum and count."""
+    """Additive aggregates of sales: ``total_pedidos`` rows, and each field's sum and count.
+
+    Each sum also comes as ``subtotal_<field>``, from which coarser ones are rolled up.
+    """
     columns = [F.expr("count(*) AS total_pedidos")]
     for field, (summed, counted, _) in _MEASURES.items():
         columns += [total(field).alias(summed), F.expr(f"count({field}) AS {counted}")]
+        columns.append(subtotal(field).alias(f"subtotal_{field}"))
     return columns
 
 
 def rolled_up_measures() -> list[Column]:
     """The aggregates that combine rows of ``sales_measures`` into coarser ones."""
     columns = [F.expr("sum(total_pedidos) AS total_pedidos")]
-    for summed, counted, _ in _MEASURES.values():
-        columns += [total(summed).alias(summed), F.expr(f"sum({counted}) AS {counted}")]
+    for field, (summed, counted, _) in _MEASURES.items():
+        columns.append(rolled_up(f"subtotal_{field}").alias(summed))
+        columns.append(F.expr(f"sum({counted}) AS {counted}"))
     return columns
 
 
@@ -170,8 +175,8 @@ def recent_growth() -> list[Column]:
     "Earlier" is all history before the cutoff, not the month before it. On years of steady sales
     the growth is therefore close to -100 percent.
     """
-    revenue_now = total("CASE WHEN recent THEN total_vendas END")
-    revenue_before = total("CASE WHEN NOT recent THEN total_vendas END")
+    revenue_now = rolled_up("CASE WHEN recent THEN subtotal_preco END")
+    revenue_before = rolled_up("CASE WHEN NOT recent THEN subtotal_preco END")
     orders_now = F.expr("sum(if(recent, total_pedidos, 0))")
     orders_before = F.expr("sum(if(NOT recent, total_pedidos, 0))")
     return [

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label, month_start
 from salesmart.functions.numbers import percentage
-from salesmart.functions.sums import exact_mean, exact_sum, total
+from salesmart.functions.sums import exact_mean, exact_sum, rolled_up, total
 from salesmart.operators import marts
 from salesmart.operators.geography import look_up_states
 
@@ -40,7 +40,7 @@ def drill_down_regions(silver: DataFrame, states: DataFrame) -> DataFrame:
         .agg(
             F.expr("decode(grouping_id(), 0, 'state', 1, 'region', 'total') AS nivel"),
             F.sum("total_pedidos").alias("total_pedidos"),
-            total("total_vendas").alias("total_vendas"),
+            rolled_up("subtotal_preco").alias("total_vendas"),
             F.count_distinct("vendedor").alias("total_vendedores"),
         )
     )

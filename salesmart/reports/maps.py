@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.geo import grid_index, on_map
 from salesmart.functions.numbers import percentage
-from salesmart.functions.sums import exact_mean, exact_sum, total
+from salesmart.functions.sums import exact_mean, exact_sum, rolled_up, subtotal, total
 from salesmart.literals import literal_table
 from salesmart.operators.components import connected_components
 from salesmart.operators.geography import add_least, state_centres
@@ -45,9 +45,9 @@ def _finest_cells(silver: DataFrame) -> DataFrame:
         .groupBy(row.alias("linha"), column.alias("coluna"))
         .agg(
             F.count("*").alias("orders"),
-            total("preco").alias("revenue"),
-            exact_sum("lat").alias("lat_sum"),
-            exact_sum("lon").alias("lon_sum"),
+            subtotal("preco").alias("revenue"),
+            subtotal("lat").alias("lat_sum"),
+            subtotal("lon").alias("lon_sum"),
         )
     )
 
@@ -64,9 +64,9 @@ def heatmap(silver: DataFrame) -> DataFrame:
         .groupBy("celulas_por_grau", "linha", "coluna")
         .agg(
             F.sum("orders").alias("total_pedidos"),
-            total("revenue").alias("total_vendas"),
-            (exact_sum("lat_sum") / F.sum("orders")).alias("latitude"),
-            (exact_sum("lon_sum") / F.sum("orders")).alias("longitude"),
+            rolled_up("revenue").alias("total_vendas"),
+            (rolled_up("lat_sum") / F.sum("orders")).alias("latitude"),
+            (rolled_up("lon_sum") / F.sum("orders")).alias("longitude"),
         )
     )
 
@@ -92,7 +92,7 @@ def busy_areas(silver: DataFrame) -> DataFrame:
             F.min_by("coluna", "node").alias("coluna"),
             F.count("*").alias("celulas"),
             F.sum("orders").alias("total_pedidos"),
-            total("revenue").alias("total_vendas"),
+            rolled_up("revenue").alias("total_vendas"),
         )
         .drop("area")
     )

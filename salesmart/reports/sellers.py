@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label, month_start
 from salesmart.functions.numbers import percentage, round_half_even
-from salesmart.functions.sums import exact_sum, total
+from salesmart.functions.sums import as_subtotal, exact_sum, rolled_up
 from salesmart.operators import marts
 from salesmart.operators.ranking import leader
 
 
 def growth_per_seller(silver: DataFrame, days: int = marts.RECENT_DAYS) -> DataFrame:
     """The headline growth figures per seller, all against the same cutoff."""
-    sales = silver.where("vendedor IS NOT NULL").selectExpr(
-        "vendedor", "data_compra", "preco AS total_vendas", "1 AS total_pedidos"
+    sales = silver.where("vendedor IS NOT NULL").withColumns(
+        {"subtotal_preco": as_subtotal("preco"), "total_pedidos": F.lit(1)}
     )
     return marts.mark_recent(sales, silver, days).groupBy("vendedor").agg(*marts.recent_growth())
 
@@ -85,7 +85,10 @@ def retention_by_cohort(silver: DataFrame) -> DataFrame:
             month_label("first").alias("coorte"),
             F.months_between("month", "first").cast("int").alias("meses"),
         )
-        .agg(F.count("*").alias("total_vendedores"), total("total_vendas").alias("total_vendas"))
+        .agg(
+            F.count("*").alias("total_vendedores"),
+            rolled_up("subtotal_preco").alias("total_vendas"),
+        )
     )
     cohort_size = F.max("total_vendedores").over(Window.partitionBy("coorte"))
     return cohorts.withColumn("retencao", percentage(F.col("total_vendedores"), cohort_size))

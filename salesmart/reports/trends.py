@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label, month_start
 from salesmart.functions.numbers import growth
-from salesmart.functions.sums import total
+from salesmart.functions.sums import rolled_up
 from salesmart.operators.marts import totals_by
 
 
@@ -24,7 +24,7 @@ def category_growth(silver: DataFrame) -> DataFrame:
         "categoria",
         month_label("month").alias("ano_mes"),
         "total_vendas",
-        total("total_vendas", over=year_to_date).alias("acumulado_ano"),
+        rolled_up("subtotal_preco", over=year_to_date).alias("acumulado_ano"),
         growth_since(1).alias("crescimento_mensal"),
         growth_since(12).alias("crescimento_anual"),
     )
@@ -50,6 +50,7 @@ def _every_day(daily: DataFrame, sales: DataFrame) -> DataFrame:
         "dia",
         "if(dia = data_compra, total_pedidos, 0) AS total_pedidos",
         "if(dia = data_compra, total_vendas, 0) AS total_vendas",
+        "if(dia = data_compra, subtotal_preco, NULL) AS subtotal_preco",
     )
 
 
@@ -60,8 +61,8 @@ def trailing_state_revenue(silver: DataFrame) -> DataFrame:
 
     def revenue(first_day_ago: int, last_day_ago: int) -> Column:
         days = f"ROWS BETWEEN {first_day_ago} PRECEDING AND {last_day_ago} PRECEDING"
-        return total("total_vendas", over=f"PARTITION BY estado ORDER BY dia {days}")
+        return rolled_up("subtotal_preco", over=f"PARTITION BY estado ORDER BY dia {days}")
 
-    return series.withColumns(
-        {"vendas_30d": revenue(29, 0), "vendas_30d_anteriores": revenue(59, 30)}
-    ).withColumn("crescimento", growth(F.col("vendas_30d"), F.col("vendas_30d_anteriores")))
+    windows = {"vendas_30d": revenue(29, 0), "vendas_30d_anteriores": revenue(59, 30)}
+    change = growth(F.col("vendas_30d"), F.col("vendas_30d_anteriores"))
+    return series.withColumns(windows).withColumn("crescimento", change).drop("subtotal_preco")

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_label, parse_purchase_date, wall_clock
 from salesmart.functions.geo import ORIGIN, distance_km, on_map
 from salesmart.functions.numbers import growth, parse_number, round_half_even
-from salesmart.functions.sums import exact_difference, exact_mean, exact_sum, total
+from salesmart.functions.sums import (
+    exact_difference,
+    exact_mean,
+    exact_sum,
+    rolled_up,
+    subtotal,
+    total,
+)
 from salesmart.functions.text import WHITE_SPACE, tidy
 from salesmart.literals import literal_table
 from salesmart.session import using_settings
@@ -121,6 +128,17 @@ def test_sums_of_large_subtotals_stay_exact(spark):
     assert subtotals.agg(exact_sum("amount")).first()[0] == expected
 
 
+@pytest.mark.parametrize(
+    "amount", ["1000000.00004", "999999.00004", "4e-10", "999999.123456789", "98765432109.87"]
+)
+def test_sums_and_roll_ups_equal_decimal_arithmetic_at_every_size(spark, amount):
+    rows = spark.range(1001).select("id", F.lit(float(amount)).alias("amount"))
+    subtotals = rows.groupBy(F.col("id") % 7).agg(subtotal("amount").alias("amount"))
+    expected = float(1001 * Decimal(amount))
+    assert rows.agg(total("amount")).first()[0] == expected
+    assert subtotals.agg(rolled_up("amount")).first()[0] == expected
+
+
 def test_sums_of_nothing_and_of_absurd_amounts(spark):
     def sums(*amounts):
         rows = literal_table(spark, zip(amounts), "amount DOUBLE")
