@@ -19,38 +19,70 @@ _SHRINKAGE = 20.0
 # Days after which an observation counts half, for the seasonal shape and for the present level.
 _SHAPE_HALF_LIFE = 730
 _LEVEL_HALF_LIFE = 45
-# Older days would weigh under a thousandth.
-_MEMORY_DAYS = 10 * _SHAPE_HALF_LIFE
 
+# A row for each weekday of each week of the year, marking the level and those two effects.
+_SEASONS = np.c_[np.ones(52 * 7), np.tile(np.eye(7), (52, 1)), np.repeat(np.eye(52), 7, axis=0)]
 
-def _fit_poisson(design: np.ndarray, orders: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Effects by damped Newton steps, all but the first shrunk towards none."""
-    penalty = np.diag([1e-9] + [_SHRINKAGE] * (design.shape[1] - 1))
-    effects = np.zeros(design.shape[1])
-    effects[0] = np.log(orders.mean())
-    for _ in range(25):
-        expected = np.exp(design @ effects)
-        slope = design.T @ (weight * (orders - expected)) - penalty @ effects
-        step = np.linalg.solve((design.T * weight * expected) @ design + penalty, slope)
-        effects += step / max(1, np.abs(design @ step).max())
-        if np.abs(step).max() < 1e-6:
-            break
-    return effects
+
+class _Days:
+    """The design matrix of some days, whose last effect is the trend.
+
+    Days of the same season share a row of ``_SEASONS``, so the matrix is never spelt out and even
+    a history of centuries takes only a few numbers per day.
+    """
+
+    def __init__(self, days: np.ndarray):
+        self._years = days / 365
+        self._season = np.minimum(days % 365.25 // 7, 51).astype(int) * 7 + days % 7
+
+    def log_rates(self, effects: np.ndarray) -> np.ndarray:
+        return (_SEASONS @ effects[:-1])[self._season] + effects[-1] * self._years
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The transposed matrix times one value per day."""
+        by_season = np.bincount(self._season, values, len(_SEASONS))
+        return np.append(by_season @ _SEASONS, values @ self._years)
+
+    def normal_matrix(self, weights: np.ndarray) -> np.ndarray:
+        """The transposed matrix times the matrix, with one weight per day."""
+        seasonal = (_SEASONS.T * np.bincount(self._season, weights, len(_SEASONS))) @ _SEASONS
+        with_trend = self.sums(weights * self._years)
+        return np.vstack([np.c_[seasonal, with_trend[:-1]], with_trend])
+
+
+def _fit_poisson(days: _Days, orders: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+    """Effects by Newton steps, halved until they help. All but the first are shrunk to none."""
+    penalty = np.diag([1e-9] + [_SHRINKAGE] * _SEASONS.shape[1])
+    observed = np.exp(log_weights) * orders
+    negligible = 1e-12 * (1 + observed.sum())
+
+    def loss(effects: np.ndarray) -> float:
+        log_rates = days.log_rates(effects)
+        with np.errstate(over="ignore"):
+            misfit = np.exp(log_weights + log_rates).sum() - observed @ log_rates
+        return misfit + effects @ penalty @ effects / 2
+
+    effects = np.append(np.log(orders.mean()), np.zeros(_SEASONS.shape[1]))
+    while True:
+        expected, present = np.exp(log_weights + days.log_rates(effects)), loss(effects)
+        slope = days.sums(observed - expected) - penalty @ effects
+        step = np.linalg.solve(days.normal_matrix(expected) + penalty, slope)
+        while slope @ step > negligible and loss(effects + step) >= present:
+            step /= 2
+        if not slope @ step > negligible:
+            return effects
+        effects += step
 
 
 def _project(training: pd.Series, horizon: int) -> np.ndarray:
     """Orders on days 1 to ``horizon``, from orders by day up to day 0. Absent days had none."""
-    remembered = training.index[training.index > -_MEMORY_DAYS]
-    if remembered.empty:
-        return np.zeros(horizon)
-    day = np.arange(remembered.min(), horizon + 1)
-    week_of_year = np.minimum(day % 365.25 // 7, 51).astype(int)
-    design = np.c_[np.ones(len(day)), day / 365, np.eye(7)[day % 7], np.eye(52)[week_of_year]]
-    past = day <= 0
-    orders, age = training.reindex(day[past], fill_value=0).to_numpy(float), -day[past]
-    shape = np.exp(design @ _fit_poisson(design[past], orders, 0.5 ** (age / _SHAPE_HALF_LIFE)))
-    recent = 0.5 ** (age / _LEVEL_HALF_LIFE)
-    return shape[~past] * (recent @ orders) / (recent @ shape[past])
+    day = np.arange(training.index.min(), 1)
+    past, future = _Days(day), _Days(np.arange(1, horizon + 1))
+    orders = training.reindex(day, fill_value=0).to_numpy(float)
+    effects = _fit_poisson(past, orders, np.log(2) * day / _SHAPE_HALF_LIFE)
+    log_recency = np.log(2) * day / _LEVEL_HALF_LIFE
+    level = np.exp(log_recency) @ orders / np.exp(log_recency + past.log_rates(effects)).sum()
+    return level * np.exp(future.log_rates(effects))
 
 
 def forecast_orders(silver: DataFrame, backtest_days: int = 28, ahead_days: int = 28) -> DataFrame:

@@ -136,6 +136,18 @@ def test_forecast_survives_thin_history_and_ignores_the_backtest_days(spark):
     assert_same_rows(forecasts([("Burst", NEW)] * 99), rows)
 
 
+def test_forecast_learns_from_training_days_of_any_age(spark):
+    def forecasts(*ancient: date) -> list:
+        days = [*ancient, *(NEW - timedelta(days=age) for age in range(90))]
+        silver = silver_table(spark, [{"categoria": "A", "data_compra": day} for day in days])
+        return [row.pedidos_previstos for row in forecast.forecast_orders(silver).collect()]
+
+    assert forecasts() == pytest.approx([1] * 56)
+    after_ages_without_sales = forecasts(date(1024, 1, 1))
+    assert after_ages_without_sales != pytest.approx([1] * 56)
+    assert all(0 < orders < 5 for orders in after_ages_without_sales)
+
+
 def test_five_segments_explain_much_of_the_spread(spark, medium_dir):
     result = queries.seller_segments(spark, medium_dir).toPandas()
     sellers = result.set_index("vendedor").sort_index()
