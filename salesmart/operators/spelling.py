@@ -1,35 +1,57 @@
-"""Finding names that are one typing slip apart, without comparing pairs of names."""
+"""Finding names that are one typing slip apart, without comparing pairs of names.
 
-from pyspark.sql import DataFrame, Window
+A name of n characters has 2n + 1 slots: even ones are the gaps, odd ones the characters. The text
+before and after a slot is its pattern. Two names are one edit apart exactly if they share one.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.partitions import spread
 
-# A name of n characters has 2n + 1 slots: even ones are the gaps, odd ones the characters.
-_SLOTS = "explode(sequence(0, 2 * length(name))) AS slot"
-_BEFORE_SLOT = "left(name, shiftright(slot, 1))"
-_AFTER_SLOT = "substring(name, shiftright(slot + 1, 1) + 1)"
+def _pattern(name: str, slot: str) -> Column:
+    before, after = f"left({name}, {slot} div 2)", f"substr({name}, ({slot} + 1) div 2 + 1)"
+    return F.expr(f"array({before}, {after})")
+
+
+def _hashed_patterns(keyed: DataFrame) -> DataFrame:
+    """Hashes of the text ``before`` and ``after`` every ``slot``, in time linear in the name.
+
+    Each is a running XOR of the characters, hashed with their distance from that end of the name.
+    """
+    characters = (
+        keyed.repartition("key")
+        .selectExpr("key", "array_append(split(name, ''), '') AS characters")
+        .selectExpr("key", "size(characters) AS size", "posexplode(characters) AS (at, character)")
+        .selectExpr("*", "xxhash64(character, at) AS head", "xxhash64(character, at - size) AS tail")
+    )
+    by_name = Window.partitionBy("key")
+    hashed = characters.withColumns(
+        {
+            "before": F.bit_xor("head").over(by_name.orderBy("at")).bitwiseXOR(F.col("head")),
+            "rest": F.bit_xor("tail").over(by_name.orderBy(F.desc("at"))),
+        }
+    )
+    slots = "stack(2, 2 * at, rest, 2 * at + 1, rest ^ tail) AS (slot, after)"
+    return hashed.selectExpr("*", slots).where("slot < 2 * size - 1")
 
 
 def one_edit_links(names: DataFrame) -> DataFrame:
     """Edges that connect all names one inserted, deleted or replaced code point apart.
 
-    ``names`` is one column of distinct names and is read twice. Two names are one edit apart
-    exactly if they have the same text before and after some slot. All names with such a pattern
-    are therefore linked, and an edge to the least of them stands for all their pairs. A pattern
-    fits at most one name per code point, which bounds the windows.
-
-    The many patterns that only one name has are weeded out as hashes, so that text is shuffled
-    only for the few others. Equal hashes alone never make an edge. Hashing takes time with the
-    square of a name's length, which starts to show at tens of thousands of characters.
+    ``names`` is one column of distinct names and is read three times. An edge to one name of a
+    pattern stands for all the pattern's pairs. A pattern fits at most one name per code point,
+    which bounds the windows. Patterns meet as hashes, and text is compared once for each edge,
+    so equal hashes alone never make one.
     """
-    keyed = names.toDF("name").withColumn("name_hash", F.xxhash64("name"))
-    hashed = spread(keyed).selectExpr("*", _SLOTS).selectExpr(
-        "name_hash", "slot", f"xxhash64({_BEFORE_SLOT}, {_AFTER_SLOT}) AS pattern_hash"
-    )
-    shared = hashed.withColumn("names", F.count("*").over(Window.partitionBy("pattern_hash")))
-    patterns = keyed.join(shared.where("names > 1"), "name_hash").selectExpr(
-        "name", f"{_BEFORE_SLOT} AS before", f"{_AFTER_SLOT} AS after"
+    keyed = names.toDF("name").withColumn("key", F.unhex(F.md5("name")))
+    first = F.min(F.struct("key", "slot")).over(Window.partitionBy("before", "after"))
+    edges = (
+        _hashed_patterns(keyed)
+        .select("key", "slot", first.alias("first"))
+        .where("key != first.key")
+        .groupBy("key", F.col("first.key").alias("other_key"))
+        .agg(F.expr("min(struct(slot AS own, first.slot AS other)) AS slots"))
     )
-    least = F.min("name").over(Window.partitionBy("before", "after"))
-    return patterns.select("name", least.alias("neighbour")).where("name != neighbour")
+    named = edges.join(keyed, "key").join(keyed.toDF("neighbour", "other_key"), "other_key")
+    is_true = _pattern("name", "slots.own") == _pattern("neighbour", "slots.other")
+    return named.where(is_true).select("name", "neighbour")

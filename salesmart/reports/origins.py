@@ -9,7 +9,6 @@ distance. The best mean for the cells is therefore a lower bound for the sales,
 stops once the true mean at the guess is close enough to it. That takes two or three scans.
 """
 
-import logging
 from collections.abc import Mapping
 
 import numpy as np
@@ -29,7 +28,6 @@ from salesmart.literals import literal_table
 from salesmart.operators.geography import look_up_states
 from salesmart.session import send_with_tasks
 
-logger = logging.getLogger(__name__)
 send_with_tasks(__name__)
 
 # A mean may exceed the least possible by this share, or by this distance, whichever is more.
@@ -40,7 +38,10 @@ TOLERANCE_KM = 0.05
 _SECTORS = 256
 _RING_GROWTH = 1.1
 _INNER_RING_KM = 0.005
+
+# Neither can change a result: a search that they cut short ends in an error.
 _MAX_SCANS = 25
+_STEPS_PER_SCAN = 1000
 
 _RESULT = (
     "regiao STRING, total_pedidos BIGINT, distancia_media_sp DOUBLE, latitude DOUBLE, "
@@ -83,32 +84,56 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def _spherical_median(places: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """The unit vector with the least mean angle to ``places``, and that angle.
+def _angles(origin: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return 2 * np.arcsin(np.minimum(np.linalg.norm(places - origin, axis=1) / 2, 1))
 
-    This is Weiszfeld's iteration, with each step doubled for as long as that helps.
-    """
 
-    def angles(origin: np.ndarray) -> np.ndarray:
-        return 2 * np.arcsin(np.minimum(np.linalg.norm(places - origin, axis=1) / 2, 1))
+def _spherical_median(places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Approach the unit vector with the least mean angle to ``places``.
+
+    This is Weiszfeld's iteration, with each step doubled for as long as that helps. So is the sum
+    of the last steps, which runs along a narrow valley where single ones would zigzag.
+    """
 
-    best = _unit(weights @ places)
-    least = weights @ angles(best)
-    for _ in range(1000):
-        start, before = best, least
-        step = _unit((weights / np.maximum(np.sin(angles(start)), 1e-9)) @ places) - start
-        while (mean := weights @ angles(_unit(start + step))) < least:
+    def advance(start: np.ndarray, step: np.ndarray) -> np.ndarray:
+        best, least = start, weights @ _angles(start, places)
+        while (mean := weights @ _angles(_unit(start + step), places)) < least:
             best, least, step = _unit(start + step), mean, 2 * step
-        if before - least <= 1e-10 * least:
+        return best
+
+    earlier = origin = _unit(weights @ places)
+    for _ in range(_STEPS_PER_SCAN):
+        pulls = weights / np.maximum(np.sin(_angles(origin, places)), 1e-9)
+        pulled = advance(origin, _unit(pulls @ places) - origin)
+        earlier, origin = origin, advance(pulled, pulled - earlier)
+        if origin is earlier:
             break
-    return best, least
+    return origin
+
+
+def _lower_bound(origin: np.ndarray, places: np.ndarray, weights: np.ndarray) -> float:
+    """A mean angle that no point can beat. It holds for any ``origin`` and is tight at the best.
+
+    The best point lies within twice the mean of ``origin``, and the mean falls no faster on the
+    way there than it does at the start. Close to a place that slope jumps, so the bound is also
+    taken with the nearest places moved onto ``origin``, less the distance that they were moved.
+    """
+    angles = _angles(origin, places)
+    tangents = places - np.outer(places @ origin, origin)
+    directions = tangents / np.maximum(np.linalg.norm(tangents, axis=1, keepdims=True), 1e-300)
+    terms = (weights[:, None] * np.c_[np.ones(len(places)), angles, directions])[angles.argsort()]
+    nearest = np.vstack([np.zeros(terms.shape[1]), terms.cumsum(axis=0)])
+    weight, moved, pull = nearest[:, 0], nearest[:, 1], nearest[:, 2:]
+    slope = np.maximum(np.linalg.norm(pull[-1] - pull, axis=1) - weight, 0)
+    return max(((moved[-1] - moved) * (1 - 2 * slope) - moved).max(), 0)
 
 
 def _solve_region(cells: pd.DataFrame) -> pd.DataFrame:
     sales = cells["sales"].sum()
-    places = _unit(cells[["x", "y", "z"]].to_numpy())
-    (x, y, z), angle = _spherical_median(places, cells["sales"].to_numpy() / sales)
-    true_mean, bound = cells["km"].sum() / sales, angle * EARTH_RADIUS_KM
+    places, weights = _unit(cells[["x", "y", "z"]].to_numpy()), cells["sales"].to_numpy() / sales
+    x, y, z = origin = _spherical_median(places, weights)
+    true_mean = cells["km"].sum() / sales
+    bound = _lower_bound(origin, places, weights) * EARTH_RADIUS_KM
     lat, lon = np.degrees([np.arcsin(z), np.arctan2(y, x)])
     return pd.DataFrame([(cells["regiao"][0], sales, true_mean, bound, lat, lon)])
 
@@ -126,17 +151,20 @@ def _close_enough(region: Row) -> bool:
 
 
 def best_origins(silver: DataFrame, states: DataFrame) -> DataFrame:
-    """Per region, the best origin for its sales on the map, and the mean distance now and then."""
+    """Per region, the best origin for its sales on the map, and the mean distance now and then.
+
+    Every origin is proven to be within tolerance; otherwise this raises ``ArithmeticError``.
+    """
     points = look_up_states(silver.where(on_map()), states).select("regiao", "lat", "lon")
     regions = _assess(points, {})
     present = {region.regiao: region.mean_km for region in regions}
     guesses = dict.fromkeys(present, ORIGIN)
-    for _ in range(_MAX_SCANS):
-        if all(map(_close_enough, regions)):
-            break
-        guesses |= {r.regiao: (r.lat, r.lon) for r in regions if not _close_enough(r)}
-        regions = _assess(points, guesses)
-    else:
-        logger.warning("origins are not proven to be within tolerance after %d scans", _MAX_SCANS)
+    scans = 1
+    while unproven := [region for region in regions if not _close_enough(region)]:
+        if scans == _MAX_SCANS:
+            names = ", ".join(region.regiao for region in unproven)
+            raise ArithmeticError(f"no origin is proven best for {names} after {scans} scans")
+        guesses |= {region.regiao: (region.lat, region.lon) for region in unproven}
+        regions, scans = _assess(points, guesses), scans + 1
     rows = ((r.regiao, r.sales, present[r.regiao], *guesses[r.regiao], r.mean_km) for r in regions)
     return literal_table(silver.sparkSession, rows, _RESULT)

@@ -10,7 +10,7 @@ import pytest
 from salesmart.functions.geo import ORIGIN
 from salesmart.quality.queries import product_name_groups
 from salesmart.quality.sales import check_states_against_points, group_product_names
-from salesmart.reports import estimates, queries
+from salesmart.reports import estimates, origins, queries
 from salesmart.reports.maps import busy_areas
 from salesmart.reports.origins import best_origins
 from salesmart.sources.inputs import read_silver, read_states
@@ -88,6 +88,12 @@ def test_name_groups_miss_no_link_among_close_short_and_long_names(spark, as_if_
     assert_same_rows(groups.collect(), expected_name_groups(names))
 
 
+def test_names_of_a_hundred_thousand_characters_are_grouped(spark):
+    names = ["é" * 100_000, "é" * 100_001, "é" * 50_000 + "ab" + "é" * 50_001]
+    groups = group_product_names(silver_table(spark, [{"produto": name} for name in names]))
+    assert sorted(row.nomes_no_grupo for row in groups.collect()) == [1, 2, 2]
+
+
 def test_hotspots(spark, data_dir):
     sales = read_silver(spark, data_dir).collect()
     assert_same_rows(queries.sales_hotspots(spark, data_dir).collect(), expected_areas(sales))
@@ -152,6 +158,15 @@ def test_shipping_origins_where_plain_iteration_crawls_or_stalls(spark):
     )
 
 
+@pytest.mark.parametrize("limit", [("_MAX_SCANS", 1), ("_STEPS_PER_SCAN", 0)])
+def test_an_unproven_shipping_origin_is_never_returned(spark, monkeypatch, limit):
+    monkeypatch.setattr(origins, "_MAX_SCANS", 3)
+    monkeypatch.setattr(origins, *limit)
+    sales = [{"lat": -3, "lon": -60}] * 3 + [{"lat": -30, "lon": -35}]
+    with pytest.raises(ArithmeticError, match="Outros"):
+        best_origins(silver_table(spark, sales), states_table(spark))
+
+
 def test_distinct_estimates_per_month_year_and_overall(spark, data_dir):
     sales = read_silver(spark, data_dir).collect()
     periods = grouped(
