@@ -71,7 +71,7 @@ def predict_categories(products: DataFrame, fragments: DataFrame) -> DataFrame:
     """Add ``categoria_prevista``. A name with no known fragment gets the commonest category."""
     name_parts = _with_fragments(products.select("produto"))
     winners = (
-        join_salted(name_parts, fragments, ["fragment"], size="names", row_id="produto")
+        join_salted(name_parts, fragments, ["fragment"], row_id="produto")
         .groupBy("produto", "votes_for")
         .agg(F.sum("weight").alias("votes"))
         .groupBy("produto")

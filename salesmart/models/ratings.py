@@ -45,9 +45,7 @@ def _with_features(sales: DataFrame, path: str, *, in_records: bool) -> DataFram
     record = f"(surplus - ({own_surplus})) / (ratings - {own_count} + {_PRIOR_RATINGS})"
     for party in _RATED_PARTIES:
         records = sales.sparkSession.read.parquet(f"{path}/{party}")
-        joined = join_salted(
-            sales, records, [party], size="ratings", row_id="bronze_id", how="left"
-        )
+        joined = join_salted(sales, records, [party], row_id="bronze_id", how="left")
         sales = joined.selectExpr(*sales.columns, f"zeroifnull({record}) AS _{party}")
     return sales.withColumns({name: F.expr(term) for name, term in _TERMS.items()})
 

@@ -50,7 +50,7 @@ def _unsettled_nodes(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Hand the children of each node over to its least parent."""
     inner = unsettled.where("children > 0").withColumnRenamed("node", "parent")
-    joined = join_salted(links, inner, ["parent"], size="children", row_id="node", how="left")
+    joined = join_salted(links, inner, ["parent"], row_id="node", how="left")
     return joined.selectExpr("node", "coalesce(least_parent, parent) AS parent")
 
 

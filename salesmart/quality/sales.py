@@ -61,7 +61,7 @@ def find_price_outliers(silver: DataFrame, factor: float = 4, min_prices: int =
     price, median = F.col("preco"), F.col("median")
     reason = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
-        join_salted(priced, usual, ["produto"], size="observations", row_id="bronze_id")
+        join_salted(priced, usual, ["produto"], row_id="bronze_id")
         .withColumn("motivo", reason)
         .where("motivo IS NOT NULL")
         .select("bronze_id", "produto", price, median.alias("preco_mediano"), "motivo")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.literals import literal_table
+from salesmart.operators import components
 from salesmart.operators.components import connected_components
 from salesmart.operators.joins import join_salted
 from salesmart.operators.ranking import average_rank, exact_medians, running_totals
@@ -65,6 +66,26 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     assert max(Counter(row.task for row in placed).values()) < len(keys) / 5
 
 
+def largest_task_share(rows) -> float:
+    tasks = Counter(rows.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+def test_a_salted_join_spreads_a_hot_key_that_the_lookup_lacks(spark):
+    sales = spark.range(4000).selectExpr("id", "if(id % 2 = 0, -1, id) AS product")
+    known = spark.range(4000).selectExpr("id AS product", "1 AS rating")
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = join_salted(sales, known, ["product"], row_id="id", how="left")
+        assert largest_task_share(joined) < 0.2
+
+
+def test_a_hub_that_has_settled_is_spread_while_other_components_are_closed(spark):
+    links = spark.range(1, 4000).selectExpr("id AS node", "if(id < 3900, 0, id + 1) AS parent")
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        handed_over = components._large_star(links, components._unsettled_nodes(links))
+        assert largest_task_share(handed_over) < 0.2
+
+
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_loop(spark):
     nodes = list(range(400))
     random.Random(3).shuffle(nodes)
