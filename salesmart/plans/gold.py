@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import wall_clock
 from salesmart.literals import literal_table
 from salesmart.operators import marts
-from salesmart.session import cached, side_by_side
+from salesmart.session import cached, own_session, side_by_side
 from salesmart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -126,10 +126,6 @@ def overview(spark: SparkSession, tables: Mapping[Mart, DataFrame]) -> DataFrame
 def ask_gold(warehouse: Warehouse, question: str) -> DataFrame:
     """Answer a SQL question in which plain table names mean the warehouse's gold tables."""
     warehouse.register_all()
-    catalog = warehouse.spark.catalog
-    before = catalog.currentDatabase()
-    catalog.setCurrentDatabase(warehouse.create_namespace("gold"))
-    try:
-        return warehouse.spark.sql(question)
-    finally:
-        catalog.setCurrentDatabase(before)
+    session = own_session(warehouse.spark)
+    session.catalog.setCurrentDatabase(warehouse.create_namespace("gold"))
+    return session.sql(question)

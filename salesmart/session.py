@@ -36,6 +36,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the catalog and settings of ``spark``, which can be changed in private."""
+    session = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**changed_since_start, **(settings or {})}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def allow_repeated_json_keys(spark: SparkSession) -> None:
     """Let the last of two equal JSON keys count; Spark's variant parser would reject the value.
 

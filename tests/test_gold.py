@@ -5,6 +5,8 @@ from datetime import date
 from salesmart.operators import marts
 from salesmart.operators.geography import add_geography
 from salesmart.plans import gold
+from salesmart.session import side_by_side
+from salesmart.sources.warehouse import Warehouse
 from tests.tables import LATER, RUN_TIME, silver_table, states_table
 
 
@@ -69,3 +71,17 @@ def test_gold_is_stamped_replaced_and_kept_when_silver_is_empty(spark, warehouse
         answer = gold.ask_gold(warehouse, f"SELECT total_vendas, atualizado_em FROM {mart.name}")
         assert answer.collect() == [(2, LATER)]
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_questions_to_two_warehouses_at_once_each_get_their_own_answer(spark):
+    def answers(price: int) -> set:
+        warehouse = Warehouse.in_scratch(spark)
+        sales = silver_table(spark, [{"estado": "Sp", "preco": price}])
+        gold.build_gold(warehouse, sales, [gold.BY_STATE], RUN_TIME)
+        question = f"SELECT total_vendas FROM {gold.BY_STATE.name}"
+        return {
+            (gold.ask_gold(warehouse, question).first()[0], spark.catalog.currentDatabase())
+            for _ in range(20)
+        }
+
+    assert side_by_side(spark, answers, [1, 2]) == [{(1, "default")}, {(2, "default")}]
