@@ -8,18 +8,26 @@ After de-duplication a sale has at most one row per load day, which bounds the w
 however often the feed repeats it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label
-from salesmart.functions.numbers import percentage, round_half_even
+from salesmart.functions.numbers import round_half_even
 from salesmart.functions.sums import total
 from salesmart.literals import literal_table
 from salesmart.operators.cleaning import daily_sales, keep_first, readable_sales
 from salesmart.operators.partitions import calendar_values
 from salesmart.schemas import SALE_DETAILS, SALE_KEY
+from salesmart.scratch import materialize
 
 _KEY_AND_PRICE = (*SALE_KEY, "preco")
+_COMPLETENESS = (
+    "data_particao DATE, comparado_com DATE, esperadas BIGINT, faltantes BIGINT, "
+    "percentual_faltante DOUBLE, incompleto BOOLEAN"
+)
 
 
 def _with_neighbouring_days(rows: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -123,36 +131,57 @@ def restated_revenue(bronze: DataFrame) -> DataFrame:
     return _with_neighbouring_days(reported, bronze).select(*reported.columns, change)
 
 
+def _window_starts(sightings: DataFrame) -> dict[date, date]:
+    """Per load day, the first percentile of its purchase dates, which stray ones do not move."""
+    on_days = sightings.withColumn("day", F.explode("days")).groupBy("day")
+    start = F.expr("percentile_disc(0.01) WITHIN GROUP (ORDER BY unix_date(data_compra))")
+    return dict(on_days.agg(F.date_from_unix_date(start.cast("int"))).collect())
+
+
+def _count_missing(sightings: DataFrame, comparisons: Sequence[tuple]) -> dict[date, Row]:
+    """For each compared ``day``: its baseline's sales ``since`` a date, and how many it lacks."""
+    one_per_day = literal_table(
+        sightings.sparkSession, comparisons, "day DATE, baseline DATE, since DATE"
+    )
+    counts = (
+        sightings.withColumn("baseline", F.explode("days"))
+        .join(F.broadcast(one_per_day), "baseline")
+        .where("data_compra >= since")
+        .groupBy("day")
+        .agg(F.struct(F.count("*"), F.count_if(~F.array_contains("days", F.col("day")))))
+    )
+    return dict(counts.collect())
+
+
 def check_completeness(bronze: DataFrame, tolerated_percent: float = 10) -> DataFrame:
-    """Per load day, how many of the previous snapshot's sales are gone though they should be there.
+    """For every load day, how many sales of the last complete snapshot it lacks but should have.
 
     A short snapshot passes validation, and the daily run would rebuild gold from it. The feed's
     window moves on by a day each day, so a sale is expected again (``esperadas``) unless it is
-    undated or among those that this move drops. The window is taken to start at the first
-    percentile of the purchase dates, so that a stray old date does not stretch it. A day that
-    lacks more than ``tolerated_percent`` of the expected sales is ``incompleto``.
+    undated or among those that this move drops. A day that lacks more than ``tolerated_percent``
+    of the expected sales is ``incompleto``, and later days are not measured against it but against
+    the same earlier one (``comparado_com``). Nothing is expected of the first day.
     """
-    by_sale = Window.partitionBy(*SALE_KEY).orderBy("data_particao")
+    days = calendar_values(bronze)
     dated = readable_sales(bronze, SALE_KEY).where("data_compra IS NOT NULL")
-    sales = dated.drop("bronze_id").distinct()
-    returns = F.lead("data_particao").over(by_sale).eqNullSafe(F.col("next_day"))
-    per_date = (
-        _with_neighbouring_days(sales, bronze)
-        .withColumn("returns", returns)
-        .where("next_day IS NOT NULL")
-        .groupBy("data_particao", "next_day", "data_compra")
-        .agg(F.count("*").alias("sales"), F.count_if(~F.col("returns")).alias("gone"))
-    )
-    snapshot = Window.partitionBy("data_particao")
-    sales_so_far = F.sum("sales").over(snapshot.orderBy("data_compra"))
-    in_window = sales_so_far * 100 >= F.sum("sales").over(snapshot)
-    window_start = F.min(F.when(F.col("in_window"), F.col("data_compra"))).over(snapshot)
-    lacking = percentage(F.col("faltantes"), F.col("esperadas"))
-    return (
-        per_date.withColumn("in_window", in_window)
-        .withColumn("next_start", window_start + F.datediff("next_day", "data_particao"))
-        .where("data_compra >= next_start")
-        .groupBy(F.col("next_day").alias("data_particao"))
-        .agg(F.sum("sales").alias("esperadas"), F.sum("gone").alias("faltantes"))
-        .withColumns({"percentual_faltante": lacking, "incompleto": lacking > tolerated_percent})
-    )
+    per_sale = dated.groupBy(*SALE_KEY).agg(F.collect_set("data_particao").alias("days"))
+    sightings = materialize(per_sale.select("data_compra", "days"), "sightings")
+    starts = _window_starts(sightings)
+
+    # A day's baseline depends on the verdicts before it. Days that are not yet counted are taken
+    # to be complete, and each pass counts all of them, so short days cost a further pass each.
+    counts: dict[tuple[date, date], tuple[int, int]] = {}
+    while True:
+        rows, uncounted, baseline = [], [], None
+        for day in days:
+            if baseline in starts and (day, baseline) not in counts:
+                uncounted.append((day, baseline, starts[baseline] + (day - baseline)))
+            expected, missing = counts.get((day, baseline), (0, 0))
+            is_short = 100 * missing > tolerated_percent * expected
+            percent = missing / expected * 100 if expected else None
+            rows.append((day, baseline, expected, missing, percent, is_short))
+            baseline = baseline if is_short else day
+        if not uncounted:
+            return literal_table(bronze.sparkSession, rows, _COMPLETENESS)
+        found = _count_missing(sightings, uncounted)
+        counts |= {(day, baseline): found.get(day, (0, 0)) for day, baseline, _ in uncounted}

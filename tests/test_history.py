@@ -4,7 +4,8 @@ from datetime import date
 
 from salesmart.history import snapshots
 from salesmart.reports import prices, sellers
-from tests.compare import assert_same_rows
+from salesmart.sqltext import load_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import DAY_1, DAY_2, DAY_3, bronze_table, record, silver_table
 
 DAY_4 = date(2024, 3, 5)
@@ -57,15 +58,30 @@ def test_a_short_snapshot_is_flagged_and_a_moving_window_is_not(spark):
         DAY_1: [*sales(1, 20), stray],
         DAY_2: sales(2, 21),
         DAY_3: sales(4, 23, products=5),
-        DAY_4: sales(5, 24),
+        DAY_4: sales(5, 24, products=5),
+        date(2024, 3, 6): [record(data_compra=None)],
+        date(2024, 3, 7): [record(data_compra="ontem")],
+        date(2024, 3, 8): sales(8, 27),
     }
     assert sorted(snapshots.check_completeness(bronze_table(spark, days)).collect()) == [
-        (DAY_2, 190, 0, 0, False),
-        (DAY_3, 180, 90, 50, True),
-        (DAY_4, 95, 0, 0, False),
+        (DAY_1, None, 0, 0, None, False),
+        (DAY_2, DAY_1, 190, 0, 0, False),
+        (DAY_3, DAY_2, 180, 90, 50, True),
+        (DAY_4, DAY_2, 170, 85, 50, True),
+        (date(2024, 3, 6), DAY_2, 160, 160, 100, True),
+        (date(2024, 3, 7), DAY_2, 150, 150, 100, True),
+        (date(2024, 3, 8), DAY_2, 140, 0, 0, False),
     ]
 
 
+def test_the_short_snapshots_of_an_unreliable_week_are_flagged(spark, medium_dir):
+    table = f"{medium_dir}/raw_produtos_recentes.parquet"
+    verdicts = snapshots.check_completeness(spark.read.parquet(table)).toArrow()
+    statement = f"WITH raw_produtos AS (FROM '{table}') FROM ({load_sql('snapshot_completeness')})"
+    assert_matches_sql(verdicts, statement, medium_dir)
+    assert {*verdicts["incompleto"].to_pylist()} == {True, False}
+
+
 def category_sales(spark, *sales: tuple):
     rows = [{"categoria": "C", "produto": p, "data_compra": d, "preco": x} for p, d, x in sales]
     return silver_table(spark, rows)
