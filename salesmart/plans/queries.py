@@ -384,10 +384,6 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # The dashboard database
 
 
-def _database(spark: SparkSession, given: Database | None) -> Database:
-    return given or Database.from_session(spark) or Database.embedded(spark)
-
-
 def publish_gold_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
@@ -395,7 +391,7 @@ def publish_gold_to_database(
 
     The database is the one given, else the one in the session's settings, else an embedded one.
     """
-    database = _database(spark, database)
+    database = database or Database.named_or_embedded(spark)
     warehouse = _built(_silver_with_geography(spark, data_dir), gold.ALL_MARTS)
     for _ in range(2):
         published = publish.publish_gold(warehouse, database)
@@ -407,6 +403,6 @@ def exchange_silver_with_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Write all of silver to a database, chosen as for the gold tables, and read it back."""
-    database = _database(spark, database)
+    database = database or Database.named_or_embedded(spark)
     publish.publish_silver(read_silver(spark, data_dir), database)
     return publish.fetch_silver(spark, database)

@@ -1,10 +1,13 @@
 """Tables in the relational database that dashboards query, over JDBC."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from salesmart.scratch import scratch_path
@@ -16,6 +19,7 @@ logger = logging.getLogger(__name__)
 _SETTINGS_PREFIX = "spark.salesmart.jdbc."
 _BATCH_ROWS = 1000
 _WRITE_ATTEMPTS = 3
+_STAGING = "_staging"
 
 
 @dataclass(frozen=True)
@@ -50,12 +54,19 @@ class Database:
         if not runs_in_one_process(spark):
             raise ValueError(f"set {_SETTINGS_PREFIX}url to a database that executors can reach")
         folder = SharedPath(spark, scratch_path(spark, "database"))
+        scheme, _, on_disk, *_ = urlparse(str(folder))
+        if scheme != "file":
+            raise ValueError(f"set {_SETTINGS_PREFIX}url; a database cannot be embedded at {folder}")
         folder.make_folder()
-        on_disk = urlparse(str(folder)).path
         properties = spark._jvm.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{on_disk}/derby.log")
         return cls(f"jdbc:derby:{on_disk}/sales;create=true")
 
+    @classmethod
+    def named_or_embedded(cls, spark: SparkSession) -> "Database":
+        """The database in the session's settings, else an embedded one."""
+        return cls.from_session(spark) or cls.embedded(spark)
+
     def _qualified(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema else table
 
@@ -67,8 +78,16 @@ class Database:
         query = f"SELECT {select} FROM {self._qualified(table)}"
         return self._reader(spark).option("query", query).load().first()
 
-    def replace(self, table: str, rows: DataFrame) -> int:
-        """Replace a table's rows and schema, and return the number of rows.
+    def summarize(
+        self, spark: SparkSession, table: str, key: str, aggregates: Sequence[str]
+    ) -> DataFrame:
+        """The values of the column ``key`` with SQL ``aggregates``, computed by the database."""
+        columns = ", ".join(f"{each} AS figure_{n}" for n, each in enumerate(aggregates))
+        query = f'SELECT "{key}", {columns} FROM {self._qualified(table)} GROUP BY "{key}"'
+        return self._reader(spark).option("query", query).load()
+
+    def fill(self, table: str, rows: DataFrame) -> int:
+        """Overwrite a table that nobody reads, and return the number of rows.
 
         Each task commits on its own, so one that is lost just after its commit writes its rows
         twice. The database's row count shows this, and the table is then written again.
@@ -84,12 +103,62 @@ class Database:
             logger.warning("%s holds %d rows instead of %d", table, stored, expected)
         raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
 
-    def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
-        """A whole table. Given an integer column, ranges of it are read in parallel."""
-        reader = self._reader(spark).option("dbtable", self._qualified(table))
+    def _connect(self, spark: SparkSession) -> JavaObject:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+    def _holds(self, statement: JavaObject, table: str) -> bool:
+        try:
+            statement.executeQuery(f"SELECT 1 FROM {self._qualified(table)} WHERE 1 = 0").close()
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _swap_in(self, spark: SparkSession, tables: Collection[str]) -> None:
+        """Let the staging table of each of ``tables`` take its place, all in one transaction."""
+        is_derby = self.url.startswith("jdbc:derby:")
+        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        with closing(self._connect(spark)) as connection:
+            statement = connection.createStatement()
+            outdated = [table for table in tables if self._holds(statement, table)]
+            connection.setAutoCommit(False)
+            try:
+                for table in outdated:
+                    statement.execute(f"DROP TABLE {self._qualified(table)}")
+                for table in tables:
+                    statement.execute(rename.format(self._qualified(table + _STAGING), table))
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def replace_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace the rows and schemas of ``tables`` together, and return their numbers of rows.
+
+        All are first filled under other names. In a database whose transactions cover table
+        definitions, as PostgreSQL's do, readers see all old tables or all new ones, whatever fails.
+        """
+        counts = {table: self.fill(table + _STAGING, rows) for table, rows in tables.items()}
+        if counts:
+            self._swap_in(spark, counts)
+        return counts
+
+    def replace(self, table: str, rows: DataFrame) -> int:
+        """``replace_all`` for one table."""
+        return self.replace_all(rows.sparkSession, {table: rows})[table]
+
+    def read(
+        self, spark: SparkSession, table: str, split_on: str | None = None, where: str = "1 = 1"
+    ) -> DataFrame:
+        """The rows that meet the SQL in ``where``. Ranges of an integer column are read at once."""
+        selected = f"{table} WHERE {where}"
+        subquery = f"(SELECT * FROM {self._qualified(selected)}) selected"
+        reader = self._reader(spark).option("dbtable", subquery)
         if split_on:
             bounds = f'MIN("{split_on}") AS low, MAX("{split_on}") AS high'
-            low, high = self._ask(spark, bounds, table)
+            low, high = self._ask(spark, bounds, selected)
             if low is not None:
                 reader = reader.options(partitionColumn=split_on, numPartitions=self.connections)
                 reader = reader.options(lowerBound=low, upperBound=high)
