@@ -3,22 +3,33 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from salesmart import schemas
+from salesmart.functions.names import column_named
 from salesmart.functions.variants import json_type, members
 from salesmart.operators.partitions import spread
-from salesmart.schemas import FEED_KEYS
 from salesmart.scratch import materialize
 from salesmart.session import allow_repeated_json_keys
 
-# A feed that uses ids as keys would give endless columns. Beyond this many, keys share one map.
-MAX_EXTRA_COLUMNS = 1000
-OVERFLOW_COLUMN = "outras_chaves"
+# About as wide a table as Spark can plan. Only a feed that uses ids as keys comes near it.
+MAX_EXTRA_COLUMNS = 10_000
 
 _PATH_METADATA = "json_path"
 _COLUMN_TYPES = {("string",): "string", ("number",): "double", ("boolean",): "boolean"}
 
+# Columns that a later job may give a silver table, for good or while it works.
+_RESERVED_NAMES = (
+    *("data_particao", "processed_at", "ano_mes", "malformed_date", "acao", "uf", "centre"),
+    *("coordenada_aproximada", "regiao", "distancia_sp_km"),
+)
+
+
+class TooManyKeys(ValueError):
+    """The documents hold more undeclared keys than a table can have columns."""
+
 
 def _entries(objects: DataFrame, carried: Sequence[str], skipped: Sequence[str]) -> DataFrame:
     entry = F.explode(members(F.try_parse_json("data"))).alias("chave", "valor")
@@ -54,9 +65,10 @@ def flatten_documents(
 
 def _free_names(paths: Iterable[str], taken: Iterable[str]) -> list[str]:
     """Column names for key paths. Spark ignores case, so a clashing name gets a number."""
-    used = {name.upper().lower() for name in (*taken, "")}
+    used = {name.upper().lower() for name in (*taken, *_RESERVED_NAMES, "")}
     names = []
-    for path in paths:
+    # Spark would take ${...} in a table definition for one of its variables.
+    for path in (path.replace("${", "$_{") for path in paths):
         name, attempt = path, 1
         while name.upper().lower() in used:
             attempt += 1
@@ -66,42 +78,81 @@ def _free_names(paths: Iterable[str], taken: Iterable[str]) -> list[str]:
     return names
 
 
+def extra_fields(schema: StructType) -> dict[str, StructField]:
+    """The columns that ``add_extra_columns`` made, by their exact key path."""
+    extras = (field for field in schema if _PATH_METADATA in field.metadata)
+    return {field.metadata[_PATH_METADATA]: field for field in extras}
+
+
+def _plan_columns(
+    keys: Sequence[Row], taken: Sequence[str], target: StructType | None
+) -> dict[str, tuple[str, str]]:
+    """The name and SQL type of the column for each key path."""
+    known = extra_fields(target or StructType())
+    columns = {path: (field.name, field.dataType.simpleString()) for path, field in known.items()}
+    new_paths = [key.caminho for key in keys if key.caminho not in known]
+    free_names = iter(_free_names(new_paths, [*taken, *(target.names if target else ())]))
+    for key in keys:
+        fitting = _COLUMN_TYPES.get(tuple(key.types), "variant")
+        if key.caminho not in known:
+            columns[key.caminho] = (next(free_names), fitting if target is None else "variant")
+        elif key.types and fitting != columns[key.caminho][1]:
+            columns[key.caminho] = (known[key.caminho].name, "variant")
+    return columns
+
+
 def add_extra_columns(
-    sales: DataFrame, bronze: DataFrame, max_columns: int = MAX_EXTRA_COLUMNS
+    sales: DataFrame, bronze: DataFrame, target: StructType | None = None
 ) -> DataFrame:
-    """Give one load day's sales a column for each undeclared key in its ``bronze`` documents.
+    """Give sales a column for each undeclared key, however rare, in the ``bronze`` documents.
 
-    A key that always holds strings, numbers or booleans gets that type, any other a variant. The
-    rarest keys beyond ``max_columns`` are kept in the map ``OVERFLOW_COLUMN``.
+    Sales without ``data_particao`` must be of one load day, like ``bronze``. A key that always
+    holds strings, numbers or booleans gets that type, any other a variant.
+
+    ``target`` is the schema of a table that collects sales over time. Its extras are all there,
+    under the same names, and with the same types where the values allow. New keys are variants, so
+    that they may change type later. Raises ``TooManyKeys`` beyond ``MAX_EXTRA_COLUMNS``.
     """
-    flat = flatten_documents(bronze, ["id"], skipped=list(FEED_KEYS.values()))
+    row_key = ["data_particao", "bronze_id"] if "data_particao" in sales.columns else ["bronze_id"]
+    records = bronze.withColumnRenamed("id", "bronze_id")
+    flat = flatten_documents(records, row_key, skipped=list(schemas.FEED_KEYS.values()))
     leaves = materialize(flat.where("tipo != 'object'"), "extra-values")
-    found = (
+    keys = (
         leaves.groupBy("caminho")
         .agg(F.count("*").alias("uses"), F.expr("collect_set(nullif(tipo, 'null')) AS types"))
         .orderBy(F.desc("uses"), "caminho")
-        .take(max_columns + 1)
+        .take(MAX_EXTRA_COLUMNS + 1)
     )
-    keys, overflows = found[:max_columns], len(found) > max_columns
-    paths = [key.caminho for key in keys]
+    columns = _plan_columns(keys, sales.columns, target)
+    if len(columns) > MAX_EXTRA_COLUMNS:
+        raise TooManyKeys(f"over {MAX_EXTRA_COLUMNS} undeclared keys, such as {keys[-1].caminho!r}")
     extras = (
         leaves.where("tipo != 'null'")
-        .repartition("id")
-        .groupBy("id", "caminho")
+        .repartition(*row_key)
+        .groupBy(*row_key, "caminho")
         .agg(F.first("valor").alias("valor"))
-        .groupBy(F.col("id").alias("bronze_id"))
+        .groupBy(*row_key)
         .agg(F.expr("map_from_entries(collect_list(struct(caminho, valor))) AS _extras"))
     )
-    columns = [
-        F.try_element_at("_extras", F.lit(key.caminho))
-        .cast(_COLUMN_TYPES.get(tuple(key.types), "variant"))
-        .alias(name, metadata={_PATH_METADATA: key.caminho})
-        for key, name in zip(keys, _free_names(paths, [*sales.columns, OVERFLOW_COLUMN]))
+    values = [
+        F.try_element_at("_extras", F.lit(path))
+        .cast(kind)
+        .alias(name, metadata={_PATH_METADATA: path})
+        for path, (name, kind) in columns.items()
     ]
-    if overflows:
-        rest = F.map_filter("_extras", lambda path, _: ~path.isin(paths))
-        columns.append(rest.alias(OVERFLOW_COLUMN))
-    return sales.join(extras, "bronze_id", "left").select(*sales.columns, *columns)
+    return sales.join(extras, row_key, "left").select(*sales.columns, *values)
+
+
+def comparable_extras(schema: StructType) -> list[Column]:
+    """For each extra column, text that is equal where the JSON values are: 1e2 is 100."""
+
+    def as_text(value: Column) -> Column:
+        is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        # Parsing once more gives the numbers inside an array one spelling too.
+        respelt = F.ifnull(F.to_json(F.try_parse_json(F.to_json(value))), F.to_json(value))
+        return F.when(is_number, (value.try_cast("double") + 0.0).cast("string")).otherwise(respelt)
+
+    return [as_text(column_named(f.name).cast("variant")) for f in extra_fields(schema).values()]
 
 
 def list_extra_values(wide: DataFrame) -> DataFrame:
@@ -110,16 +161,10 @@ def list_extra_values(wide: DataFrame) -> DataFrame:
     ``texto`` holds a string or boolean, ``numero`` a number or the length of an array.
     """
     pairs = [
-        F.struct(
-            F.lit(field.metadata[_PATH_METADATA]).alias("key"),
-            F.col(f"`{field.name.replace('`', '``')}`").cast("variant").alias("value"),
-        )
-        for field in wide.schema
-        if _PATH_METADATA in field.metadata
+        F.struct(F.lit(path).alias("key"), column_named(field.name).cast("variant").alias("value"))
+        for path, field in extra_fields(wide.schema).items()
     ]
     entries = F.array(*pairs).cast("array<struct<key:string,value:variant>>")
-    if OVERFLOW_COLUMN in wide.columns:
-        entries = F.coalesce(F.concat(entries, F.map_entries(OVERFLOW_COLUMN)), entries)
     return (
         wide.select("bronze_id", F.inline(entries))
         .where("value IS NOT NULL")

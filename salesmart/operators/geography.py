@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from salesmart.functions.geo import ORIGIN, SALE_POINT, Point, distance_km, on_map, unit_vector
+from salesmart.functions.names import column_named
 from salesmart.operators.joins import broadcast_if_small
 
 # The region of sales whose state is missing or unknown.
@@ -35,17 +36,21 @@ def add_geography(sales: DataFrame, states: DataFrame, origin: Point = ORIGIN) -
             for axis in ("lat", "lon")
         }
     )
-    return repaired.select(*sales.columns, "coordenada_aproximada", "regiao").withColumn(
-        "distancia_sp_km", distance_km(origin)
-    )
+    added = ("coordenada_aproximada", "regiao", distance_km(origin).alias("distancia_sp_km"))
+    return repaired.select(*map(column_named, sales.columns), *added)
 
 
-def state_centres(states: DataFrame) -> dict[str, tuple[float, float]]:
-    """The centre of each state by its two-letter code, in the order of the codes."""
+def state_rows(states: DataFrame) -> list[Row]:
+    """The rows of a lookup, in the order of their two-letter codes."""
     rows = states.take(_TWO_LETTER_CODES + 1)
     if len(rows) > _TWO_LETTER_CODES:
         raise ValueError("the state lookup must have one row per two-letter code")
-    return dict(sorted((state.uf, (state.lat, state.lon)) for state in rows))
+    return sorted(rows, key=lambda state: (state.uf, state.lat, state.lon))
+
+
+def state_centres(states: DataFrame) -> dict[str, tuple[float, float]]:
+    """The centre of each state by its two-letter code, in the order of the codes."""
+    return {state.uf: (state.lat, state.lon) for state in state_rows(states)}
 
 
 def add_least(rows: DataFrame, costs: Iterable[str], name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.partitions import estimated_bytes
@@ -27,6 +27,21 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def newer_rows(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Column | None = None
+) -> DataFrame:
+    """The rows of ``batch`` whose key is not stored, or that precede its stored row in ``order``.
+
+    ``batch`` should be cached. If its keys are few enough to broadcast, they pick their rivals
+    out of ``stored`` where it lies, and only those are shuffled.
+    """
+    rivals = join_null_safe(stored, broadcast_if_small(batch.select(*keys)), keys, "left_semi")
+    if order is None:
+        return join_null_safe(batch, rivals.select(*keys), keys, "left_anti")
+    matched = join_null_safe(batch, rivals.select(*keys, order.alias("_rival")), keys, "left")
+    return matched.where(F.isnull("_rival") | (order < F.col("_rival"))).drop("_rival")
+
+
 def _large_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """The keys that exceed one task's fair share, with the ``_pieces`` to cut them into.
 

@@ -77,7 +77,8 @@ def state_totals(silver: DataFrame) -> DataFrame:
 
 def product_totals(silver: DataFrame) -> DataFrame:
     """The grouping behind the top products. Unlike the others, it grows with the data."""
-    return totals_by(silver.where("produto IS NOT NULL"), "produto")
+    totals = totals_by(silver.where("produto IS NOT NULL"), "produto")
+    return totals.select("produto", "total_vendas", "qtd_vendas", "avaliacao_media")
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:
@@ -138,9 +139,7 @@ def sales_by_month(silver: DataFrame) -> DataFrame:
 
 def top_products(silver: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """The products with the highest revenue; a tie at the cut goes to the smaller name."""
-    totals = product_totals(silver)
-    products = rounded(totals.select("produto", "total_vendas", "qtd_vendas", "avaliacao_media"))
-    return products.orderBy(F.desc("total_vendas"), "produto").limit(count)
+    return rounded(product_totals(silver)).orderBy(F.desc("total_vendas"), "produto").limit(count)
 
 
 def sales_on_map(silver: DataFrame) -> DataFrame:

@@ -61,11 +61,13 @@ _OVERVIEW = (
 
 @contextmanager
 def shared_groupings(silver: DataFrame, tables: Sequence[Mart]) -> Iterator[None]:
-    """Cache the small groupings behind ``tables``. Spark uses them in every plan that has them."""
+    """Cache the groupings that ``tables`` read twice. Spark uses them in any plan that has them."""
     with ExitStack() as caches:
         for mart in tables:
             if mart.rereads:
                 caches.enter_context(cached(mart.rereads(silver)))
+        if TOP_PRODUCTS in tables and HEADLINE in tables:
+            caches.enter_context(cached(marts.product_totals(silver)))
         yield
 
 

@@ -59,15 +59,15 @@ def triage(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quarantine_bronze(warehouse: Warehouse, bronze: DataFrame, run_time: datetime) -> None:
     """Replace the load days of ``bronze`` in the accepted and in the quarantine table."""
-    stamp = wall_clock(run_time)
+    stamp, days = wall_clock(run_time), calendar_values(bronze)
 
     def store(target: tuple[Table, DataFrame]) -> None:
         table, rows = target
         is_rerun = warehouse.exists(table)
-        warehouse.replace_partitions(table, rows.withColumn("processed_at", stamp))
+        warehouse.replace_partitions(table, rows.withColumn("processed_at", stamp), list(zip(days)))
         if is_rerun:
             # A day that now has no rows for this table must lose those of an earlier run.
-            same_days = F.col("data_particao").isin(calendar_values(bronze))
+            same_days = F.col("data_particao").isin(days)
             left_over = warehouse.read(table).where(same_days & (F.col("processed_at") != stamp))
             warehouse.empty_partitions(table, calendar_values(left_over))
 

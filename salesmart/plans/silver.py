@@ -12,10 +12,14 @@ from pyspark.sql.types import StructType
 
 from salesmart import schemas
 from salesmart.functions.dates import month_label, wall_clock
-from salesmart.operators.cleaning import check_purchase_dates, daily_sales
-from salesmart.operators.documents import add_extra_columns
+from salesmart.operators.cleaning import check_purchase_dates, clean_sales, daily_sales, keep_first
+from salesmart.operators.documents import add_extra_columns, extra_fields
 from salesmart.operators.geography import add_geography
-from salesmart.operators.partitions import spread
+from salesmart.operators.joins import newer_rows
+from salesmart.operators.partitions import calendar_values, spread
+from salesmart.session import cached
+from salesmart.sources.files import SharedPath
+from salesmart.sources.states import store_states
 from salesmart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,6 +27,9 @@ logger = logging.getLogger(__name__)
 SILVER = Table("silver", "produtos_clean", partition_by=("ano_mes",))
 SILVER_HISTORY = Table("silver", "produtos_clean_historico", partition_by=("data_particao",))
 
+# In place of a month, for the rows that get their load day refused. Silver never holds any.
+_MALFORMED = "malformed"
+
 
 class MalformedDates(Exception):
     """A load day holds purchase dates that cannot be read, so none of it may reach silver."""
@@ -38,22 +45,27 @@ def latest_load_day(rows: DataFrame) -> date | None:
     return rows.agg(F.max("data_particao")).first()[0]
 
 
+def _check_dates(records: DataFrame) -> int:
+    """The number of one load day's records; raises ``MalformedDates`` unless all dates pass."""
+    check = check_purchase_dates(records).first()
+    if check and not check.aprovado:
+        raise MalformedDates(
+            f"load day {check.data_particao} has {check.malformadas} malformed purchase date(s), "
+            f"the first in bronze row {check.primeiro_id_malformado}"
+        )
+    return check.validas + check.ausentes if check else 0
+
+
 def checked_sales(bronze: DataFrame, load_day: date | None) -> DataFrame | None:
     """One load day's cleaned and de-duplicated sales, or None if the day has no rows.
 
     Raises ``MalformedDates`` unless all its dates pass, which a quick pass over that one key tells.
     """
     records = on_load_day(bronze, load_day)
-    check = check_purchase_dates(records).first()
-    if check is None:
+    if not (count := _check_dates(records)):
         logger.warning("load day %s has no bronze rows", load_day)
         return None
-    if not check.aprovado:
-        raise MalformedDates(
-            f"load day {load_day} has {check.malformadas} malformed purchase date(s), "
-            f"the first in bronze row {check.primeiro_id_malformado}"
-        )
-    return daily_sales(spread(records, check.validas + check.ausentes)).drop("data_particao")
+    return daily_sales(spread(records, count)).drop("data_particao")
 
 
 def as_silver_rows(sales: DataFrame, run_time: datetime) -> DataFrame:
@@ -63,6 +75,15 @@ def as_silver_rows(sales: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def _unchecked_rows(records: DataFrame, run_time: datetime, states: DataFrame | None) -> DataFrame:
+    """Silver rows in one pass, among which any with a malformed date are ``_MALFORMED``."""
+    cleaned = clean_sales(records).select("bronze_id", *schemas.SALE_FIELDS, "malformed_date")
+    sales = keep_first(cleaned, (*schemas.SALE_KEY, "malformed_date"), "bronze_id")
+    rows = as_silver_rows(sales if states is None else add_geography(sales, states), run_time)
+    month = F.when(F.col("malformed_date"), _MALFORMED).otherwise(F.col("ano_mes"))
+    return rows.withColumn("ano_mes", month).drop("malformed_date")
+
+
 def build_silver(
     warehouse: Warehouse,
     bronze: DataFrame,
@@ -76,20 +97,61 @@ def build_silver(
 
     Given ``states``, the sales get geography; with ``keep_extras``, undeclared JSON keys become
     columns. A day without rows returns 0 and a day with a malformed date raises
-    ``MalformedDates``. Both leave the stored table as it is.
+    ``MalformedDates``. Both leave the stored table as it is: dates are checked as the records are
+    cleaned, and the new rows take over only if all have passed.
     """
-    sales = checked_sales(bronze, load_day)
-    if sales is None:
+    records = on_load_day(bronze, load_day)
+    if not (count := records.count()):
+        logger.warning("load day %s has no bronze rows", load_day)
         return 0
-    rows = as_silver_rows(sales if states is None else add_geography(sales, states), run_time)
+
+    def refuse_if_malformed(path: str) -> None:
+        if SharedPath(warehouse.spark, f"{path}/ano_mes={_MALFORMED}").exists():
+            _check_dates(records)
+
+    rows = _unchecked_rows(spread(records, count), run_time, states)
     if keep_extras:
-        rows = add_extra_columns(rows, on_load_day(bronze, load_day))
-    warehouse.replace(SILVER, rows)
+        rows = add_extra_columns(rows, records)
+    warehouse.replace(SILVER, rows, refuse_if_malformed)
+    if states is not None:
+        store_states(warehouse, states)
     written = warehouse.read(SILVER).count()
     logger.info("wrote %d silver rows from load day %s", written, load_day)
     return written
 
 
+def extend_silver(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> None:
+    """Add further bronze ``records`` of the snapshot that basic silver was built from.
+
+    Only they are cleaned, and the lowest id of each sale wins, as if silver were built anew. A
+    malformed date raises ``MalformedDates`` before anything is written.
+    """
+    with cached(_unchecked_rows(records, run_time, None)) as arrivals:
+        months = calendar_values(arrivals, "ano_mes")
+        if _MALFORMED in months:
+            _check_dates(records)
+        stored = warehouse.read(SILVER).where(F.col("ano_mes").isin(months))
+        with cached(newer_rows(arrivals, stored, schemas.SALE_KEY, F.col("bronze_id"))) as winners:
+            warehouse.upsert(SILVER, winners, schemas.SALE_KEY)
+
+
+def with_extras_for(
+    warehouse: Warehouse, table: Table, sales: DataFrame, bronze: DataFrame, keep_extras: bool
+) -> DataFrame:
+    """Prepare ``sales`` and a table that collects them, so that undeclared keys are not lost.
+
+    The table gains a column for each new key in ``bronze``. This happens with ``keep_extras``,
+    and always for a table that has such columns already.
+    """
+    version = warehouse.version_of(table)
+    target = version.schema if version else sales.schema
+    if not keep_extras and not extra_fields(target):
+        return sales
+    wide = add_extra_columns(sales, bronze, target)
+    warehouse.widen(table, StructType(list(extra_fields(wide.schema).values())))
+    return wide
+
+
 def import_silver(warehouse: Warehouse, silver: DataFrame) -> None:
     """Replace silver by rows that were cleaned elsewhere, unchanged."""
     by_month = silver.withColumn("ano_mes", month_label("data_compra")).hint("rebalance", "ano_mes")
@@ -99,28 +161,43 @@ def import_silver(warehouse: Warehouse, silver: DataFrame) -> None:
 def upgrade_silver_to_geo(warehouse: Warehouse, states: DataFrame) -> None:
     """Add geography to stored silver, under the same name.
 
-    The columns are added first, and then the months that still lack them are rewritten. The table
-    stays readable throughout, and a second run finishes an interrupted one or changes nothing.
+    The columns are added first, and then the months with rows that lack them are rewritten. The
+    table stays readable throughout, and a second run finishes an interrupted one or changes
+    nothing. Rows that a merge brought in between keep the geography that they came with.
     """
-    warehouse.add_columns(SILVER, schemas.GEOGRAPHY)
-    pending = warehouse.read(SILVER).where("regiao IS NULL")
-    without_geography = pending.drop(*StructType.fromDDL(schemas.GEOGRAPHY).names)
-    warehouse.replace_partitions(SILVER, add_geography(without_geography, states))
+    geography = StructType.fromDDL(schemas.GEOGRAPHY)
+    warehouse.widen(SILVER, geography)
+    stored, is_pending = warehouse.read(SILVER), F.isnull("regiao")
+    if months := calendar_values(stored.where(is_pending), "ano_mes"):
+        rows = stored.where(F.col("ano_mes").isin(months))
+        located = add_geography(rows.where(is_pending).drop(*geography.names), states)
+        whole_months = located.to(stored.schema).union(rows.where(~is_pending))
+        store_states(warehouse, states)
+        warehouse.replace_partitions(SILVER, whole_months, list(zip(months)))
 
 
 def backfill_silver(
-    warehouse: Warehouse, bronze: DataFrame, states: DataFrame, run_time: datetime
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    states: DataFrame,
+    run_time: datetime,
+    *,
+    keep_extras: bool = False,
 ) -> list[date]:
     """Store silver as it stood on each load day of ``bronze``, and return the refused days.
 
-    All days are cleaned in one job, each on its own. A day that is processed again is replaced.
+    All days are cleaned in one job, each on its own. A day that is processed again is replaced,
+    by no rows if it is now refused. For ``keep_extras`` see ``with_extras_for``.
     """
-    day = F.col("data_particao")
-    checks = check_purchase_dates(bronze).where("NOT aprovado").select(day).collect()
-    refused = sorted(check.data_particao for check in checks)
+    checks = check_purchase_dates(bronze).collect()
+    accepted = [check.data_particao for check in checks if check.aprovado]
+    refused = sorted(check.data_particao for check in checks if not check.aprovado)
     for load_day in refused:
         logger.warning("load day %s: refused for malformed purchase dates", load_day)
-    sales = add_geography(daily_sales(bronze.where(~day.isin(refused))), states)
+    records = bronze.where(F.col("data_particao").isin(accepted))
+    sales = add_geography(daily_sales(records), states)
     stamped = sales.withColumn("processed_at", wall_clock(run_time))
-    warehouse.replace_partitions(SILVER_HISTORY, stamped)
+    rows = with_extras_for(warehouse, SILVER_HISTORY, stamped, records, keep_extras)
+    warehouse.replace_partitions(SILVER_HISTORY, rows, list(zip(accepted)))
+    warehouse.empty_partitions(SILVER_HISTORY, refused)
     return refused

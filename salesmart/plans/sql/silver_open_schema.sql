@@ -1,11 +1,4 @@
 -- The undeclared values of the documents that reach silver.
-SELECT id AS bronze_id, caminho AS coluna, tipo,
-       CASE WHEN tipo IN ('string', 'boolean') THEN value ->> '$' END AS texto,
-       CASE tipo WHEN 'number' THEN value::DOUBLE
-                 WHEN 'array' THEN json_array_length(value) END AS numero
-FROM ${document_paths}
-WHERE tipo NOT IN ('object', 'null')
-  AND top_key NOT IN ('Produto', 'Categoria do Produto', 'Vendedor', 'Local da compra',
-                      'Tipo de pagamento', 'Data da Compra', 'Preço', 'Frete',
-                      'Avaliação da compra', 'Quantidade de parcelas', 'lat', 'lon')
-  AND id IN (SELECT bronze_id FROM ${silver_basic})
+SELECT * EXCLUDE (elements)
+FROM ${extra_values}
+WHERE bronze_id IN (SELECT bronze_id FROM ${silver_basic})

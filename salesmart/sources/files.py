@@ -1,5 +1,8 @@
 """Folder listings and small control files, on any file system that Spark is set up for."""
 
+import json
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -21,15 +24,21 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def entries(self) -> list["SharedPath"]:
-        """What the folder holds, if it exists, by name and without markers and checksums."""
+    def entries(self) -> Iterator["SharedPath"]:
+        """What the folder holds, if it exists, in any order and without markers and checksums."""
         listing = self._fs.listStatus(self._path) if self.exists() else []
         entries = (SharedPath(self._spark, entry.getPath().toString()) for entry in listing)
-        visible = (entry for entry in entries if not entry.name.startswith(("_", ".")))
-        return sorted(visible, key=str)
+        return (entry for entry in entries if not entry.name.startswith(("_", ".")))
+
+    def count_files(self) -> int:
+        """The number of files in the folder, at any depth."""
+        return self._fs.getContentSummary(self._path).getFileCount()
 
     def move_into(self, folder: "SharedPath") -> None:
         if not self._fs.rename(self._path, folder._path.suffix(f"/{self.name}")):
@@ -42,6 +51,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def read_json(self) -> dict | None:
+        """The record in a control file; None if there is none or its writing was cut off."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except json.JSONDecodeError:
+            return None
+
     def write_text(self, text: str) -> None:
         stream = self._fs.create(self._path, True)
         try:

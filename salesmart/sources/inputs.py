@@ -1,21 +1,32 @@
 """The four input tables of a data folder, read with their declared schemas.
 
 A table lies at ``<folder>/<name>.parquet``. The root of a warehouse also serves as a data folder:
-its bronze and silver tables are read where they lie, and the states are the built-in ones.
+its bronze and silver tables, and the states that it was built with, are read where they lie.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.sources.files import SharedPath
 from salesmart.sources.states import built_in_states
+from salesmart.sources.versions import TableFolder
+
+logger = logging.getLogger(__name__)
 
 
 def _is_warehouse(spark: SparkSession, data_dir: str) -> bool:
     return SharedPath(spark, f"{data_dir}/bronze/raw_produtos").exists()
 
 
+def _read_stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    if not (version := TableFolder(spark, folder).current()):
+        raise FileNotFoundError(f"there is no table at {folder}")
+    return spark.read.schema(schema).parquet(version.path)
+
+
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses of the sales feed, one row per delivery of a file."""
     return spark.read.schema(schemas.PAYLOADS).parquet(f"{data_dir}/api_payloads.parquet")
@@ -23,22 +34,27 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw JSON records, one snapshot per load day."""
-    table = "bronze/raw_produtos" if _is_warehouse(spark, data_dir) else "raw_produtos.parquet"
-    return spark.read.schema(schemas.RAW_RECORDS).parquet(f"{data_dir}/{table}")
+    if _is_warehouse(spark, data_dir):
+        return _read_stored(spark, f"{data_dir}/bronze/raw_produtos", schemas.RAW_RECORDS)
+    return spark.read.schema(schemas.RAW_RECORDS).parquet(f"{data_dir}/raw_produtos.parquet")
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales without geography. Points that a warehouse has repaired read as missing."""
     if not _is_warehouse(spark, data_dir):
         return spark.read.schema(schemas.SILVER).parquet(f"{data_dir}/produtos_clean.parquet")
-    reader = spark.read.schema(f"{schemas.SILVER}, coordenada_aproximada BOOLEAN")
+    schema = f"{schemas.SILVER}, coordenada_aproximada BOOLEAN"
     point = {axis: F.expr(f"if(coordenada_aproximada, NULL, {axis})") for axis in ("lat", "lon")}
-    stored = reader.parquet(f"{data_dir}/silver/produtos_clean")
+    stored = _read_stored(spark, f"{data_dir}/silver/produtos_clean", schema)
     return stored.withColumns(point).drop("coordenada_aproximada", "ano_mes")
 
 
 def read_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state lookup: code, region and centre."""
-    if _is_warehouse(spark, data_dir):
+    if not _is_warehouse(spark, data_dir):
+        return spark.read.schema(schemas.STATES).parquet(f"{data_dir}/estados.parquet")
+    try:
+        return _read_stored(spark, f"{data_dir}/silver/estados", schemas.STATES)
+    except FileNotFoundError:
+        logger.warning("%s was built without geography; using the built-in states", data_dir)
         return built_in_states(spark)
-    return spark.read.schema(schemas.STATES).parquet(f"{data_dir}/estados.parquet")

@@ -1,11 +1,12 @@
 """The landing folder: one JSON file per response of the feed.
 
 Files lie at ``<folder>/<load day>/<start of the fetch>/<payload id>.json``, for example
-``2024-03-07/20240307T094752.000000/17.json``.
+``2024-03-07/20240307T094752.000000/17.json``. A file must get that name only once it is complete.
 """
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 from urllib.parse import quote
 
@@ -17,21 +18,27 @@ from pyspark.sql import functions as F
 from salesmart.literals import literal_table
 from salesmart.operators.payloads import SNAPSHOT_KEY, check_files, split_arrays, was_served
 from salesmart.scratch import materialize
-from salesmart.session import send_with_tasks, using_settings
+from salesmart.session import own_session, send_with_tasks
 from salesmart.sources.files import SharedPath
 
 send_with_tasks(__name__)
 
 _FETCH_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
+_LAYOUT = r"/\d{4}-\d\d-\d\d/\d{8}T\d{6}\.\d{1,6}/-?\d+\.json$"
+_OUT_OF_PLACE = "a landing folder holds only <day>/<fetch>/<number>.json, but there is "
+_JSON_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
-def land_payloads(payloads: DataFrame, folder: str) -> int:
+def land_payloads(payloads: DataFrame, folder: str, *, mark_failures: bool = False) -> int:
     """Write each distinct body that was served without an error to its file; return how many.
 
+    With ``mark_failures``, every other payload leaves an empty file, which refuses its snapshot.
+
     Spark's own writers choose their file names and end each row with a line break, so the tasks
     write the files themselves. A file gets its name only once it is complete, and a repeated
     task writes the same bytes under the same name.
@@ -53,8 +60,10 @@ def land_payloads(payloads: DataFrame, folder: str) -> int:
             yield batch.select(["payload_id"])
 
     fetch = F.to_csv(F.struct("fetched_at"), {"timestampNTZFormat": _FETCH_FORMAT})
+    in_place_of_a_body = F.lit("" if mark_failures else None)
     return (
-        payloads.where(was_served() & F.col("body").isNotNull())
+        payloads.withColumn("body", F.ifnull(F.when(was_served(), F.col("body")), in_place_of_a_body))
+        .where("body IS NOT NULL")
         .dropDuplicates(["payload_id"])
         .select(F.concat_ws("/", "data_particao", fetch).alias("snapshot"), "payload_id", "body")
         .mapInArrow(write_files, "payload_id BIGINT")
@@ -62,50 +71,95 @@ def land_payloads(payloads: DataFrame, folder: str) -> int:
     )
 
 
-def _empty_files(day_folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in day_folders:
-        for location in batch["folder"].to_pylist():
-            storage, root = _open_folder(location)
-            entries = storage.get_file_info(fs.FileSelector(root, recursive=True))
-            paths = [e.path for e in entries if e.size == 0 and e.extension == "json"]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
+def _list_unread(day_folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"path": pa.string(), "in_place": pa.bool_()})
+    for location in (each for batch in day_folders for each in batch["folder"].to_pylist()):
+        storage, day = _open_folder(location)
+        entries, unread = [storage.get_file_info(day)], []
+        if not entries[0].is_file:
+            entries = storage.get_file_info(fs.FileSelector(day, recursive=True))
+        for entry in entries:
+            inside = entry.path.removeprefix(day.rpartition("/")[0])
+            in_place, is_hidden = bool(re.match(_LAYOUT, inside)), re.search("/[._]", inside)
+            if entry.is_file and not is_hidden and not (in_place and entry.size):
+                unread.append({"path": entry.path, "in_place": in_place})
+        yield pa.RecordBatch.from_pylist(unread, schema)
+
+
+def _unread_files(spark: SparkSession, day_folders: Sequence[str]) -> DataFrame:
+    """What Spark's file source passes over: files of no bytes, and those not ``in_place``."""
+    days = literal_table(spark, zip(day_folders), "folder STRING")
+    return days.mapInArrow(_list_unread, "path STRING, in_place BOOLEAN").withColumn(
+        "content", F.lit(b"")
+    )
 
-def read_landing_folder(
-    spark: SparkSession, folder: str, load_day: date | None = None
-) -> DataFrame:
-    """The landed files of one load day, or of all, in the shape that the bronze load takes.
 
-    Spark's file source passes over files of no bytes. One such file refuses its snapshot, so
-    they are listed separately.
-    """
+def _day_folders(spark: SparkSession, folder: str, load_day: date | None = None) -> list[str]:
     landing = SharedPath(spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"there is no landing folder at {landing}")
-    days = [str(day) for day in landing.entries() if load_day is None or day.name == str(load_day)]
-    filled = spark.read.load(days, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
-    empty = literal_table(spark, zip(days), "folder STRING").mapInArrow(_empty_files, "path STRING")
-    files = filled.selectExpr("path", "CAST(content AS STRING) AS body").union(
-        empty.withColumn("body", F.lit(""))
-    )
+    return [str(day) for day in landing.entries() if load_day is None or day.name == str(load_day)]
+
+
+def _as_payloads(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "CAST(replace(split_part(path, '/', -1), '.json') AS BIGINT) AS payload_id",
         "CAST(split_part(path, '/', -3) AS DATE) AS data_particao",
         f'to_timestamp_ntz(split_part(path, "/", -2), "{_FETCH_FORMAT}") AS fetched_at',
         "200 AS http_status",
-        "body",
+        "CAST(content AS STRING) AS body",
     )
 
 
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """Spark's defaults would give a task only 32 files to read, and only one to look up."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    return own_session(spark, settings)
+
+
+def read_landing_folder(
+    spark: SparkSession, folder: str, load_day: date | None = None
+) -> DataFrame:
+    """The landed files of one load day, or of all, in the shape that the bronze load takes."""
+    days = _day_folders(spark, folder, load_day)
+    filled = spark.read.load(days, "binaryFile", **_JSON_FILES)
+    return _as_payloads(filled).union(_as_payloads(_unread_files(spark, days).where("in_place")))
+
+
 def read_landed_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The elements of all good files of all snapshots, and the other files with their verdicts.
 
     Opening many small files is the costly part, so it is done once for both.
     """
-    checked = check_files(read_landing_folder(spark, folder))
-    # Spark's default would give a task, and so a scratch file, only 32 landed files.
-    with using_settings(spark, {"spark.sql.files.openCostInBytes": "128k"}):
-        files = materialize(checked, "landed")
+    files = materialize(check_files(read_landing_folder(_for_small_files(spark), folder)), "landed")
     origin = (*SNAPSHOT_KEY, "payload_id")
     records = split_arrays(files.where("veredito = 'ok'").select(*origin, "body"))
     return records, files.where("veredito != 'ok'").select(*origin, "veredito")
+
+
+class LandingStream:
+    """The ``files`` of a landing folder as a stream, however old their file times are.
+
+    A file of no bytes starts a batch but gives it no row, so a job adds the ``empty_files`` to
+    each batch. Like Spark's file source this lists the whole folder, so archive old days. A file
+    of another kind or in another place raises ``ValueError`` here, or fails the next batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 1000):
+        self._folder = folder
+        if stray := _unread_files(spark, _day_folders(spark, folder)).where("NOT in_place").first():
+            raise ValueError(_OUT_OF_PLACE + stray.path)
+        reader = _for_small_files(spark).readStream.format("binaryFile").schema(_BINARY_FILES)
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", **_JSON_FILES}
+        self.files = _as_payloads(reader.load(folder, **options).where(F.col("path").rlike(_LAYOUT)))
+
+    def empty_files(self) -> DataFrame:
+        """All files of no bytes that have landed so far, in the shape of ``files``."""
+        spark = self.files.sparkSession
+        complaint = F.raise_error(F.concat(F.lit(_OUT_OF_PLACE), "path"))
+        unread = _unread_files(spark, _day_folders(spark, self._folder))
+        return _as_payloads(unread.where(F.when(F.col("in_place"), True).otherwise(complaint)))

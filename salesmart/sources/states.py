@@ -1,9 +1,13 @@
-"""The built-in state lookup, for runs that are not given a table of their own."""
+"""The state lookup: the one that a warehouse was built with, or else the built-in one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.literals import literal_table
+from salesmart.operators.geography import state_rows
 from salesmart.schemas import STATES
+from salesmart.sources.warehouse import Table, Warehouse
+
+STORED_STATES = Table("silver", "estados")
 
 # Brazil's states: code, region, and the latitude and longitude that stand in for a bad point.
 BRAZILIAN_STATES = (
@@ -40,3 +44,15 @@ BRAZILIAN_STATES = (
 def built_in_states(spark: SparkSession) -> DataFrame:
     """``BRAZILIAN_STATES`` in the shape of the ``estados`` table."""
     return literal_table(spark, BRAZILIAN_STATES, STATES)
+
+
+def stored_states(warehouse: Warehouse) -> DataFrame:
+    """The lookup that the warehouse's geography came from; the built-in one if it has none yet."""
+    if not warehouse.exists(STORED_STATES):
+        return built_in_states(warehouse.spark)
+    return literal_table(warehouse.spark, state_rows(warehouse.read(STORED_STATES)), STATES)
+
+
+def store_states(warehouse: Warehouse, states: DataFrame) -> None:
+    """Keep the lookup beside the silver table that was built with it."""
+    warehouse.replace(STORED_STATES, states.select("uf", "regiao", "lat", "lon").coalesce(1))

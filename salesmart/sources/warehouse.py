@@ -1,21 +1,27 @@
 """The bronze, silver and gold layers: Parquet folders that Spark's catalog knows by name."""
 
+import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.functions.names import column_named
 from salesmart.literals import literal_table
-from salesmart.operators.joins import join_null_safe
+from salesmart.operators.joins import broadcast_if_small, join_null_safe
 from salesmart.operators.partitions import calendar_values, estimated_bytes
-from salesmart.scratch import materialize, scratch_path
+from salesmart.scratch import scratch_path
 from salesmart.sources.files import SharedPath
+from salesmart.sources.versions import TableFolder, Version
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Some partitions of a table, each as the values of its partition columns.
+Partitions = Collection[Sequence[object]]
+
 _COMPACTED_BYTES = 8 * 2**20
 
 
@@ -32,14 +38,15 @@ class Warehouse:
     """Tables under ``<root>/<layer>/<name>``, known to SQL as ``<prefix><layer>.<name>``.
 
     The folders are the truth. A table that the catalog has forgotten, as an in-memory catalog
-    does between applications, is registered again when it is first used. Warehouses that share
-    a catalog need different prefixes.
+    does between applications, or knows in an older version, is registered again when it is used.
+    Warehouses that share a catalog need different prefixes.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = str(SharedPath(spark, root))
         self.prefix = prefix
+        self._registering = threading.RLock()
         for layer in LAYERS:
             if spark.catalog.databaseExists(prefix + layer):
                 location = spark.catalog.getDatabase(prefix + layer).locationUri
@@ -54,8 +61,8 @@ class Warehouse:
     def name_of(self, table: Table) -> str:
         return f"{self.prefix}{table.layer}.{table.name}"
 
-    def path_of(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
+    def _folder(self, table: Table) -> TableFolder:
+        return TableFolder(self.spark, f"{self.root}/{table.layer}/{table.name}")
 
     def create_namespace(self, layer: str) -> str:
         """Create a layer's namespace if it is absent, and return its name."""
@@ -65,86 +72,133 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION :location", location)
         return name
 
-    def declare(self, table: Table, schema: str) -> None:
-        """Create the table if it is absent, keeping whatever its folder already holds."""
+    def _register(self, table: Table, version: Version) -> None:
+        """Point the catalog at a version. It gets the table's name only once it is complete."""
+        name, partitioning = self.name_of(table), ", ".join(version.partition_by)
+        unfinished = f"{name}_{uuid.uuid4().hex[:12]}"
         self.create_namespace(table.layer)
-        name = self.name_of(table)
-        partitioning = ", ".join(table.partition_by)
-        SharedPath(self.spark, self.path_of(table)).make_folder()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
+            f"CREATE TABLE {unfinished} ({version.schema.toDDL()}) USING parquet "
             + (f"PARTITIONED BY ({partitioning}) " if partitioning else "")
-            + "LOCATION :location",
-            args={"location": self.path_of(table)},
+            + f"COMMENT 'version {version.number}' LOCATION :location",
+            args={"location": version.path},
         )
         if partitioning:
-            self.spark.catalog.recoverPartitions(name)
-
-    def add_columns(self, table: Table, schema: str) -> None:
-        """Add those columns of ``schema`` that the table lacks. Stored rows read them as null."""
-        present = self.read(table).columns
-        missing = StructType([f for f in StructType.fromDDL(schema) if f.name not in present])
-        if missing:
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({missing.toDDL()})")
+            self.spark.catalog.recoverPartitions(unfinished)
+        with self._registering:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {unfinished} RENAME TO {name}")
+
+    def version_of(self, table: Table) -> Version | None:
+        """The table's current version, made known to the catalog; None if there is no table."""
+        catalog, name = self.spark.catalog, self.name_of(table)
+        if version := self._folder(table).current():
+            with self._registering:
+                known_as = catalog.tableExists(name) and catalog.getTable(name).description
+                if known_as != f"version {version.number}":
+                    self._register(table, version)
+        return version
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been declared or written, by this application or an earlier one."""
-        return self.spark.catalog.tableExists(self.name_of(table)) or self._register(table)
-
-    def _register(self, table: Table) -> bool:
-        """Enter a table in the catalog with the schema of its files, if it has any."""
-        name, folder = self.name_of(table), SharedPath(self.spark, self.path_of(table))
-        if not folder.entries():
-            return False
-        self.create_namespace(table.layer)
-        self.spark.catalog.createTable(name, str(folder), "parquet")
-        if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
-            self.spark.catalog.recoverPartitions(name)
-        return True
+        return self._folder(table).current() is not None
 
     def register_all(self) -> None:
         """Make every stored table known to SQL."""
         for layer in LAYERS:
             for folder in SharedPath(self.spark, f"{self.root}/{layer}").entries():
-                self.exists(Table(layer, folder.name))
+                self.version_of(Table(layer, folder.name))
 
-    def read(self, table: Table, if_absent: str | None = None) -> DataFrame:
-        """The stored rows. Given a schema in ``if_absent``, a missing table reads as empty."""
-        if not self.exists(table) and if_absent is not None:
-            return literal_table(self.spark, [], if_absent)
-        return self.spark.table(self.name_of(table))
+    def declare(self, table: Table, schema: str) -> None:
+        """Create the table, without rows, if it is absent."""
+        if not self.version_of(table):
+            folder, fields = self._folder(table), StructType.fromDDL(schema)
+            first = folder.publish(None, folder.idle_path(None), fields, table.partition_by)
+            self._register(table, first)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table's rows and schema.
+    def widen(self, table: Table, schema: StructType) -> None:
+        """Make the table, if there is one, able to hold the columns of ``schema``.
 
-        Spark drops a table before it computes the new one. So rows that replace others are first
-        computed in scratch space: until the final copy the old table stays readable and survives
-        any failure, and ``rows`` may be derived from it.
+        New columns cost nothing: stored rows read them as null. Only a change of type rewrites.
         """
-        if self.exists(table):
-            rows = materialize(rows, table.name)
-        self.create_namespace(table.layer)
-        writer = rows.write.format("parquet").mode("overwrite").option("path", self.path_of(table))
-        writer.partitionBy(*table.partition_by).saveAsTable(self.name_of(table))
-        self.spark.catalog.refreshTable(self.name_of(table))
+        if not (version := self.version_of(table)):
+            return
+        wanted = {field.name: field for field in schema}
+        fields = [wanted.pop(field.name, field) for field in version.schema]
+        if any(new.dataType != old.dataType for new, old in zip(fields, version.schema)):
+            cast = [
+                column_named(field.name).cast(field.dataType).alias(field.name) for field in fields
+            ]
+            widened = StructType([*fields, *wanted.values()]).toNullable()
+            self.replace(table, self.read(table).select(*cast).to(widened))
+        elif wanted:
+            widened = StructType([*version.schema, *wanted.values()])
+            newer = self._folder(table).publish(version, version.path, widened, table.partition_by)
+            self._register(table, newer)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+    def read(self, table: Table, if_absent: str | None = None) -> DataFrame:
+        """The stored rows. Given a schema in ``if_absent``, a missing table reads as empty."""
+        version = self.version_of(table)
+        if not version and if_absent is not None:
+            return literal_table(self.spark, [], if_absent)
+        rows = self.spark.table(self.name_of(table))
+        # SQL cannot give the catalog the metadata of columns.
+        has_metadata = version and any(field.metadata for field in version.schema)
+        return rows.to(version.schema) if has_metadata else rows
+
+    def partition_values(self, table: Table) -> list[str]:
+        """The values of the one partition column, in order, without reading any file."""
+        self.version_of(table)
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
+        return sorted(row.partition.split("=")[1] for row in listed)
+
+    def replace(
+        self, table: Table, rows: DataFrame, check: Callable[[str], None] | None = None
+    ) -> None:
+        """Replace the table's rows and schema, writing each row once.
+
+        The old table stays readable and survives any failure, and ``rows`` may be derived from it.
+        ``check`` is given the path of the new files, and can raise to keep them from taking over.
+        """
+        folder, current = self._folder(table), self.version_of(table)
+        path = folder.idle_path(current)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.partitionBy(*table.partition_by).parquet(path, mode="overwrite")
+        if check:
+            check(path)
+        self._register(table, folder.publish(current, path, rows.schema, table.partition_by))
+
+    def _write_into(self, table: Table, rows: DataFrame, partitions: Partitions, mode: str) -> None:
+        """Write to ``partitions`` and register just those, however many others there are."""
+        if not partitions:
+            return
+        version = self.version_of(table)
+        writer = rows.to(version.schema).write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*table.partition_by).parquet(version.path, mode=mode)
+        specs = (", ".join(map("{} = '{}'".format, table.partition_by, each)) for each in partitions)
+        added = " ".join(f"PARTITION ({spec})" for spec in specs)
+        self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {added}")
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Partitions | None = None
+    ) -> None:
         """Replace the partitions in which ``rows`` fall and leave all others unwritten.
 
         Spark swaps partitions in only when the whole write has succeeded, so ``rows`` may be
         derived from the table itself and a failed write changes nothing. They are fitted to the
-        table's schema: columns that they lack are null, and others are dropped.
+        table's schema: columns that they lack are null, and others are dropped. A caller that
+        knows in which ``partitions`` they can fall spares a pass over them.
         """
         if not self.exists(table):
             self.replace(table, rows)
             return
-        writer = rows.to(self.read(table).schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path_of(table), mode="overwrite", partitionBy=list(table.partition_by))
-        self.spark.catalog.recoverPartitions(self.name_of(table))
+        if partitions is None:
+            partitions = rows.select(*table.partition_by).distinct().collect()
+        self._write_into(table, rows, partitions, "overwrite")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to an existing table, fitted to its schema."""
-        rows.to(self.read(table).schema).write.insertInto(self.name_of(table))
+    def append(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:
+        """Add rows, fitted to its schema, to these partitions of an existing table."""
+        self._write_into(table, rows, partitions, "append")
 
     def empty(self, table: Table) -> None:
         """Leave the table, if there is one, with its schema and no rows."""
@@ -156,19 +210,20 @@ class Warehouse:
         (column,) = table.partition_by
         for value in values:
             nothing = self.read(table).drop(column).limit(0)
-            nothing.write.parquet(f"{self.path_of(table)}/{column}={value}", mode="overwrite")
+            nothing.write.parquet(f"{self.version_of(table).path}/{column}={value}", "overwrite")
             self.spark.catalog.refreshTable(self.name_of(table))
 
     def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes`` in place of the rows with equal keys, rewriting only their partitions.
 
         The keys must determine the partition. ``changes`` is read up to three times, so it should
-        be cached or stored.
+        be cached or stored. If its keys are few enough to broadcast, stored rows are only copied.
         """
 
         def merged_with(stored: DataFrame) -> DataFrame:
-            others = join_null_safe(stored, changes.select(*keys), keys, "left_anti")
-            merged = others.unionByName(changes)
+            replaced = broadcast_if_small(changes.select(*keys))
+            others = join_null_safe(stored, replaced, keys, "left_anti")
+            merged = others.union(changes.to(stored.schema))
             # Small partitions would gain files with each upsert; large ones need no shuffle.
             is_small = estimated_bytes(stored) < _COMPACTED_BYTES
             return merged.hint("rebalance", *table.partition_by) if is_small else merged
@@ -179,4 +234,4 @@ class Warehouse:
             self.replace(table, merged_with(self.read(table)))
         elif touched := calendar_values(changes, table.partition_by[0]):
             stored = self.read(table).where(F.col(table.partition_by[0]).isin(touched))
-            self.replace_partitions(table, merged_with(stored))
+            self.replace_partitions(table, merged_with(stored), list(zip(touched)))

@@ -4,14 +4,26 @@ Each replays a table of the folder through its job, in several batches and with
 returns what the job has stored in the end.
 """
 
+import logging
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.plans import gold
+from salesmart.functions.dates import utc_now
+from salesmart.operators.documents import list_extra_values
+from salesmart.operators.partitions import calendar_values
+from salesmart.plans import gold, silver
 from salesmart.plans.bronze import loaded_records
-from salesmart.sources.inputs import read_bronze, read_payloads, read_silver
-from salesmart.sources.warehouse import Warehouse
+from salesmart.plans.merge import merge_day
+from salesmart.session import side_by_side
+from salesmart.sources.inputs import read_bronze, read_payloads, read_silver, read_states
+from salesmart.sources.warehouse import Table, Warehouse
 from salesmart.streaming import records, snapshots, totals
-from salesmart.streaming.replay import StreamingJob, replay
+from salesmart.streaming.replay import StreamingJob, replay, replay_as_json_files
+
+logger = logging.getLogger(__name__)
 
 
 def _replayed(rows: DataFrame, job: StreamingJob) -> Warehouse:
@@ -25,6 +37,13 @@ def stream_load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_records(_replayed(read_payloads(spark, data_dir), snapshots.keep_bronze_loaded))
 
 
+def stream_landed_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, loaded from the landing folder of JSON files itself."""
+    warehouse = Warehouse.in_scratch(spark)
+    replay_as_json_files(warehouse, read_payloads(spark, data_dir), snapshots.keep_bronze_loaded)
+    return loaded_records(warehouse)
+
+
 def stream_refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the four sales marts, refreshed as the files land."""
     warehouse = _replayed(read_payloads(spark, data_dir), snapshots.keep_gold_fresh)
@@ -38,6 +57,41 @@ def stream_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(records.CURRENT_SALES).drop("ano_mes")
 
 
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undeclared values that a backfill, daily merges and a stream keep in their wide tables.
+
+    The last merge is repeated, to no effect. ``origem`` tells the three tables apart.
+    """
+    warehouse, bronze = Warehouse.in_scratch(spark), read_bronze(spark, data_dir)
+
+    def backfill() -> Table:
+        states = read_states(spark, data_dir)
+        silver.backfill_silver(warehouse, bronze, states, utc_now(), keep_extras=True)
+        return silver.SILVER_HISTORY
+
+    def merge() -> Table:
+        merged_days = []
+        for day in calendar_values(bronze):
+            try:
+                merge_day(warehouse, bronze, day, utc_now(), keep_extras=True)
+                merged_days.append(day)
+            except silver.MalformedDates as refusal:
+                logger.warning("not merged: %s", refusal)
+        if merged_days:
+            merge_day(warehouse, bronze, merged_days[-1], utc_now(), keep_extras=True)
+        return silver.SILVER
+
+    def stream() -> Table:
+        replay(warehouse, bronze, partial(records.keep_sales_current, keep_extras=True))
+        return records.CURRENT_SALES
+
+    def extras_after(job: Callable[[], Table]) -> DataFrame:
+        wide = warehouse.read(job(), if_absent="bronze_id BIGINT")
+        return list_extra_values(wide).select(F.lit(job.__name__).alias("origem"), "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, extras_after, [backfill, merge, stream]))
+
+
 def stream_duplicate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct and duplicate sales per load day, counted while bronze records arrive."""
     warehouse = _replayed(read_bronze(spark, data_dir), records.monitor_duplicates)

@@ -1,39 +1,68 @@
 """Bronze, silver and gold from a stream of landed files.
 
 Snapshots are not appends. One may be spread over batches, overtaken by a newer one, or spoilt by
-a late bad file. So each batch is checked once and added to an inbox. More files of the snapshot
-that a load day holds are appended to it; when another snapshot takes over, the day is loaded again
-from the inbox.
+a late bad file. So the new files of each batch are checked once and added to an inbox, and a tally
+per snapshot tells which one a load day should hold. While that snapshot only grows, just its new
+files are split and cleaned. When another takes over, the day is loaded again from the inbox.
 """
 
+import json
 import logging
+from collections.abc import Callable
 from datetime import date
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.functions.dates import utc_now
+from salesmart.functions.dates import utc_now, wall_clock
 from salesmart.operators import payloads
+from salesmart.operators.joins import newer_rows
 from salesmart.operators.partitions import calendar_values
 from salesmart.plans.bronze import (
     BRONZE,
     create_layers,
-    extend_snapshots,
     pick_snapshots,
     report_refusals,
     store_snapshots,
 )
 from salesmart.plans.gold import SALES_MARTS, build_gold
-from salesmart.plans.silver import SILVER, MalformedDates, build_silver, checked_sales
-from salesmart.session import side_by_side
+from salesmart.plans.silver import SILVER, MalformedDates, build_silver, extend_silver, on_load_day
+from salesmart.session import cached, side_by_side
+from salesmart.sources.files import SharedPath
+from salesmart.sources.landing import LandingStream
 from salesmart.sources.warehouse import Table, Warehouse
 from salesmart.streaming.streams import UNTIL_CAUGHT_UP, Trigger, start_job
 
 logger = logging.getLogger(__name__)
 
 INBOX = Table("bronze", "arquivos_recebidos", partition_by=("data_particao", "lote"))
+TALLIES = Table("bronze", "snapshots_por_lote", partition_by=("data_particao", "lote"))
+
+
+class _Changes(NamedTuple):
+    """The load days that a batch ``reloaded`` or emptied, and the ``grown`` ones it ``added`` to."""
+
+    batch_id: int
+    is_replay: bool
+    reloaded: list[date]
+    grown: list[date]
+    added: DataFrame
+
+
+def _receive(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[date]:
+    """Put the files that no earlier batch brought in the inbox, and return their load days."""
+    with cached(batch):
+        days, new_files = calendar_values(batch), batch
+        if warehouse.exists(INBOX):
+            earlier = F.col("data_particao").isin(days) & (F.col("lote") < batch_id)
+            same_file = (*payloads.SNAPSHOT_KEY, "payload_id")
+            new_files = newer_rows(batch, warehouse.read(INBOX).where(earlier), same_file)
+            days = calendar_values(new_files)
+        checked = payloads.check_files(new_files).withColumn("lote", F.lit(batch_id))
+        warehouse.replace_partitions(INBOX, checked, [(day, batch_id) for day in days])
+    return days
 
 
 def _differs(before: Row | None, now: Row) -> bool:
@@ -44,69 +73,128 @@ def _only_grew(before: Row | None, now: Row) -> bool:
     return before is not None and before.fetched_at == now.fetched_at and now.fixed_ids
 
 
-def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[date]:
-    """Bring bronze in line with one more batch of files, and return the days that changed.
+def _append(warehouse: Warehouse, changes: _Changes) -> None:
+    """Add the new records of grown snapshots. Only a replay looks for any that are there already."""
+    records = changes.added.withColumn("ingestion_time", wall_clock(utc_now()))
+    if changes.is_replay:
+        stored = warehouse.read(BRONZE).where(F.col("data_particao").isin(changes.grown))
+        records = records.join(stored.where("posicao = 0"), payloads.FILE_KEY, "left_anti")
+    warehouse.append(BRONZE, records, list(zip(changes.grown)))
+
+
+def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> _Changes:
+    """Bring bronze in line with one more batch of files.
 
-    What changed is worked out from the inbox alone, so a replayed batch comes to the same answer.
+    What changed is worked out from the tallies alone, so a replayed batch comes to the same answer.
     """
-    checked = payloads.check_files(batch).withColumn("lote", F.lit(batch_id))
-    warehouse.replace_partitions(INBOX, checked)
-    inbox = warehouse.read(INBOX)
-    arrived = inbox.where(F.col("lote") == batch_id)
-    files = inbox.where(F.col("data_particao").isin(calendar_values(arrived)))
-    file_list = payloads.list_files(files)
-    earlier_list = payloads.list_files(files.where(F.col("lote") < batch_id))
-    picks = side_by_side(warehouse.spark, pick_snapshots, [earlier_list, file_list])
-    (before, _), (now, refused) = picks
+    days = _receive(warehouse, batch, batch_id)
+    same_days, same_batch = F.col("data_particao").isin(days), F.col("lote") == batch_id
+    files = warehouse.read(INBOX).where(same_days)
+    arrived = payloads.list_files(files.where(same_batch))
+    is_replay = not warehouse.read(TALLIES, if_absent="lote INT").where(same_batch).isEmpty()
+    tally = payloads.summarize_snapshots(arrived).withColumn("lote", F.lit(batch_id))
+    warehouse.replace_partitions(TALLIES, tally, [(day, batch_id) for day in days])
+
+    tallies = warehouse.read(TALLIES).where(same_days)
+    summaries = map(payloads.combine_summaries, [tallies.where(~same_batch), tallies])
+    (before, _), (now, refused) = side_by_side(warehouse.spark, pick_snapshots, summaries)
     report_refusals(refused)
-
-    changed = [snapshot for day, snapshot in now.items() if _differs(before.get(day), snapshot)]
-    grown = [s for s in changed if _only_grew(before.get(s.data_particao), s)]
+    changed = [day for day in now if _differs(before.get(day), now[day])]
+    grown = {day: now[day] for day in changed if _only_grew(before.get(day), now[day])}
+    replaced = {day: now[day] for day in changed if day not in grown}
     withdrawn = [day for day in before if day not in now]
-    extend_snapshots(warehouse, arrived, file_list, grown, utc_now())
-    store_snapshots(warehouse, files, file_list, [s for s in changed if s not in grown], utc_now())
+
+    added = payloads.snapshot_records(files.where(same_batch), arrived, list(grown.values()))
+    changes = _Changes(batch_id, is_replay, [*replaced, *withdrawn], list(grown), added)
+    _append(warehouse, changes)
+    store_snapshots(warehouse, files, payloads.list_files(files), [*replaced.values()], utc_now())
     warehouse.empty_partitions(BRONZE, withdrawn)
-    return [snapshot.data_particao for snapshot in changed] + withdrawn
+    return changes
 
 
-def keep_bronze_loaded(
-    warehouse: Warehouse, files: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+class _GoldFollower:
+    """Keeps silver and the sales marts on the newest load day whose dates all pass.
+
+    Between batches it remembers which day silver holds and which newer ones have failed. Unless
+    that memory is of the batch just before and of silver as it stands, silver is built anew.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._memory = SharedPath(warehouse.spark, f"{warehouse.root}/_followed_day.json")
+
+    def _moment(self, batch_id: int) -> list:
+        silver = self._warehouse.version_of(SILVER)
+        return [batch_id, silver and silver.number]
+
+    def follow(self, changes: _Changes) -> None:
+        memory = self._memory.read_json() or {}
+        if changes.is_replay or memory.get("moment") != self._moment(changes.batch_id - 1):
+            memory = {"held": None, "failed": []}
+        reloaded = set(map(str, changes.reloaded))
+        failed = set(memory["failed"]) - reloaded
+        held = self._update(changes, None if memory["held"] in reloaded else memory["held"], failed)
+        record = {"moment": self._moment(changes.batch_id), "held": held, "failed": sorted(failed)}
+        self._memory.write_text(json.dumps(record))
+
+    def _update(self, changes: _Changes, held: str | None, failed: set[str]) -> str | None:
+        """Return the day that silver holds afterwards, and add those that fail to ``failed``."""
+        warehouse, run_time = self._warehouse, utc_now()
+        for name in sorted(set(warehouse.partition_values(BRONZE)) - failed, reverse=True):
+            day = date.fromisoformat(name)
+            if name == held and day not in changes.grown:
+                return name
+            try:
+                if name == held:
+                    extend_silver(warehouse, on_load_day(changes.added, day), run_time)
+                elif not build_silver(warehouse, warehouse.read(BRONZE), day, run_time):
+                    continue
+            except MalformedDates as refusal:
+                logger.warning("falling back to an earlier day: %s", refusal)
+                failed.add(name)
+                continue
+            build_gold(warehouse, warehouse.read(SILVER), SALES_MARTS, run_time)
+            return name
+        if changes.reloaded or changes.grown:
+            for table in (SILVER, *(mart.table for mart in SALES_MARTS)):
+                warehouse.empty(table)
+        return None
+
+
+def _start(
+    warehouse: Warehouse,
+    source: DataFrame | LandingStream,
+    trigger: Trigger,
+    follow: Callable[[_Changes], None] | None = None,
 ) -> StreamingQuery:
-    """Keep each load day of bronze equal to its newest accepted snapshot so far."""
     create_layers(warehouse)
-    return start_job(warehouse, INBOX.name, files, partial(_load_batch, warehouse), trigger)
-
-
-def _rebuild_from_newest_sound_day(warehouse: Warehouse, newest_change: date) -> None:
-    """Build silver and gold from the newest load day whose dates pass, unless it is unchanged."""
-    bronze, run_time = warehouse.read(BRONZE), utc_now()
-    for load_day in reversed(calendar_values(bronze)):
-        try:
-            if load_day > newest_change:
-                # If this unchanged day passes, silver and gold were built from it already.
-                checked_sales(bronze, load_day)
-            else:
-                build_silver(warehouse, bronze, load_day, run_time)
-                build_gold(warehouse, warehouse.read(SILVER), SALES_MARTS, run_time)
-            return
-        except MalformedDates as refusal:
-            logger.warning("falling back to an earlier day: %s", refusal)
-    for table in (SILVER, *(mart.table for mart in SALES_MARTS)):
-        warehouse.empty(table)
+    is_landing = isinstance(source, LandingStream)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        files = batch.union(source.empty_files()) if is_landing else batch
+        changes = _load_batch(warehouse, files, batch_id)
+        if follow:
+            follow(changes)
+
+    return start_job(warehouse, INBOX.name, source.files if is_landing else source, store, trigger)
+
+
+def keep_bronze_loaded(
+    warehouse: Warehouse, files: DataFrame | LandingStream, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Keep each load day of bronze equal to its newest accepted snapshot so far.
+
+    ``files`` is a stream with one row per delivery, or the landing folder itself.
+    """
+    return _start(warehouse, files, trigger)
 
 
 def keep_gold_fresh(
-    warehouse: Warehouse, files: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    warehouse: Warehouse, files: DataFrame | LandingStream, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """``keep_bronze_loaded``, with silver and the four sales marts following the newest sound day.
 
     Late files of older days do not roll gold back. If the only sound snapshot is withdrawn,
     silver and the marts are emptied.
     """
-    create_layers(warehouse)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if changed := _load_batch(warehouse, batch, batch_id):
-            _rebuild_from_newest_sound_day(warehouse, max(changed))
-
-    return start_job(warehouse, INBOX.name, files, store, trigger)
+    return _start(warehouse, files, trigger, _GoldFollower(warehouse).follow)

@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.history import snapshots
 from salesmart.operators import marts, payloads
 from salesmart.operators.cleaning import daily_sales
 from salesmart.operators.geography import add_geography
+from salesmart.operators.joins import newer_rows
 from salesmart.plans.bronze import BRONZE, import_bronze, pick_snapshots
 from salesmart.plans.silver import checked_sales
 from salesmart.quality import feed, sales
@@ -47,7 +49,7 @@ def test_a_large_load_shuffles_only_the_bodies_that_came_twice(
 ):
     files = read_payloads(spark, awkward_dir)
     file_list = materialize(payloads.list_files(payloads.check_files(files)), "files")
-    chosen, _ = pick_snapshots(file_list)
+    chosen, _ = pick_snapshots(payloads.summarize_snapshots(file_list))
     text = plan(payloads.snapshot_records(files, file_list, list(chosen.values())))
     assert len(shuffles(text)) == 1
     unshuffled, shuffled = text.split("Exchange hashpartitioning")
@@ -95,3 +97,12 @@ def test_row_level_work_stays_in_compiled_jvm_code_and_off_single_tasks(spark, s
             assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan(rows))
             method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
             assert max(map(int, method_sizes)) < 8000
+
+
+def test_a_batch_probes_the_stored_rows_where_they_lie(spark, plan):
+    stored = materialize(spark.range(100_000).selectExpr("id AS key", "1 AS age"), "stored")
+    batch = materialize(spark.range(10).selectExpr("id AS key", "int(id % 2) AS age"), "batch")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        winners = newer_rows(batch, stored, ["key"], F.col("age"))
+        assert re.search(r"Exchange hash.*\n(.*Project.*\n)?.*BroadcastHashJoin.*Semi", plan(winners))
+    assert sorted(row.key for row in winners.collect()) == [0, 2, 4, 6, 8]

@@ -3,14 +3,18 @@
 from datetime import date
 
 import pytest
+from pyspark.sql.types import StructType
 
+from salesmart import schemas
+from salesmart.operators import documents as open_schema
 from salesmart.operators.cleaning import clean_sales, daily_sales
-from salesmart.operators.documents import OVERFLOW_COLUMN, add_extra_columns, list_extra_values
+from salesmart.operators.documents import TooManyKeys, extra_fields, list_extra_values
 from salesmart.operators.geography import add_geography
 from salesmart.plans import gold, merge, silver
 from salesmart.plans.quarantine import ACCEPTED, QUARANTINE, quarantine_bronze
 from salesmart.plans.silver import SILVER, SILVER_HISTORY, MalformedDates, build_silver
 from salesmart.sources.states import built_in_states
+from salesmart.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.tables import (
     DAY_1,
@@ -111,14 +115,75 @@ def test_undeclared_keys_become_typed_columns(spark, warehouse):
     assert wide.select("`n.b`", "Cupom", "preco").collect() == [("x", 1, 100), (None, 2.5, 100)]
 
 
-def test_keys_beyond_the_column_limit_are_kept_in_a_map(spark):
-    documents = [record(produto=f"p{i}", comum="x", **{f"k{i}": i}) for i in range(5)] + [record()]
+def test_every_one_of_a_thousand_rare_keys_gets_its_column(spark, warehouse):
+    documents = [record(produto=f"p{i}", **{f"k{i}": i}) for i in range(1005)]
     bronze = bronze_table(spark, {DAY_1: documents})
-    narrow = add_extra_columns(daily_sales(bronze), bronze, max_columns=2)
-    assert narrow.columns[-3:] == ["comum", "k0", OVERFLOW_COLUMN]
-    expected = [(i + 1, "comum", "string", "x", None) for i in range(5)]
-    expected += [(i + 1, f"k{i}", "number", None, float(i)) for i in range(5)]
-    assert_same_rows(list_extra_values(narrow).collect(), expected)
+    build_silver(warehouse, bronze, DAY_1, RUN_TIME, keep_extras=True)
+    wide = warehouse.read(SILVER)
+    assert len(extra_fields(wide.schema)) == 1005
+    assert wide.select("k1004").dropna().collect() == [(1004,)]
+
+
+def test_more_keys_than_a_table_can_hold_fail_before_writing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(open_schema, "MAX_EXTRA_COLUMNS", 2)
+    bronze = bronze_table(spark, {DAY_1: [record(a=1, b=2, c=3)]})
+    with pytest.raises(TooManyKeys):
+        build_silver(warehouse, bronze, DAY_1, RUN_TIME, keep_extras=True)
+    assert not warehouse.exists(SILVER)
+
+
+def extras_in(warehouse, table) -> list:
+    values = list_extra_values(warehouse.read(table))
+    return sorted((row.bronze_id, row.coluna, row.texto or row.numero) for row in values.collect())
+
+
+def test_a_merge_widens_silver_and_gives_each_row_its_own_extras(spark, warehouse):
+    days = {
+        DAY_1: [
+            record(produto="same", n={"b": 100}, tags=[1]),
+            record(produto="absent", x=2, uf="?"),
+            record(produto="loses", x=3),
+            record(produto="retyped", x=4),
+        ],
+        DAY_2: [
+            record(produto="same", n={"b": 1e2}, tags=[1.0], x=None),
+            record(produto="loses"),
+            record(produto="retyped", x="4", **{"X": True, "${env:HOME}": "odd"}),
+        ],
+    }
+    bronze = bronze_table(spark, days)
+    build_silver(warehouse, bronze, DAY_1, RUN_TIME, keep_extras=True)
+    assert merge.merge_day(warehouse, bronze, DAY_2, LATER).changed_months == ["2024-02"]
+    assert merge.merge_day(warehouse, bronze, DAY_2, LATER).changed_months == []
+    silver.upgrade_silver_to_geo(warehouse, states_table(spark))
+    assert extras_in(Warehouse(spark, warehouse.root, f"new_{warehouse.prefix}"), SILVER) == [
+        (1, "n.b", 100),
+        (1, "tags", 1),
+        (2, "uf", "?"),
+        (2, "x", 2),
+        (7, "${env:HOME}", "odd"),
+        (7, "X", "true"),
+        (7, "x", "4"),
+    ]
+
+
+def test_merging_sales_without_extras_leaves_those_of_unchanged_rows(spark, warehouse):
+    days = {DAY_1: [record(x=1)], DAY_2: [record(x=1), record(produto="nova")]}
+    bronze = bronze_table(spark, days)
+    build_silver(warehouse, bronze, DAY_1, RUN_TIME, keep_extras=True)
+    merge.merge_into_silver(warehouse, silver.checked_sales(bronze, DAY_2), LATER)
+    assert (warehouse.read(SILVER).count(), extras_in(warehouse, SILVER)) == (2, [(1, "x", 1)])
+
+
+def test_an_interrupted_upgrade_a_merge_and_a_second_upgrade_keep_every_row(spark, warehouse):
+    days = {DAY_1: [record(lat=None)], DAY_2: [record(produto="nova", lat=None)]}
+    bronze, states = bronze_table(spark, days), states_table(spark)
+    build_silver(warehouse, bronze, DAY_1, RUN_TIME)
+    warehouse.widen(SILVER, StructType.fromDDL(schemas.GEOGRAPHY))
+    merge.merge_day(warehouse, bronze, DAY_2, LATER, states=states)
+    silver.upgrade_silver_to_geo(warehouse, states)
+    rows = warehouse.read(SILVER).select("produto", "regiao", "coordenada_aproximada")
+    assert sorted(rows.collect()) == [("Mesa", "Sudeste", True), ("Nova", "Sudeste", True)]
 
 
 def test_upgrading_keeps_other_columns_and_can_be_repeated(spark, warehouse):
@@ -145,6 +210,19 @@ def test_a_backfill_replaces_only_the_days_it_processes(spark, warehouse):
     assert backfill({DAY_2: [record()]}, LATER) == []
     rows = warehouse.read(SILVER_HISTORY).select("data_particao", "processed_at").collect()
     assert sorted(rows) == [(DAY_1, RUN_TIME), (DAY_2, LATER)]
+    assert backfill({DAY_1: days[DAY_3]}, LATER) == [DAY_1]
+    assert [row.data_particao for row in warehouse.read(SILVER_HISTORY).collect()] == [DAY_2]
+
+
+def test_a_later_backfill_widens_the_history_without_rewriting_it(spark, warehouse):
+    bronze = bronze_table(spark, {DAY_1: [record(a=1)], DAY_2: [record(a="um", b=[0, 0])]})
+    states, files = states_table(spark), []
+    for day in (DAY_1, DAY_2):
+        one_day = silver.on_load_day(bronze, day)
+        silver.backfill_silver(warehouse, one_day, states, RUN_TIME, keep_extras=day == DAY_1)
+        files.append(set(warehouse.read(SILVER_HISTORY).inputFiles()))
+    assert extras_in(warehouse, SILVER_HISTORY) == [(1, "a", 1), (2, "a", "um"), (2, "b", 2)]
+    assert files[0] < files[1]
 
 
 def test_quarantine_keeps_the_raw_document_of_every_rejected_row(spark, warehouse, as_if_large):

@@ -1,14 +1,18 @@
 """The warehouse, scratch space and the database connection."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from salesmart.literals import literal_table
 from salesmart.scratch import materialize, scratch_path
 from salesmart.session import using_settings
 from salesmart.sources.database import Database
+from salesmart.sources.files import SharedPath
 from salesmart.sources.warehouse import Table, Warehouse
 
 BY_YEAR = Table("gold", "by_year", partition_by=("year",))
@@ -39,6 +43,45 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, write):
     assert warehouse.read(BY_YEAR).collect() == [("a", 1, 2023)]
 
 
+def test_ten_reruns_write_each_row_once_and_leave_two_copies(spark, warehouse):
+    scratch = Path(urlparse(warehouse.root).path).parent
+    files_before = set(scratch.rglob("*.parquet"))
+    warehouse.replace(BY_YEAR, rows_of(spark, ("a", 0, 2023)))
+    for _ in range(10):
+        warehouse.replace(BY_YEAR, warehouse.read(BY_YEAR).selectExpr("amount + 1 AS amount", "year"))
+    assert warehouse.read(BY_YEAR).collect() == [(10, 2023)]
+    assert len(set(scratch.rglob("*.parquet")) - files_before) == 2
+
+
+def test_a_replacement_that_dies_at_its_switch_leaves_a_whole_table(spark, warehouse, monkeypatch):
+    def cut_off(file, text):
+        monkeypatch.undo()
+        file.write_text(text[:20])
+        raise OSError("lost")
+
+    def catalog_unreachable(*_):
+        monkeypatch.undo()
+        raise OSError("lost")
+
+    warehouse.replace(BY_YEAR, rows_of(spark, ("old", 1, 2023)))
+    for fault, survivor in (
+        ((SharedPath, "write_text", cut_off), "old"),
+        ((Warehouse, "_register", catalog_unreachable), "new"),
+    ):
+        monkeypatch.setattr(*fault)
+        with pytest.raises(OSError, match="lost"):
+            warehouse.replace(BY_YEAR, rows_of(spark, ("new", 1, 2024)))
+        assert [row.name for row in warehouse.read(BY_YEAR).collect()] == [survivor]
+
+
+def test_a_write_registers_only_its_own_partitions(spark, warehouse, monkeypatch):
+    warehouse.replace(BY_YEAR, rows_of(spark, ("a", 1, 2023)))
+    monkeypatch.delattr(type(spark.catalog), "recoverPartitions")
+    warehouse.replace_partitions(BY_YEAR, rows_of(spark, ("b", 1, 2024)))
+    warehouse.append(BY_YEAR, rows_of(spark, ("c", 1, 2024), ("d", 1, 2025)), [(2024,), (2025,)])
+    assert sorted(row.name for row in warehouse.read(BY_YEAR).collect()) == list("abcd")
+
+
 def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, tmp_path):
     root = str(tmp_path / "a warehouse's folder")
     Warehouse(spark, root, "first_").replace(BY_YEAR, rows_of(spark, ("a", 1, 2023)))
@@ -95,9 +138,20 @@ def test_rows_that_a_repeated_task_wrote_twice_are_written_again(spark, monkeypa
 
     def ask_after_a_repeated_task(*args):
         monkeypatch.undo()
-        rows.write.jdbc(database.url, "numbers", mode="append")
+        rows.write.jdbc(database.url, args[-1], mode="append")
         return ask(*args)
 
     monkeypatch.setattr(Database, "_ask", ask_after_a_repeated_task)
     database.replace("numbers", rows)
     assert database.read(spark, "numbers").count() == 5
+
+
+def test_database_tables_change_together_or_not_at_all(spark):
+    database = Database.embedded(spark)
+    database.replace_all(spark, {"first_one": spark.range(1), "second_one": spark.range(2)})
+    broken = spark.range(3000).selectExpr("if(id = 2999, raise_error('lost'), id) AS id")
+    with pytest.raises(PySparkException, match="lost"):
+        database.replace_all(spark, {"first_one": spark.range(9), "second_one": broken})
+    with pytest.raises(Py4JJavaError, match="NEVER_FILLED"):
+        database._swap_in(spark, ["first_one", "never_filled"])
+    assert [database.read(spark, name).count() for name in ("first_one", "second_one")] == [1, 2]

@@ -2,14 +2,18 @@
 
 import json
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from salesmart.plans import gold
+from salesmart.operators.cleaning import clean_sales
+from salesmart.plans import gold, silver
 from salesmart.plans.bronze import BRONZE, import_bronze
 from salesmart.plans.silver import SILVER
+from salesmart.sources.landing import LandingStream, land_payloads
 from salesmart.streaming import records, snapshots, totals
 from salesmart.streaming.replay import replay
 from salesmart.streaming.streams import UNTIL_CAUGHT_UP, start_job, watch_folder
@@ -77,6 +81,59 @@ def test_gold_follows_the_newest_sound_day_and_never_rolls_back(spark, warehouse
     assert warehouse.read(SILVER).isEmpty()
 
 
+def test_a_growing_snapshot_has_each_record_cleaned_once(spark, warehouse, deliver, monkeypatch):
+    cleaned = []
+
+    def count_and_clean(bronze):
+        cleaned.append(bronze.count())
+        return clean_sales(bronze)
+
+    monkeypatch.setattr(silver, "clean_sales", count_and_clean)
+    for number in (3, 4, 1, 2):
+        sales = [record(preco=number), record(produto=f"p{number}", preco=10)]
+        deliver(snapshots.keep_gold_fresh, payload_table(spark, [landed_file(number, sales)]))
+    assert cleaned == [2] * 4
+    assert warehouse.read(gold.BY_CATEGORY.table).first().total_vendas == 1 + 4 * 10
+
+    late = payload_table(spark, [landed_file(0, [record(preco=0)])])
+    deliver(snapshots.keep_gold_fresh, late, replayed=True)
+    assert warehouse.read(gold.BY_CATEGORY.table).first().total_vendas == 4 * 10
+
+
+def test_a_late_empty_json_file_withdraws_its_snapshot(spark, warehouse, tmp_path):
+    def after(*files) -> list:
+        land_payloads(payload_table(spark, files), str(tmp_path), mark_failures=True)
+        landing = LandingStream(spark, str(tmp_path))
+        snapshots.keep_bronze_loaded(warehouse, landing).awaitTermination()
+        return [json.loads(row.data) for row in warehouse.read(BRONZE).orderBy("id").collect()]
+
+    assert after(landed_file(1, [1]), landed_file(2, "[\n2,\n2]\n", hour=1)) == [2, 2]
+    assert after(landed_file(3, [3], hour=1, status=500)) == [1]
+    assert after(landed_file(4, None)) == []
+
+
+@pytest.mark.parametrize("stray", ["part-0.parquet", "2024-03-01/1.json"])
+def test_a_landing_folder_of_another_kind_raises(spark, warehouse, tmp_path, stray):
+    land_payloads(payload_table(spark, [landed_file(1, [1])]), str(tmp_path))
+    opened_in_time = LandingStream(spark, str(tmp_path))
+    (tmp_path / stray).write_text("[1]")
+    with pytest.raises(ValueError, match=stray):
+        LandingStream(spark, str(tmp_path))
+    with pytest.raises(StreamingQueryException, match=f"holds only .*{stray}"):
+        snapshots.keep_bronze_loaded(warehouse, opened_in_time).awaitTermination()
+
+
+def test_a_month_in_which_no_arrival_wins_is_not_written(spark, warehouse, deliver):
+    bronze = bronze_table(spark, {DAY_1: [record(), record(), record(data_compra="1/1/2020", x=1)]})
+    keep_current = partial(records.keep_sales_current, keep_extras=True)
+    deliver(keep_current, bronze.where("id = 1"))
+    written_first = set(warehouse.read(records.CURRENT_SALES).inputFiles())
+    deliver(keep_current, bronze.where("id > 1"))
+    current = warehouse.read(records.CURRENT_SALES)
+    assert written_first < set(current.inputFiles())
+    assert sorted(current.selectExpr("bronze_id", "int(x)").collect()) == [(1, None), (3, 1)]
+
+
 def test_current_sales_do_not_depend_on_arrival_order(spark, warehouse, deliver):
     days = {
         DAY_1: [record(preco=1), record(produto="antiga"), record(data_compra="ontem")],
