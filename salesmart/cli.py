@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart import schemas
 from salesmart.catalogue import all_queries
 from salesmart.functions.dates import utc_now
-from salesmart.operators.geography import add_geography
-from salesmart.plans import gold, merge, publish, quarantine, refresh, silver
+from salesmart.plans import gold, imports, merge, publish, quarantine, refresh, silver
 from salesmart.plans.bronze import BRONZE, load_bronze
 from salesmart.session import build_session
 from salesmart.sources.database import Database
-from salesmart.sources.landing import read_landing_folder
-from salesmart.sources.states import built_in_states
+from salesmart.sources.landing import LandingStream, read_landing_folder
+from salesmart.sources.states import stored_states
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import records, snapshots, totals
 from salesmart.streaming.streams import UNTIL_CAUGHT_UP, watch_folder
@@ -54,7 +53,13 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _states(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.states:
         return spark.read.schema(schemas.STATES).parquet(args.states)
-    return built_in_states(spark)
+    return stored_states(_warehouse(spark, args))
+
+
+def _database(spark: SparkSession) -> Database:
+    if database := Database.from_session(spark):
+        return database
+    raise SystemExit("name the database in the setting spark.salesmart.jdbc.url")
 
 
 def _bronze_days(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -79,6 +84,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
         run_time=utc_now(),
         states=_states(spark, args),
         keep_extras=args.keep_extras,
+        database=_database(spark) if args.publish else None,
         stop_after=args.stop_after,
         retry_pause_seconds=args.retry_pause,
     )
@@ -90,10 +96,15 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse, run_time = _warehouse(spark, args), utc_now()
     if not load_bronze(warehouse, _files(spark, args), run_time).loaded:
         raise refresh.NoSnapshot(f"load day {args.day} has no accepted snapshot")
-    sales = silver.checked_sales(warehouse.read(BRONZE), args.day)
-    if "regiao" in warehouse.read(silver.SILVER, if_absent=schemas.GEOGRAPHY).columns:
-        sales = add_geography(sales, _states(spark, args))
-    merge.merge_into_silver(warehouse, sales, run_time)
+    has_geography = "regiao" in warehouse.read(silver.SILVER, if_absent=schemas.GEOGRAPHY).columns
+    merge.merge_day(
+        warehouse,
+        warehouse.read(BRONZE),
+        args.day,
+        run_time,
+        states=_states(spark, args) if has_geography else None,
+        keep_extras=args.keep_extras,
+    )
     print(json.dumps({"meses_reescritos": merge.update_monthly_mart(warehouse, run_time)}))
     return 0
 
@@ -113,7 +124,9 @@ def _upgrade(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse, states = _warehouse(spark, args), _states(spark, args)
-    refused = silver.backfill_silver(warehouse, _bronze_days(warehouse, args), states, utc_now())
+    refused = silver.backfill_silver(
+        warehouse, _bronze_days(warehouse, args), states, utc_now(), keep_extras=args.keep_extras
+    )
     print(json.dumps({"dias_recusados": refused}, default=str))
     return 0
 
@@ -127,9 +140,7 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
-    warehouse, database = _warehouse(spark, args), Database.from_session(spark)
-    if database is None:
-        raise SystemExit("name the database in the setting spark.salesmart.jdbc.url")
+    warehouse, database = _warehouse(spark, args), _database(spark)
     published = [mart.name for mart in publish.publish_gold(warehouse, database)]
     if args.with_silver:
         publish.publish_silver(warehouse.read(silver.SILVER), database)
@@ -138,11 +149,25 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> int:
+    done = imports.import_from_database(_warehouse(spark, args), _database(spark), args.table)
+    print(json.dumps(asdict(done), default=str))
+    return 0
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     job, schema = STREAMS[args.job]
-    rows = watch_folder(spark, args.source, schema, args.files_per_batch)
+    if args.landing and args.job not in ("bronze", "gold"):
+        raise SystemExit("only the bronze and gold jobs take --landing")
+    if args.keep_extras and args.job != "current-sales":
+        raise SystemExit("only the current-sales job takes --keep-extras")
+    if args.landing:
+        rows = LandingStream(spark, args.landing, args.files_per_batch)
+    else:
+        rows = watch_folder(spark, args.source, schema, args.files_per_batch)
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
-    job(_warehouse(spark, args), rows, trigger).awaitTermination()
+    options = {"keep_extras": True} if args.keep_extras else {}
+    job(_warehouse(spark, args), rows, trigger, **options).awaitTermination()
     return 0
 
 
@@ -155,7 +180,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, feed, days, lookup, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
+    target, feed, days, lookup, extras, result = shared
     target.add_argument("--warehouse", required=True, help="root folder of the three layers")
     target.add_argument("--prefix", default="", help="prefix of the layers' names in the catalog")
     source = feed.add_mutually_exclusive_group(required=True)
@@ -163,7 +189,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--payloads", help="Parquet table with one row per landed file")
     feed.add_argument("--day", type=date.fromisoformat, required=True, help="load day, YYYY-MM-DD")
     days.add_argument("--days", type=date.fromisoformat, nargs="+", help="load days; default: all")
-    lookup.add_argument("--states", help="Parquet state lookup, in place of the built-in one")
+    lookup.add_argument("--states", help="Parquet state lookup; default: stored, else built-in")
+    extras.add_argument("--keep-extras", action="store_true", help="keep undeclared JSON keys")
     result.add_argument("--output", help="write the result to this new Parquet folder")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
@@ -176,24 +203,29 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    daily = command(_refresh, "run or resume one day, from files to gold", target, feed, lookup)
+    daily = command(_refresh, "run or resume one day", target, feed, lookup, extras)
     daily.add_argument("--profile", choices=refresh.PROFILES, default="geo")
-    daily.add_argument("--keep-extras", action="store_true", help="keep undeclared JSON keys")
+    daily.add_argument("--publish", action="store_true", help="end in the dashboard database")
     daily.add_argument("--stop-after", choices=refresh.PROFILES["geo"], help="last stage to run")
     daily.add_argument("--retry-pause", type=float, default=300, help="seconds before a retry")
 
-    command(_merge, "merge one day into silver and patch the monthly mart", target, feed, lookup)
+    command(_merge, "merge one day into silver and the monthly mart", target, feed, lookup, extras)
     command(_gold, "rebuild the gold tables from stored silver", target)
     command(_upgrade, "add geography to stored silver and build all gold tables", target, lookup)
-    command(_backfill, "rebuild silver as it stood on past load days", target, days, lookup)
+    command(_backfill, "rebuild silver as it stood on past load days", target, days, lookup, extras)
     command(_quarantine, "clean load days leniently, setting bad records aside", target, days)
 
     database = command(_publish, "copy the gold tables to the dashboard database", target)
     database.add_argument("--with-silver", action="store_true", help="copy silver as well")
 
-    stream = command(_stream, "keep a table current from a folder of Parquet files", target)
+    copy = command(_import, "copy new and reloaded bronze days from a database", target)
+    copy.add_argument("--table", default=BRONZE.name, help="the database's bronze table")
+
+    stream = command(_stream, "keep a table current as files land in a folder", target)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--source", required=True, help="folder in which the files land")
+    folder = stream.add_mutually_exclusive_group(required=True)
+    folder.add_argument("--landing", help="folder of <day>/<fetch>/<id>.json files")
+    folder.add_argument("--source", help="folder of Parquet files")
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
 

@@ -8,11 +8,22 @@ import pytest
 from salesmart.operators import payloads
 from salesmart.plans import queries
 from salesmart.plans.bronze import BRONZE, create_layers, import_bronze, load_bronze
+from salesmart.plans.imports import BronzeImport, import_from_database
+from salesmart.sources.database import Database
 from salesmart.sources.landing import land_payloads, read_landing_folder
 from salesmart.sqltext import load_sql
 from salesmart.streaming import queries as streaming_queries
 from tests.compare import run_sql
-from tests.tables import DAY_1, DAY_2, LATER, RUN_TIME, bronze_table, landed_file, payload_table
+from tests.tables import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    LATER,
+    RUN_TIME,
+    bronze_table,
+    landed_file,
+    payload_table,
+)
 
 
 def load(warehouse, *files, time=RUN_TIME):
@@ -93,7 +104,14 @@ def test_setting_up_twice_gives_three_layers_and_a_partitioned_table(spark, ware
     assert [column.name for column in columns if column.isPartition] == ["data_particao"]
 
 
-@pytest.mark.parametrize("query", [queries.load_bronze, streaming_queries.stream_load_bronze])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.load_bronze,
+        streaming_queries.stream_load_bronze,
+        streaming_queries.stream_landed_json_files,
+    ],
+)
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_bronze_holds_the_chosen_records_in_load_order(request, spark, query, folder):
     data_dir = request.getfixturevalue(folder)
@@ -136,3 +154,18 @@ def test_each_fetch_may_number_its_files_from_one(warehouse):
 def test_a_missing_landing_folder_is_an_error_and_not_an_empty_day(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_landing_folder(spark, str(tmp_path / "mistyped"))
+
+
+def test_an_import_copies_only_the_new_and_reloaded_days_of_a_database(spark, warehouse):
+    database, long_document = Database.embedded(spark), json.dumps("ação 🎁" * 9000)
+    days = {DAY_1: [long_document, '"ação 🎁"'], DAY_2: ["1", "2"]}
+    database.replace(BRONZE.name, bronze_table(spark, days))
+    assert import_from_database(warehouse, database) == BronzeImport(1, [DAY_1, DAY_2], 4)
+    first_day_files = {path for path in warehouse.read(BRONZE).inputFiles() if str(DAY_1) in path}
+
+    final = bronze_table(spark, days | {DAY_2: ["1"], DAY_3: ["3"]})
+    database.replace(BRONZE.name, final)
+    assert import_from_database(warehouse, database) == BronzeImport(2, [DAY_2, DAY_3], 2)
+    assert import_from_database(warehouse, database) == BronzeImport(3, [], 0)
+    assert sorted(warehouse.read(BRONZE).select(final.columns).collect()) == final.collect()
+    assert first_day_files < set(warehouse.read(BRONZE).inputFiles())

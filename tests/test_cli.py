@@ -5,12 +5,14 @@ import json
 import pytest
 
 from salesmart import cli
+from salesmart.plans.bronze import BRONZE
 from salesmart.plans.silver import SILVER, SILVER_HISTORY
 from salesmart.quality.queries import coordinate_quality, validate_purchase_dates
 from salesmart.session import using_settings
 from salesmart.sources.database import Database
+from salesmart.sources.inputs import read_states
 from salesmart.streaming.totals import WEEKLY_SALES
-from tests.tables import DAY_1, DAY_2, DAY_3, record, silver_table
+from tests.tables import DAY_1, DAY_2, DAY_3, STATES, record, silver_table, states_table
 
 
 @pytest.fixture
@@ -39,7 +41,7 @@ def command(spark, warehouse, capsys):
 
 def test_refresh_ask_audit_and_publish(spark, warehouse, command, landing):
     status, report = command("refresh", "--landing", landing, "--day", DAY_1, "--keep-extras")
-    assert (status, list(json.loads(report).values())) == (0, ["2024-03-01", "ok", 2, 2, 4, 1, 3])
+    assert (status, *json.loads(report).values()) == (0, "2024-03-01", "ok", 2, 2, 4, 1, 3, 0, None)
     assert command("refresh", "--landing", landing, "--day", DAY_3)[0] == cli.REFUSED
     assert command("refresh", "--landing", landing, "--day", "2030-01-01")[0] == cli.REFUSED
     assert "|200.0" in command("sql", "SELECT total_vendas FROM kpis_dashboard")[1]
@@ -79,6 +81,24 @@ def test_a_basic_warehouse_is_upgraded(command, landing):
     assert json.loads(command("upgrade")[1]) == {"tabelas_criadas": 8}
 
 
+def test_a_warehouse_keeps_the_states_that_it_was_built_with(
+    spark, warehouse, command, landing, tmp_path
+):
+    states_table(spark).write.parquet(str(tmp_path / "states"))
+    command("refresh", "--landing", landing, "--day", DAY_2, "--states", tmp_path / "states")
+    command("merge", "--landing", landing, "--day", DAY_1)
+    assert sorted(read_states(spark, warehouse.root).collect()) == STATES
+    repaired = warehouse.read(SILVER).where("coordenada_aproximada")
+    assert repaired.select("lat", "lon").collect() == [STATES[-1][2:]]
+
+
+def test_stream_takes_the_landing_folder_only_as_such(warehouse, command, landing):
+    with pytest.raises(ValueError, match="no folder of Parquet files"):
+        command("stream", "bronze", "--source", landing)
+    assert command("stream", "bronze", "--landing", landing)[0] == 0
+    assert warehouse.read(BRONZE).count() == 4
+
+
 def test_stream_works_off_a_folder(spark, warehouse, command, tmp_path):
     sales = silver_table(spark, [{"estado": "Sp", "data_compra": DAY_3}])
     sales.write.parquet(str(tmp_path / "in"))
