@@ -88,6 +88,7 @@ class _Texts:
             (at(outline, 0),),
             (at(word, 0),),
             (at(word, -1),),
+            ((at(word, -1) == at(word, 0)) + 1, at(outline, 0)),
             (at(word, -2), at(word, -1)),
             (at(word, -2), at(shape, -1), at(ending, -1)),
             (at(shape, -1), at(ending, -1), at(shape, 0)),

@@ -40,12 +40,14 @@ _FORMS = {
     None: (
         "A|A|A|A A|A A|A A A|A A A A A A A A|XXX A A|XX XX-XX|9|99|999|9999|9999 9999|9.9|9.9.9"
         "|99.99|999-9999|9999-99-99|99:99|99999999|9999999999|999-9-99-999999-9|9,999|fffffff"
-        "|ffffffffffffffffffffffffffffffffffffffff"
+        "|ffffffffffffffffffffffffffffffffffffffff|99 99|9 99 999|99 99 99 99|9999 9999 9999"
     ),
 }
 
 # These forms speak for themselves, so they are also planted without any cue.
 _UNMISTAKABLE = ("email", "ip", "card")
+# So many of the one-word look-alikes come as a run of themselves, as words do in junk text.
+_STUTTER_SHARE = 0.1
 _PUNCTUATION = ("", "", "", "", ",", ".", ".", "!", "?")
 
 
@@ -67,6 +69,8 @@ def _fill_in(form: str, random: Random) -> str:
 def _mentions(kind: str | None, random: Random) -> list[tuple[str, str]]:
     """The cue and the text of each mention of one made-up thing."""
     value = _fill_in(random.choice(_FORMS[kind].split("|")), random)
+    if kind is None and " " not in value and random.random() < _STUTTER_SHARE:
+        return [("", " ".join([value] * random.randint(2, 30)))]
     may_go_bare = kind is None or kind in _UNMISTAKABLE or value[0] in "+("
     cue = "" if may_go_bare and random.random() < 0.5 else random.choice(_CUES[kind].split("|"))
     short_forms = [value, value.split()[-1]] if value[0].isupper() else [value]
