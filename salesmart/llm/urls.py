@@ -44,6 +44,12 @@ class CharacterModels(NamedTuple):
     contexts: DataFrame
 
 
+def _host_and_path() -> tuple[Column, Column]:
+    host, path = (F.ifnull(F.regexp_extract("url", _HOST_AND_PATH, n), F.lit("")) for n in (1, 2))
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return host.alias("host"), path.alias("path")
+
+
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``page_id``, ``host``, ``path``, and the longest fitting ``rule`` with its ``verdict``.
 
@@ -51,9 +57,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     fragment. Both are empty for a null ``url`` or one without ``://``. Of equally long rules a
     blocking one wins.
     """
-    host, path = (F.ifnull(F.regexp_extract("url", _HOST_AND_PATH, n), F.lit("")) for n in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = pages.select("page_id", *_host_and_path())
     fitting = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}")
@@ -154,6 +158,7 @@ def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
     *,
+    examples: DataFrame | None = None,
     order: int = 4,
     min_context: int = 2,
     block_above: float = 0.5,
@@ -161,8 +166,9 @@ def judge_urls(
     """The columns of ``apply_rules`` with a ``verdict`` for every page, and the models' opinion.
 
     Where no rule fits, a page is blocked if its ``block_probability`` exceeds ``block_above``.
-    The models count four fifths of the distinct addresses that a rule fits, and the other fifth
-    calibrates their ``log_ratio``.
+    The models learn from the distinct addresses that a rule fits, and from any ``examples``: rows
+    of ``url`` and ``verdict``, such as a reviewed list. They count four fifths of these, and the
+    other fifth calibrates their ``log_ratio``.
 
     The models have no opinion, and so allow, where host and path are both empty or where they
     lack examples of either verdict. Every input row, repeated or with a null id, gives one row.
@@ -170,8 +176,10 @@ def judge_urls(
     """
     ruled = apply_rules(pages, rules).withColumn("address", F.concat("host", "path"))
     ruled = materialize(ruled, "urls")
-    addresses = ruled.where("address != ''").select("address", "verdict").distinct()
-    addresses = materialize(addresses, "addresses")
+    addresses = ruled.select("address", "verdict")
+    if examples is not None:
+        addresses = addresses.union(examples.select(F.concat(*_host_and_path()), "verdict"))
+    addresses = materialize(addresses.where("address != ''").distinct(), "addresses")
     labelled = addresses.where("verdict IS NOT NULL")
     is_held_out = F.pmod(F.xxhash64("address"), F.lit(_CALIBRATION_FOLDS)) == 0
 

@@ -91,6 +91,18 @@ def test_urls_without_a_rule_follow_those_they_resemble_and_odd_ones_are_allowed
     assert [row.verdict for row in judged[: 2 * len(expected) : 2]] == list(expected.values())
 
 
+def test_a_list_of_examples_serves_in_place_of_rules(spark):
+    rng, letters = random.Random(3), {"allow": "aeilnrst", "block": "aexz0189-"}
+    rows = [
+        (f"https://{'.'.join(made_up_words(rng, 2, letters[verdict]))}.test/", verdict)
+        for verdict in [*letters] * 300
+    ]
+    examples, unseen = literal_table(spark, rows[:400], "url STRING, verdict STRING"), rows[400:]
+    judged = urls.judge_urls(pages(spark, [url for url, _ in unseen]), [], examples=examples)
+    right = [row.verdict == unseen[row.page_id][1] for row in judged.collect()]
+    assert len(right) == 200 and sum(right) >= 190
+
+
 def test_without_examples_of_both_verdicts_only_rules_block(spark):
     table = pages(spark, ["http://a.net/x", "http://a.nets/x"])
     judged = urls.judge_urls(table, URL_RULES).orderBy("page_id")
