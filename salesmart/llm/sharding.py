@@ -5,6 +5,7 @@ grown level by level from aggregates over a table of points; no text is moved to
 built-in functions touch the rows.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from itertools import groupby
@@ -13,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from salesmart.literals import literal_table
 from salesmart.llm.documents import uniform_hash
 from salesmart.llm.numbering import number_within
 from salesmart.operators.joins import join_salted
@@ -37,6 +37,21 @@ class _Search(NamedTuple):
     wanted: float
 
 
+class _Cut(NamedTuple):
+    """The last point on ``axis`` that goes to the node's left child."""
+
+    node: int
+    axis: int
+    cut: float
+
+
+def _join_by_node(points: DataFrame, nodes: Sequence[_Search | _Cut], fields: str) -> DataFrame:
+    """Give points the ``fields`` of their node. There are fewer nodes than shards to broadcast."""
+    as_json = F.lit(json.dumps([node._asdict() for node in nodes]))
+    table = points.sparkSession.tvf.inline(F.from_json(as_json, f"ARRAY<STRUCT<node INT, {fields}>>"))
+    return points.join(F.broadcast(table), "node", "left")
+
+
 def _as_points(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Replace the ``axes`` columns by arrays of coordinates, which are shares of all bytes.
 
@@ -89,9 +104,8 @@ def _widest_axes(points: DataFrame, axes: int) -> list[_Search]:
 def _histograms(points: DataFrame, searches: Sequence[_Search]) -> dict[int, list[Row]]:
     """Per node, the filled bins of its search range in order: bytes, least and greatest point."""
     bins = max(_LEVEL_BINS // len(searches), _MIN_NODE_BINS)
-    schema = "node INT, axis INT, low DOUBLE, high DOUBLE, wanted DOUBLE"
     filled = (
-        points.join(F.broadcast(literal_table(points.sparkSession, searches, schema)), "node")
+        _join_by_node(points, searches, "axis INT, low DOUBLE, high DOUBLE")
         .withColumn("at", F.expr("point[axis]"))
         .where("at BETWEEN low AND high")
         .groupBy("node", F.expr(f"width_bucket(at, low, high, {bins})"))
@@ -101,8 +115,8 @@ def _histograms(points: DataFrame, searches: Sequence[_Search]) -> dict[int, lis
     return {node: list(own) for node, own in groupby(sorted(filled.collect()), lambda row: row[0])}
 
 
-def _weighted_medians(points: DataFrame, searches: Sequence[_Search], tolerance: int) -> DataFrame:
-    """The ``axis`` and ``cut`` of each ``node``: the last point that goes to the left.
+def _weighted_medians(points: DataFrame, searches: Sequence[_Search], tolerance: int) -> list[_Cut]:
+    """The cut of each node.
 
     Histograms zoom in on the bin that holds the median until it has at most ``tolerance`` bytes.
     """
@@ -117,15 +131,15 @@ def _weighted_medians(points: DataFrame, searches: Sequence[_Search], tolerance:
             if size > tolerance and low < high:
                 narrowed.append(_Search(node, axis, low, high, wanted))
             else:
-                cuts.append((node, axis, high if wanted >= size / 2 else math.nextafter(low, -1)))
+                cut = high if wanted >= size / 2 else math.nextafter(low, -1)
+                cuts.append(_Cut(node, axis, cut))
         searches = narrowed
-    return literal_table(points.sparkSession, cuts, "node INT, axis INT, cut DOUBLE")
+    return cuts
 
 
-def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
+def _descend(points: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
     """Move each point to a child of its node. A node is named after the first of its leaves."""
-    # There are fewer cuts than shards.
-    return points.join(F.broadcast(cuts), "node", "left").withColumns(
+    return _join_by_node(points, cuts, "axis INT, cut DOUBLE").withColumns(
         {
             "node": F.expr("int(if(point[axis] > cut, node + leaves div 2, node))"),
             "leaves": F.expr("int(if(point[axis] <= cut, leaves div 2, leaves - leaves div 2))"),
