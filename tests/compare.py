@@ -2,18 +2,17 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-INPUT_TABLES = ("api_payloads", "raw_produtos", "produtos_clean", "estados")
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """DuckDB's answer over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(statement))
 
 
