@@ -3,9 +3,11 @@
 1. Documents with the same set of shingles become one set.
 2. A set with too many shingles that no other document has can link with nothing. Counting a
    fixed slice of the hash space proves that for most sets, and they go no further.
-3. The others are ordered rarest shingle first. Two linked sets share a shingle of their prefixes,
-   so each set is sent to the *home* of every such shingle: the first set that holds it.
-4. Each home is joined in bounded blocks by ``set_relations``. A block returns a count and one
+3. Sets of one size that differ only in shingles of their own, like a template filled in a million
+   times, overlap alike with every other set. They form a *family*, for which one of them stands.
+4. These are ordered rarest shingle first. Two linked sets share a shingle of their prefixes, so
+   each set is sent to the *home* of every such shingle: the first set that holds it.
+5. Each home is joined in bounded blocks by ``set_relations``. A block returns a count and one
    edge per set, never its pairs.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
@@ -126,34 +128,55 @@ def _whole_sets(documents: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     return materialize(whole.select("set_id", "copies", "size", "shingles"), "shingles")
 
 
-def _homes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``set_id`` with every ``home`` of its prefix, and the ``earlier`` ones among them.
+def _outlines(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that may have links, with the ``homes`` of their prefix and their ``family``.
 
     Shingles are ordered by their number of holders and then by home, which keeps the homes few.
+    A family is known by its sets' ``size``, and the number and hash of their ``shared`` shingles.
     """
     held = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("set_id").alias("home")
     )
     shared = materialize(shared.where("holders > 1"), "shared")
-    runs = join_salted(held, shared, ["shingle"], size="holders", row_id="set_id")
-    runs = runs.groupBy("set_id", "holders", "home").count()
+    halves = ("high", "low")
+    runs = (
+        join_salted(held, shared, ["shingle"], size="holders", row_id="set_id")
+        .groupBy("set_id", "holders", "home")
+        .agg(
+            F.count("*").alias("count"),
+            *(F.bit_xor(F.xxhash64(F.lit(half), "shingle")).alias(half) for half in halves),
+        )
+    )
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("home"))
-    placed = runs.join(sets.select("set_id", "size"), "set_id").withColumn(
+    placed = runs.join(sets.drop("shingles"), "set_id").withColumn(
         "position", F.col("size") - F.sum("count").over(commonest_first)
     )
-    prefixes = placed.where(F.col("position") <= _may_lack(threshold)).groupBy("set_id", "size")
-    homes = prefixes.agg(F.sort_array(F.collect_set("home")).alias("homes"))
-    members = homes.selectExpr("*", "posexplode(homes) AS (nth, home)")
-    members = members.selectExpr("set_id", "size", "home", "slice(homes, 1, nth) AS earlier")
-    return materialize(members, "members")
+    if_in_prefix = F.when(F.col("position") <= _may_lack(threshold), F.col("home"))
+    hashes = (F.bit_xor(half).alias(half) for half in halves)
+    outlines = placed.groupBy("set_id", "size", "copies").agg(
+        F.sort_array(F.collect_set(if_in_prefix)).alias("homes"),
+        F.struct("size", F.sum("count").alias("shared"), *hashes).alias("family"),
+    )
+    return materialize(outlines.where("size(homes) > 0"), "outlines")
+
+
+def _families(outlines: DataFrame) -> DataFrame:
+    """Each family's ``homes`` and ``documents``, and the ``set_id`` that stands for it."""
+    families = outlines.groupBy("family", "homes").agg(
+        F.min("set_id").alias("set_id"), F.sum("copies").alias("documents")
+    )
+    return materialize(families, "families")
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(families: DataFrame) -> DataFrame:
     """The members of each home, dealt into chunks and repeated for each pair of chunks.
 
-    A home is left out if it has one member, or if all its members meet in an earlier one.
+    A home is left out if it has one member, or if all its members meet in an ``earlier`` one.
     """
+    members = families.selectExpr("*", "posexplode(homes) AS (nth, home)").selectExpr(
+        "set_id", "documents", "family.size", "home", "slice(homes, 1, nth) AS earlier"
+    )
     busy = math.isqrt(2 * shuffle_partitions(members.sparkSession))
     for_memory = F.ceil(F.sum("size") / _CHUNK_SHINGLES)
     for_speed = F.least(F.ceil(F.count("*") / _CHUNK_SETS), F.lit(busy))
@@ -175,6 +198,7 @@ def _blocks(members: DataFrame) -> DataFrame:
             "greatest(chunk, other) AS right_chunk",
             "chunk",
             "set_id",
+            "documents AS copies",
             "earlier",
         )
     )
@@ -206,16 +230,35 @@ def _link_block(block: pa.Table, threshold: Fraction) -> pa.Table:
     return linked.filter(partners > 0)
 
 
-def _grouped_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Per ``digest`` in a group of several documents: ``copies``, ``n_links`` and the ``keeper``."""
+def _linked_sets(
+    outlines: DataFrame, families: DataFrame, links: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Each linked set's ``component``, and its ``partners`` outside and ``kin`` in its family.
+
+    Two sets of a family have only its shared shingles in common, which need not be enough.
+    """
     edges = links.where("set_id != root").select("set_id", "root").distinct()
     components = connected_components(edges).withColumnRenamed("node", "set_id")
     partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
-    grouped = sets.join(partners, "set_id", "left").join(components, "set_id", "left").selectExpr(
+    overlap, union = F.col("family.shared"), F.expr("2 * family.size - family.shared")
+    is_close = overlap * threshold.denominator >= union * threshold.numerator
+    linked = families.join(partners, "set_id", "left").join(components, "set_id", "left").select(
+        "family",
+        "partners",
+        F.when(is_close, F.col("documents")).alias("kin"),
+        F.ifnull("component", "set_id").alias("component"),
+    )
+    linked = materialize(linked.where("partners > 0 OR kin > 1"), "linked")
+    return join_salted(outlines.select("set_id", "family"), linked, ["family"], row_id="set_id")
+
+
+def _grouped_sets(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Per ``digest`` in a group of several documents: ``copies``, ``n_links`` and the ``keeper``."""
+    grouped = sets.join(linked, "set_id", "left").selectExpr(
         "digest",
         "copies",
         "first",
-        "ifnull(partners, 0) + copies - 1 AS n_links",
+        "ifnull(partners, 0) + ifnull(kin, copies) - 1 AS n_links",
         "ifnull(component, set_id) AS component",
     )
     grouped = materialize(grouped.where("n_links > 0"), "grouped")
@@ -235,11 +278,14 @@ def _with_groups(documents: DataFrame, shingle_words: int, similarity: float) ->
     profiles = _profiles(documents, shingle_words, threshold)
     sets = _distinct_sets(profiles, threshold)
     whole = _whole_sets(documents, sets, shingle_words)
-    blocks = whole.join(_blocks(_homes(whole, threshold)).hint("shuffle_hash"), "set_id")
+    outlines = _outlines(whole, threshold)
+    families = _families(outlines)
+    blocks = whole.drop("copies").join(_blocks(families).hint("shuffle_hash"), "set_id")
     links = blocks.groupBy("home", "left_chunk", "right_chunk").applyInArrow(
         lambda block: _link_block(block, threshold), "set_id LONG, root LONG, partners LONG"
     )
-    groups = _grouped_sets(sets, materialize(links, "links"))
+    linked = _linked_sets(outlines, families, materialize(links, "links"), threshold)
+    groups = _grouped_sets(sets, linked)
     rows = profiles.drop("shingles")
     return join_salted(rows, groups, ["digest"], size="copies", row_id="row", how="left")
 

@@ -71,6 +71,19 @@ def test_groups_and_link_counts_of_large_families(spark, as_if_large, monkeypatc
     assert_same_rows(found.collect(), plain_groups(dict(enumerate(texts)), width, percent))
 
 
+def test_filled_in_templates_are_joined_once_whether_or_not_they_link(spark, monkeypatch):
+    rng, joined, blocks = random.Random(4), [], jaccard._blocks
+    monkeypatch.setattr(jaccard, "_blocks", lambda rows: joined.append(rows.count()) or blocks(rows))
+    # Copies of the first link with each other, of the second with it alone, of the third not at all.
+    close, loose, absent = (prose(rng, 100) for _ in range(3))
+    texts = [close, loose]
+    for template, added in ((close, 2), (loose, 8), (absent, 8)):
+        texts += [f"{template} {number} {prose(rng, added)}" for number in range(60)] * 2
+    found = group_near_duplicates(documents(spark, enumerate(texts)), shingle_words=3, similarity=0.9)
+    assert_same_rows(found.collect(), plain_groups(dict(enumerate(texts)), 3, 90))
+    assert joined == [2 + 3]
+
+
 def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark, medium_dir):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(medium_dir, "documents")}
     found = queries.near_duplicate_groups(spark, medium_dir)
