@@ -374,11 +374,12 @@ def refresh_empty_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every landed day in turn on one warehouse and return the audit table."""
+    """Run every landed day in turn on one warehouse, without publishing; the audit table."""
     warehouse, files = Warehouse.in_scratch(spark), read_payloads(spark, data_dir)
     states = read_states(spark, data_dir)
     refresh.refresh_every_day(warehouse, files, profile="geo", run_time=utc_now(), states=states)
-    return _read_back(warehouse, refresh.AUDIT, refresh.AUDIT_SCHEMA)
+    audit = _read_back(warehouse, refresh.AUDIT, refresh.AUDIT_SCHEMA)
+    return audit.drop("tabelas_publicadas", "publicacao")
 
 
 # The dashboard database

@@ -41,8 +41,9 @@ def bridge_revenue(silver: DataFrame) -> DataFrame:
             "stops": _in_adjacent_month("qtd_vendas", 1).isNull(),
         }
     )
+    # The last digits of a quotient are binary noise, which must not decide a tie at half a cent.
     sold = """struct(month, total_vendas AS now, revenue_before AS before,
-        (qtd_vendas - sales_before) * revenue_before / sales_before AS volume)"""
+        round((qtd_vendas - sales_before) * revenue_before / sales_before, 9) AS volume)"""
     unsold_next = """CASE WHEN stops THEN struct(add_months(month, 1) AS month, NULL AS now,
         total_vendas AS before, NULL AS volume) END"""
     return (
