@@ -221,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     copy = command(_import, "copy new and reloaded bronze days from a database", target)
     copy.add_argument("--table", default=BRONZE.name, help="the database's bronze table")
 
-    stream = command(_stream, "keep a table current as files land in a folder", target)
+    stream = command(_stream, "keep a table current as files land in a folder", target, extras)
     stream.add_argument("job", choices=STREAMS)
     folder = stream.add_mutually_exclusive_group(required=True)
     folder.add_argument("--landing", help="folder of <day>/<fetch>/<id>.json files")
