@@ -91,11 +91,11 @@ def _word_surprise(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(pc.value_counts(masked).flatten(), ["word", "seen"])
 
     partial = documents.select("text").mapInArrow(count_words, "word LONG, seen LONG")
-    once_more = vocabulary.selectExpr("word", "1L AS seen")
-    counts = partial.union(once_more).groupBy("word").agg(F.sum("seen").alias("seen"))
-    counts = materialize(counts, "words")
-    all_words = counts.agg(F.sum("seen")).scalar()
-    return counts.select("word", F.log2(all_words / F.col("seen")).alias("bits"))
+    counts = materialize(partial.groupBy("word").agg(F.sum("seen").alias("seen")), "words")
+    # Each word of the vocabulary counts once more, so that an unseen one has a finite surprise.
+    all_words = counts.agg(F.zeroifnull(F.sum("seen"))).scalar() + vocabulary.count()
+    bits = F.log2(all_words / (F.zeroifnull("seen") + 1)).alias("bits")
+    return materialize(vocabulary.join(counts, "word", "left").select("word", bits), "surprise")
 
 
 def _rare_seeds(documents: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
@@ -105,7 +105,7 @@ def _rare_seeds(documents: DataFrame, items: DataFrame, sensitivity: Sensitivity
     leaked a million times keeps its seeds.
     """
     words = items.selectExpr("item", "posexplode(words) AS (place, word)")
-    surprise = _word_surprise(documents, words.select("word").distinct())
+    surprise = _word_surprise(documents, materialize(words.select("word").distinct(), "vocabulary"))
     in_item = Window.partitionBy("item").orderBy("place")
     sums = [F.sum("bits").over(in_item.rowsBetween(0, n - 1)) for n in _SEED_LENGTHS]
     bits = join_salted(words, surprise, ["word"], row_id="item, place").select(
