@@ -42,7 +42,7 @@ TALLIES = Table("bronze", "snapshots_por_lote", partition_by=("data_particao", "
 
 
 class _Changes(NamedTuple):
-    """The load days that a batch ``reloaded`` or emptied, and the ``grown`` ones it ``added`` to."""
+    """The days that a batch ``reloaded`` or emptied, and the ``grown`` ones it ``added`` to."""
 
     batch_id: int
     is_replay: bool
@@ -74,7 +74,7 @@ def _only_grew(before: Row | None, now: Row) -> bool:
 
 
 def _append(warehouse: Warehouse, changes: _Changes) -> None:
-    """Add the new records of grown snapshots. Only a replay looks for any that are there already."""
+    """Add the new records of grown snapshots. Only a replay looks for any stored already."""
     records = changes.added.withColumn("ingestion_time", wall_clock(utc_now()))
     if changes.is_replay:
         stored = warehouse.read(BRONZE).where(F.col("data_particao").isin(changes.grown))
@@ -85,13 +85,18 @@ def _append(warehouse: Warehouse, changes: _Changes) -> None:
 def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> _Changes:
     """Bring bronze in line with one more batch of files.
 
-    What changed is worked out from the tallies alone, so a replayed batch comes to the same answer.
+    What changed is worked out from the tallies alone. A batch that is replayed after it may have
+    touched bronze keeps the files of its first attempt, and so comes to the same answer.
     """
-    days = _receive(warehouse, batch, batch_id)
-    same_days, same_batch = F.col("data_particao").isin(days), F.col("lote") == batch_id
+    same_batch = F.col("lote") == batch_id
+    is_replay = not warehouse.read(TALLIES, if_absent="lote INT").where(same_batch).isEmpty()
+    if is_replay:
+        days = calendar_values(warehouse.read(INBOX).where(same_batch))
+    else:
+        days = _receive(warehouse, batch, batch_id)
+    same_days = F.col("data_particao").isin(days)
     files = warehouse.read(INBOX).where(same_days)
     arrived = payloads.list_files(files.where(same_batch))
-    is_replay = not warehouse.read(TALLIES, if_absent="lote INT").where(same_batch).isEmpty()
     tally = payloads.summarize_snapshots(arrived).withColumn("lote", F.lit(batch_id))
     warehouse.replace_partitions(TALLIES, tally, [(day, batch_id) for day in days])
 

@@ -30,6 +30,15 @@ from tests.tables import (
 )
 
 
+def forget_last_batch(warehouse) -> int:
+    """Make it look as if the job had died just before it finished its last batch."""
+    (commits,) = Path(urlparse(warehouse.root).path).glob("_checkpoints/*/commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for marker in (commits / str(last), commits / f".{last}.crc"):
+        marker.unlink(missing_ok=True)
+    return last
+
+
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
     """Land rows and run a job until it has caught up; optionally make it do that batch again."""
@@ -38,10 +47,7 @@ def deliver(spark, warehouse, tmp_path):
         rows.coalesce(1).write.parquet(str(tmp_path), mode="append")
         job(warehouse, watch_folder(spark, str(tmp_path), rows.schema)).awaitTermination()
         if replayed:
-            (commits,) = Path(urlparse(warehouse.root).path).glob("_checkpoints/*/commits")
-            last = max(int(path.name) for path in commits.glob("[0-9]*"))
-            for marker in (commits / str(last), commits / f".{last}.crc"):
-                marker.unlink(missing_ok=True)
+            last = forget_last_batch(warehouse)
             query = job(warehouse, watch_folder(spark, str(tmp_path), rows.schema))
             query.awaitTermination()
             assert query.recentProgress[0].batchId == last
@@ -109,6 +115,9 @@ def test_a_late_empty_json_file_withdraws_its_snapshot(spark, warehouse, tmp_pat
 
     assert after(landed_file(1, [1]), landed_file(2, "[\n2,\n2]\n", hour=1)) == [2, 2]
     assert after(landed_file(3, [3], hour=1, status=500)) == [1]
+    assert after(landed_file(5, [5], hour=2)) == [5]
+    forget_last_batch(warehouse)
+    assert after(landed_file(6, None, hour=2)) == [1]
     assert after(landed_file(4, None)) == []
 
 
