@@ -20,7 +20,8 @@ verdicts(data_particao, comparado_com, esperadas, faltantes, next_baseline) AS (
     SELECT data_particao, NULL::DATE, 0::BIGINT, 0::BIGINT, data_particao
     FROM days WHERE day_number = 1
     UNION ALL
-    SELECT days.data_particao, next_baseline, coalesce(own.esperadas, 0), coalesce(own.faltantes, 0),
+    SELECT days.data_particao, next_baseline,
+           coalesce(own.esperadas, 0), coalesce(own.faltantes, 0),
            if(10 * own.faltantes > own.esperadas, next_baseline, days.data_particao)
     FROM verdicts
     JOIN days ON days.previous_day = verdicts.data_particao

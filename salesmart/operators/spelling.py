@@ -22,7 +22,8 @@ def _hashed_patterns(keyed: DataFrame) -> DataFrame:
         keyed.repartition("key")
         .selectExpr("key", "array_append(split(name, ''), '') AS characters")
         .selectExpr("key", "size(characters) AS size", "posexplode(characters) AS (at, character)")
-        .selectExpr("*", "xxhash64(character, at) AS head", "xxhash64(character, at - size) AS tail")
+        .withColumn("head", F.expr("xxhash64(character, at)"))
+        .withColumn("tail", F.expr("xxhash64(character, at - size)"))
     )
     by_name = Window.partitionBy("key")
     hashed = characters.withColumns(

@@ -56,7 +56,7 @@ class Database:
         folder = SharedPath(spark, scratch_path(spark, "database"))
         scheme, _, on_disk, *_ = urlparse(str(folder))
         if scheme != "file":
-            raise ValueError(f"set {_SETTINGS_PREFIX}url; a database cannot be embedded at {folder}")
+            raise ValueError(f"set {_SETTINGS_PREFIX}url; no database can be embedded at {folder}")
         folder.make_folder()
         properties = spark._jvm.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{on_disk}/derby.log")

@@ -60,9 +60,9 @@ def land_payloads(payloads: DataFrame, folder: str, *, mark_failures: bool = Fal
             yield batch.select(["payload_id"])
 
     fetch = F.to_csv(F.struct("fetched_at"), {"timestampNTZFormat": _FETCH_FORMAT})
-    in_place_of_a_body = F.lit("" if mark_failures else None)
+    content = F.ifnull(F.when(was_served(), F.col("body")), F.lit("" if mark_failures else None))
     return (
-        payloads.withColumn("body", F.ifnull(F.when(was_served(), F.col("body")), in_place_of_a_body))
+        payloads.withColumn("body", content)
         .where("body IS NOT NULL")
         .dropDuplicates(["payload_id"])
         .select(F.concat_ws("/", "data_particao", fetch).alias("snapshot"), "payload_id", "body")
@@ -155,7 +155,8 @@ class LandingStream:
             raise ValueError(_OUT_OF_PLACE + stray.path)
         reader = _for_small_files(spark).readStream.format("binaryFile").schema(_BINARY_FILES)
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", **_JSON_FILES}
-        self.files = _as_payloads(reader.load(folder, **options).where(F.col("path").rlike(_LAYOUT)))
+        in_place = reader.load(folder, **options).where(F.col("path").rlike(_LAYOUT))
+        self.files = _as_payloads(in_place)
 
     def empty_files(self) -> DataFrame:
         """All files of no bytes that have landed so far, in the shape of ``files``."""

@@ -55,4 +55,7 @@ def stored_states(warehouse: Warehouse) -> DataFrame:
 
 def store_states(warehouse: Warehouse, states: DataFrame) -> None:
     """Keep the lookup beside the silver table that was built with it."""
-    warehouse.replace(STORED_STATES, states.select("uf", "regiao", "lat", "lon").coalesce(1))
+    lookup = states.select("uf", "regiao", "lat", "lon")
+    is_stored = warehouse.exists(STORED_STATES)
+    if not is_stored or state_rows(warehouse.read(STORED_STATES)) != state_rows(lookup):
+        warehouse.replace(STORED_STATES, lookup.coalesce(1))

@@ -92,8 +92,8 @@ class Warehouse:
     def version_of(self, table: Table) -> Version | None:
         """The table's current version, made known to the catalog; None if there is no table."""
         catalog, name = self.spark.catalog, self.name_of(table)
-        if version := self._folder(table).current():
-            with self._registering:
+        with self._registering:
+            if version := self._folder(table).current():
                 known_as = catalog.tableExists(name) and catalog.getTable(name).description
                 if known_as != f"version {version.number}":
                     self._register(table, version)
@@ -138,10 +138,11 @@ class Warehouse:
 
     def read(self, table: Table, if_absent: str | None = None) -> DataFrame:
         """The stored rows. Given a schema in ``if_absent``, a missing table reads as empty."""
-        version = self.version_of(table)
-        if not version and if_absent is not None:
-            return literal_table(self.spark, [], if_absent)
-        rows = self.spark.table(self.name_of(table))
+        with self._registering:
+            version = self.version_of(table)
+            if not version and if_absent is not None:
+                return literal_table(self.spark, [], if_absent)
+            rows = self.spark.table(self.name_of(table))
         # SQL cannot give the catalog the metadata of columns.
         has_metadata = version and any(field.metadata for field in version.schema)
         return rows.to(version.schema) if has_metadata else rows
@@ -175,8 +176,8 @@ class Warehouse:
         version = self.version_of(table)
         writer = rows.to(version.schema).write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*table.partition_by).parquet(version.path, mode=mode)
-        specs = (", ".join(map("{} = '{}'".format, table.partition_by, each)) for each in partitions)
-        added = " ".join(f"PARTITION ({spec})" for spec in specs)
+        specs = (map("{} = '{}'".format, table.partition_by, values) for values in partitions)
+        added = " ".join(f"PARTITION ({', '.join(spec)})" for spec in specs)
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {added}")
 
     def replace_partitions(

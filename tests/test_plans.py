@@ -104,5 +104,6 @@ def test_a_batch_probes_the_stored_rows_where_they_lie(spark, plan):
     batch = materialize(spark.range(10).selectExpr("id AS key", "int(id % 2) AS age"), "batch")
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         winners = newer_rows(batch, stored, ["key"], F.col("age"))
-        assert re.search(r"Exchange hash.*\n(.*Project.*\n)?.*BroadcastHashJoin.*Semi", plan(winners))
+        shuffle_after_probe = r"Exchange hash.*\n(.*Project.*\n)?.*BroadcastHashJoin.*Semi"
+        assert re.search(shuffle_after_probe, plan(winners))
     assert sorted(row.key for row in winners.collect()) == [0, 2, 4, 6, 8]

@@ -48,7 +48,8 @@ def test_ten_reruns_write_each_row_once_and_leave_two_copies(spark, warehouse):
     files_before = set(scratch.rglob("*.parquet"))
     warehouse.replace(BY_YEAR, rows_of(spark, ("a", 0, 2023)))
     for _ in range(10):
-        warehouse.replace(BY_YEAR, warehouse.read(BY_YEAR).selectExpr("amount + 1 AS amount", "year"))
+        raised = warehouse.read(BY_YEAR).selectExpr("amount + 1 AS amount", "year")
+        warehouse.replace(BY_YEAR, raised)
     assert warehouse.read(BY_YEAR).collect() == [(10, 2023)]
     assert len(set(scratch.rglob("*.parquet")) - files_before) == 2
 
