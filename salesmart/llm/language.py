@@ -33,6 +33,14 @@ def _as_input(text: str | None) -> bytes:
     return (text or "").encode().lower()
 
 
+def _fair_quota(counts: list[int], total: int) -> float:
+    """How many rows each language may give, if what the small ones lack goes to the others."""
+    for given, count in enumerate(sorted(counts)):
+        quota = total / (len(counts) - given)
+        total -= min(count, quota)
+    return quota
+
+
 def _training_excerpts(labelled: DataFrame, max_examples: int) -> dict[str, list[bytes]]:
     """Excerpts of at most ``max_examples`` texts, shared evenly by the languages that have enough."""
     labelled = labelled.where("lang IS NOT NULL").select("lang", "text")
@@ -42,9 +50,10 @@ def _training_excerpts(labelled: DataFrame, max_examples: int) -> dict[str, list
     if not counts:
         return {}
     count_of = F.create_map(*(F.lit(value) for row in counts for value in row))
+    quota = _fair_quota([row["count"] for row in counts], max_examples)
     sample = (
         labelled.withColumn("turn", uniform_hash("text") * count_of[F.col("lang")])
-        .where((F.col("turn") < max_examples) & F.col("text").rlike(_HAS_LETTER))
+        .where((F.col("turn") < quota) & F.col("text").rlike(_HAS_LETTER))
         .select("turn", "lang", random_excerpt("text", _EXCERPT_CHARS).alias("excerpt"))
         .distinct()
     )

@@ -22,7 +22,7 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def examples(spark):
     rng = random.Random(1)
-    rows = [(lang, prose(rng, 40, letters)) for lang, letters in ALPHABETS.items() for _ in range(40)]
+    rows = [(lang, prose(rng, 40, letters)) for lang, letters in [*ALPHABETS.items()] * 40]
     return labelled(spark, [*rows, (None, "abc"), ("cc", None), ("cc", "123"), rows[0]])
 
 
@@ -57,6 +57,15 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     assert 0.15 < len(right) / len(rows) < 0.25 and np.mean(right) >= 0.95
 
 
+def test_a_rare_language_keeps_its_examples_and_an_unknown_script_is_rejected(spark):
+    rng, alphabets = random.Random(3), ["abcde", "fghij", "klmno", "pqrst"]
+    languages = alphabets[1:] * 300 + alphabets[:1] * 5
+    rows = [(letters, prose(rng, 20, letters)) for letters in languages]
+    model = train_language_model(labelled(spark, rows), max_examples=100, steps=60)
+    table = documents(spark, [(1, prose(rng, 30, alphabets[0])), (2, "漢字かな" * 50)])
+    assert [row.doc_id for row in keep_identified(table, model, min_score=0.6).collect()] == [1]
+
+
 def test_the_model_does_not_depend_on_partitioning(examples, model):
     again = train_language_model(examples.repartition(5), steps=80)
     assert again.languages == model.languages == ("aa", "bb")
