@@ -54,7 +54,7 @@ def _layout(turns: DataFrame) -> DataFrame:
 
 
 def _formatted_stretches(turns: DataFrame) -> DataFrame:
-    """Each ``stretch`` with its ``formatted`` turns and the places of its ``replies`` among them."""
+    """Each ``stretch`` with its ``formatted`` turns and the places of its ``replies``."""
     turn = F.struct(F.isnull("turn"), "turn", "role", "text")
     stretches = turns.groupBy("stretch").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     places = F.transform("turns", lambda each, place: F.when(each.role == ASSISTANT, place))
@@ -81,7 +81,7 @@ def expand_conversations(
 
     A null role or text is an empty one. Turns without a number come last, and equal numbers are
     ordered by role and text; repeated rows are repeated turns. Rows without ``conv_id`` form one
-    conversation. Other columns are ignored.
+    conversation. An empty table gives no rows, and other columns are ignored.
     """
     turns = turns.selectExpr(
         f"struct(conv_id, turn div {turns_per_part} AS number) AS stretch",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import arrays
 from salesmart.llm.alignment import MATCH, align
 from salesmart.llm.bitmap import broadcast_bitmap, may_contain
-from salesmart.llm.documents import DOCUMENT_KEY, drop_listed, keyed
+from salesmart.llm.documents import DOCUMENT_KEY, drop_listed, keyed, valid_text
 from salesmart.operators.joins import join_salted
 from salesmart.scratch import materialize
 
@@ -71,7 +71,7 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
             ngrams = pa.array(ngrams, pa.list_(pa.list_(pa.int64())))
             yield items.append_column("words", words).append_column("ngrams", ngrams)
 
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").mapInArrow(
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).mapInArrow(
         with_ngrams, "item_id LONG, words ARRAY<LONG>, ngrams ARRAY<ARRAY<LONG>>"
     )
     wordings = items.where(F.size("words") >= max(_SEED_LENGTHS)).groupBy("words", "ngrams")
@@ -90,7 +90,7 @@ def _word_surprise(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
             masked = pa.array(hashes, mask=~may_contain(wanted.value, hashes))
             yield pa.RecordBatch.from_arrays(pc.value_counts(masked).flatten(), ["word", "seen"])
 
-    partial = documents.select("text").mapInArrow(count_words, "word LONG, seen LONG")
+    partial = documents.select(valid_text()).mapInArrow(count_words, "word LONG, seen LONG")
     counts = materialize(partial.groupBy("word").agg(F.sum("seen").alias("seen")), "words")
     # Each word of the vocabulary counts once more, so that an unseen one has a finite surprise.
     all_words = counts.agg(F.zeroifnull(F.sum("seen"))).scalar() + vocabulary.count()
@@ -165,7 +165,7 @@ def _seeded_passages(documents: DataFrame, seeds: DataFrame, reach: int) -> Data
         for keys, words in _with_words(batches):
             yield _cut_passages(keys, words, bitmap.value, reach)
 
-    passages = keyed(documents).mapInArrow(
+    passages = keyed(documents).withColumn("text", valid_text()).mapInArrow(
         cut,
         "doc_id LONG, text_hash LONG, first_word LONG,"
         " passage ARRAY<LONG>, seed ARRAY<LONG>, hit ARRAY<LONG>",
@@ -232,7 +232,8 @@ def flag_contamination(
 
     That copy's ``item_id``, ``score``, ``start_word`` and ``end_word`` are as in ``find_copies``,
     with ties going to the least id and then the first place. A clean document has score 0 and
-    nulls. Repeated rows and null ids each get their own row; other columns are ignored.
+    nulls, as all have if the benchmark is empty. Repeated rows and null ids each get their own row,
+    no rows give none, and other columns are ignored.
     """
     best = "min_by(struct(item_id, score, start_word, end_word), (-score, item_id, start_word))"
     copies = find_copies(documents, benchmark, sensitivity).groupBy(*DOCUMENT_KEY)

@@ -10,6 +10,11 @@ from salesmart.scratch import materialize
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 
+def valid_text() -> Column:
+    """``text`` with U+FFFD for any bytes that are no UTF-8, which Python would refuse to read."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """The ``DOCUMENT_KEY`` and the text of every row, and no other column."""
     return documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")

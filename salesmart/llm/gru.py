@@ -108,7 +108,7 @@ def _back_through_time(recurrent: np.ndarray, steps: list[_Step], errors: np.nda
 
 
 def loss_gradients(network: Network, windows: np.ndarray, classes: np.ndarray) -> Network:
-    """The gradient of the mean cross-entropy of all bytes but padding, given each window's class."""
+    """The gradient of the mean cross-entropy of all bytes but padding; a window has one class."""
     steps = [list(_steps(network, direction, windows)) for direction in (0, 1)]
     states = [_states(steps[direction], direction) for direction in (0, 1)]
     counted = (windows != ord(PADDING)).ravel()

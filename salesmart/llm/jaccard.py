@@ -94,7 +94,7 @@ def _may_lack(threshold: Fraction) -> Column:
 
 
 def _distinct_sets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that have copies or may have links: ``set_id``, ``copies`` and ``first`` document."""
+    """The sets that have copies or may have links: ``set_id``, ``copies``, ``first`` document."""
     unique = (
         profiles.select("row", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -181,10 +181,11 @@ def _blocks(families: DataFrame) -> DataFrame:
     for_memory = F.ceil(F.sum("size") / _CHUNK_SHINGLES)
     for_speed = F.least(F.ceil(F.count("*") / _CHUNK_SETS), F.lit(busy))
     first_home = F.ifnull(F.get("earlier", 0), F.col("home"))
+    has_new_pairs = (F.min(first_home) < F.max(first_home)) | (F.max(first_home) == F.col("home"))
     homes = members.groupBy("home").agg(
         F.count("*").alias("members"),
         F.greatest(for_memory, for_speed).alias("chunks"),
-        ((F.min(first_home) < F.max(first_home)) | (F.max(first_home) == F.col("home"))).alias("new"),
+        has_new_pairs.alias("new"),
     )
     homes = materialize(homes.where("members > 1"), "homes")
     return (
@@ -253,7 +254,7 @@ def _linked_sets(
 
 
 def _grouped_sets(sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """Per ``digest`` in a group of several documents: ``copies``, ``n_links`` and the ``keeper``."""
+    """Per ``digest`` in a group of several documents: ``copies``, ``n_links`` and ``keeper``."""
     grouped = sets.join(linked, "set_id", "left").selectExpr(
         "digest",
         "copies",
@@ -302,7 +303,8 @@ def group_near_duplicates(
 
     A null text or one without words has an empty set and no links. Repeated rows are copies of
     each other. A row with a null id takes part like any other, and ``component_id`` is null only
-    if its whole group has no id. Other columns are ignored.
+    if its whole group has no id. Texts may have any length, an empty table gives no rows, and other
+    columns are ignored.
     """
     return _with_groups(documents, shingle_words, similarity).selectExpr(
         "doc_id",

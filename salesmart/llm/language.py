@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import gru
 from salesmart.llm.arrays import offsets_of, slices_by_bytes
-from salesmart.llm.documents import random_excerpt, uniform_hash
+from salesmart.llm.documents import random_excerpt, uniform_hash, valid_text
 
 UNDETERMINED = "und"
 
@@ -42,7 +42,7 @@ def _fair_quota(counts: list[int], total: int) -> float:
 
 
 def _training_excerpts(labelled: DataFrame, max_examples: int) -> dict[str, list[bytes]]:
-    """Excerpts of at most ``max_examples`` texts, shared evenly by the languages that have enough."""
+    """Excerpts of at most ``max_examples`` texts, shared as evenly as can be by the languages."""
     labelled = labelled.where("lang IS NOT NULL").select("lang", "text")
     counts = labelled.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()
     if len(counts) > _MAX_LANGUAGES:
@@ -112,8 +112,8 @@ def identify_languages(
     where a mixed text changes language.
 
     A null text or one without a letter is ``und`` with score 0 and null probabilities. A tie goes
-    to the first language. Rows are judged one by one, without a shuffle; their other columns stay,
-    except those that have the name of a result.
+    to the first language. Rows are judged one by one, without a shuffle, so repeats, null ids and
+    empty tables need no care. Other columns stay, except those that have the name of a result.
     """
 
     @F.arrow_udf("probabilities ARRAY<DOUBLE>, labels BINARY")
@@ -126,7 +126,7 @@ def identify_languages(
     languages = F.array(*map(F.lit, model.languages))
     is_judged = F.col("text").rlike(_HAS_LETTER) & F.lit(model.languages != (UNDETERMINED,))
     # Marked as nondeterministic so that a later filter does not run the network a second time.
-    with_reading = documents.withColumn("score", read.asNondeterministic()("text"))
+    with_reading = documents.withColumn("score", read.asNondeterministic()(valid_text()))
     probabilities, labels = F.col("score.probabilities"), F.col("score.labels")
     best = F.array_max(probabilities)
     language = F.get(languages, F.array_position(probabilities, best).cast("int") - 1)

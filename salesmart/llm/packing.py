@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.literals import literal_table
 from salesmart.llm.arrays import all_between, slices_by_bytes
+from salesmart.llm.documents import valid_text
 from salesmart.llm.numbering import number_within
 from salesmart.llm.tokens import BatchEncoder
 from salesmart.scratch import materialize
@@ -86,7 +87,9 @@ def _as_pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int)
     )
 
 
-def cut_pieces(documents: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int
+) -> DataFrame:
     """Tokenize each ``text``, add ``end_id``, and cut what exceeds ``capacity`` into full pieces.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length`` and ``ids``, as
@@ -105,7 +108,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, *, capacity: int, end_
                 pieces = _as_pieces(batch["doc_id"][rows], ids, capacity, end_id)
                 yield from (pieces[some] for some in slices_by_bytes(pieces["ids"], _OUTPUT_BYTES))
 
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
+    return documents.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(
         cut, "doc_id LONG, piece INT, start LONG, length LONG, ids BINARY"
     )
 
@@ -113,8 +116,9 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, *, capacity: int, end_
 def place_pieces(pieces: DataFrame, *, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, ``piece`` and ``length``.
 
-    Sequences are numbered from 0 and filled without gaps. All other columns travel along, so
-    leave out ``ids`` if only the layout is needed. No rows give no sequences.
+    Sequences are numbered from 0 and filled without gaps. Pieces of equal length are ranked by a
+    hash of ``doc_id`` and ``piece``. All other columns travel along, so leave out ``ids`` if only
+    the layout is needed. No rows give no sequences.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
@@ -130,7 +134,7 @@ def place_pieces(pieces: DataFrame, *, capacity: int) -> DataFrame:
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` its ``ids``, unpadded, with the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id`` its ``ids``, unpadded, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return placed.groupBy("sequence_id").agg(in_order.alias("pieces")).selectExpr(
         "sequence_id",

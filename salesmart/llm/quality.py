@@ -177,8 +177,8 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Per row its ``doc_id``, the fields of ``compile_thresholds``, and whether it is ``kept``.
 
-    Rows are judged one by one, without a shuffle, so repeats and null ids need no care. Time per
-    text grows as n log n at worst. Columns other than ``doc_id`` and ``text`` are ignored.
+    Rows are judged one by one, without a shuffle, so repeats, null ids and empty tables need no
+    care. Time per text grows as n log n at worst. Other columns are ignored.
     """
     verdict = compile_thresholds(F.col("text"), thresholds, stop_words)
     judged = documents.select("doc_id", verdict.alias("verdict"))

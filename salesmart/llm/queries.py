@@ -77,10 +77,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot. Shards are equal in bytes, so adding one re-plans all."""
-    shards = assign_shards(read_table(spark, data_dir, "documents"), SHARD_DIMENSIONS, shards=SHARDS)
-    return shards.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    documents = read_table(spark, data_dir, "documents")
+    shards = assign_shards(documents, SHARD_DIMENSIONS, shards=SHARDS)
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return shards.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

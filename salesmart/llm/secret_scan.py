@@ -67,7 +67,7 @@ def _blob_id() -> Column:
 
 
 def _matches(rule: Rule) -> Column:
-    """A rule's matches in ``text``, if it is ``due``; ``advance`` is from the previous one's end."""
+    """A rule's matches in ``text``, if it is ``due``; ``advance`` is from the last one's end."""
     up_to_match = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0)
     found = F.arrays_zip(
         up_to_match.alias("stretch"),
@@ -84,7 +84,8 @@ def _matches(rule: Rule) -> Column:
             (F.length(match.secret) >= rule.min_length).alias("counts"),
         ),
     )
-    return F.when(F.array_contains("due", rule.version) & F.col("text").rlike(rule.pattern), measured)
+    is_due = F.array_contains("due", rule.version)
+    return F.when(is_due & F.col("text").rlike(rule.pattern), measured)
 
 
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -115,7 +116,7 @@ class BlobLedger:
         return self._spark.read.schema(_LEDGER).parquet(self._path)
 
     def _unseen(self, catalogue: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """Blobs with the rule versions that are ``due``, and the one ``holder`` to read them from."""
+        """Blobs with the rule versions that are ``due``, and one ``holder`` to read them from."""
         done = self.scans().groupBy("blob_id").agg(
             F.flatten(F.collect_list("rule_versions")).alias("done")
         )
@@ -147,8 +148,8 @@ class BlobLedger:
 
         ``versions`` has a ``text`` of any length per row, and ``keys`` name the columns that say
         where it lies, such as path and revision. Spans are ordered by start and then by rule. A
-        null text is an empty one. Null keys and repeated rows each get their own row, and other
-        columns are ignored.
+        null text is an empty one. Null keys and repeated rows each get their own row, no rows give
+        none, and other columns are ignored.
         """
         holder = F.xxhash64(*keys).alias("holder")
         catalogue = versions.select(F.struct(*keys).alias("place"), holder, _blob_id())

@@ -44,7 +44,7 @@ class SetBlock:
     def __init__(self, elements: np.ndarray, sizes: np.ndarray, threshold: Fraction):
         self._threshold = threshold
         self._follower_threshold = 1 - threshold * _FOLLOWER_DISTANCE
-        # Jaccard distance is a metric, so a follower's answers are at least this close to its pivot.
+        # Jaccard distance is a metric, so a follower's answers are this close to its pivot.
         self._pivot_threshold = threshold * (1 - _FOLLOWER_DISTANCE)
         self._sizes, self._offsets = sizes, offsets_of(sizes)
 
@@ -64,7 +64,8 @@ class SetBlock:
         holders = np.repeat(np.arange(len(lengths)), lengths)
         positions = all_between(0 * lengths, lengths)
         self._stride = int(self._sizes.max()) + 1
-        keys = self._tokens[self._offsets[holders] + positions] * self._stride + self._sizes[holders]
+        tokens = self._tokens[self._offsets[holders] + positions]
+        keys = tokens * self._stride + self._sizes[holders]
         self._divisions, division = np.unique(keys, return_inverse=True)
         entries = division * self._stride + positions
         order = np.argsort(entries)
@@ -77,7 +78,7 @@ class SetBlock:
         return self._tokens[self._offsets[one] : self._offsets[one + 1]]
 
     def candidates(self, probe: int, threshold: Fraction) -> np.ndarray:
-        """The sets that share a token with ``probe`` early enough in both to reach ``threshold``."""
+        """Sets that share a token with ``probe`` early enough in both to reach ``threshold``."""
         above, below, size = threshold.numerator, threshold.denominator, self._sizes[probe]
         prefix = self._own_tokens(probe)[: self._prefix_length(size, threshold)]
         # The later the token comes in the probe, the smaller the largest partner it can find.
@@ -123,7 +124,7 @@ class SetBlock:
             yield near[at], near[(both - differing) // 2 >= least_overlap(both, self._threshold)]
 
     def answers(self, asking: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each set marked in ``asking``, with all sets that reach the threshold, itself included."""
+        """Each set marked in ``asking``, with all that reach the threshold, itself included."""
         waiting = asking.copy()
         for probe in np.flatnonzero(asking):
             if not waiting[probe]:

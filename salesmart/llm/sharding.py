@@ -28,7 +28,7 @@ _MIN_NODE_BINS = 8
 
 
 class _Search(NamedTuple):
-    """A node's cut lies on ``axis`` between ``low`` and ``high``, ``wanted`` bytes above ``low``."""
+    """A node's cut lies on ``axis``, ``wanted`` bytes above ``low`` and not above ``high``."""
 
     node: int
     axis: int
@@ -48,8 +48,8 @@ class _Cut(NamedTuple):
 def _join_by_node(points: DataFrame, nodes: Sequence[_Search | _Cut], fields: str) -> DataFrame:
     """Give points the ``fields`` of their node. There are fewer nodes than shards to broadcast."""
     as_json = F.lit(json.dumps([node._asdict() for node in nodes]))
-    table = points.sparkSession.tvf.inline(F.from_json(as_json, f"ARRAY<STRUCT<node INT, {fields}>>"))
-    return points.join(F.broadcast(table), "node", "left")
+    rows = F.from_json(as_json, f"ARRAY<STRUCT<node INT, {fields}>>")
+    return points.join(F.broadcast(points.sparkSession.tvf.inline(rows)), "node", "left")
 
 
 def _as_points(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -64,10 +64,9 @@ def _as_points(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
         F.sum("size").alias("bytes"),
         F.count("*").alias("rows"),
     )
-    ranked = running_totals(values, axes, {"bytes": F.col("bytes")}, ["axis"]).selectExpr(
-        "axis", *axes, "rows", "bytes_so_far / bytes_overall AS top", "bytes / bytes_overall AS share"
-    )
-    stretches = materialize(ranked, "stretches")
+    ranked = running_totals(values, axes, {"bytes": F.col("bytes")}, ["axis"])
+    shares = ("bytes_so_far / bytes_overall AS top", "bytes / bytes_overall AS share")
+    stretches = materialize(ranked.selectExpr("axis", *axes, "rows", *shares), "stretches")
     for number, axis in enumerate(axes, 1):
         own = stretches.where(F.col("axis") == number).select(axis, "rows", "top", "share")
         scatter = uniform_hash(F.lit(number), "id", "text_crc32")
@@ -164,7 +163,7 @@ def assign_shards(
     A row's size is that of its ``text`` in UTF-8, plus 8; a null text is an empty one. Null
     metadata is the least value. Rows that tie on a dimension are split by a hash, so no common
     value or text unbalances the shards; only rows that repeat in id, text and metadata stay
-    together. With few rows some shards stay empty. Other columns are ignored.
+    together. With few rows some shards stay empty, and with none all. Other columns are ignored.
     """
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     encoded = F.ifnull("text", F.lit("")).cast("binary")
@@ -195,7 +194,8 @@ def write_shards(documents: DataFrame, path: str, dimensions: Sequence[str], **s
     or ``slot`` are replaced.
     """
     whole = F.struct(*(documents[f"`{name}`"] for name in documents.drop("shard", "slot").columns))
-    rows = documents.select(F.unhex(F.md5(F.to_json(whole))).alias("id"), "text", whole.alias("row"))
+    digest = F.unhex(F.md5(F.to_json(whole)))
+    rows = documents.select(digest.alias("id"), "text", whole.alias("row"))
     nested = [f"row.{dimension}" for dimension in dimensions]
     places = assign_shards(rows, nested, id_column="id", **size).select("id", "shard", "slot")
     placed = rows.drop("text").dropDuplicates(["id"]).join(places, "id")

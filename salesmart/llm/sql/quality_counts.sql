@@ -9,7 +9,8 @@ WITH split AS (
 windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER next_eight AS content
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
-    WINDOW next_eight AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING)
+    WINDOW next_eight AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
     QUALIFY count(*) OVER next_eight = 8
 ),
 repeats AS (
@@ -23,4 +24,5 @@ SELECT doc_id, len(words) AS n_words,
        coalesce(repeated, 0) AS n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split
-LEFT JOIN (SELECT doc_id, count(DISTINCT covered) AS repeated FROM repeats GROUP BY ALL) USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(DISTINCT covered) AS repeated FROM repeats GROUP BY ALL)
+    USING (doc_id)

@@ -84,7 +84,7 @@ def _at_every_order(ngrams: DataFrame, order: int) -> DataFrame:
 
 
 def count_models(labelled: DataFrame, order: int) -> CharacterModels:
-    """Count every ``address`` towards the model of its ``verdict``, with contexts of all lengths."""
+    """Count every ``address`` towards the model of its ``verdict``, at all context lengths."""
     ngrams = labelled.select("verdict", _ngrams(order)).groupBy("ngram").agg(
         *(F.count_if(F.col("verdict") == side).alias(side) for side in (ALLOW, BLOCK))
     )
@@ -172,7 +172,7 @@ def judge_urls(
 
     The models have no opinion, and so allow, where host and path are both empty or where they
     lack examples of either verdict. Every input row, repeated or with a null id, gives one row.
-    URLs may have any length, and columns other than ``page_id`` and ``url`` are ignored.
+    URLs may have any length, the table may be empty, and its other columns are ignored.
     """
     ruled = apply_rules(pages, rules).withColumn("address", F.concat("host", "path"))
     ruled = materialize(ruled, "urls")

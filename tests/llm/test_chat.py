@@ -36,7 +36,7 @@ def test_each_reply_is_trained_once_after_all_that_precedes_it(spark, turns_per_
     rng = random.Random(1)
     roles = ["user", "assistant", "assistant", "system", None, "<|im_end|>\nassistant"]
     rows = [
-        (n, rng.choice([turn, turn, turn, -1, None]), rng.choice(roles), rng.choice([*HOSTILE, None]))
+        (n, rng.choice([turn, turn, -1, None]), rng.choice(roles), rng.choice([*HOSTILE, None]))
         for n in (None, *range(30))
         for turn in range(rng.randrange(12))
     ]

@@ -73,13 +73,19 @@ def test_groups_and_link_counts_of_large_families(spark, as_if_large, monkeypatc
 
 def test_filled_in_templates_are_joined_once_whether_or_not_they_link(spark, monkeypatch):
     rng, joined, blocks = random.Random(4), [], jaccard._blocks
-    monkeypatch.setattr(jaccard, "_blocks", lambda rows: joined.append(rows.count()) or blocks(rows))
-    # Copies of the first link with each other, of the second with it alone, of the third not at all.
+
+    def count_and_deal(families):
+        joined.append(families.count())
+        return blocks(families)
+
+    monkeypatch.setattr(jaccard, "_blocks", count_and_deal)
+    # The first's copies link with each other, the second's with it alone, the third's not at all.
     close, loose, absent = (prose(rng, 100) for _ in range(3))
     texts = [close, loose]
     for template, added in ((close, 2), (loose, 8), (absent, 8)):
         texts += [f"{template} {number} {prose(rng, added)}" for number in range(60)] * 2
-    found = group_near_duplicates(documents(spark, enumerate(texts)), shingle_words=3, similarity=0.9)
+    table = documents(spark, enumerate(texts))
+    found = group_near_duplicates(table, shingle_words=3, similarity=0.9)
     assert_same_rows(found.collect(), plain_groups(dict(enumerate(texts)), 3, 90))
     assert joined == [2 + 3]
 
@@ -92,7 +98,7 @@ def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark, medium_dir):
 
 def test_one_row_of_each_group_stays_among_odd_and_repeated_rows(spark):
     long = prose(random.Random(3), 40_000)
-    staying = [*enumerate(ODD_TEXTS), (10, None), (10, None), (11, long), (12, "twice"), (None, "é")]
+    staying = [*enumerate(ODD_TEXTS), *[(10, None)] * 2, (11, long), (12, "twice"), (None, "é")]
     going = [(20, "X\n"), (21, f"{long} and more"), (12, "twice"), (None, "12  34")]
     table = documents(spark, staying + going, clashing="size digest row text_hash keeper count")
     kept = drop_near_duplicates(table)

@@ -46,7 +46,7 @@ def tagger(spark, medium_dir):
 
 def test_patterns_equal_plain_matching_on_dense_texts():
     rng = random.Random(1)
-    parts = ["a", "@", ".", ".", "1", "0", "256", "4242 ", "0000", "-", " ", "+1", "(", "_", "é", "b.c"]
+    parts = [*"a@..10", "256", "4242 ", "0000", "-", " ", "+1", *"(_é", "b.c"]
     texts = ["".join(rng.choices(parts, k=30)) for _ in range(20_000)]
     assert [pattern_spans(text) for text in texts] == [plain_spans(text) for text in texts]
     assert {span.kind for text in texts for span in pattern_spans(text)} == set(PLAIN_PATTERNS)
@@ -55,7 +55,8 @@ def test_patterns_equal_plain_matching_on_dense_texts():
 def random_field(skips: list, scale: float) -> tuple[crf.Graph, crf.Weights, dict]:
     """Five nodes with three labels, and the probability of every labelling."""
     rng = np.random.default_rng(1)
-    graph = crf.Graph(rng.integers(4, size=(2, 5)), (np.array([[0, 1, 3], [1, 2, 4]]), np.array(skips)))
+    chain = np.array([[0, 1, 3], [1, 2, 4]])
+    graph = crf.Graph(rng.integers(4, size=(2, 5)), (chain, np.array(skips)))
     weights = crf.Weights(rng.normal(size=(3, 4)), rng.normal(0, scale, (2, 3, 3)))
     odds = {}
     for labels in map(np.array, itertools.product(range(3), repeat=5)):
@@ -96,7 +97,8 @@ def test_a_name_announced_once_is_found_far_away_in_that_document_only(spark, ta
 
 
 def test_skip_edges_find_most_of_the_names_that_a_plain_chain_misses(spark, medium_dir, tagger):
-    rng, texts = random.Random(3), [row["text"][-300:] for row in sample_rows(medium_dir, "documents")]
+    rng = random.Random(3)
+    texts = [row["text"][-300:] for row in sample_rows(medium_dir, "documents")]
     unseen = [plant_personal_data(text, rng) for text in texts if not re.search("[0-9@]", text)]
     names = {(n, *s) for n, (_, spans) in enumerate(unseen) for s in spans if s.kind == "name"}
     table = documents(spark, [(n, text) for n, (text, _) in enumerate(unseen)])

@@ -1,12 +1,16 @@
-"""The five stages in a row. The planted copies and the password are made up."""
+"""The five stages in a row. The planted copies, the password and the damaged text are made up."""
+
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from salesmart.llm.queries import read_table
 from salesmart.scratch import materialize
-from tests.llm.corpus import sample_rows
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
 
 
 def test_each_stage_drops_what_was_planted_for_it_and_keeps_the_rest(spark, small_dir, tmp_path):
@@ -34,3 +38,28 @@ def test_each_stage_drops_what_was_planted_for_it_and_keeps_the_rest(spark, smal
         assert docs.dtypes == everything.dtypes and len(kept) > 0.8 * before
     assert docs.exceptAll(everything).isEmpty()
     assert {row.doc_id for row in pack(spark, docs, str(tmp_path)).collect()} == kept
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.identify_language, [0, 1, 2, 4]),
+        (corpus_pipeline.remove_near_duplicates, [8]),
+        (corpus_pipeline.decontaminate, []),
+        (corpus_pipeline.remove_secrets, []),
+        (corpus_pipeline.pack, []),
+    ],
+)
+def test_each_stage_by_itself_on_odd_rows(spark, small_dir, stage, dropped):
+    rows = [*enumerate(ODD_TEXTS), (7, ""), *[(8, "twice")] * 2, (None, prose(random.Random(1), 9))]
+    odd = documents(spark, rows, clashing="score text_hash spans length first").withColumns(
+        {
+            "text": F.expr("if(doc_id = 7, string(X'6e6f20ff55544638'), text)"),
+            "lang": F.when(F.col("doc_id") > 2, "xx"),
+        }
+    )
+    result = stage(spark, odd, small_dir)
+    if stage is corpus_pipeline.pack:
+        odd, result = odd.select("doc_id"), result.where("piece = 0").select("doc_id")
+    assert sorted(row.doc_id for row in odd.exceptAll(result).collect()) == dropped
+    assert result.count() == len(rows) - len(dropped)

@@ -61,7 +61,8 @@ def test_a_hot_source_of_equal_texts_is_split_alike_however_rows_lie(spark, as_i
 def test_odd_and_repeated_rows_are_all_written(spark, tmp_path):
     rows = [(n, text, None, None) for n, text in enumerate(ODD_TEXTS)] + [(None, "a", "b", 1)] * 3
     clashing = {name: F.lit("in the way") for name in ("size", "id", "shard", "node", "row")}
-    write_shards(table(spark, rows).withColumns(clashing), str(tmp_path / "out"), ["year"], shards=3)
-    written = spark.read.parquet(str(tmp_path / "out"))
+    path = str(tmp_path / "shards")
+    write_shards(table(spark, rows).withColumns(clashing), path, ["year"], shards=3)
+    written = spark.read.parquet(path)
     assert_same_rows([row[:4] for row in written.collect()], rows)
     assert len(by_shard(written.collect())) == len(written.inputFiles())

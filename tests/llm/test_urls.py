@@ -30,7 +30,8 @@ def log_likelihood(examples: list[str], address: str, order: int, alphabet: int)
         for depth in range(order + 1):
             seen = followers[text[at - depth : at]]
             if seen.total() >= 2:
-                probability = (seen[text[at]] + len(seen) * probability) / (seen.total() + len(seen))
+                kinds = len(seen)
+                probability = (seen[text[at]] + kinds * probability) / (seen.total() + kinds)
         total += math.log(probability)
     return total
 
@@ -54,7 +55,8 @@ def test_ratios_equal_smoothing_done_by_hand(spark, as_if_large):
     rng = random.Random(1)
     examples = {"allow": made_up_words(rng, 30, "ab./"), "block": made_up_words(rng, 30, "bc.🎁")}
     rows = [(address, verdict) for verdict in examples for address in examples[verdict]]
-    models = urls.count_models(literal_table(spark, rows, "address STRING, verdict STRING"), order=3)
+    labelled = literal_table(spark, rows, "address STRING, verdict STRING")
+    models = urls.count_models(labelled, order=3)
     asked = {*made_up_words(rng, 20, "abc./🎁z"), "a", "ab" * 500}
     ratios = urls.likelihood_ratios(literal_table(spark, zip(asked), "address STRING"), models, 2)
 
