@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return those documents that pass, with their columns unchanged.
+but the last return those documents that pass, with their columns unchanged, whatever their names.
+Texts may have any length, rows with a null id are judged like others, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,26 +27,36 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group whose five-word shingles agree to 0.8."""
+    """Keep the row with the least id of each group whose five-word shingles agree to 0.8.
+
+    Of repeated rows one stays. Texts without words belong to no group, so all of them stay.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that copy an item of the folder's ``benchmark`` table."""
+    """Drop the documents that copy an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a secret.
 
-    If ``spark.salesmart.llm.ledger`` names a lasting folder, later runs scan only new texts.
+    Null and empty texts stay, and repeated rows share their fate. If ``spark.salesmart.llm.ledger``
+    names a lasting folder, later runs scan only new texts.
     """
     folder = spark.conf.get("spark.salesmart.llm.ledger", None) or scratch_path(spark, "ledger")
     return drop_with_secrets(docs, BlobLedger(spark, folder))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ``ids``, their checksum, and where they go."""
+    """One row per piece of a document: its token ``ids``, their checksum, and where they go.
+
+    A null or empty text is just the end-of-document id, and repeated rows are each packed.
+    """
     pieces = tokenized_pieces(spread(docs)).withColumn("ids_crc32", F.crc32("ids"))
     return place_pieces(pieces, capacity=SEQUENCE_TOKENS)
 
