@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import arrays, crf
-from salesmart.llm.documents import random_excerpt
+from salesmart.llm.documents import random_excerpt, uniform_hash
 from salesmart.llm.pii_examples import plant_personal_data
 from salesmart.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 
@@ -137,11 +137,10 @@ def train_tagger(documents: DataFrame, *, max_examples: int = 1500) -> Tagger:
     At most ``max_examples`` excerpts are taken. Those with a digit or an ``@`` are not used, as
     they may hold personal data of their own. Without any, the planted data stands alone.
     """
-    excerpts = documents.select(
-        F.xxhash64("doc_id", "text").alias("turn"),
-        random_excerpt("text", _EXCERPT_CHARS).alias("excerpt"),
-    )
-    sample = excerpts.dropna().orderBy("turn", "excerpt").limit(max_examples).collect()
+    # Without this filter, every task would send its own first ``max_examples`` for the last sort.
+    drawn = documents.where(uniform_hash("text") * documents.count() < max_examples)
+    excerpts = drawn.select(random_excerpt("text", _EXCERPT_CHARS).alias("excerpt")).dropna()
+    sample = excerpts.distinct().orderBy(F.xxhash64("excerpt")).limit(max_examples).collect()
     usable = [row.excerpt for row in sample if not re.search("[0-9@]", row.excerpt)] or [""]
     random = Random(0)
     return fit_tagger(
