@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import arrays, crf
-from salesmart.llm.documents import random_excerpt, uniform_hash
+from salesmart.llm.documents import random_excerpt, uniform_hash, valid_text
 from salesmart.llm.pii_examples import plant_personal_data
 from salesmart.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 
@@ -78,9 +78,8 @@ class _Texts:
         trimmed = pc.replace_substring_regex(shapes.dictionary, r"^[^aA9+(]+|[^aA9)]+$", "")
         rough = pc.replace_substring_regex(trimmed, "[aA9]*9[aA9]*", "9")
         endings = pc.utf8_slice_codeunits(shapes.dictionary, -1)
-        shape, outline, ending = (
-            arrays.hash_strings(each)[shapes.indices.to_numpy()] for each in (trimmed, rough, endings)
-        )
+        hashed = map(arrays.hash_strings, (trimmed, rough, endings))
+        shape, outline, ending = (each[shapes.indices.to_numpy()] for each in hashed)
         word, at = self._spellings, self._nearby
         templates = [
             (np.zeros_like(self._nodes),),
@@ -202,8 +201,8 @@ def find_personal_data(
     with ``min_probability``. Spans are ordered by start and then as in ``KINDS``, and may overlap.
     ``redact`` adds the ``text`` with ``[KIND]`` in their place.
 
-    A null text is an empty one. Rows are judged one by one, without a shuffle, so repeats and
-    null ids need no care. Other columns are ignored.
+    A null text is an empty one. Rows are judged one by one, without a shuffle, so repeats, null
+    ids and empty tables need no care. Other columns are ignored.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,6 +215,6 @@ def find_personal_data(
                     found["text"] = pa.array(map(_redacted, texts.to_pylist(), spans), pa.string())
                 yield pa.record_batch(found)
 
-    schema = "doc_id LONG, spans ARRAY<STRUCT<kind STRING, start LONG, end LONG, by_pattern BOOLEAN>>"
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return texts.mapInArrow(find, f"{schema}, text STRING" if redact else schema)
+    span = "STRUCT<kind STRING, start LONG, end LONG, by_pattern BOOLEAN>"
+    schema = f"doc_id LONG, spans ARRAY<{span}>" + (", text STRING" if redact else "")
+    return documents.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(find, schema)
