@@ -1,5 +1,8 @@
 """Language identification: a recurrent network labels every byte, and a text pools its bytes."""
 
+from collections.abc import Iterable
+from itertools import groupby
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +16,12 @@ from salesmart.llm.documents import random_excerpt, uniform_hash, valid_text
 
 UNDETERMINED = "und"
 
-# A byte's label is itself one byte.
-_MAX_LANGUAGES = 256
+# A byte's label is itself one byte, and one label is for foreign scripts.
+_MAX_LANGUAGES = 255
 _EXCERPT_CHARS = 200
+# A script is foreign if its letters start less than this share of every language's bytes.
+_FOREIGN_SHARE = 0.0002
+_WORDS_PER_SCRIPT = 200
 _WINDOW_BYTES = 128
 _WINDOWS_AT_ONCE = 1024
 _SLICE_BYTES = 4 * 2**20
@@ -23,7 +29,7 @@ _HAS_LETTER = r"\p{L}"
 
 
 class LanguageModel(NamedTuple):
-    """A trained network and the language of each of its classes."""
+    """A trained network with a class for each language, and a last one for foreign scripts."""
 
     languages: tuple[str, ...]
     network: gru.Network
@@ -63,6 +69,24 @@ def _training_excerpts(labelled: DataFrame, max_examples: int) -> dict[str, list
     return dict(sorted(excerpts.items()))
 
 
+def _foreign_excerpts(languages: Iterable[list[bytes]]) -> list[bytes]:
+    """Random words in each script that none of the ``languages`` uses.
+
+    A script here is the ASCII letters, or all letters that start with the same byte. Without
+    these, the network would have to give all its probability to languages that it knows.
+    """
+    joined = (np.frombuffer(b"".join(excerpts), np.uint8) for excerpts in languages)
+    shares = np.max([np.bincount(own, minlength=256) / len(own) for own in joined], axis=0)
+    letters = [_as_input(chr(code)) for code in range(2**16) if chr(code).isalpha()]
+    scripts = (list(script) for _, script in groupby(letters, lambda letter: max(letter[0], 127)))
+    random, excerpts = Random(0), []
+    for script in scripts:
+        if shares[[letter[0] for letter in script]].max() < _FOREIGN_SHARE:
+            lengths = random.choices(range(2, 10), k=_WORDS_PER_SCRIPT)
+            excerpts.append(b" ".join(b"".join(random.choices(script, k=n)) for n in lengths))
+    return excerpts or [b""]
+
+
 def train_language_model(
     labelled: DataFrame, *, max_examples: int = 12_000, units: int = 8, steps: int = 200
 ) -> LanguageModel:
@@ -74,13 +98,13 @@ def train_language_model(
     """
     excerpts = _training_excerpts(labelled, max_examples)
     if not excerpts:
-        return LanguageModel((UNDETERMINED,), gru.train_network([[]], units=units, steps=0))
-    network = gru.train_network(list(excerpts.values()), units=units, steps=steps)
-    return LanguageModel(tuple(excerpts), network)
+        return LanguageModel((UNDETERMINED,), gru.train_network([[], []], units=units, steps=0))
+    classes = [*excerpts.values(), _foreign_excerpts(excerpts.values())]
+    return LanguageModel(tuple(excerpts), gru.train_network(classes, units=units, steps=steps))
 
 
 def _read_texts(network: gru.Network, texts: list[bytes], label_bytes: bool) -> pa.StructArray:
-    """Each text's mean probabilities over all its bytes, and the best class of each byte."""
+    """Each text's mean probability of each language, and the best class of each byte."""
     lengths = np.array([len(text) for text in texts])
     widths = np.maximum(-(-lengths // _WINDOW_BYTES), 1) * _WINDOW_BYTES
     padded = b"".join(text.ljust(width, gru.PADDING) for text, width in zip(texts, widths))
@@ -97,7 +121,7 @@ def _read_texts(network: gru.Network, texts: list[bytes], label_bytes: bool) ->
     pooled /= np.maximum(pooled.sum(axis=1, keepdims=True), 1e-9)
     own_labels = [bytes(labels[start : start + n]) for start, n in zip(starts, lengths)]
     return pa.StructArray.from_arrays(
-        [pa.array(pooled.tolist()), pa.array(own_labels)], ["probabilities", "labels"]
+        [pa.array(pooled[:, :-1].tolist()), pa.array(own_labels)], ["probabilities", "labels"]
     )
 
 
@@ -107,9 +131,10 @@ def identify_languages(
     """Add ``lang_pred``, its ``score`` and all ``probabilities`` (a map), judged by ``text`` alone.
 
     The network reads a text of any length in adjoining windows of 128 bytes, with A-Z folded to
-    lower case, and the probabilities are the means over all bytes. With ``label_bytes``, the
-    column ``byte_labels`` gives each UTF-8 byte its place in ``model.languages``, which shows
-    where a mixed text changes language.
+    lower case. The probabilities are the means over all bytes, and fall short of 1 by the share
+    of the text that is in a foreign script. With ``label_bytes``, the column ``byte_labels`` gives
+    each UTF-8 byte its place in ``model.languages``, or the next number if it is foreign, which
+    shows where a mixed text changes language.
 
     A null text or one without a letter is ``und`` with score 0 and null probabilities. A tie goes
     to the first language. Rows are judged one by one, without a shuffle, so repeats, null ids and

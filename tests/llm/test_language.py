@@ -80,7 +80,16 @@ def test_every_byte_is_labelled_and_the_whole_text_is_pooled(spark, model):
     assert len(labels) == len((start + rest).encode())
     assert labels[: len(start)].mean() < 0.05 and labels[len(start) :].mean() > 0.95
     assert (row.lang_pred, row.score) == ("bb", pytest.approx(0.75, abs=0.05))
-    assert sum(row.probabilities.values()) == pytest.approx(1)
+    assert sum(row.probabilities.values()) == pytest.approx(1, abs=0.02)
+
+
+def test_foreign_scripts_are_rejected_however_few_languages_there_are(spark, model):
+    own = prose(random.Random(4), 30, ALPHABETS["aa"])
+    foreign = ["слова на другом языке", "λέξεις σε άλλη γλώσσα", "كلمات بلغة أخرى", "別の言語の言葉"]
+    table = documents(spark, enumerate([own, f"{own} {foreign[0]}", *foreign]))
+    judged = identify_languages(table, model).orderBy("doc_id").collect()
+    assert all(row.lang_pred in ALPHABETS and row.score < 0.1 for row in judged[2:])
+    assert sorted(row.doc_id for row in keep_identified(table, model).collect()) == [0, 1]
 
 
 def test_odd_texts_repeats_and_clashing_columns(spark, model):
