@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
+# The look-behind keeps a long run of capitals from being tried again at each of them.
+_CAPITALS = r"\p{Lu}(?<!\p{Lu}{2})\p{Lu}++(?!\p{Ll})"
 _BULLET_LINE = r"^\s*+[-*•‣◦]\s"
 _ELLIPSIS_LINE = r"(\.\.\.|…)\s*+$"
 
@@ -130,7 +132,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_repeat_words": _let(_window_hashes(words, _WINDOW_WORDS), _words_in_repeats),
             "n_echo_words": _count(words, lambda word, at: word == F.get(words, at - 1)),
             "n_stop_words": _count(words, lambda word: word.isin(*spellings)),
-            "n_capital_words": F.regexp_count(text, F.lit(r"\p{Lu}{2,}+(?!\p{Ll})")),
+            "n_capital_words": F.regexp_count(text, F.lit(_CAPITALS)),
             "n_lines": F.size(lines),
             "n_bullet_lines": _count(lines, lambda line: line.rlike(_BULLET_LINE)),
             "n_ellipsis_lines": _count(lines, lambda line: line.rlike(_ELLIPSIS_LINE)),

@@ -56,6 +56,13 @@ def test_each_kind_of_junk_fails_its_own_threshold(spark):
     assert [(row.failed, row.kept) for row in judged] == [(f, not f) for f in cases.values()]
 
 
+def test_runs_of_capitals_are_counted_in_one_pass_however_long(spark):
+    # Trying the long run again at each capital would take quadratic time.
+    expected = {"A AB ABc ÉÉÉ, aBC": 3, "A" * 10**6 + "a AB": 1}
+    judged = apply_quality_rules(documents(spark, enumerate(expected))).orderBy("doc_id")
+    assert [row.n_capital_words for row in judged.collect()] == list(expected.values())
+
+
 def test_a_table_of_thresholds_includes_its_ends_and_rejects_unknown_measures(spark):
     table = documents(spark, enumerate(["a", "a b", "a b c", "a b c d"]))
     judged = apply_quality_rules(table, [Threshold("n_words", at_least=2, at_most=3)])
