@@ -23,6 +23,8 @@ from salesmart.scratch import materialize
 
 _SEED_LENGTHS = (2, 3)
 _SLICE_BYTES = 4 * 2**20
+# Gaps use up the score of an alignment before it is this many times as long as its item.
+_MAX_STRETCH = 3
 
 
 class Sensitivity(NamedTuple):
@@ -99,7 +101,7 @@ def _word_surprise(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _rare_seeds(documents: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Each rare n-gram ``seed`` with an ``item`` that holds it and its ``place`` there.
+    """Each rare n-gram ``seed`` with an ``item`` that holds it, and that item's ``length``.
 
     Rarity follows from the words, not from the n-gram's own count, so that an item that has
     leaked a million times keeps its seeds.
@@ -112,11 +114,11 @@ def _rare_seeds(documents: DataFrame, items: DataFrame, sensitivity: Sensitivity
         "item", "place", F.array(*sums).alias("bits")
     )
     ngrams = (
-        items.selectExpr("item", "posexplode(ngrams) AS (kind, seeds)")
-        .selectExpr("item", "kind", "posexplode(seeds) AS (place, seed)")
+        items.selectExpr("item", "size(words) AS length", "posexplode(ngrams) AS (kind, seeds)")
+        .selectExpr("item", "length", "kind", "posexplode(seeds) AS (place, seed)")
         .join(bits, ["item", "place"])
-        .groupBy("seed", "item")
-        .agg(F.min("place").alias("place"), F.expr("max(bits[kind]) AS bits"))
+        .groupBy("seed", "item", "length")
+        .agg(F.expr("max(bits[kind]) AS bits"))
     )
     ngrams = materialize(ngrams, "ngrams")
     shared = ngrams.groupBy("seed").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -128,7 +130,7 @@ def _rare_seeds(documents: DataFrame, items: DataFrame, sensitivity: Sensitivity
     is_rare = ~is_template & (F.col("bits") >= sensitivity.seed_bits)
     ranked = ngrams.withColumn("rank", F.row_number().over(rarest_first))
     seeds = ranked.where(is_rare | (F.col("rank") <= sensitivity.min_seeds))
-    return materialize(seeds.select("seed", "item", "place"), "seeds")
+    return materialize(seeds.select("seed", "item", "length"), "seeds")
 
 
 def _cut_passages(
@@ -173,6 +175,26 @@ def _seeded_passages(documents: DataFrame, seeds: DataFrame, reach: int) -> Data
     return materialize(passages.withColumn("number", F.monotonically_increasing_id()), "passages")
 
 
+def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each passage once per ``item`` whose seeds it holds, cut down to the words around those.
+
+    So a document that holds a whole benchmark does not travel whole to each of its items.
+    """
+    hits = passages.selectExpr("number", "inline(arrays_zip(seed, hit))")
+    reach = _MAX_STRETCH * F.col("length")
+    pairs = join_salted(hits, seeds, ["seed"], row_id="number").groupBy("number", "item").agg(
+        F.greatest(F.min(F.col("hit") - reach), F.lit(0)).alias("skipped"),
+        F.max(F.col("hit") + reach).alias("stop"),
+    )
+    return pairs.join(passages, "number").selectExpr(
+        *DOCUMENT_KEY,
+        "number",
+        "item",
+        "first_word + skipped AS first_word",
+        "slice(passage, skipped + 1, stop - skipped) AS passage",
+    )
+
+
 def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
     alignments = [
         align(item.values.to_numpy(), passage.values.to_numpy())
@@ -194,19 +216,11 @@ def find_copies(
     """
     items = _distinct_items(benchmark)
     seeds = _rare_seeds(documents, items, sensitivity)
-    # Gaps use up the score of an alignment before it is three times as long as its item.
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-    passages = _seeded_passages(documents, seeds, reach=3 * longest)
-
-    hits = passages.selectExpr("number", "inline(arrays_zip(seed, hit))")
-    pairs = join_salted(hits, seeds, ["seed"], row_id="number").groupBy("number", "item")
-    pairs = pairs.agg(F.min("hit").alias("first_hit"), F.max("hit").alias("last_hit"))
-    pairs = pairs.join(passages.drop("seed", "hit"), "number")
-    pairs = join_salted(pairs, items, ["item"], row_id="number")
+    passages = _seeded_passages(documents, seeds, reach=_MAX_STRETCH * longest)
+    pairs = join_salted(_candidates(passages, seeds), items, ["item"], row_id="number")
 
     length = F.size("words")
-    skipped = F.greatest(F.col("first_hit") - 3 * length, F.lit(0))
-    near_seeds = F.slice("passage", skipped + 1, F.col("last_hit") + 3 * length - skipped)
     # Marked as nondeterministic so that the filter below does not align every pair twice.
     aligner = F.arrow_udf(_align_pairs, "score LONG, start LONG, end LONG").asNondeterministic()
     needed = F.least(
@@ -214,13 +228,13 @@ def find_copies(
         F.lit(sensitivity.enough_words),
         length,
     )
-    aligned = pairs.withColumn("best", aligner("words", near_seeds))
+    aligned = pairs.withColumn("best", aligner("words", "passage"))
     return aligned.where(F.col("best.score") >= MATCH * needed).select(
         *DOCUMENT_KEY,
         "item",
         "item_id",
-        (F.col("first_word") + skipped + F.col("best.start")).alias("start_word"),
-        (F.col("first_word") + skipped + F.col("best.end")).alias("end_word"),
+        (F.col("first_word") + F.col("best.start")).alias("start_word"),
+        (F.col("first_word") + F.col("best.end")).alias("end_word"),
         (F.col("best.score") / (MATCH * length)).alias("score"),
     )
 
