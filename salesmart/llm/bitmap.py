@@ -9,20 +9,40 @@ from pyspark.sql import functions as F
 _MAX_WORDS = 2**21
 
 
+def _word_count(rows: DataFrame, bits_per_row: int) -> int:
+    return min(2 ** (rows.count() * bits_per_row // 64).bit_length(), _MAX_WORDS)
+
+
+def _word_and_bit(hashes: Column, words: int) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashes.bitwiseAND(63).cast("int"))
+    return F.shiftright(hashes, 6).bitwiseAND(words - 1), bit
+
+
+def _filled_words(rows: DataFrame, hashes: Column, words: int) -> DataFrame:
+    word, bit = _word_and_bit(hashes, words)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def thin_out(rows: DataFrame, wanted: DataFrame, hashes: Column, bits_per_row: int) -> DataFrame:
+    """The ``rows`` whose hash may be one of the ``wanted`` rows', found without moving them.
+
+    This is ``broadcast_bitmap`` and ``may_contain`` in built-in functions.
+    """
+    words = _word_count(wanted, bits_per_row)
+    word, bit = _word_and_bit(hashes, words)
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(_filled_words(wanted, hashes, words)), is_set, "left_semi")
+
+
 def broadcast_bitmap(rows: DataFrame, hashes: Column, bits_per_row: int) -> Broadcast:
     """A bitmap of the 64-bit ``hashes`` of ``rows``, which should be a stored table.
 
     About one other hash in ``bits_per_row`` passes for one of them.
     """
-    words = min(2 ** (rows.count() * bits_per_row // 64).bit_length(), _MAX_WORDS)
-    filled = (
-        rows.select(hashes.alias("hash"))
-        .groupBy(F.expr(f"shiftright(hash, 6) & {words - 1}").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits"))
-        .toArrow()
-    )
+    words = _word_count(rows, bits_per_row)
+    filled = _filled_words(rows, hashes, words).toArrow()
     bitmap = np.zeros(words, np.int64)
-    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    bitmap[filled["_word"].to_numpy()] = filled["_bits"].to_numpy()
     return rows.sparkSession.sparkContext.broadcast(bitmap)
 
 

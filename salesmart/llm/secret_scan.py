@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.bitmap import thin_out
 from salesmart.llm.documents import DOCUMENT_KEY, drop_listed, keyed
 from salesmart.operators.joins import join_salted
 from salesmart.scratch import materialize
@@ -99,6 +100,14 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return placed.where("counts").groupBy("blob_id").agg(F.collect_list(finding).alias("findings"))
 
 
+def _unseen_texts(held: DataFrame, unseen: DataFrame, *, are_few: bool) -> DataFrame:
+    """The ``unseen`` blobs with their ``text``. If they are few, other texts are not shuffled."""
+    if are_few:
+        held = thin_out(held, unseen, F.col("holder"), bits_per_row=64)
+    # Joining on the holder too spreads the copies of one blob over all tasks.
+    return held.select(_blob_id(), "*").join(unseen, ["blob_id", "holder"])
+
+
 class BlobLedger:
     """An append-only Parquet table of scans at ``path``.
 
@@ -155,9 +164,9 @@ class BlobLedger:
         catalogue = versions.select(F.struct(*keys).alias("place"), holder, _blob_id())
         catalogue = materialize(catalogue, "catalogue")
         unseen = self._unseen(catalogue, rules)
-        if not unseen.isEmpty():
-            # Joining on the holder too spreads the copies of one blob over all tasks.
-            texts = versions.select(_blob_id(), holder, "text").join(unseen, ["blob_id", "holder"])
+        if due_blobs := unseen.count():
+            held = versions.select(holder, "text")
+            texts = _unseen_texts(held, unseen, are_few=2 * due_blobs < catalogue.count())
             scans = unseen.join(_scan(texts, rules), "blob_id", "left")
             entries = scans.selectExpr("blob_id", "due AS rule_versions", "findings")
             entries.write.mode("append").parquet(self._path)
