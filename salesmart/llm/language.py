@@ -21,7 +21,7 @@ _MAX_LANGUAGES = 255
 _EXCERPT_CHARS = 200
 # A script is foreign if its letters start less than this share of every language's bytes.
 _FOREIGN_SHARE = 0.0002
-_WORDS_PER_SCRIPT = 200
+_LETTERS_PER_SCRIPT = 1000
 _WINDOW_BYTES = 128
 _WINDOWS_AT_ONCE = 1024
 _SLICE_BYTES = 4 * 2**20
@@ -70,7 +70,7 @@ def _training_excerpts(labelled: DataFrame, max_examples: int) -> dict[str, list
 
 
 def _foreign_excerpts(languages: Iterable[list[bytes]]) -> list[bytes]:
-    """Random words in each script that none of the ``languages`` uses.
+    """Random letters of each script that none of the ``languages`` uses.
 
     A script here is the ASCII letters, or all letters that start with the same byte. Without
     these, the network would have to give all its probability to languages that it knows.
@@ -79,12 +79,8 @@ def _foreign_excerpts(languages: Iterable[list[bytes]]) -> list[bytes]:
     shares = np.max([np.bincount(own, minlength=256) / len(own) for own in joined], axis=0)
     letters = [_as_input(chr(code)) for code in range(2**16) if chr(code).isalpha()]
     scripts = (list(script) for _, script in groupby(letters, lambda letter: max(letter[0], 127)))
-    random, excerpts = Random(0), []
-    for script in scripts:
-        if shares[[letter[0] for letter in script]].max() < _FOREIGN_SHARE:
-            lengths = random.choices(range(2, 10), k=_WORDS_PER_SCRIPT)
-            excerpts.append(b" ".join(b"".join(random.choices(script, k=n)) for n in lengths))
-    return excerpts or [b""]
+    foreign = (own for own in scripts if max(shares[each[0]] for each in own) < _FOREIGN_SHARE)
+    return [b"".join(Random(0).choices(own, k=_LETTERS_PER_SCRIPT)) for own in foreign] or [b""]
 
 
 def train_language_model(

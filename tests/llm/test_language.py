@@ -101,7 +101,8 @@ def test_odd_texts_repeats_and_clashing_columns(spark, model):
     assert undetermined == {(text, 0) for text in (*ODD_TEXTS[:3], "12 34")}
     kept = keep_identified(table, model)
     assert kept.columns == table.columns and kept.exceptAll(table).isEmpty()
-    assert kept.count() == len(rows) - 4
+    # Beside the undetermined ones go those whose characters neither language has.
+    assert sorted(row.text for row in kept.collect()) == ["a" * 70_000, "abcd abcd", "abcd abcd"]
 
 
 def test_without_examples_every_text_is_undetermined(spark):
