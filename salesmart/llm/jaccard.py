@@ -7,8 +7,10 @@
    times, overlap alike with every other set. They form a *family*, for which one of them stands.
 4. These are ordered rarest shingle first. Two linked sets share a shingle of their prefixes, so
    each set is sent to the *home* of every such shingle: the first set that holds it.
-5. Each home is joined in bounded blocks by ``set_relations``. A block returns a count and one
-   edge per set, never its pairs.
+5. The sets of a crowded home are each compared with its most typical one, the *hub*. Those close
+   to it form its *circle* and derive their links to each other from that one comparison.
+6. All other pairs of a home are joined in bounded blocks by ``set_relations``. A block returns a
+   count and one edge per set, never its pairs.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
@@ -21,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm import arrays
@@ -29,7 +31,7 @@ from salesmart.llm.bitmap import broadcast_bitmap, may_contain
 from salesmart.llm.documents import DOCUMENT_KEY, drop_listed, keep_listed, keyed
 from salesmart.llm.set_relations import Postings, SetBlock
 from salesmart.operators.components import connected_components
-from salesmart.operators.joins import join_salted
+from salesmart.operators.joins import broadcast_if_small, join_salted
 from salesmart.scratch import materialize
 from salesmart.session import shuffle_partitions
 
@@ -133,6 +135,7 @@ def _outlines(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Shingles are ordered by their number of holders and then by home, which keeps the homes few.
     A family is known by its sets' ``size``, and the number and hash of their ``shared`` shingles.
+    A set's ``typicality`` grows with its cosine similarity to the other sets.
     """
     held = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(
@@ -157,6 +160,7 @@ def _outlines(sets: DataFrame, threshold: Fraction) -> DataFrame:
     outlines = placed.groupBy("set_id", "size", "copies").agg(
         F.sort_array(F.collect_set(if_in_prefix)).alias("homes"),
         F.struct("size", F.sum("count").alias("shared"), *hashes).alias("family"),
+        F.expr("sum(count * holders) / sqrt(size) AS typicality"),
     )
     return materialize(outlines.where("size(homes) > 0"), "outlines")
 
@@ -164,35 +168,103 @@ def _outlines(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _families(outlines: DataFrame) -> DataFrame:
     """Each family's ``homes`` and ``documents``, and the ``set_id`` that stands for it."""
     families = outlines.groupBy("family", "homes").agg(
-        F.min("set_id").alias("set_id"), F.sum("copies").alias("documents")
+        F.min("set_id").alias("set_id"),
+        F.sum("copies").alias("documents"),
+        F.max("typicality").alias("typicality"),
     )
     return materialize(families, "families")
 
 
-def _blocks(families: DataFrame) -> DataFrame:
+def _chunk_count(spark: SparkSession, sets: Column, shingles: Column) -> Column:
+    """Into how many chunks to deal so many ``sets`` with so many ``shingles`` in all."""
+    busy = math.isqrt(2 * shuffle_partitions(spark))
+    for_speed = F.least(F.ceil(sets / _CHUNK_SETS), F.lit(busy))
+    return F.greatest(F.ceil(shingles / _CHUNK_SHINGLES), for_speed)
+
+
+def _circles(
+    families: DataFrame, whole: DataFrame, threshold: Fraction, count_links: bool
+) -> DataFrame:
+    """The ``set_id`` and ``documents`` of each family that is close to a ``hub``.
+
+    Two sets link if the shingles that only one of them has are at most a fixed share of both
+    sizes together. So sets that each differ from the hub by that share of their own size all link
+    with each other. Where links need not be counted, a link to the hub is close enough.
+    """
+    members = families.withColumn("home", F.explode("homes"))
+    homes = members.groupBy("home").agg(
+        F.count("*").alias("members"),
+        _chunk_count(members.sparkSession, F.count("*"), F.sum("family.size")).alias("chunks"),
+        F.expr("max_by(set_id, (typicality, set_id)) AS hub"),
+    )
+    crowded = materialize(homes.where("chunks > 1"), "crowded")
+    if crowded.isEmpty():
+        return families.selectExpr("set_id", "documents", "set_id AS hub").limit(0)
+    in_crowds = join_salted(members, crowded, ["home"], size="members", row_id="set_id")
+    nearest = in_crowds.groupBy("set_id", "documents").agg(
+        F.expr("max_by(hub, (members, hub)) AS hub")
+    )
+    hubs = whole.selectExpr("set_id AS hub", "size AS hub_size", "shingles AS hub_shingles")
+    hubs = materialize(hubs.join(broadcast_if_small(crowded), "hub", "left_semi"), "hubs")
+    compared = join_salted(whole.join(nearest, "set_id"), hubs, ["hub"], row_id="set_id")
+    differing = F.expr("size + hub_size - 2 * size(array_intersect(shingles, hub_shingles))")
+    sizes = F.expr("size" if count_links else "size + hub_size")
+    share = (1 - threshold) / (1 + threshold)
+    close = compared.where(differing * share.denominator <= sizes * share.numerator)
+    return materialize(close.select("set_id", "documents", "hub"), "circles")
+
+
+def _circle_links(circles: DataFrame) -> DataFrame:
+    """The links within each circle, in the columns of ``_link_block``."""
+    totals = circles.groupBy("hub").agg(
+        F.count("*").alias("members"), F.sum("documents").alias("total")
+    )
+    totals = materialize(totals.where("members > 1"), "totals")
+    linked = join_salted(circles, totals, ["hub"], size="members", row_id="set_id")
+    return linked.selectExpr("set_id", "hub AS root", "total - documents AS partners")
+
+
+def _blocks(families: DataFrame, circles: DataFrame) -> DataFrame:
     """The members of each home, dealt into chunks and repeated for each pair of chunks.
 
-    A home is left out if it has one member, or if all its members meet in an ``earlier`` one.
+    The home's largest circle gets the last chunks, which are not paired with each other. A home
+    is left out if it has one member, or if all its members meet in an ``earlier`` one.
     """
-    members = families.selectExpr("*", "posexplode(homes) AS (nth, home)").selectExpr(
-        "set_id", "documents", "family.size", "home", "slice(homes, 1, nth) AS earlier"
+    members = (
+        families.join(circles.select("set_id", "hub"), "set_id", "left")
+        .selectExpr("*", "posexplode(homes) AS (nth, home)")
+        .withColumn("earlier", F.expr("slice(homes, 1, nth)"))
     )
-    busy = math.isqrt(2 * shuffle_partitions(members.sparkSession))
-    for_memory = F.ceil(F.sum("size") / _CHUNK_SHINGLES)
-    for_speed = F.least(F.ceil(F.count("*") / _CHUNK_SETS), F.lit(busy))
     first_home = F.ifnull(F.get("earlier", 0), F.col("home"))
-    has_new_pairs = (F.min(first_home) < F.max(first_home)) | (F.max(first_home) == F.col("home"))
-    homes = members.groupBy("home").agg(
-        F.count("*").alias("members"),
-        F.greatest(for_memory, for_speed).alias("chunks"),
-        has_new_pairs.alias("new"),
+    parties = members.groupBy("home", "hub").agg(
+        F.count("*").alias("sets"),
+        F.sum("family.size").alias("shingles"),
+        F.min(first_home).alias("least_first"),
+        F.max(first_home).alias("greatest_first"),
+    )
+    homes = parties.groupBy("home").agg(
+        F.sum("sets").alias("members"),
+        F.sum("shingles").alias("shingles"),
+        F.expr("max(if(hub IS NULL, NULL, struct(sets, shingles, hub))) AS circle"),
+        F.expr("min(least_first) < max(greatest_first) OR max(greatest_first) = home AS new"),
+    )
+    spark = members.sparkSession
+    sets, shingles = F.zeroifnull("circle.sets"), F.zeroifnull("circle.shingles")
+    open_chunks = _chunk_count(spark, F.col("members") - sets, F.col("shingles") - shingles)
+    homes = homes.where("members > 1").select(
+        "home",
+        "members",
+        "new",
+        F.col("circle.hub").alias("circle"),
+        open_chunks.alias("open"),
+        _chunk_count(spark, sets, shingles).alias("settled"),
     )
-    homes = materialize(homes.where("members > 1"), "homes")
     return (
-        join_salted(members, homes, ["home"], size="members", row_id="set_id")
-        .where("new")
-        .selectExpr("*", "pmod(xxhash64(set_id), chunks) AS chunk")
-        .selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
+        join_salted(members, materialize(homes, "homes"), ["home"], size="members", row_id="set_id")
+        .where("new AND open > 0")
+        .selectExpr("*", "xxhash64(set_id) AS lot", "ifnull(hub = circle, false) AS in_circle")
+        .selectExpr("*", "if(in_circle, open + pmod(lot, settled), pmod(lot, open)) AS chunk")
+        .selectExpr("*", "explode(sequence(0, open + if(in_circle, 0, settled) - 1)) AS other")
         .selectExpr(
             "home",
             "least(chunk, other) AS left_chunk",
@@ -200,7 +272,8 @@ def _blocks(families: DataFrame) -> DataFrame:
             "chunk",
             "set_id",
             "documents AS copies",
-            "earlier",
+            # A circle counts as one more home, under a number that no set has.
+            "array_compact(array_append(earlier, -1 - hub)) AS earlier",
         )
     )
 
@@ -271,8 +344,13 @@ def _grouped_sets(sets: DataFrame, linked: DataFrame) -> DataFrame:
     return materialize(named.select("digest", "copies", "n_links", "keeper"), "groups")
 
 
-def _with_groups(documents: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Each row's key and ``size``; if it has links, also ``n_links`` and its group's ``keeper``."""
+def _with_groups(
+    documents: DataFrame, shingle_words: int, similarity: float, *, count_links: bool
+) -> DataFrame:
+    """Each row's key and ``size``; if it has links, also ``n_links`` and its group's ``keeper``.
+
+    Without ``count_links`` the groups are the same, but ``n_links`` may be too high.
+    """
     threshold = Fraction(similarity).limit_denominator(10_000)
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the similarity must be above 0 and at most 1")
@@ -281,11 +359,13 @@ def _with_groups(documents: DataFrame, shingle_words: int, similarity: float) ->
     whole = _whole_sets(documents, sets, shingle_words)
     outlines = _outlines(whole, threshold)
     families = _families(outlines)
-    blocks = whole.drop("copies").join(_blocks(families).hint("shuffle_hash"), "set_id")
+    circles = _circles(families, whole, threshold, count_links)
+    blocks = whole.drop("copies").join(_blocks(families, circles).hint("shuffle_hash"), "set_id")
     links = blocks.groupBy("home", "left_chunk", "right_chunk").applyInArrow(
         lambda block: _link_block(block, threshold), "set_id LONG, root LONG, partners LONG"
     )
-    linked = _linked_sets(outlines, families, materialize(links, "links"), threshold)
+    links = materialize(links.union(_circle_links(circles)), "links")
+    linked = _linked_sets(outlines, families, links, threshold)
     groups = _grouped_sets(sets, linked)
     rows = profiles.drop("shingles")
     return join_salted(rows, groups, ["digest"], size="copies", row_id="row", how="left")
@@ -306,7 +386,7 @@ def group_near_duplicates(
     if its whole group has no id. Texts may have any length, an empty table gives no rows, and other
     columns are ignored.
     """
-    return _with_groups(documents, shingle_words, similarity).selectExpr(
+    return _with_groups(documents, shingle_words, similarity, count_links=True).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "ifnull(keeper.doc_id, doc_id) AS component_id",
@@ -318,7 +398,8 @@ def drop_near_duplicates(
     documents: DataFrame, *, shingle_words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
     """One row of each group of ``group_near_duplicates``, that with the least id, unchanged."""
-    linked = _with_groups(documents, shingle_words, similarity).where("keeper IS NOT NULL")
+    grouped = _with_groups(documents, shingle_words, similarity, count_links=False)
+    linked = grouped.where("keeper IS NOT NULL")
     stays = F.expr("doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash").alias("stays")
     keys = materialize(linked.groupBy(*DOCUMENT_KEY, stays).count(), "linked")
     single = drop_listed(documents, keys.where("NOT stays OR count > 1"))

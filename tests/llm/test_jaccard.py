@@ -67,16 +67,62 @@ def test_groups_and_link_counts_of_large_families(spark, as_if_large, monkeypatc
     footer = prose(rng, 60)
     texts += [texts[0]] * 150 + [f"{prose(rng, rng.randrange(40))} {footer}" for _ in range(100)]
     table = documents(spark, enumerate(texts))
-    found = group_near_duplicates(table, shingle_words=width, similarity=percent / 100)
-    assert_same_rows(found.collect(), plain_groups(dict(enumerate(texts)), width, percent))
+    settings = {"shingle_words": width, "similarity": percent / 100}
+    expected = plain_groups(dict(enumerate(texts)), width, percent)
+    assert_same_rows(group_near_duplicates(table, **settings).collect(), expected)
+    kept = drop_near_duplicates(table, **settings).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({group for _, _, group, _ in expected})
+
+
+def edited_copies(rng: random.Random, count: int, edits: int) -> list[str]:
+    """A text of 300 words, followed by copies in which some of its words are replaced."""
+    original = made_up_words(rng, 300)
+    copies = [original]
+    for _ in range(count):
+        copies.append(list(original))
+        for at in rng.sample(range(len(original)), edits):
+            copies[-1][at] = rng.choice(original)
+    return [" ".join(words) for words in copies]
+
+
+@pytest.fixture
+def block_rows(monkeypatch) -> list[int]:
+    """For each join that a test runs, how many rows it sent to blocks of about 20 sets."""
+    counts, blocks = [], jaccard._blocks
+
+    def deal_and_count(families, circles):
+        dealt = blocks(families, circles)
+        counts.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(jaccard, "_CHUNK_SHINGLES", 3000)
+    monkeypatch.setattr(jaccard, "_blocks", deal_and_count)
+    return counts
+
+
+def test_links_among_close_copies_are_counted_without_comparing_them(spark, block_rows):
+    texts = edited_copies(random.Random(5), 400, edits=2)
+    # Only this one lies outside the circle, and links with just some of its members.
+    texts.append(" ".join(texts[0].split()[20:]))
+    table = documents(spark, enumerate(texts))
+    found = group_near_duplicates(table, shingle_words=3, similarity=0.9)
+    expected = plain_groups(dict(enumerate(texts)), 3, 90)
+    assert_same_rows(found.collect(), expected)
+    assert len({links for *_, links in expected}) == 3 and block_rows[0] < 3 * len(texts)
+
+
+def test_copies_that_link_only_through_their_original_are_not_compared(spark, block_rows):
+    texts = edited_copies(random.Random(6), 400, edits=6)
+    kept = drop_near_duplicates(documents(spark, enumerate(texts[::-1])))
+    assert [row.doc_id for row in kept.collect()] == [0] and block_rows == [0]
 
 
 def test_filled_in_templates_are_joined_once_whether_or_not_they_link(spark, monkeypatch):
     rng, joined, blocks = random.Random(4), [], jaccard._blocks
 
-    def count_and_deal(families):
+    def count_and_deal(families, circles):
         joined.append(families.count())
-        return blocks(families)
+        return blocks(families, circles)
 
     monkeypatch.setattr(jaccard, "_blocks", count_and_deal)
     # The first's copies link with each other, the second's with it alone, the third's not at all.
