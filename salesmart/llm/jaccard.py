@@ -1,329 +1,19 @@
 """Near duplicates: an exact Jaccard join on word shingles, closed into groups.
 
-1. Documents with the same set of shingles become one set.
-2. A set with too many shingles that no other document has can link with nothing. Counting a
-   fixed slice of the hash space proves that for most sets, and they go no further.
-3. Sets of one size that differ only in shingles of their own, like a template filled in a million
-   times, overlap alike with every other set. They form a *family*, for which one of them stands.
-4. These are ordered rarest shingle first. Two linked sets share a shingle of their prefixes, so
-   each set is sent to the *home* of every such shingle: the first set that holds it.
-5. The sets of a crowded home are each compared with its most typical one, the *hub*. Those close
-   to it form its *circle* and derive their links to each other from that one comparison.
-6. All other pairs of a home are joined in bounded blocks by ``set_relations``. A block returns a
-   count and one edge per set, never its pairs.
-
-Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
+``shingle_sets`` reduces the documents to the distinct sets that may have links, ``set_join`` links
+those, and here each document gets the group of its set.
 """
 
-import math
-from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm import arrays
-from salesmart.llm.bitmap import broadcast_bitmap, may_contain
-from salesmart.llm.documents import DOCUMENT_KEY, drop_listed, keep_listed, keyed
-from salesmart.llm.set_relations import Postings, SetBlock
-from salesmart.operators.components import connected_components
-from salesmart.operators.joins import broadcast_if_small, join_salted
+from salesmart.llm.documents import DOCUMENT_KEY, drop_listed, keep_listed
+from salesmart.llm.set_join import link_sets
+from salesmart.llm.shingle_sets import distinct_sets, profile_documents, whole_sets
+from salesmart.operators.joins import join_salted
 from salesmart.scratch import materialize
-from salesmart.session import shuffle_partitions
-
-_SLICE_BYTES = 4 * 2**20
-
-# The counted slice exceeds by this much the share of a set that a partner may lack.
-_SLICE_MARGIN = 0.12
-
-# A block is two chunks of a home. The first bound is for memory, the second to keep tasks busy.
-_CHUNK_SHINGLES = 2**19
-_CHUNK_SETS = 512
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    words = arrays.split_words(pc.ascii_lower(texts))
-    hashes = arrays.hash_strings(words.vocabulary)[words.codes]
-    shingles = arrays.hash_ngrams(hashes, width)
-    for start, stop in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
-        if stop - start <= width:
-            yield arrays.hash_ngrams(hashes[start:stop], max(stop - start, 1))
-        else:
-            ordered = np.sort(shingles[start : stop - width + 1])
-            yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
-
-
-def _with_shingles(batch: pa.RecordBatch, width: int, share: float) -> Iterator[pa.RecordBatch]:
-    """In place of ``text``: its set's ``size`` and ``digest``, and its lowest ``shingles``.
-
-    These are the shingles in the lowest ``share`` of the hash space.
-    """
-    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
-    for rows in arrays.slices_by_bytes(batch["text"], _SLICE_BYTES):
-        sets = list(_shingle_sets(batch["text"][rows], width))
-        yield (
-            batch[rows]
-            .drop_columns("text")
-            .append_column("size", pa.array([len(each) for each in sets]))
-            .append_column("digest", pa.array([xxhash.xxh3_128_digest(each) for each in sets]))
-            .append_column("shingles", pa.array([each[each <= highest] for each in sets]))
-        )
-
-
-def _profiles(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Every document with a ``row`` number and the slice of its set that is counted."""
-    share = 1 - threshold + _SLICE_MARGIN
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _with_shingles(batch, width, share)
-
-    profiles = keyed(documents).mapInArrow(
-        profile, "doc_id LONG, text_hash LONG, size LONG, digest BINARY, shingles ARRAY<LONG>"
-    )
-    return materialize(profiles.withColumn("row", F.monotonically_increasing_id()), "profiles")
-
-
-def _may_lack(threshold: Fraction) -> Column:
-    """How many shingles of a set of ``size`` a partner may lack."""
-    lacking = 1 - threshold
-    return F.expr(f"size * {lacking.numerator} div {lacking.denominator}")
-
-
-def _distinct_sets(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that have copies or may have links: ``set_id``, ``copies``, ``first`` document."""
-    unique = (
-        profiles.select("row", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("row").alias("row"))
-        .where("holders = 1")
-        .groupBy("row")
-        .agg(F.count("*").alias("unique"))
-    )
-    counted = profiles.where("size > 0").drop("shingles").join(unique, "row", "left")
-    sets = counted.where(F.zeroifnull("unique") <= _may_lack(threshold)).groupBy("digest").agg(
-        F.min("row").alias("set_id"),
-        F.count("*").alias("copies"),
-        F.min(F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY)).alias("first"),
-    )
-    return materialize(sets, "sets")
-
-
-def _whole_sets(documents: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """``sets`` with their ``size`` and all their ``shingles``, read again from the texts."""
-    wanted = broadcast_bitmap(sets, F.xxhash64("first.doc_id"), bits_per_row=256)
-
-    def shingle_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.select(["text"]).filter(may_contain(wanted.value, batch[0].to_numpy()))
-            yield from _with_shingles(texts, width, share=1)
-
-    found = keyed(documents).select(F.xxhash64("doc_id").alias("hash"), "text").mapInArrow(
-        shingle_wanted, "size LONG, digest BINARY, shingles ARRAY<LONG>"
-    )
-    whole = found.dropDuplicates(["digest"]).join(sets, "digest")
-    return materialize(whole.select("set_id", "copies", "size", "shingles"), "shingles")
-
-
-def _outlines(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that may have links, with the ``homes`` of their prefix and their ``family``.
-
-    Shingles are ordered by their number of holders and then by home, which keeps the homes few.
-    A family is known by its sets' ``size``, and the number and hash of their ``shared`` shingles.
-    A set's ``typicality`` grows with its cosine similarity to the other sets.
-    """
-    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("set_id").alias("home")
-    )
-    shared = materialize(shared.where("holders > 1"), "shared")
-    halves = ("high", "low")
-    runs = (
-        join_salted(held, shared, ["shingle"], size="holders", row_id="set_id")
-        .groupBy("set_id", "holders", "home")
-        .agg(
-            F.count("*").alias("count"),
-            *(F.bit_xor(F.xxhash64(F.lit(half), "shingle")).alias(half) for half in halves),
-        )
-    )
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("home"))
-    placed = runs.join(sets.drop("shingles"), "set_id").withColumn(
-        "position", F.col("size") - F.sum("count").over(commonest_first)
-    )
-    if_in_prefix = F.when(F.col("position") <= _may_lack(threshold), F.col("home"))
-    hashes = (F.bit_xor(half).alias(half) for half in halves)
-    outlines = placed.groupBy("set_id", "size", "copies").agg(
-        F.sort_array(F.collect_set(if_in_prefix)).alias("homes"),
-        F.struct("size", F.sum("count").alias("shared"), *hashes).alias("family"),
-        F.expr("sum(count * holders) / sqrt(size) AS typicality"),
-    )
-    return materialize(outlines.where("size(homes) > 0"), "outlines")
-
-
-def _families(outlines: DataFrame) -> DataFrame:
-    """Each family's ``homes`` and ``documents``, and the ``set_id`` that stands for it."""
-    families = outlines.groupBy("family", "homes").agg(
-        F.min("set_id").alias("set_id"),
-        F.sum("copies").alias("documents"),
-        F.max("typicality").alias("typicality"),
-    )
-    return materialize(families, "families")
-
-
-def _chunk_count(spark: SparkSession, sets: Column, shingles: Column) -> Column:
-    """Into how many chunks to deal so many ``sets`` with so many ``shingles`` in all."""
-    busy = math.isqrt(2 * shuffle_partitions(spark))
-    for_speed = F.least(F.ceil(sets / _CHUNK_SETS), F.lit(busy))
-    return F.greatest(F.ceil(shingles / _CHUNK_SHINGLES), for_speed)
-
-
-def _circles(
-    families: DataFrame, whole: DataFrame, threshold: Fraction, count_links: bool
-) -> DataFrame:
-    """The ``set_id`` and ``documents`` of each family that is close to a ``hub``.
-
-    Two sets link if the shingles that only one of them has are at most a fixed share of both
-    sizes together. So sets that each differ from the hub by that share of their own size all link
-    with each other. Where links need not be counted, a link to the hub is close enough.
-    """
-    members = families.withColumn("home", F.explode("homes"))
-    homes = members.groupBy("home").agg(
-        F.count("*").alias("members"),
-        _chunk_count(members.sparkSession, F.count("*"), F.sum("family.size")).alias("chunks"),
-        F.expr("max_by(set_id, (typicality, set_id)) AS hub"),
-    )
-    crowded = materialize(homes.where("chunks > 1"), "crowded")
-    if crowded.isEmpty():
-        return families.selectExpr("set_id", "documents", "set_id AS hub").limit(0)
-    in_crowds = join_salted(members, crowded, ["home"], size="members", row_id="set_id")
-    nearest = in_crowds.groupBy("set_id", "documents").agg(
-        F.expr("max_by(hub, (members, hub)) AS hub")
-    )
-    hubs = whole.selectExpr("set_id AS hub", "size AS hub_size", "shingles AS hub_shingles")
-    hubs = materialize(hubs.join(broadcast_if_small(crowded), "hub", "left_semi"), "hubs")
-    compared = join_salted(whole.join(nearest, "set_id"), hubs, ["hub"], row_id="set_id")
-    differing = F.expr("size + hub_size - 2 * size(array_intersect(shingles, hub_shingles))")
-    sizes = F.expr("size" if count_links else "size + hub_size")
-    share = (1 - threshold) / (1 + threshold)
-    close = compared.where(differing * share.denominator <= sizes * share.numerator)
-    return materialize(close.select("set_id", "documents", "hub"), "circles")
-
-
-def _circle_links(circles: DataFrame) -> DataFrame:
-    """The links within each circle, in the columns of ``_link_block``."""
-    totals = circles.groupBy("hub").agg(
-        F.count("*").alias("members"), F.sum("documents").alias("total")
-    )
-    totals = materialize(totals.where("members > 1"), "totals")
-    linked = join_salted(circles, totals, ["hub"], size="members", row_id="set_id")
-    return linked.selectExpr("set_id", "hub AS root", "total - documents AS partners")
-
-
-def _blocks(families: DataFrame, circles: DataFrame) -> DataFrame:
-    """The members of each home, dealt into chunks and repeated for each pair of chunks.
-
-    The home's largest circle gets the last chunks, which are not paired with each other. A home
-    is left out if it has one member, or if all its members meet in an ``earlier`` one.
-    """
-    members = (
-        families.join(circles.select("set_id", "hub"), "set_id", "left")
-        .selectExpr("*", "posexplode(homes) AS (nth, home)")
-        .withColumn("earlier", F.expr("slice(homes, 1, nth)"))
-    )
-    first_home = F.ifnull(F.get("earlier", 0), F.col("home"))
-    parties = members.groupBy("home", "hub").agg(
-        F.count("*").alias("sets"),
-        F.sum("family.size").alias("shingles"),
-        F.min(first_home).alias("least_first"),
-        F.max(first_home).alias("greatest_first"),
-    )
-    homes = parties.groupBy("home").agg(
-        F.sum("sets").alias("members"),
-        F.sum("shingles").alias("shingles"),
-        F.expr("max(if(hub IS NULL, NULL, struct(sets, shingles, hub))) AS circle"),
-        F.expr("min(least_first) < max(greatest_first) OR max(greatest_first) = home AS new"),
-    )
-    spark = members.sparkSession
-    sets, shingles = F.zeroifnull("circle.sets"), F.zeroifnull("circle.shingles")
-    open_chunks = _chunk_count(spark, F.col("members") - sets, F.col("shingles") - shingles)
-    homes = homes.where("members > 1").select(
-        "home",
-        "members",
-        "new",
-        F.col("circle.hub").alias("circle"),
-        open_chunks.alias("open"),
-        _chunk_count(spark, sets, shingles).alias("settled"),
-    )
-    return (
-        join_salted(members, materialize(homes, "homes"), ["home"], size="members", row_id="set_id")
-        .where("new AND open > 0")
-        .selectExpr("*", "xxhash64(set_id) AS lot", "ifnull(hub = circle, false) AS in_circle")
-        .selectExpr("*", "if(in_circle, open + pmod(lot, settled), pmod(lot, open)) AS chunk")
-        .selectExpr("*", "explode(sequence(0, open + if(in_circle, 0, settled) - 1)) AS other")
-        .selectExpr(
-            "home",
-            "least(chunk, other) AS left_chunk",
-            "greatest(chunk, other) AS right_chunk",
-            "chunk",
-            "set_id",
-            "documents AS copies",
-            # A circle counts as one more home, under a number that no set has.
-            "array_compact(array_append(earlier, -1 - hub)) AS earlier",
-        )
-    )
-
-
-def _link_block(block: pa.Table, threshold: Fraction) -> pa.Table:
-    """Each linked ``set_id`` with its ``partners`` (in documents) and a ``root`` of its group.
-
-    A pair counts only in the first home that both sets have, and there in exactly one block.
-    """
-    ids, copies, sizes, chunk = (block[c].to_numpy() for c in ("set_id", "copies", "size", "chunk"))
-    left, right = (block[name][0].as_py() for name in ("left_chunk", "right_chunk"))
-    earlier = block["earlier"].combine_chunks()
-    homes, bounds = earlier.values.to_numpy(), earlier.offsets.to_numpy()
-    visitors = Postings(homes, earlier.value_parent_indices().to_numpy(), len(ids))
-
-    sets = SetBlock(block["shingles"].combine_chunks().flatten().to_numpy(), sizes, threshold)
-    partners, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for one, others in sets.answers(chunk == left):
-        others = others[others > one if left == right else chunk[others] == right]
-        others = others[visitors.count(homes[bounds[one] : bounds[one + 1]])[others] == 0]
-        partners[one] += copies[others].sum()
-        partners[others] += copies[one]
-        if (group[others] != group[one]).any():
-            group[np.isin(group, group[others])] = group[one]
-    roots = np.full(len(ids), ids.max())
-    np.minimum.at(roots, group, ids)
-    linked = pa.table({"set_id": ids, "root": roots[group], "partners": partners})
-    return linked.filter(partners > 0)
-
-
-def _linked_sets(
-    outlines: DataFrame, families: DataFrame, links: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """Each linked set's ``component``, and its ``partners`` outside and ``kin`` in its family.
-
-    Two sets of a family have only its shared shingles in common, which need not be enough.
-    """
-    edges = links.where("set_id != root").select("set_id", "root").distinct()
-    components = connected_components(edges).withColumnRenamed("node", "set_id")
-    partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
-    overlap, union = F.col("family.shared"), F.expr("2 * family.size - family.shared")
-    is_close = overlap * threshold.denominator >= union * threshold.numerator
-    linked = families.join(partners, "set_id", "left").join(components, "set_id", "left").select(
-        "family",
-        "partners",
-        F.when(is_close, F.col("documents")).alias("kin"),
-        F.ifnull("component", "set_id").alias("component"),
-    )
-    linked = materialize(linked.where("partners > 0 OR kin > 1"), "linked")
-    return join_salted(outlines.select("set_id", "family"), linked, ["family"], row_id="set_id")
 
 
 def _grouped_sets(sets: DataFrame, linked: DataFrame) -> DataFrame:
@@ -354,19 +44,10 @@ def _with_groups(
     threshold = Fraction(similarity).limit_denominator(10_000)
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the similarity must be above 0 and at most 1")
-    profiles = _profiles(documents, shingle_words, threshold)
-    sets = _distinct_sets(profiles, threshold)
-    whole = _whole_sets(documents, sets, shingle_words)
-    outlines = _outlines(whole, threshold)
-    families = _families(outlines)
-    circles = _circles(families, whole, threshold, count_links)
-    blocks = whole.drop("copies").join(_blocks(families, circles).hint("shuffle_hash"), "set_id")
-    links = blocks.groupBy("home", "left_chunk", "right_chunk").applyInArrow(
-        lambda block: _link_block(block, threshold), "set_id LONG, root LONG, partners LONG"
-    )
-    links = materialize(links.union(_circle_links(circles)), "links")
-    linked = _linked_sets(outlines, families, links, threshold)
-    groups = _grouped_sets(sets, linked)
+    profiles = profile_documents(documents, shingle_words, threshold)
+    sets = distinct_sets(profiles, threshold)
+    whole = whole_sets(documents, sets, shingle_words)
+    groups = _grouped_sets(sets, link_sets(whole, threshold, count_links=count_links))
     rows = profiles.drop("shingles")
     return join_salted(rows, groups, ["digest"], size="copies", row_id="row", how="left")
 

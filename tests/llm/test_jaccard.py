@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from salesmart.llm import jaccard, queries
+from salesmart.llm import queries, set_join
 from salesmart.llm.jaccard import drop_near_duplicates, group_near_duplicates
 from salesmart.llm.set_relations import SetBlock
 from tests import brute_force
@@ -61,7 +61,7 @@ def test_skipping_and_derived_answers_lose_and_invent_no_pair(threshold):
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_groups_and_link_counts_of_large_families(spark, as_if_large, monkeypatch, width, percent):
-    monkeypatch.setattr(jaccard, "_CHUNK_SHINGLES", 3000)
+    monkeypatch.setattr(set_join, "_CHUNK_SHINGLES", 3000)
     rng = random.Random(2)
     texts = [" ".join(words) for words in edited_families(rng, 400)]
     footer = prose(rng, 60)
@@ -88,15 +88,15 @@ def edited_copies(rng: random.Random, count: int, edits: int) -> list[str]:
 @pytest.fixture
 def block_rows(monkeypatch) -> list[int]:
     """For each join that a test runs, how many rows it sent to blocks of about 20 sets."""
-    counts, blocks = [], jaccard._blocks
+    counts, blocks = [], set_join._blocks
 
     def deal_and_count(families, circles):
         dealt = blocks(families, circles)
         counts.append(dealt.count())
         return dealt
 
-    monkeypatch.setattr(jaccard, "_CHUNK_SHINGLES", 3000)
-    monkeypatch.setattr(jaccard, "_blocks", deal_and_count)
+    monkeypatch.setattr(set_join, "_CHUNK_SHINGLES", 3000)
+    monkeypatch.setattr(set_join, "_blocks", deal_and_count)
     return counts
 
 
@@ -118,13 +118,13 @@ def test_copies_that_link_only_through_their_original_are_not_compared(spark, bl
 
 
 def test_filled_in_templates_are_joined_once_whether_or_not_they_link(spark, monkeypatch):
-    rng, joined, blocks = random.Random(4), [], jaccard._blocks
+    rng, joined, blocks = random.Random(4), [], set_join._blocks
 
     def count_and_deal(families, circles):
         joined.append(families.count())
         return blocks(families, circles)
 
-    monkeypatch.setattr(jaccard, "_blocks", count_and_deal)
+    monkeypatch.setattr(set_join, "_blocks", count_and_deal)
     # The first's copies link with each other, the second's with it alone, the third's not at all.
     close, loose, absent = (prose(rng, 100) for _ in range(3))
     texts = [close, loose]
