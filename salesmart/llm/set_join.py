@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.bitmap import thin_out
+from salesmart.llm.documents import uniform_hash
 from salesmart.llm.set_relations import Postings, SetBlock
 from salesmart.llm.shingle_sets import may_lack
 from salesmart.operators.components import connected_components
@@ -29,6 +31,39 @@ from salesmart.session import shuffle_partitions
 _CHUNK_SHINGLES = 2**19
 _CHUNK_SETS = 512
 
+# A shingle is common if so many like it would fill a task, judged by this share of the rows.
+_COMMON_PER_TASK = 8
+_SAMPLED_SHARE = 0.01
+
+
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """Each ``set_id`` and ``shingle`` with its number of ``holders``, if over 1, and its ``home``.
+
+    Holders meet in a single shuffle, except those of the few shingles that are too common for
+    that. These are counted apart and broadcast. A sample tells which they are, but only routes
+    the rows: all counts are exact.
+    """
+    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    most = _COMMON_PER_TASK * shuffle_partitions(sets.sparkSession)
+    sample = held.where(uniform_hash(*held.columns) < _SAMPLED_SHARE).groupBy("shingle").count()
+    common = sample.where(F.col("count") * most > sample.agg(F.sum("count")).scalar())
+    common = F.broadcast(materialize(common, "common"))
+
+    figures = {"holders": F.count("*"), "home": F.min("set_id")}
+    counted = held.join(common, "shingle", "left_semi").groupBy("shingle").agg(
+        *(figure.alias(name) for name, figure in figures.items())
+    )
+    of_common = held.join(F.broadcast(materialize(counted, "counted")), "shingle")
+    of_others = held.join(common, "shingle", "left_anti").withColumns(
+        {name: figure.over(Window.partitionBy("shingle")) for name, figure in figures.items()}
+    )
+    return of_others.unionByName(of_common).where("holders > 1")
+
+
+def _among(whole: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles of the ``wanted`` sets and a few others, so that the rest are not shuffled."""
+    return thin_out(whole.drop("copies"), wanted, F.xxhash64("set_id"), bits_per_row=32)
+
 
 def _outlines(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that may have links, with the ``homes`` of their prefix and their ``family``.
@@ -37,14 +72,9 @@ def _outlines(sets: DataFrame, threshold: Fraction) -> DataFrame:
     A family is known by its sets' ``size``, and the number and hash of their ``shared`` shingles.
     A set's ``typicality`` grows with its cosine similarity to the other sets.
     """
-    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("set_id").alias("home")
-    )
-    shared = materialize(shared.where("holders > 1"), "shared")
     halves = ("high", "low")
     runs = (
-        join_salted(held, shared, ["shingle"], size="holders", row_id="set_id")
+        _shared_shingles(sets)
         .groupBy("set_id", "holders", "home")
         .agg(
             F.count("*").alias("count"),
@@ -104,9 +134,11 @@ def _circles(
     nearest = in_crowds.groupBy("set_id", "documents").agg(
         F.expr("max_by(hub, (members, hub)) AS hub")
     )
+    nearest = materialize(nearest, "nearest")
     hubs = whole.selectExpr("set_id AS hub", "size AS hub_size", "shingles AS hub_shingles")
     hubs = materialize(hubs.join(broadcast_if_small(crowded), "hub", "left_semi"), "hubs")
-    compared = join_salted(whole.join(nearest, "set_id"), hubs, ["hub"], row_id="set_id")
+    sets = _among(whole, nearest).join(nearest, "set_id")
+    compared = join_salted(sets, hubs, ["hub"], row_id="set_id")
     differing = F.expr("size + hub_size - 2 * size(array_intersect(shingles, hub_shingles))")
     sizes = F.expr("size" if count_links else "size + hub_size")
     share = (1 - threshold) / (1 + threshold)
@@ -237,7 +269,7 @@ def link_sets(whole: DataFrame, threshold: Fraction, *, count_links: bool) -> Da
     outlines = _outlines(whole, threshold)
     families = _families(outlines)
     circles = _circles(families, whole, threshold, count_links)
-    blocks = whole.drop("copies").join(_blocks(families, circles).hint("shuffle_hash"), "set_id")
+    blocks = _among(whole, families).join(_blocks(families, circles).hint("shuffle_hash"), "set_id")
     links = blocks.groupBy("home", "left_chunk", "right_chunk").applyInArrow(
         lambda block: _link_block(block, threshold), "set_id LONG, root LONG, partners LONG"
     )
