@@ -54,11 +54,17 @@ def check_states_against_points(silver: DataFrame, states: DataFrame) -> DataFra
 
 
 def find_price_outliers(silver: DataFrame, factor: float = 4, min_prices: int = 5) -> DataFrame:
-    """Sales priced over ``factor`` times above or below their product's median positive price."""
+    """Sales priced over ``factor`` times above or below their product's median positive price.
+
+    Only products whose lowest or highest price is that far out are joined back to their sales.
+    """
     priced = silver.where("produto IS NOT NULL AND preco IS NOT NULL")
     medians = exact_medians(priced.where("preco > 0"), "produto", "preco")
-    usual = materialize(medians.where(F.col("observations") >= min_prices), "medians")
     price, median = F.col("preco"), F.col("median")
+    extremes = priced.groupBy("produto").agg(F.min(price).alias("low"), F.max(price).alias("high"))
+    has_outliers = (F.col("high") > median * factor) | (F.col("low") < median / factor)
+    judged = medians.where(F.col("observations") >= min_prices).join(extremes, "produto")
+    usual = materialize(judged.where(has_outliers).select("produto", median), "medians")
     reason = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
         join_salted(priced, usual, ["produto"], row_id="bronze_id")
