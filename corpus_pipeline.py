@@ -5,21 +5,24 @@ but the last return those documents that pass, with their columns unchanged, wha
 Texts may have any length, rows with a null id are judged like others, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontamination import drop_contaminated
 from salesmart.llm.jaccard import drop_near_duplicates
 from salesmart.llm.language import keep_identified, train_language_model
-from salesmart.llm.packing import place_pieces
+from salesmart.llm.packing import build_sequences, place_pieces
 from salesmart.llm.queries import SEQUENCE_TOKENS, read_table, tokenized_pieces
 from salesmart.llm.secret_scan import BlobLedger, drop_with_secrets
 from salesmart.operators.partitions import spread
 from salesmart.scratch import materialize, scratch_path
+from salesmart.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, texts without a letter and those in none of the labelled languages.
+    """Drop null texts, texts without a letter and those that resemble no labelled language.
 
     The languages are learned from the rows that have a ``lang``; if none has, all rows go.
     """
@@ -76,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the stages on a data folder and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    with build_session("corpus") as spark:
+        build_sequences(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
