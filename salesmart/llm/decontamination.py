@@ -30,15 +30,14 @@ _MAX_STRETCH = 3
 class Sensitivity(NamedTuple):
     """What makes a seed, and what makes a copy.
 
-    An n-gram is a seed if the corpus frequencies of its words give it ``seed_bits`` of surprise
-    and at most ``seed_items`` items share it. An item's ``min_seeds`` rarest always are.
+    An n-gram is a seed if the corpus frequencies of its words give it ``seed_bits`` of surprise,
+    however many items share it. An item's ``min_seeds`` rarest always are.
 
     An alignment is a copy if it scores as much as ``share`` of the item's words would in a row.
     ``enough_words`` in a row always suffice, and fewer than ``min_words`` only for a whole item.
     """
 
     seed_bits: float = 26.0
-    seed_items: int = 10
     min_seeds: int = 8
     share: float = 0.4
     min_words: int = 7
@@ -120,14 +119,8 @@ def _rare_seeds(documents: DataFrame, items: DataFrame, sensitivity: Sensitivity
         .groupBy("seed", "item", "length")
         .agg(F.expr("max(bits[kind]) AS bits"))
     )
-    ngrams = materialize(ngrams, "ngrams")
-    shared = ngrams.groupBy("seed").agg(F.count("*").alias("holders")).where("holders > 1")
-    ngrams = join_salted(
-        ngrams, materialize(shared, "shared"), ["seed"], size="holders", row_id="item", how="left"
-    )
-    is_template = F.zeroifnull("holders") > sensitivity.seed_items
-    rarest_first = Window.partitionBy("item").orderBy(is_template, F.desc("bits"), "seed")
-    is_rare = ~is_template & (F.col("bits") >= sensitivity.seed_bits)
+    rarest_first = Window.partitionBy("item").orderBy(F.desc("bits"), "seed")
+    is_rare = F.col("bits") >= sensitivity.seed_bits
     ranked = ngrams.withColumn("rank", F.row_number().over(rarest_first))
     seeds = ranked.where(is_rare | (F.col("rank") <= sensitivity.min_seeds))
     return materialize(seeds.select("seed", "item", "length"), "seeds")
@@ -178,7 +171,8 @@ def _seeded_passages(documents: DataFrame, seeds: DataFrame, reach: int) -> Data
 def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each passage once per ``item`` whose seeds it holds, cut down to the words around those.
 
-    So a document that holds a whole benchmark does not travel whole to each of its items.
+    So a document that holds a whole benchmark does not travel whole to each of its items. The
+    pairs are dealt out anew, so a passage that many items share is not aligned by a single task.
     """
     hits = passages.selectExpr("number", "inline(arrays_zip(seed, hit))")
     reach = _MAX_STRETCH * F.col("length")
@@ -186,13 +180,14 @@ def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
         F.greatest(F.min(F.col("hit") - reach), F.lit(0)).alias("skipped"),
         F.max(F.col("hit") + reach).alias("stop"),
     )
-    return pairs.join(passages, "number").selectExpr(
+    candidates = pairs.join(passages, "number").selectExpr(
         *DOCUMENT_KEY,
         "number",
         "item",
         "first_word + skipped AS first_word",
         "slice(passage, skipped + 1, stop - skipped) AS passage",
     )
+    return candidates.repartition("number", "item")
 
 
 def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:

@@ -77,6 +77,16 @@ def test_odd_rows_on_both_sides_and_an_item_that_leaked_into_most_documents(spar
     assert_same_rows(kept.select("doc_id", "text").collect(), clean)
 
 
+def test_a_passage_that_many_items_share_is_a_copy_of_each(spark, as_if_large):
+    rng = random.Random(4)
+    shared = {holders: prose(rng, 20) for holders in (11, 60)}
+    asked = [f"{text} {prose(rng, 15)}" for holders, text in shared.items() for _ in range(holders)]
+    rows = [(n, f"{prose(rng, 50)} {text} {prose(rng, 50)}") for n, text in shared.items()]
+    table = documents(spark, [*rows, (0, prose(rng, 50_000))])
+    flags = flag_contamination(table, benchmark(spark, asked))
+    assert_same_rows(flags.select("doc_id", "n_items").collect(), [(0, 0), (11, 11), (60, 60)])
+
+
 def test_an_empty_benchmark_leaves_all_documents(spark):
     assert drop_contaminated(documents(spark, [(1, "a b c")]), benchmark(spark, [])).count() == 1
 
