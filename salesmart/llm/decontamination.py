@@ -1,7 +1,8 @@
 """Finding copies of benchmark items in training documents, even reworded or edited ones.
 
-Rare word n-grams of the items serve as seeds. Passages around a seed are joined to the items that
-hold it, and only those pairs are aligned. Words are runs of letters, marks and digits, compared
+The rarer word pairs of each item serve as seeds, so many that every copy holds several. Passages
+around seeds are joined to the items that hold them, and only those pairs are aligned; this finds
+the same documents as aligning all with all. Words are runs of letters, marks and digits, compared
 without case. Neither the corpus nor the benchmark has to fit on one machine.
 """
 
@@ -11,39 +12,46 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm import arrays
 from salesmart.llm.alignment import MATCH, align
 from salesmart.llm.bitmap import broadcast_bitmap, may_contain
 from salesmart.llm.documents import DOCUMENT_KEY, drop_listed, keyed, valid_text
+from salesmart.llm.seeds import PAIR_DISTANCES, in_clusters, word_pairs
 from salesmart.operators.joins import join_salted
 from salesmart.scratch import materialize
 
-_SEED_LENGTHS = (2, 3)
+_MIN_ITEM_WORDS = 3
 _SLICE_BYTES = 4 * 2**20
 # Gaps use up the score of an alignment before it is this many times as long as its item.
 _MAX_STRETCH = 3
+# 16 MB. With more seeds, stray hits are sorted out after the join instead of during the scan.
+_BROADCAST_SEEDS = 2**19
 
 
 class Sensitivity(NamedTuple):
-    """What makes a seed, and what makes a copy.
-
-    An n-gram is a seed if the corpus frequencies of its words give it ``seed_bits`` of surprise,
-    however many items share it. An item's ``min_seeds`` rarest always are.
+    """What makes a copy.
 
     An alignment is a copy if it scores as much as ``share`` of the item's words would in a row.
     ``enough_words`` in a row always suffice, and fewer than ``min_words`` only for a whole item.
     """
 
-    seed_bits: float = 26.0
-    min_seeds: int = 8
     share: float = 0.4
     min_words: int = 7
     enough_words: int = 13
 
 
+def _needed_score(length: Column, sensitivity: Sensitivity) -> Column:
+    words = F.least(
+        F.greatest(length * sensitivity.share, F.lit(sensitivity.min_words)),
+        F.lit(sensitivity.enough_words),
+        length,
+    )
+    return F.ceil(MATCH * words)
+
+
 def _word_hashes(texts: pa.Array) -> pa.ListArray:
     def without_punctuation(words: pa.Array) -> pa.ListArray:
         spaced = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", " ")
@@ -65,17 +73,14 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
 
     def with_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for items, words in _with_words(batches):
-            ngrams = [
-                [arrays.hash_ngrams(item.values.to_numpy(), n) for n in _SEED_LENGTHS]
-                for item in words
-            ]
+            ngrams = [word_pairs(item.values.to_numpy()) for item in words]
             ngrams = pa.array(ngrams, pa.list_(pa.list_(pa.int64())))
             yield items.append_column("words", words).append_column("ngrams", ngrams)
 
     items = benchmark.select(F.col("item_id").cast("long"), valid_text()).mapInArrow(
         with_ngrams, "item_id LONG, words ARRAY<LONG>, ngrams ARRAY<ARRAY<LONG>>"
     )
-    wordings = items.where(F.size("words") >= max(_SEED_LENGTHS)).groupBy("words", "ngrams")
+    wordings = items.where(F.size("words") >= _MIN_ITEM_WORDS).groupBy("words", "ngrams")
     distinct = wordings.agg(F.min("item_id").alias("item_id"))
     return materialize(distinct.withColumn("item", F.monotonically_increasing_id()), "items")
 
@@ -100,15 +105,15 @@ def _word_surprise(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _rare_seeds(documents: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Each rare n-gram ``seed`` with an ``item`` that holds it, and that item's ``length``.
+    """Each ``seed`` with an ``item``, whose copies have ``min_hits`` seeds within ``reach`` words.
 
-    Rarity follows from the words, not from the n-gram's own count, so that an item that has
-    leaked a million times keeps its seeds.
+    An item does without its commonest pairs only as long as they could earn at most half of the
+    points that a copy needs from pairs. So word frequencies decide the cost but never the result.
     """
     words = items.selectExpr("item", "posexplode(words) AS (place, word)")
     surprise = _word_surprise(documents, materialize(words.select("word").distinct(), "vocabulary"))
     in_item = Window.partitionBy("item").orderBy("place")
-    sums = [F.sum("bits").over(in_item.rowsBetween(0, n - 1)) for n in _SEED_LENGTHS]
+    sums = [F.col("bits") + F.lead("bits", n).over(in_item) for n in PAIR_DISTANCES]
     bits = join_salted(words, surprise, ["word"], row_id="item, place").select(
         "item", "place", F.array(*sums).alias("bits")
     )
@@ -117,25 +122,38 @@ def _rare_seeds(documents: DataFrame, items: DataFrame, sensitivity: Sensitivity
         .selectExpr("item", "length", "kind", "posexplode(seeds) AS (place, seed)")
         .join(bits, ["item", "place"])
         .groupBy("seed", "item", "length")
-        .agg(F.expr("max(bits[kind]) AS bits"))
+        .agg(F.expr("max(bits[kind]) AS bits"), F.count("*").alias("points"))
     )
-    rarest_first = Window.partitionBy("item").orderBy(F.desc("bits"), "seed")
-    is_rare = F.col("bits") >= sensitivity.seed_bits
-    ranked = ngrams.withColumn("rank", F.row_number().over(rarest_first))
-    seeds = ranked.where(is_rare | (F.col("rank") <= sensitivity.min_seeds))
-    return materialize(seeds.select("seed", "item", "length"), "seeds")
+    commonest_first = Window.partitionBy("item").orderBy("bits", "seed")
+    needed = F.greatest(_needed_score(F.col("length"), sensitivity) - MATCH, F.lit(1))
+    ranked = ngrams.withColumn("so_far", F.sum("points").over(commonest_first))
+    left_out = F.min(F.col("so_far") - F.col("points")).over(Window.partitionBy("item"))
+    seeds = ranked.where(F.col("so_far") > needed / 2).select(
+        "seed",
+        "item",
+        (needed - left_out).alias("min_hits"),
+        (_MAX_STRETCH * F.col("length")).alias("reach"),
+    )
+    return materialize(seeds, "seeds")
 
 
 def _cut_passages(
-    keys: pa.RecordBatch, words: pa.ListArray, bitmap: np.ndarray, reach: int
+    keys: pa.RecordBatch,
+    words: pa.ListArray,
+    bitmap: np.ndarray,
+    all_seeds: dict[str, np.ndarray] | None,
+    reach: int,
 ) -> pa.RecordBatch:
-    """The stretches of the texts that lie within ``reach`` words of what may be a seed."""
+    """The stretches of the texts that lie within ``reach`` words of what may be a copy's seed."""
     hashes, offsets = words.values.to_numpy(), words.offsets.to_numpy()
-    ngrams = [arrays.hash_ngrams(hashes, n) for n in _SEED_LENGTHS]
+    ngrams = word_pairs(hashes)
     found = [np.flatnonzero(may_contain(bitmap, each)) for each in ngrams]
     order = np.argsort(np.concatenate(found))
     hits = np.concatenate(found)[order]
     seeds = np.concatenate([each[places] for each, places in zip(ngrams, found)])[order]
+    if all_seeds:
+        clustered = in_clusters(hits, seeds, all_seeds)
+        hits, seeds = hits[clustered], seeds[clustered]
 
     owners = np.searchsorted(offsets, hits, side="right") - 1
     opens = (np.diff(owners, prepend=-1) > 0) | (np.diff(hits, prepend=0) > 2 * reach)
@@ -155,10 +173,15 @@ def _cut_passages(
 
 def _seeded_passages(documents: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
     bitmap = broadcast_bitmap(seeds, F.col("seed"), bits_per_row=2**14)
+    columns = None
+    if seeds.count() <= _BROADCAST_SEEDS:
+        by_item = seeds.toArrow().sort_by("item")
+        columns = {name: by_item[name].to_numpy() for name in seeds.columns}
+    all_seeds = seeds.sparkSession.sparkContext.broadcast(columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, words in _with_words(batches):
-            yield _cut_passages(keys, words, bitmap.value, reach)
+            yield _cut_passages(keys, words, bitmap.value, all_seeds.value, reach)
 
     passages = keyed(documents).withColumn("text", valid_text()).mapInArrow(
         cut,
@@ -169,18 +192,19 @@ def _seeded_passages(documents: DataFrame, seeds: DataFrame, reach: int) -> Data
 
 
 def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each passage once per ``item`` whose seeds it holds, cut down to the words around those.
+    """Each passage once per ``item`` with enough seeds in it, cut down to the words around those.
 
     So a document that holds a whole benchmark does not travel whole to each of its items. The
     pairs are dealt out anew, so a passage that many items share is not aligned by a single task.
     """
     hits = passages.selectExpr("number", "inline(arrays_zip(seed, hit))")
-    reach = _MAX_STRETCH * F.col("length")
-    pairs = join_salted(hits, seeds, ["seed"], row_id="number").groupBy("number", "item").agg(
-        F.greatest(F.min(F.col("hit") - reach), F.lit(0)).alias("skipped"),
-        F.max(F.col("hit") + reach).alias("stop"),
+    held = join_salted(hits, seeds, ["seed"], row_id="number")
+    pairs = held.groupBy("number", "item").agg(
+        F.expr("greatest(min(hit - reach), 0) AS skipped"),
+        F.expr("max(hit + reach) AS stop"),
+        F.expr("count(*) >= min(min_hits) AS has_enough"),
     )
-    candidates = pairs.join(passages, "number").selectExpr(
+    candidates = pairs.where("has_enough").join(passages, "number").selectExpr(
         *DOCUMENT_KEY,
         "number",
         "item",
@@ -218,13 +242,8 @@ def find_copies(
     length = F.size("words")
     # Marked as nondeterministic so that the filter below does not align every pair twice.
     aligner = F.arrow_udf(_align_pairs, "score LONG, start LONG, end LONG").asNondeterministic()
-    needed = F.least(
-        F.greatest(length * sensitivity.share, F.lit(sensitivity.min_words)),
-        F.lit(sensitivity.enough_words),
-        length,
-    )
     aligned = pairs.withColumn("best", aligner("words", "passage"))
-    return aligned.where(F.col("best.score") >= MATCH * needed).select(
+    return aligned.where(F.col("best.score") >= _needed_score(length, sensitivity)).select(
         *DOCUMENT_KEY,
         "item",
         "item_id",

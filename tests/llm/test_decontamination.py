@@ -1,14 +1,16 @@
 """Local alignment, and finding benchmark items in documents. All items here are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from salesmart.literals import literal_table
-from salesmart.llm import queries
+from salesmart.llm import arrays, decontamination, queries, seeds
 from salesmart.llm.alignment import GAP, MATCH, MISMATCH, align
 from salesmart.llm.decontamination import drop_contaminated, flag_contamination
 from tests.compare import assert_same_rows
@@ -31,6 +33,22 @@ def test_alignment_equals_the_full_table(item, passage):
     assert score == best_score(item, passage) == best_score(item, passage[start:end])
 
 
+@given(*[st.lists(st.sampled_from("abcdef"), max_size=15)] * 2)
+def test_every_point_after_the_first_match_takes_a_shared_pair(item, passage):
+    hashes = (arrays.hash_strings(pa.array(words, pa.string())) for words in (item, passage))
+    own, other = (Counter(np.concatenate(seeds.word_pairs(each))) for each in hashes)
+    assert best_score(item, passage) <= MATCH + (own & other).total()
+
+
+@pytest.mark.parametrize("at_once", [1, 1000])
+def test_only_enough_close_hits_of_one_item_are_a_cluster(monkeypatch, at_once):
+    monkeypatch.setattr(seeds, "_HITS_AT_ONCE", at_once)
+    rows = [(1, 7, 2, 10), (2, 7, 2, 10), (2, 9, 3, 20), (3, 9, 3, 20)]
+    columns = dict(zip(("seed", "item", "min_hits", "reach"), np.array(rows).T))
+    hits, pairs = np.array([(0, 1), (9, 2), (50, 1), (51, 3), (90, 3), (95, 2), (109, 3)]).T
+    assert list(hits[seeds.in_clusters(hits, pairs, columns)]) == [0, 9, 90, 95, 109]
+
+
 def benchmark(spark, texts):
     return literal_table(spark, enumerate(texts), "item_id LONG, text STRING")
 
@@ -87,6 +105,43 @@ def test_a_passage_that_many_items_share_is_a_copy_of_each(spark, as_if_large):
     assert_same_rows(flags.select("doc_id", "n_items").collect(), [(0, 0), (11, 11), (60, 60)])
 
 
+def test_edited_and_partial_copies_are_found_beside_a_widespread_leak(spark):
+    rng = random.Random(5)
+    item = made_up_words(rng, 56)
+    edited = [[word if at % n else "other" for at, word in enumerate(item)] for n in (2, 3)]
+    excerpts = [item[at : at + 13] for at in range(len(item) - 12)]
+    copies = [*edited, [f"{word} well" for word in item], item[::2], *excerpts, *[item] * 200]
+    texts = [f"{prose(rng, 10)} {' '.join(words)} {prose(rng, 10)}" for words in copies]
+    table = documents(spark, [*enumerate(texts), (-1, " ".join(item[:12]))])
+    kept = drop_contaminated(table, benchmark(spark, [" ".join(item)]))
+    assert [row.doc_id for row in kept.collect()] == [-1]
+
+
+@pytest.mark.parametrize("many_seeds", [False, True])
+def test_seeding_finds_the_same_as_aligning_all_with_all(spark, monkeypatch, request, many_seeds):
+    if many_seeds:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(decontamination, "_BROADCAST_SEEDS", 0)
+    rng = random.Random(6)
+    vocabulary, weights = made_up_words(rng, 200), [1 / rank for rank in range(1, 201)]
+
+    def draw(count: int) -> list[str]:
+        return rng.choices(vocabulary, weights, k=count)
+
+    asked = [draw(length) for length in (3, 4, 7, 12, 19, 26, 40, 60)]
+    texts, expected = [], []
+    for n in range(300):
+        edits = rng.uniform(0, 0.7)
+        parts = [draw(rng.randrange(3)) if rng.random() < edits else [w] for w in asked[n % 8]]
+        words = sum(parts, draw(rng.randrange(20))) + draw(rng.randrange(20))
+        scores = [(align(np.array(item), np.array(words)).score, len(item)) for item in asked]
+        copied = [s / (MATCH * k) for s, k in scores if s >= MATCH * min(max(0.4 * k, 7), 13, k)]
+        texts.append((n, " ".join(words)))
+        expected.append((n, len(copied), max(copied, default=0.0)))
+    flags = flag_contamination(documents(spark, texts), benchmark(spark, map(" ".join, asked)))
+    assert_same_rows(flags.select("doc_id", "n_items", "score").collect(), expected)
+
+
 def test_an_empty_benchmark_leaves_all_documents(spark):
     assert drop_contaminated(documents(spark, [(1, "a b c")]), benchmark(spark, [])).count() == 1
 
