@@ -1,6 +1,7 @@
 """The physical plans keep the properties that large runs depend on."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,14 +12,15 @@ from salesmart.operators import marts, payloads
 from salesmart.operators.cleaning import daily_sales
 from salesmart.operators.geography import add_geography
 from salesmart.operators.joins import newer_rows
+from salesmart.plans import queries
 from salesmart.plans.bronze import BRONZE, import_bronze, pick_snapshots
-from salesmart.plans.silver import checked_sales
+from salesmart.plans.silver import checked_sales, import_silver
 from salesmart.quality import feed, sales
 from salesmart.reports import breakdowns, maps, prices, products, sellers, trends
 from salesmart.scratch import materialize
 from salesmart.session import using_settings
 from salesmart.sources.inputs import read_bronze, read_payloads, read_silver, read_states
-from tests.tables import DAY_1, DAY_2, bronze_table, record
+from tests.tables import DAY_1, DAY_2, bronze_table, record, write_data_dir
 
 
 @pytest.fixture
@@ -107,3 +109,23 @@ def test_a_batch_probes_the_stored_rows_where_they_lie(spark, plan):
         shuffle_after_probe = r"Exchange hash.*\n(.*Project.*\n)?.*BroadcastHashJoin.*Semi"
         assert re.search(shuffle_after_probe, plan(winners))
     assert sorted(row.key for row in winners.collect()) == [0, 2, 4, 6, 8]
+
+
+def test_a_large_history_is_imported_without_a_shuffle(
+    spark, warehouse, small_dir, plan, monkeypatch
+):
+    written = []
+    monkeypatch.setattr("salesmart.sources.warehouse._COMPACTED_BYTES", 0)
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows: written.append(rows))
+    import_silver(warehouse, read_silver(spark, small_dir))
+    assert [shuffles(plan(rows)) for rows in written] == [[]]
+
+
+def test_months_outside_a_snapshot_are_reported_as_kept_without_a_join(spark, tmp_path, plan):
+    history = [{"data_compra": day} for day in (date(2021, 5, 1), date(2024, 2, 20))]
+    snapshot = {DAY_1: [record(data_compra="1/2/2024")]}
+    folder = write_data_dir(spark, tmp_path, bronze=snapshot, silver=history)
+    rows = queries.upsert_silver(spark, folder)
+    joined, unjoined = re.findall(r"PartitionFilters: \[([^]]*ano_mes[^]]*)", plan(rows))
+    assert "= 2024-02" in joined and "NOT" not in joined and "NOT" in unjoined
+    assert [row.acao for row in rows.sort("data_compra").collect()] == ["kept", "inserted", "kept"]
