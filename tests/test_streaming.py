@@ -121,6 +121,20 @@ def test_a_late_empty_json_file_withdraws_its_snapshot(spark, warehouse, tmp_pat
     assert after(landed_file(4, None)) == []
 
 
+def test_no_task_reports_on_the_files_of_a_batch_on_a_mounted_disk(spark, warehouse, tmp_path):
+    land_payloads(payload_table(spark, [landed_file(n, [n]) for n in range(40)]), str(tmp_path))
+    context, seen = spark.sparkContext, []
+
+    def store(batch, batch_id: int) -> None:
+        run = context.getLocalProperty("spark.jobGroup.id")
+        jobs_so_far = context.statusTracker().getJobIdsForGroup(run)
+        seen.append((jobs_so_far, sorted(row.payload_id for row in batch.collect())))
+
+    files = LandingStream(spark, str(tmp_path)).files
+    start_job(warehouse, "files", files, store, UNTIL_CAUGHT_UP).awaitTermination()
+    assert seen == [([], list(range(40)))]
+
+
 @pytest.mark.parametrize("stray", ["part-0.parquet", "2024-03-01/1.json"])
 def test_a_landing_folder_of_another_kind_raises(spark, warehouse, tmp_path, stray):
     land_payloads(payload_table(spark, [landed_file(1, [1])]), str(tmp_path))
