@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from salesmart.literals import literal_table
 from salesmart.scratch import materialize, scratch_path
-from salesmart.session import using_settings
+from salesmart.session import own_session, using_settings
 from salesmart.sources.database import Database
 from salesmart.sources.files import SharedPath
 from salesmart.sources.warehouse import Table, Warehouse
@@ -156,3 +156,10 @@ def test_database_tables_change_together_or_not_at_all(spark):
     with pytest.raises(Py4JJavaError, match="NEVER_FILLED"):
         database._swap_in(spark, ["first_one", "never_filled"])
     assert [database.read(spark, name).count() for name in ("first_one", "second_one")] == [1, 2]
+
+
+def test_a_private_session_keeps_a_scratch_folder_that_was_named_after_the_start(spark, tmp_path):
+    session = spark.newSession()
+    with using_settings(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert scratch_path(own_session(session), "rows").startswith(f"{tmp_path}/")
