@@ -20,6 +20,7 @@ from salesmart.reports import breakdowns, maps, prices, products, sellers, trend
 from salesmart.scratch import materialize
 from salesmart.session import using_settings
 from salesmart.sources.inputs import read_bronze, read_payloads, read_silver, read_states
+from salesmart.sources.warehouse import Table
 from tests.tables import DAY_1, DAY_2, bronze_table, record, write_data_dir
 
 
@@ -129,3 +130,16 @@ def test_months_outside_a_snapshot_are_reported_as_kept_without_a_join(spark, tm
     joined, unjoined = re.findall(r"PartitionFilters: \[([^]]*ano_mes[^]]*)", plan(rows))
     assert "= 2024-02" in joined and "NOT" not in joined and "NOT" in unjoined
     assert [row.acao for row in rows.sort("data_compra").collect()] == ["kept", "inserted", "kept"]
+
+
+def test_the_keys_of_many_wide_changes_are_not_broadcast(
+    spark, warehouse, plan, as_if_large, monkeypatch
+):
+    extras = [f"CAST(NULL AS VARIANT) AS extra_{n}" for n in range(10)]
+    changes = materialize(spark.range(5000).selectExpr("md5(string(id)) AS key", *extras), "wide")
+    table, written = Table("silver", "wide"), []
+    warehouse.replace(table, changes)
+    monkeypatch.setattr("salesmart.operators.joins.BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows: written.append(rows))
+    warehouse.upsert(table, changes, ["key"])
+    assert ["Broadcast" in plan(rows) for rows in written] == [False]

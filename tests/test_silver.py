@@ -1,6 +1,7 @@
 """Cleaning, de-duplication, geography and the jobs that write silver."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql.types import StructType
@@ -15,6 +16,8 @@ from salesmart.plans.quarantine import ACCEPTED, QUARANTINE, quarantine_bronze
 from salesmart.plans.silver import SILVER, SILVER_HISTORY, MalformedDates, build_silver
 from salesmart.sources.states import built_in_states
 from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming.records import CURRENT_SALES, keep_sales_current
+from salesmart.streaming.replay import replay
 from tests.compare import assert_same_rows
 from tests.tables import (
     DAY_1,
@@ -167,6 +170,49 @@ def test_a_merge_widens_silver_and_gives_each_row_its_own_extras(spark, warehous
     ]
 
 
+@pytest.mark.parametrize("table", [SILVER_HISTORY, SILVER, CURRENT_SALES], ids=lambda t: t.name)
+def test_only_documents_that_may_hold_extras_are_parsed_again(spark, warehouse, monkeypatch, table):
+    searched, flatten = [], open_schema.flatten_documents
+
+    def watched(records, *arguments, **options):
+        searched.extend(row.bronze_id for row in records.collect())
+        return flatten(records, *arguments, **options)
+
+    monkeypatch.setattr(open_schema, "flatten_documents", watched)
+    documents = [
+        record(produto="plain"),
+        record(produto="wide", n={"b": 1}),
+        '{"Produto": "sparse", "x": 2}',
+        record(produto="a: b"),
+        record(produto="plain", only_in_a_duplicate=3),
+        '{"Produto": "short"}',
+    ]
+    bronze = bronze_table(spark, {DAY_1: documents})
+    if table == SILVER_HISTORY:
+        silver.backfill_silver(warehouse, bronze, states_table(spark), RUN_TIME, keep_extras=True)
+    elif table == SILVER:
+        merge.merge_day(warehouse, bronze, DAY_1, RUN_TIME, keep_extras=True)
+    else:
+        replay(warehouse, bronze, partial(keep_sales_current, keep_extras=True), batches=1)
+    assert extras_in(warehouse, table) == [(2, "n.b", 1), (3, "x", 2)]
+    assert set(extra_fields(warehouse.read(table).schema)) == {"n.b", "x", "only_in_a_duplicate"}
+    assert sorted(searched) == [2, 3, 4, 5]
+
+
+def test_days_cleaned_once_serve_a_backfill_and_every_merge(spark, warehouse, monkeypatch):
+    documents = {DAY_1: [record(x=1), record(x=2)], DAY_2: [record(data_compra="ontem", y=3)]}
+    days = silver.clean_days(bronze_table(spark, documents))
+    monkeypatch.setattr("salesmart.operators.cleaning.parse_documents", None)
+    states = states_table(spark)
+    assert silver.backfill_silver(warehouse, days, states, RUN_TIME, keep_extras=True) == [DAY_2]
+    merge_day = partial(merge.merge_day, warehouse, days, run_time=RUN_TIME, keep_extras=True)
+    assert [merge_day(DAY_1).changed_months for _ in range(2)] == [["2024-02"], []]
+    with pytest.raises(MalformedDates, match="has 1 malformed .* bronze row 3"):
+        merge_day(DAY_2)
+    assert merge_day(DAY_3) is None
+    assert extras_in(warehouse, SILVER) == extras_in(warehouse, SILVER_HISTORY) == [(1, "x", 1)]
+
+
 def test_merging_sales_without_extras_leaves_those_of_unchanged_rows(spark, warehouse):
     days = {DAY_1: [record(x=1)], DAY_2: [record(x=1), record(produto="nova")]}
     bronze = bronze_table(spark, days)
