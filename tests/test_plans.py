@@ -18,7 +18,7 @@ from salesmart.plans.silver import checked_sales, import_silver
 from salesmart.quality import feed, sales
 from salesmart.reports import breakdowns, maps, prices, products, sellers, trends
 from salesmart.scratch import materialize
-from salesmart.session import using_settings
+from salesmart.session import cached, using_settings
 from salesmart.sources.inputs import read_bronze, read_payloads, read_silver, read_states
 from salesmart.sources.warehouse import Table
 from tests.tables import DAY_1, DAY_2, bronze_table, record, write_data_dir
@@ -141,5 +141,7 @@ def test_the_keys_of_many_wide_changes_are_not_broadcast(
     warehouse.replace(table, changes)
     monkeypatch.setattr("salesmart.operators.joins.BROADCAST_BYTES", 10_000)
     monkeypatch.setattr(warehouse, "replace", lambda table, rows: written.append(rows))
-    warehouse.upsert(table, changes, ["key"])
+    with cached(changes):
+        changes.count()
+        warehouse.upsert(table, changes, ["key"])
     assert ["Broadcast" in plan(rows) for rows in written] == [False]
