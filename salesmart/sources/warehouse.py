@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -177,37 +177,53 @@ class Warehouse:
             check(path)
         self._register(table, folder.publish(current, path, rows.schema, table.partition_by))
 
-    def _write_into(self, table: Table, rows: DataFrame, partitions: Partitions, mode: str) -> None:
-        """Write to ``partitions`` and register just those, however many others there are."""
-        if not partitions:
-            return
+    def _write_into(self, table: Table, rows: DataFrame, mode: str) -> None:
         version = self.version_of(table)
         writer = rows.to(version.schema).write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*table.partition_by).parquet(version.path, mode=mode)
+
+    def _register_partitions(self, table: Table, partitions: Partitions) -> None:
+        """Register just these partitions, however many others there are."""
         specs = (map("{} = '{}'".format, table.partition_by, values) for values in partitions)
         added = " ".join(f"PARTITION ({', '.join(spec)})" for spec in specs)
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {added}")
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Partitions | None = None
-    ) -> None:
+    ) -> Partitions:
         """Replace the partitions in which ``rows`` fall and leave all others unwritten.
 
         Spark swaps partitions in only when the whole write has succeeded, so ``rows`` may be
         derived from the table itself and a failed write changes nothing. They are fitted to the
-        table's schema: columns that they lack are null, and others are dropped. A caller that
-        knows in which ``partitions`` they can fall spares a pass over them.
+        table's schema: columns that they lack are null, and others are dropped. Returns the
+        ``partitions`` in which they can fall: as the caller names them, or else as the write finds.
         """
+        if partitions is None:
+            return self._replace_unnamed_partitions(table, rows)
         if not self.exists(table):
             self.replace(table, rows)
-            return
-        if partitions is None:
-            partitions = rows.select(*table.partition_by).distinct().collect()
-        self._write_into(table, rows, partitions, "overwrite")
+        elif partitions:
+            self._write_into(table, rows, "overwrite")
+            self._register_partitions(table, partitions)
+        return partitions
+
+    def _replace_unnamed_partitions(self, table: Table, rows: DataFrame) -> Partitions:
+        """Let the write itself report where ``rows`` fall, so that they are computed only once."""
+        written = Observation()
+        rows = rows.observe(written, F.collect_set(F.struct(*table.partition_by)).alias("into"))
+        if not self.exists(table):
+            self.replace(table, rows)
+            return written.get["into"]
+        self._write_into(table, rows, "overwrite")
+        if partitions := written.get["into"]:
+            self._register_partitions(table, partitions)
+        return partitions
 
     def append(self, table: Table, rows: DataFrame, partitions: Partitions) -> None:
         """Add rows, fitted to its schema, to these partitions of an existing table."""
-        self._write_into(table, rows, partitions, "append")
+        if partitions:
+            self._write_into(table, rows, "append")
+            self._register_partitions(table, partitions)
 
     def empty(self, table: Table) -> None:
         """Leave the table, if there is one, with its schema and no rows."""

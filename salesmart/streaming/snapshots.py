@@ -53,16 +53,17 @@ class _Changes(NamedTuple):
 
 def _receive(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[date]:
     """Put the files that no earlier batch brought in the inbox, and return their load days."""
-    with cached(batch):
-        days, new_files = calendar_values(batch), batch
-        if warehouse.exists(INBOX):
-            earlier = F.col("data_particao").isin(days) & (F.col("lote") < batch_id)
-            same_file = (*payloads.SNAPSHOT_KEY, "payload_id")
-            new_files = newer_rows(batch, warehouse.read(INBOX).where(earlier), same_file)
-            days = calendar_values(new_files)
+
+    def store(new_files: DataFrame) -> list[date]:
         checked = payloads.check_files(new_files).withColumn("lote", F.lit(batch_id))
-        warehouse.replace_partitions(INBOX, checked, [(day, batch_id) for day in days])
-    return days
+        return sorted(day for day, _ in warehouse.replace_partitions(INBOX, checked))
+
+    if not warehouse.exists(INBOX):
+        return store(batch)
+    with cached(batch):
+        earlier = F.col("data_particao").isin(calendar_values(batch)) & (F.col("lote") < batch_id)
+        same_file = (*payloads.SNAPSHOT_KEY, "payload_id")
+        return store(newer_rows(batch, warehouse.read(INBOX).where(earlier), same_file))
 
 
 def _differs(before: Row | None, now: Row) -> bool:
@@ -100,7 +101,8 @@ def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> _Chang
     tally = payloads.summarize_snapshots(arrived).withColumn("lote", F.lit(batch_id))
     warehouse.replace_partitions(TALLIES, tally, [(day, batch_id) for day in days])
 
-    tallies = warehouse.read(TALLIES).where(same_days)
+    # With a row per snapshot and batch, one shuffle by day serves both groupings of a pick.
+    tallies = warehouse.read(TALLIES).where(same_days).repartition("data_particao")
     summaries = map(payloads.combine_summaries, [tallies.where(~same_batch), tallies])
     (before, _), (now, refused) = side_by_side(warehouse.spark, pick_snapshots, summaries)
     report_refusals(refused)

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import clean_sales
 from salesmart.plans import gold, silver
@@ -121,6 +122,29 @@ def test_a_late_empty_json_file_withdraws_its_snapshot(spark, warehouse, tmp_pat
     assert after(landed_file(4, None)) == []
 
 
+def test_new_files_are_picked_out_once_and_known_ones_add_no_partition(
+    spark, warehouse, deliver, monkeypatch
+):
+    picked, newer_rows = spark.sparkContext.accumulator(0), snapshots.newer_rows
+
+    def count_file(payload_id: int) -> bool:
+        picked.add(1)
+        return True
+
+    counted = F.udf(count_file, "boolean", useArrow=False).asNondeterministic()("payload_id")
+    monkeypatch.setattr(snapshots, "newer_rows", lambda *args: newer_rows(*args).where(counted))
+    known = [landed_file(1, [1]), landed_file(2, None, DAY_2)]
+    for files in (known, [*known, landed_file(3, [3, None], DAY_3)], known * 2, []):
+        deliver(snapshots.keep_bronze_loaded, payload_table(spark, files))
+
+    assert sorted(row.payload_id for row in warehouse.read(BRONZE).collect()) == [1, 3, 3]
+    filled = [f"data_particao={day}/lote={n}" for day, n in [(DAY_1, 0), (DAY_2, 0), (DAY_3, 1)]]
+    for table in (snapshots.INBOX, snapshots.TALLIES):
+        listed = spark.sql(f"SHOW PARTITIONS {warehouse.name_of(table)}").collect()
+        assert sorted(row.partition for row in listed) == filled
+    assert picked.value == 1
+
+
 def test_no_task_reports_on_the_files_of_a_batch_on_a_mounted_disk(spark, warehouse, tmp_path):
     land_payloads(payload_table(spark, [landed_file(n, [n]) for n in range(40)]), str(tmp_path))
     context, seen = spark.sparkContext, []
