Reuse a batch's results in stream_refresh_gold

Symptom: stream_refresh_gold scanned silver five times per batch for its marts, and split the same JSON files once for bronze and again for silver.
Evidence: On 1.8 MB of payloads it read 204,715 rows in 161 stages, with 20 scans of silver and 22 of the inbox; on 27 MB, 1.54 and 1.97 million rows in two runs.
Fix: The category, state and month marts roll up from one set of exact subtotals, and silver takes new records from the bronze files that the batch has just written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 877 -> 836 s, shuffle 1.11 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 4.96 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2042 -> 1998 s, shuffle 5.49 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 42.17 -> 27.13 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 831 -> 842 s, shuffle 1.09 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 4.99 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -87,3 +87,8 @@ def rolled_up(subtotals: str, over: str | None = None) -> Column:
     """The ``total`` of all the amounts behind some ``subtotals``."""
     parts = (f"({subtotals}).{name}" for name in _Parts._fields)
     return F.expr(f"coalesce({_joined(_summed(parts, over))}, 0D)")
+
+
+def merged_subtotal(subtotals: str) -> Column:
+    """The ``subtotal`` of all the amounts behind some ``subtotals``."""
+    return _as_struct(_summed(f"({subtotals}).{name}" for name in _Parts._fields))

@@ -10,10 +10,10 @@ The tables are cut from a few shared groupings, so that a job can compute each o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import month_label
+from salesmart.functions.dates import month_label, month_start
 from salesmart.functions.geo import on_map
 from salesmart.functions.numbers import growth, round_half_even
-from salesmart.functions.sums import exact_mean, rolled_up, subtotal, total
+from salesmart.functions.sums import exact_mean, merged_subtotal, rolled_up, subtotal, total
 from salesmart.operators.ranking import (
     average_rank_of_short_list,
     performance_tier,
@@ -65,14 +65,33 @@ def totals_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
     return with_means(sales.groupBy(*keys).agg(*sales_measures()))
 
 
+def monthly_subtotals(silver: DataFrame) -> DataFrame:
+    """Counts and subtotals per category, state and month, each dated the first of its month.
+
+    The marts by category, state and month take these rows in place of silver, with equal results.
+    """
+    month = month_start("data_compra").alias("data_compra")
+    measures = silver.groupBy("categoria", "estado", month).agg(*sales_measures())
+    return measures.drop(*(summed for summed, _, _ in _MEASURES.values()))
+
+
+def _totals_or_roll_up(rows: DataFrame, key: str) -> DataFrame:
+    """``totals_by`` for rows that are either sales or their ``monthly_subtotals``."""
+    subtotals = [f"subtotal_{field}" for field in _MEASURES]
+    if not set(subtotals) <= set(rows.columns):
+        return totals_by(rows, key)
+    merged = [merged_subtotal(name).alias(name) for name in subtotals]
+    return with_means(rows.groupBy(key).agg(*rolled_up_measures(), *merged))
+
+
 def category_totals(silver: DataFrame) -> DataFrame:
     """The grouping behind the category mart and the category shares."""
-    return totals_by(silver.where("categoria IS NOT NULL"), "categoria")
+    return _totals_or_roll_up(silver.where("categoria IS NOT NULL"), "categoria")
 
 
 def state_totals(silver: DataFrame) -> DataFrame:
     """The grouping behind the state mart and the top states."""
-    return totals_by(silver.where("estado IS NOT NULL"), "estado")
+    return _totals_or_roll_up(silver.where("estado IS NOT NULL"), "estado")
 
 
 def product_totals(silver: DataFrame) -> DataFrame:
@@ -83,7 +102,7 @@ def product_totals(silver: DataFrame) -> DataFrame:
 
 def daily_totals(silver: DataFrame) -> DataFrame:
     """The grouping behind the monthly mart and the headline. Undated sales are one group."""
-    return totals_by(silver, "data_compra")
+    return _totals_or_roll_up(silver, "data_compra")
 
 
 def map_totals(silver: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ SALES_MARTS = (BY_CATEGORY, BY_STATE, BY_MONTH, TOP_PRODUCTS)
 GEO_MARTS = (ON_MAP,)
 KPI_MARTS = (HEADLINE, TOP_STATES, CATEGORY_SHARES)
 ALL_MARTS = SALES_MARTS + GEO_MARTS + KPI_MARTS
+_FROM_SUBTOTALS = (BY_CATEGORY, BY_STATE, BY_MONTH)
 
 _OVERVIEW = (
     "tabela STRING, chave STRING, total_vendas DOUBLE, quantidade BIGINT, avaliacao_media DOUBLE, "
@@ -77,15 +78,22 @@ def store_gold(warehouse: Warehouse, table: Table, rows: DataFrame, run_time: da
 
 
 def write_marts(
-    warehouse: Warehouse, silver: DataFrame, tables: Sequence[Mart], run_time: datetime
+    warehouse: Warehouse,
+    silver: DataFrame,
+    tables: Sequence[Mart],
+    run_time: datetime,
+    *,
+    subtotals: DataFrame | None = None,
 ) -> int:
     """``build_gold`` for a caller that already holds the ``shared_groupings``."""
-    if silver.isEmpty():
+    condensed = silver if subtotals is None else subtotals
+    if condensed.isEmpty():
         logger.warning("silver is empty; the gold tables stay as they are")
         return 0
 
     def write(mart: Mart) -> None:
-        store_gold(warehouse, mart.table, mart.build(silver), run_time)
+        rows = mart.build(condensed if mart in _FROM_SUBTOTALS else silver)
+        store_gold(warehouse, mart.table, rows, run_time)
 
     side_by_side(warehouse.spark, write, tables)
     logger.info("built %s", ", ".join(mart.name for mart in tables))
@@ -93,11 +101,20 @@ def write_marts(
 
 
 def build_gold(
-    warehouse: Warehouse, silver: DataFrame, tables: Sequence[Mart], run_time: datetime
+    warehouse: Warehouse,
+    silver: DataFrame,
+    tables: Sequence[Mart],
+    run_time: datetime,
+    *,
+    subtotals: DataFrame | None = None,
 ) -> int:
-    """Replace ``tables`` from silver and return how many were built: all, or 0 if it is empty."""
+    """Replace ``tables`` from silver and return how many were built: all, or 0 if it is empty.
+
+    Given silver's ``monthly_subtotals``, which should be cached, the marts by category, state and
+    month are rolled up from those ``subtotals`` instead of each reading silver.
+    """
     with shared_groupings(silver, tables):
-        return write_marts(warehouse, silver, tables, run_time)
+        return write_marts(warehouse, silver, tables, run_time, subtotals=subtotals)
 
 
 def stored_marts(warehouse: Warehouse, tables: Sequence[Mart] = ALL_MARTS) -> dict[Mart, DataFrame]:

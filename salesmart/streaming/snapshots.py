@@ -10,6 +10,7 @@ import json
 import logging
 from collections.abc import Callable
 from datetime import date
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions.dates import utc_now, wall_clock
 from salesmart.operators import payloads
 from salesmart.operators.joins import newer_rows
+from salesmart.operators.marts import monthly_subtotals
 from salesmart.operators.partitions import calendar_values
 from salesmart.plans.bronze import (
     BRONZE,
@@ -42,13 +44,16 @@ TALLIES = Table("bronze", "snapshots_por_lote", partition_by=("data_particao", "
 
 
 class _Changes(NamedTuple):
-    """The days that a batch ``reloaded`` or emptied, and the ``grown`` ones it ``added`` to."""
+    """The days that a batch ``reloaded`` or emptied, and the ``grown`` ones that it added to.
+
+    ``earlier_files`` are the bronze files that the grown days had before.
+    """
 
     batch_id: int
     is_replay: bool
     reloaded: list[date]
     grown: list[date]
-    added: DataFrame
+    earlier_files: set[str]
 
 
 def _receive(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> list[date]:
@@ -74,15 +79,22 @@ def _only_grew(before: Row | None, now: Row) -> bool:
     return before is not None and before.fetched_at == now.fetched_at and now.fixed_ids
 
 
-def _append(warehouse: Warehouse, changes: _Changes) -> None:
+def _append(warehouse: Warehouse, changes: _Changes, added: DataFrame) -> None:
     """Add the new records of grown snapshots. Only a replay looks for any stored already."""
-    records = changes.added.withColumn("ingestion_time", wall_clock(utc_now()))
+    records = added.withColumn("ingestion_time", wall_clock(utc_now()))
     if changes.is_replay:
         stored = warehouse.read(BRONZE).where(F.col("data_particao").isin(changes.grown))
         records = records.join(stored.where("posicao = 0"), payloads.FILE_KEY, "left_anti")
     warehouse.append(BRONZE, records, list(zip(changes.grown)))
 
 
+def _appended(warehouse: Warehouse, changes: _Changes, day: date) -> DataFrame:
+    """The records that a batch added to a grown day. Only the files that it wrote are opened."""
+    records = on_load_day(warehouse.read(BRONZE), day)
+    written = sorted(set(records.inputFiles()) - changes.earlier_files)
+    return records.where(F.col("_metadata.file_name").isin([basename(path) for path in written]))
+
+
 def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> _Changes:
     """Bring bronze in line with one more batch of files.
 
@@ -112,8 +124,9 @@ def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> _Chang
     withdrawn = [day for day in before if day not in now]
 
     added = payloads.snapshot_records(files.where(same_batch), arrived, list(grown.values()))
-    changes = _Changes(batch_id, is_replay, [*replaced, *withdrawn], list(grown), added)
-    _append(warehouse, changes)
+    earlier_files = warehouse.read(BRONZE).where(F.col("data_particao").isin(*grown)).inputFiles()
+    changes = _Changes(batch_id, is_replay, [*replaced, *withdrawn], [*grown], set(earlier_files))
+    _append(warehouse, changes, added)
     store_snapshots(warehouse, files, payloads.list_files(files), [*replaced.values()], utc_now())
     warehouse.empty_partitions(BRONZE, withdrawn)
     return changes
@@ -153,14 +166,16 @@ class _GoldFollower:
                 return name
             try:
                 if name == held:
-                    extend_silver(warehouse, on_load_day(changes.added, day), run_time)
+                    extend_silver(warehouse, _appended(warehouse, changes, day), run_time)
                 elif not build_silver(warehouse, warehouse.read(BRONZE), day, run_time):
                     continue
             except MalformedDates as refusal:
                 logger.warning("falling back to an earlier day: %s", refusal)
                 failed.add(name)
                 continue
-            build_gold(warehouse, warehouse.read(SILVER), SALES_MARTS, run_time)
+            silver = warehouse.read(SILVER)
+            with cached(monthly_subtotals(silver)) as subtotals:
+                build_gold(warehouse, silver, SALES_MARTS, run_time, subtotals=subtotals)
             return name
         if changes.reloaded or changes.grown:
             for table in (SILVER, *(mart.table for mart in SALES_MARTS)):

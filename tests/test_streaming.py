@@ -107,6 +107,55 @@ def test_a_growing_snapshot_has_each_record_cleaned_once(spark, warehouse, deliv
     assert warehouse.read(gold.BY_CATEGORY.table).first().total_vendas == 4 * 10
 
 
+def test_silver_grows_from_the_new_bronze_files_alone(spark, warehouse, deliver, monkeypatch):
+    scans = []
+
+    def note_scans_and_extend(target, added, run_time):
+        added.collect()
+        leaves = added._jdf.queryExecution().executedPlan().collectLeaves()
+        assert leaves.size() == 1 and BRONZE.name in leaves.head().nodeName()
+        scans.append(leaves.head().longMetric("numOutputRows").value())
+        silver.extend_silver(target, added, run_time)
+
+    monkeypatch.setattr(snapshots, "extend_silver", note_scans_and_extend)
+    first = landed_file(2, [record(preco=2), record(produto="outra", preco=10), {}])
+    second = landed_file(1, [record(preco=1), None])
+    for files in ([first], [first, second, second]):
+        deliver(snapshots.keep_gold_fresh, payload_table(spark, files))
+    assert scans == [2]
+    kept = warehouse.read(SILVER).select("bronze_id", "preco").collect()
+    assert sorted(kept) == [(1_000_000, 1), (1_000_001, None), (2_000_001, 10)]
+
+
+def test_three_streamed_marts_share_one_scan_and_equal_those_built_from_silver(
+    spark, warehouse, deliver, monkeypatch
+):
+    sources, store_gold = {}, gold.store_gold
+
+    def note_source_and_store(target, table, rows, run_time):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources[table] = leaves.head().nodeName()
+        store_gold(target, table, rows, run_time)
+
+    monkeypatch.setattr(gold, "store_gold", note_source_and_store)
+    fields = ("categoria", "estado", "data_compra", "preco", "frete", "avaliacao")
+    with_nulls = [record(produto=field, **{field: None}) for field in fields]
+    cancelling = [
+        record(produto=f"p{n}", estado=f"e{n % 2}", data_compra=f"{n}/{n % 3 + 1}/2024", preco=paid)
+        for n, paid in enumerate([1e15, 0.004, -1e15, 0.004, 1.015, 1e-9], 1)
+    ]
+    sales = [*with_nulls, *cancelling, {}, None, record(categoria="sem preço", preco=None)]
+    deliver(snapshots.keep_gold_fresh, payload_table(spark, [landed_file(1, sales * 2)] * 2))
+
+    scanning = [table for table, source in sources.items() if source != "InMemoryRelation"]
+    assert scanning == [gold.TOP_PRODUCTS.table]
+    for mart in gold.SALES_MARTS:
+        stored = warehouse.read(mart.table).drop("atualizado_em")
+        direct = mart.build(warehouse.read(SILVER))
+        assert stored.dtypes == direct.dtypes
+        assert sorted(stored.collect()) == sorted(direct.collect())
+
+
 def test_a_late_empty_json_file_withdraws_its_snapshot(spark, warehouse, tmp_path):
     def after(*files) -> list:
         land_payloads(payload_table(spark, files), str(tmp_path), mark_failures=True)
